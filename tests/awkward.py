@@ -158,5 +158,5 @@ def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> str:
     folder.mkdir(exist_ok=True)
     for name, schema in SCHEMAS.items():
         records = [dict(zip(schema.names, row)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema.toNullable())), folder / f"{name}.parquet")
     return str(folder)

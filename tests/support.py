@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tests.awkward import SCHEMAS
 from tillroll.crosscheck import statement
-from tillroll.schemas import STAGING, STAGING_COLUMNS
+from tillroll.schemas import STAGING, STAGING_COLUMNS, STAR_TABLES, Star
 from tillroll.sources.exports import MISSING_VALUE_TOKENS
 
 ORDINARY_ROW = {
@@ -44,6 +44,11 @@ def staging_of(spark: SparkSession, *rows: tuple) -> DataFrame:
     return frame(spark, rows, STAGING)
 
 
+def star_from(spark: SparkSession, **rows: Iterable[tuple]) -> Star:
+    """A star with the given rows. Tables that aren't given are empty."""
+    return Star(*(frame(spark, rows.get(name, []), spec.schema) for name, spec in STAR_TABLES.items()))
+
+
 def bag(rows: DataFrame | Iterable) -> Counter:
     """Rows regardless of their order."""
     listed = rows.collect() if isinstance(rows, DataFrame) else rows

@@ -77,6 +77,7 @@ STATEMENTS = {
     incremental.upsert_dimensions: "merged_dimensions",
     incremental.merge_invoices: "merged_invoices",
     incremental.append_invoice_lines: "appended_lines",
+    incremental.merge_deliveries: "merged_row_counts",
     incremental.restate_monthly_revenue: "restated_monthly_revenue",
     streaming.stream_staging_ingest: "staged_feed",
     streaming.stream_quality_monitor: "hourly_quality",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import typed
 from tillroll.functions.rules import has, is_fact_line, is_live
+from tillroll.operators.frames import union_all
 from tillroll.operators.mode import mode_per_key
 from tillroll.operators.ranking import with_row_number
 from tillroll.schemas import STAR_TABLES
@@ -116,9 +117,21 @@ def append_lines(draft: Draft, feed: DataFrame) -> DataFrame:
     return appended
 
 
-def merge_deliveries(feed: DataFrame, star_location: str) -> Release:
-    """Merge a feed into all four tables of a published star, and publish them together."""
+def merge_deliveries(feed: DataFrame, star_location: str) -> DataFrame:
+    """Merge a feed into all four tables of a published star, and publish them together.
+
+    Returns how many rows each table has gained and how many were corrected.
+    """
     with publishing(feed.sparkSession, star_location) as draft:
         merges = (merge_products, merge_customers, merge_invoices, append_lines)
-        concurrently(draft.spark, *(partial(merge, draft, feed) for merge in merges))
-    return draft
+        *_, appended = concurrently(draft.spark, *(partial(merge, draft, feed) for merge in merges))
+    changes = {name: draft.read(_changes_table(name)) for name in ("products", "customers", "invoices")}
+    changes["invoice_lines"] = appended.withColumn("action", F.lit("inserted"))
+    return union_all(
+        rows.select(
+            F.lit(name).alias("table_name"),
+            F.count_if(F.col("action") == "inserted").alias("inserted_rows"),
+            F.count_if(F.col("action") == "updated").alias("updated_rows"),
+        )
+        for name, rows in changes.items()
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.incremental import merges, restatement
 from tillroll.operators.frames import union_all
+from tillroll.schemas import STAR_TABLES
 from tillroll.session import concurrently
 from tillroll.sources.scratch import scratch_location
 from tillroll.sources.store import publishing
@@ -40,6 +41,11 @@ def append_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         return merges.append_lines(draft, read_feed(spark, data_dir))
 
 
+def merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into all four star tables in one release, and count what changed in each."""
+    return merges.merge_deliveries(read_feed(spark, data_dir), publish_stored_copy(spark, data_dir, *STAR_TABLES))
+
+
 def restate_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish monthly revenue, merge the feed into it, and show how closed months change."""
     star, location = read_star(spark, data_dir), scratch_location(spark, "revenue")

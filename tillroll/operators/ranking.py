@@ -44,9 +44,11 @@ def _numbered(slices: DataFrame, name: str, groups: Sequence[str] = ()) -> DataF
     return joined.withColumn(name, F.col(POSITION) + F.col("_offset"))
 
 
-def with_row_number(rows: DataFrame, name: str, order: Sequence[Column | str] = ()) -> DataFrame:
-    """Add the numbers 1 to N along `order`. Without an order no row is shuffled."""
-    return _numbered(sliced(rows, order), name).select(*rows.columns, name)
+def with_row_number(
+    rows: DataFrame, name: str, order: Sequence[Column | str] = (), groups: Sequence[str] = ()
+) -> DataFrame:
+    """Add the numbers 1 to N along `order`, anew in each group. Without either, no row is shuffled."""
+    return _numbered(sliced(rows, [*groups, *order]), name, groups).select(*rows.columns, name)
 
 
 def tile(number: Column, size: Column, tiles: int) -> Column:

@@ -55,3 +55,12 @@ def publish_marts(spark: SparkSession, star_location: str, mart_location: str) -
         write_marts(draft, open_star(spark, star_location))
     draft.create_views(*MART_VIEWS)
     return control_totals(draft)
+
+
+def register_marts(spark: SparkSession, mart_location: str, database: str) -> None:
+    """Point lasting views in a catalog database at the published marts, for dashboards to connect to."""
+    marts = Release(spark, mart_location)
+    for name in CONTROL_COLUMNS:
+        (folder,) = marts.folders(name)
+        source = f"parquet.`{folder.replace('`', '``')}`"
+        spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER(:view) AS SELECT * FROM {source}", {"view": f"{database}.{name}"})

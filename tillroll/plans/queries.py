@@ -30,12 +30,12 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the data-quality report on staging and return its headline figures."""
-    return profile(spark, staging_path(data_dir), scratch_location(spark, "report"))
+    return profile(spark, staging_path(spark, data_dir), scratch_location(spark, "report"))
 
 
 def migrate_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise staging into a validated star schema and return its row counts."""
-    return migrate(spark, staging_path(data_dir), scratch_location(spark, "star"))
+    return migrate(spark, staging_path(spark, data_dir), scratch_location(spark, "star"))
 
 
 def publish_analysis_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def resume_stopped_migration(spark: SparkSession, data_dir: str) -> DataFrame:
         return row_counts(open_star(spark, location)).select(F.lit(moment).alias("moment"), "*")
 
     with suppress(MigrationStopped):
-        migrate(spark, staging_path(data_dir), location, stop_before=lambda table: table == "invoices")
+        migrate(spark, staging_path(spark, data_dir), location, stop_before=lambda table: table == "invoices")
     stopped = published_counts("stopped")
-    migrate(spark, staging_path(data_dir), location)
+    migrate(spark, staging_path(spark, data_dir), location)
     return stopped.unionByName(published_counts("finished"))

@@ -9,6 +9,7 @@ from tillroll.operators.frames import union_all
 from tillroll.schemas import STAGING_COLUMNS
 from tillroll.sources.csv_records import file_name, large_file_records, small_file_records
 from tillroll.sources.files import SharedPath
+from tillroll.sources.workbooks import workbook_records
 
 # What spreadsheets and data frame libraries write for a missing value, besides nothing at all.
 MISSING_VALUE_TOKENS = (
@@ -41,13 +42,15 @@ BAD_RECORD = "record_field_count"
 
 
 class ExportFolder:
-    """The files that lie directly in a folder. Columns count by position, whatever a header says."""
+    """The CSV and .xlsx files directly in a folder. Columns count by position, whatever a header says."""
 
     def __init__(self, spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
         self._spark = spark
         self._folder = str(folder)
         self._whole_file_bytes = whole_file_bytes
-        unusual = SharedPath(spark, folder).file_sizes(lambda size: not 0 < size <= whole_file_bytes)
+        path = SharedPath(spark, folder)
+        self._has_workbooks = path.last_match("*.[xX][lL][sS][xX]") is not None
+        unusual = path.file_sizes(lambda size: not 0 < size <= whole_file_bytes)
         self._has_large_files = any(unusual.values())
         # Spark's file sources pass over empty files, but the load log has to show them.
         self.empty_files = [name for name, size in unusual.items() if size == 0]
@@ -76,9 +79,12 @@ class ExportFolder:
     def _records(self, names: Sequence[str] | None) -> DataFrame:
         named = F.lit(True) if names is None else file_name().isin(*names)
         small = F.col("_metadata.file_size") <= self._whole_file_bytes
-        parts = [small_file_records(self._spark, self._folder, named & small)]
+        workbook = file_name().ilike("%.xlsx")
+        parts = [small_file_records(self._spark, self._folder, named & ~workbook & small)]
         if self._has_large_files:
-            parts.append(large_file_records(self._spark, self._folder, named & ~small))
+            parts.append(large_file_records(self._spark, self._folder, named & ~workbook & ~small))
+        if self._has_workbooks:
+            parts.append(workbook_records(self._spark, self._folder, named & workbook))
         records = union_all(parts)
         empty = sorted(self.empty_files if names is None else set(names) & set(self.empty_files))
         if not empty:

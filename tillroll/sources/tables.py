@@ -2,7 +2,8 @@
 
 A data folder holds each table as `<name>.parquet`, a file or a folder: raw_transactions,
 export_files, transaction_feed, and the star schema as stored_products, stored_customers,
-stored_invoices and stored_invoice_lines.
+stored_invoices and stored_invoice_lines. A location at which the jobs have published staging or the
+star can stand in for a data folder.
 """
 
 from collections.abc import Callable
@@ -10,6 +11,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.schemas import (
     EXPORT_ARCHIVE,
@@ -28,12 +30,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def staging_path(data_dir: str) -> str:
-    return table_path(data_dir, STAGING_TABLE)
+def staging_path(spark: SparkSession, data_dir: str) -> str:
+    return data_dir if Release(spark, data_dir).number else table_path(data_dir, STAGING_TABLE)
+
+
+def _read(folder: Release, name: str, file_name: str, schema: StructType) -> DataFrame:
+    if name in folder:
+        return folder.read(name)
+    return folder.spark.read.schema(schema).parquet(table_path(str(folder.root), file_name))
 
 
 def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(STAGING).parquet(staging_path(data_dir))
+    return _read(Release(spark, data_dir), STAGING_TABLE, STAGING_TABLE, STAGING)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,11 +54,12 @@ def read_export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the stored star schema."""
-    return spark.read.schema(STAR_TABLES[name].schema).parquet(table_path(data_dir, f"stored_{name}"))
+    return _read(Release(spark, data_dir), name, f"stored_{name}", STAR_TABLES[name].schema)
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
-    return Star(*(read_stored(spark, data_dir, name) for name in STAR_TABLES))
+    folder = Release(spark, data_dir)
+    return Star(*(_read(folder, name, f"stored_{name}", spec.schema) for name, spec in STAR_TABLES.items()))
 
 
 def publish_stored_copy(spark: SparkSession, data_dir: str, *names: str) -> str:
