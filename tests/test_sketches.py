@@ -88,7 +88,8 @@ def test_bounds_hold_once_the_sketches_are_full(spark):
     overall = distinct.subtotals(distinct.month_country_sketches(staging)).where("month is null").first()
     assert overall[3:] == pytest.approx((400_000, size), rel=0.03)
     overlap = distinct.month_overlap(staging.withColumn("invoice_date", F.to_timestamp_ntz("invoice_date"))).first()
-    assert overlap[2:] == pytest.approx((300_000, 100_000), abs=6000)
+    january, march = ({n % 400_000 for n in half} for half in (range(300_000), range(300_000, size)))
+    assert overlap[2:] == pytest.approx((len(january), len(january & march)), abs=6000)
     assert list(map(float, quantiles.price_quantiles(staging).first()[2:])) == pytest.approx(
         [0.5 * size, 0.9 * size, 0.99 * size], abs=0.002 * size
     )
