@@ -17,7 +17,7 @@ def median_prices(lines: DataFrame) -> DataFrame:
     """
     count, so_far, line_count = F.col("count"), F.col("so_far"), F.col("line_count")
     counted = over_slices(
-        lines.groupBy("stock_code", "unit_price").count(),
+        materialize(lines.groupBy("stock_code", "unit_price").count()),
         ["stock_code"],
         F.floor(F.col("unit_price") / _PRICE_BAND),
         ["unit_price"],

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import money, percentage, total
+from tillroll.functions.money import money, percentage, total, units_amount
 from tillroll.functions.parsing import typed
 from tillroll.functions.periods import month_index, month_label
-from tillroll.functions.rules import has, is_cancelled, is_live
+from tillroll.functions.rules import has, is_cancelled, is_live, is_write_off
 from tillroll.operators.asof import asof_join
 
 _PURCHASE = ("customer_id", "stock_code")
@@ -27,9 +27,12 @@ def cancellations(staging: DataFrame) -> DataFrame:
 
 def match_cancellations(cancelled: DataFrame, staging: DataFrame) -> DataFrame:
     """Each complete cancellation with the customer's latest sale of the product at or before it."""
-    complete = has(*_PURCHASE, "quantity", "invoice_date")
-    probes = typed(cancelled).where(complete).select(*_PURCHASE, "invoice_date", "invoice_no", "quantity")
-    sales = typed(staging).where(_is_sale() & complete).select(*_PURCHASE, "invoice_date", "invoice_no")
+    columns = [*_PURCHASE, "invoice_date", "invoice_no", "quantity"]
+    probes, rows = (
+        typed(table, "quantity", "invoice_date").select(*columns).where(has(*columns))
+        for table in (cancelled, staging)
+    )
+    sales = rows.where(_is_sale()).drop("quantity")
     return asof_join(probes, sales, _PURCHASE, "invoice_date", into="sale").select(
         "invoice_no",
         *_PURCHASE,
@@ -42,33 +45,37 @@ def match_cancellations(cancelled: DataFrame, staging: DataFrame) -> DataFrame:
 
 def net_revenue_by_month(staging: DataFrame) -> DataFrame:
     """Monthly revenue from known and anonymous buyers, less cancellations."""
-    amount = F.col("amount")
+    kinds = {
+        "identified_revenue": is_live() & has("customer_id"),
+        "anonymous_revenue": is_live() & ~has("customer_id"),
+        "cancelled_amount": is_cancelled(),
+    }
+    units_by_price = (
+        typed(staging, "quantity", "invoice_date")
+        .where((is_cancelled() | _is_sale()) & has("invoice_date", "quantity"))
+        .groupBy(month_index().alias("month"), "unit_price")
+        .agg(*(total(_units(), holds).alias(kind) for kind, holds in kinds.items()))
+    )
     net = F.col("identified_revenue") + F.col("anonymous_revenue") - F.col("cancelled_amount")
     return (
-        typed(staging)
-        .where((is_cancelled() | _is_sale()) & has("invoice_date", "quantity") & (F.col("unit_price") > 0))
-        .withColumn("amount", _units() * F.col("unit_price"))
-        .groupBy(month_index().alias("month"))
-        .agg(
-            money(total(amount, is_live() & has("customer_id"))).alias("identified_revenue"),
-            money(total(amount, is_live() & ~has("customer_id"))).alias("anonymous_revenue"),
-            money(total(amount, is_cancelled())).alias("cancelled_amount"),
-        )
+        typed(units_by_price, "unit_price")
+        .where(F.col("unit_price") > 0)
+        .groupBy("month")
+        .agg(*(money(F.sum(units_amount(F.col(kind)))).alias(kind) for kind in kinds))
         .withColumns({"month": month_label(), "net_revenue": money(net)})
     )
 
 
 def product_return_rates(staging: DataFrame) -> DataFrame:
     """Units sold, cancelled and written off per stock code, with the share cancelled."""
-    quantity = F.col("quantity")
     return (
-        typed(staging)
-        .where(has("invoice_no", "stock_code") & (quantity != 0))
+        typed(staging, "quantity")
+        .where(has("invoice_no", "stock_code") & (F.col("quantity") != 0))
         .groupBy("stock_code")
         .agg(
             total(_units(), _is_sale()).alias("units_sold"),
             total(_units(), is_cancelled()).alias("units_cancelled"),
-            total(_units(), is_live() & (quantity < 0)).alias("units_written_off"),
+            total(_units(), is_write_off()).alias("units_written_off"),
         )
         .withColumn("return_percentage", percentage(F.col("units_cancelled"), F.col("units_sold")))
     )

@@ -50,7 +50,7 @@ def measures(star: Star) -> DataFrame:
 
 
 def with_scores(
-    customers: DataFrame, groups: Sequence[str] = (), recent_scores_high: bool = False
+    customers: DataFrame, periods: Sequence[str] = (), recent_scores_high: bool = False
 ) -> DataFrame:
     """Add the exact quintiles r_score, f_score and m_score. Ties are ordered by customer_id.
 
@@ -63,7 +63,7 @@ def with_scores(
         "f_score": F.col("invoice_count"),
         "m_score": F.col("amount_spent"),
     }
-    return with_tiles(customers, orders, "customer_id", QUINTILES, groups)
+    return with_tiles(customers, orders, "customer_id", QUINTILES, periods)
 
 
 def category() -> Column:

@@ -12,6 +12,14 @@ def line_amount() -> Column:
     return F.col("quantity") * F.col("unit_price")
 
 
+def units_amount(units: Column) -> Column:
+    """A summed number of units times their common unit price, with all its decimals.
+
+    A shop has few distinct prices. Summing units per price first leaves little decimal arithmetic.
+    """
+    return units.cast(DecimalType(19, 0)) * F.col("unit_price")
+
+
 def money(amount: Column) -> Column:
     """An amount rounded to two decimals, halves away from zero."""
     return amount.cast(MONEY)

@@ -47,9 +47,16 @@ def as_stored_price(price: Column) -> Column:
 READERS = {"quantity": as_quantity, "unit_price": as_price, "invoice_date": as_timestamp}
 
 
-def typed(rows: DataFrame) -> DataFrame:
-    """Staging rows with quantity, unit_price and invoice_date read into their types."""
-    return rows.withColumns({name: read(F.col(name)) for name, read in READERS.items()})
+def typed(rows: DataFrame, *names: str) -> DataFrame:
+    """Staging rows with the named columns, or else all three, read into their types.
+
+    The values come out of a one-row generator, so each text is read once. From a plain projection
+    Spark would copy the reader into every filter that tests its result.
+    """
+    names = names or tuple(READERS)
+    values = F.struct(*(READERS[name](F.col(name)).alias(name) for name in names))
+    others = [column for column in rows.columns if column not in names]
+    return rows.select(*others, F.inline(F.array(values))).select(*rows.columns)
 
 
 def is_unreadable(name: str) -> Column:

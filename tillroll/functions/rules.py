@@ -62,6 +62,16 @@ def is_usable() -> Column:
     return is_live() & ~any_of(is_too_long(key) for key in KEY_LENGTHS)
 
 
+def is_write_off() -> Column:
+    """On typed rows: stock is taken away, but not by a cancellation."""
+    return is_live() & (F.col("quantity") < 0)
+
+
+def is_unpaid() -> Column:
+    """On typed rows: the price is zero or less, and the row is not a cancellation."""
+    return is_live() & (F.col("unit_price") <= 0)
+
+
 def is_customer_sale() -> Column:
     """On typed rows: a known customer bought something and paid for it."""
     return is_live() & has("customer_id") & (F.col("quantity") > 0) & (F.col("unit_price") > 0)

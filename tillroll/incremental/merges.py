@@ -76,7 +76,7 @@ def merge_invoices(draft: Draft, feed: DataFrame) -> None:
     so the result doesn't depend on how the feed is divided into deliveries.
     """
     columns = STAR_TABLES["invoices"].schema.names
-    rows = typed(feed.where(is_live() & has("customer_id"))).select(*columns)
+    rows = typed(feed, "invoice_date").where(is_live() & has("customer_id")).select(*columns)
     if UNDATED_INVOICES in draft:
         rows = rows.unionByName(draft.read(UNDATED_INVOICES), allowMissingColumns=True)
     incoming = rows.groupBy("invoice_no").agg(*header_values())
@@ -100,7 +100,8 @@ def append_lines(draft: Draft, feed: DataFrame) -> DataFrame:
 
     line_id continues from the greatest stored one, without gaps, in order of record_id.
     """
-    sales = typed(feed).where(is_fact_line()).select("record_id", *line_values()).distinct()
+    sold = typed(feed, "quantity", "unit_price").where(is_fact_line())
+    sales = sold.select("record_id", *line_values()).distinct()
     if APPENDED_RECORDS in draft:
         # Ids rise over time, so this bound skips the files of all older deliveries.
         recent = F.col("record_id") >= feed.agg(F.min("record_id")).scalar()

@@ -23,7 +23,8 @@ def asof_join(
     month. A task thus sees at most one month of distinct times of a key, however hot the key.
     """
     details = [column for column in events.columns if column not in (*keys, time)]
-    candidates = events.join(probes.select(*keys).distinct(), list(keys), "left_semi")
+    # Against a written table, Spark can broadcast the probed keys or split a hot key's events.
+    candidates = events.join(materialize(probes.select(*keys).distinct()), list(keys), "left_semi")
     timeline = (
         candidates.select(*keys, time, F.struct(time, *details).alias("_event"))
         .unionByName(probes.select(*keys, time), allowMissingColumns=True)

@@ -94,26 +94,14 @@ def dependency_strengths(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     `rows_to_remove` is the fewest rows whose removal makes the dependency hold. Each two columns
     are counted together once, and the counts then serve both directions.
     """
-
-    def observed(determinant: Column, dependent: Column, key: str, value: str) -> Column:
-        return F.struct(
-            determinant.alias("determinant"),
-            dependent.alias("dependent"),
-            F.col(key).alias("key"),
-            F.col(value).alias("value"),
-        )
-
-    together = [
-        observed(F.lit(i), F.lit(j), left, right)
-        for (i, left), (j, right) in combinations(enumerate(columns), 2)
-    ]
-    first, second = F.col("determinant"), F.col("dependent")
-    both_ways = F.array(observed(first, second, "key", "value"), observed(second, first, "value", "key"))
+    pairs = list(combinations(range(len(columns)), 2))
+    values = [F.col(name) for name in columns]
+    cells = [cell for i, j in pairs for cell in (F.lit(i), F.lit(j), values[i], values[j])]
     per_key = (
-        rows.select(F.inline(F.array(*together)))
-        .groupBy("determinant", "dependent", "key", "value")
+        rows.select(F.stack(F.lit(len(pairs)), *cells).alias("i", "j", "left", "right"))
+        .groupBy("i", "j", "left", "right")
         .count()
-        .select(F.inline(both_ways), "count")
+        .selectExpr("stack(2, i, j, left, j, i, right) AS (determinant, dependent, key)", "count")
         .where(has("key"))
         .groupBy("determinant", "dependent", "key")
         .agg((F.sum("count") - F.max("count")).alias("excess"))
@@ -130,5 +118,5 @@ def dependency_strengths(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.count_if(F.col("excess") > 0).alias("violating_keys"),
             F.coalesce(F.sum("excess"), F.lit(0)).alias("rows_to_remove"),
         )
-        .withColumns({"determinant": names[first], "dependent": names[second]})
+        .withColumns({side: names[F.col(side)] for side in ("determinant", "dependent")})
     )

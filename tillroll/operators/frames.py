@@ -17,13 +17,14 @@ def filter_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how:
     return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, *by: str) -> DataFrame:
     """Deal a scan out to all cores if it has too few splits for costly work on each row.
 
-    A large table has more splits than there are cores, and is returned as it is.
+    Rows that are equal in `by` stay together. A large table has more splits than there are cores,
+    and is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -26,11 +26,14 @@ def sliced(rows: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
     return materialize(ordered.withColumns(places))
 
 
-def _numbered(slices: DataFrame, name: str, groups: Sequence[str] = ()) -> DataFrame:
-    """Number rows from 1 within groups that lead the order, and add each group's `_size`."""
+def _offsets(slices: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group and slice, what turns a position into a number, and the group's `_size`.
+
+    Groups lead the order, so there are at most as many rows as slices and groups together.
+    """
     group = Window.partitionBy(*groups)
     before = F.sum("_rows").over(group.orderBy(SLICE)) - F.col("_rows")
-    offsets = (
+    return (
         slices.groupBy(*groups, SLICE)
         .agg(F.count("*").alias("_rows"), F.min(POSITION).alias("_first"))
         .select(
@@ -40,7 +43,16 @@ def _numbered(slices: DataFrame, name: str, groups: Sequence[str] = ()) -> DataF
             F.sum("_rows").over(group).alias("_size"),
         )
     )
-    joined = slices.join(materialize(offsets), [*groups, SLICE])
+
+
+def _numbered(slices: DataFrame, name: str, groups: Sequence[str], few_groups: bool) -> DataFrame:
+    """Number the rows from 1 within each group.
+
+    With few groups the offsets are about one row per task, and are broadcast. Otherwise they are
+    written, and Spark decides from their size.
+    """
+    offsets = _offsets(slices, groups)
+    joined = slices.join(F.broadcast(offsets) if few_groups else materialize(offsets), [*groups, SLICE])
     return joined.withColumn(name, F.col(POSITION) + F.col("_offset"))
 
 
@@ -48,7 +60,8 @@ def with_row_number(
     rows: DataFrame, name: str, order: Sequence[Column | str] = (), groups: Sequence[str] = ()
 ) -> DataFrame:
     """Add the numbers 1 to N along `order`, anew in each group. Without either, no row is shuffled."""
-    return _numbered(sliced(rows, [*groups, *order]), name, groups).select(*rows.columns, name)
+    slices = sliced(rows, [*groups, *order])
+    return _numbered(slices, name, groups, few_groups=not groups).select(*rows.columns, name)
 
 
 def tile(number: Column, size: Column, tiles: int) -> Column:
@@ -66,16 +79,16 @@ def with_tiles(
     measures: Mapping[str, Column],
     key: str,
     tiles: int,
-    groups: Sequence[str] = (),
+    periods: Sequence[str] = (),
 ) -> DataFrame:
-    """Add, per named numeric measure, NTILE(tiles) OVER (PARTITION BY groups ORDER BY measure, key).
+    """Add, per named numeric measure, NTILE(tiles) OVER (PARTITION BY periods ORDER BY measure, key).
 
-    All measures and groups share one distributed sort. `key` must be unique within a group, and
-    group columns must not be null.
+    All measures and periods share one distributed sort. `periods` are non-null columns whose values
+    the calendar bounds, and `key` must be unique within a period.
     """
     stacked = rows.select("*", F.posexplode(F.array(*measures.values())).alias("_measure", "_value"))
-    rankings = [*groups, "_measure"]
-    ranked = _numbered(sliced(stacked, [*rankings, "_value", key]), "_number", rankings)
+    rankings = [*periods, "_measure"]
+    ranked = _numbered(sliced(stacked, [*rankings, "_value", key]), "_number", rankings, few_groups=True)
     tiled = ranked.withColumn("_tile", tile(F.col("_number"), F.col("_size"), tiles))
     return tiled.groupBy(*rows.columns).agg(
         *(

@@ -39,7 +39,8 @@ def column_profile(table: DataFrame) -> DataFrame:
 
 def discover_dependencies(staging: DataFrame) -> DataFrame:
     """How nearly each column of the live rows determines each other one."""
-    return dependency_strengths(spread(staging.where(is_live())), STAGING_COLUMNS)
+    live = spread(staging.where(is_live()), "invoice_no", "invoice_date")
+    return dependency_strengths(live, STAGING_COLUMNS)
 
 
 def description_variants(staging: DataFrame) -> DataFrame:

@@ -5,19 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import ratio, total
 from tillroll.functions.parsing import typed
-from tillroll.functions.rules import has, has_known_country, is_cancelled, is_live
-
-
-def row_tests() -> dict[str, Column]:
-    """The tests on typed rows that the profile counts, under the names of their counts."""
-    return {
-        "total_number_of_rows": F.lit(True),
-        "number_of_cancelled_orders": is_cancelled(),
-        "number_of_missing_customer_id": ~has("customer_id"),
-        "number_of_filled_customer_id": has("customer_id"),
-        "negative_quantity_stock_count": is_live() & (F.col("quantity") < 0),
-        "non_positive_unit_price_count": is_live() & (F.col("unit_price") <= 0),
-    }
+from tillroll.functions.rules import has, has_known_country, is_cancelled, is_live, is_unpaid, is_write_off
 
 
 def _is_priced_sale() -> Column:
@@ -28,15 +16,27 @@ def _is_unspecified_sale() -> Column:
     return is_live() & ~has_known_country()
 
 
-def count_rows(staging: DataFrame, test: str) -> DataFrame:
-    """The count of one of the `row_tests` on its own."""
-    return typed(staging).where(row_tests()[test]).agg(F.count("*").alias(test))
+def cancelled_count(staging: DataFrame) -> DataFrame:
+    """How many rows are cancellations."""
+    return staging.where(is_cancelled()).agg(F.count("*").alias("number_of_cancelled_orders"))
+
+
+def negative_quantity_count(staging: DataFrame) -> DataFrame:
+    """How many rows take stock away without being cancellations."""
+    write_offs = typed(staging, "quantity").where(is_write_off())
+    return write_offs.agg(F.count("*").alias("negative_quantity_stock_count"))
+
+
+def non_positive_price_count(staging: DataFrame) -> DataFrame:
+    """How many rows are priced at zero or less without being cancellations."""
+    unpaid = typed(staging, "unit_price").where(is_unpaid())
+    return unpaid.agg(F.count("*").alias("non_positive_unit_price_count"))
 
 
 def unit_price_stats(staging: DataFrame) -> DataFrame:
     """Mean and range of the prices that known customers in known countries paid."""
     return (
-        typed(staging)
+        typed(staging, "unit_price")
         .where(_is_priced_sale())
         .agg(
             ratio(F.sum("unit_price"), F.count("*")).alias("average_unit_price"),
@@ -52,56 +52,53 @@ def unspecified_country_customers(staging: DataFrame) -> DataFrame:
     return staging.where(_is_unspecified_sale()).agg(customers)
 
 
+def _per_customer(rows: DataFrame, *measures: Column) -> DataFrame:
+    """Summing per customer first turns every distinct count of customers into a plain count."""
+    bought = F.bool_or(is_live()).alias("bought")
+    return rows.groupBy("customer_id").agg(F.count("*").alias("rows"), bought, *measures)
+
+
+def _customers(condition: Column) -> Column:
+    return F.count_if(has("customer_id") & condition)
+
+
+def _customer_id_figures() -> list[Column]:
+    return [
+        total(F.col("rows"), ~has("customer_id")).alias("number_of_missing_customer_id"),
+        total(F.col("rows"), has("customer_id")).alias("number_of_filled_customer_id"),
+        F.count("customer_id").alias("number_of_unique_customers"),
+        _customers(F.col("bought")).alias("number_of_unique_customers_successful_sales"),
+    ]
+
+
 def row_count_summary(staging: DataFrame) -> DataFrame:
     """Rows with and without a customer, and customers with and without cancellations counted."""
-    return headline_figures(staging).select(
-        "total_number_of_rows",
-        "number_of_missing_customer_id",
-        "number_of_filled_customer_id",
-        "number_of_unique_customers",
-        "number_of_unique_customers_successful_sales",
-    )
+    all_rows = total(F.col("rows")).alias("total_number_of_rows")
+    return _per_customer(staging).agg(all_rows, *_customer_id_figures())
 
 
 def headline_figures(staging: DataFrame) -> DataFrame:
-    """All figures from one scan.
-
-    Summing per customer first turns the four distinct counts into plain counts, so the rows are
-    not multiplied for each of them.
-    """
-    tests = row_tests()
-    per_customer = (
-        typed(staging)
-        .withColumn("price", F.when(_is_priced_sale(), F.col("unit_price")))
-        .groupBy("customer_id")
-        .agg(
-            *(F.count_if(test).alias(name) for name, test in tests.items()),
-            F.bool_or(is_live()).alias("bought"),
-            F.bool_or(_is_unspecified_sale()).alias("unspecified"),
-            F.count("price").alias("prices"),
-            F.sum("price").alias("price_sum"),
-            F.max("price").alias("highest"),
-            F.min("price").alias("lowest"),
-        )
+    """All the figures above, from one scan."""
+    rows = typed(staging, "quantity", "unit_price")
+    customers = _per_customer(
+        rows.withColumn("price", F.when(_is_priced_sale(), F.col("unit_price"))),
+        F.count_if(is_cancelled()).alias("cancelled"),
+        F.count_if(is_write_off()).alias("written_off"),
+        F.count_if(is_unpaid()).alias("unpaid"),
+        F.bool_or(_is_unspecified_sale()).alias("unspecified"),
+        F.count("price").alias("prices"),
+        F.sum("price").alias("price_sum"),
+        F.max("price").alias("highest"),
+        F.min("price").alias("lowest"),
     )
-
-    def rows(name: str) -> Column:
-        return total(F.col(name)).alias(name)
-
-    def customers(condition: Column) -> Column:
-        return F.count_if(has("customer_id") & condition)
-
-    return per_customer.agg(
-        rows("total_number_of_rows"),
-        rows("number_of_cancelled_orders"),
-        rows("number_of_missing_customer_id"),
-        rows("number_of_filled_customer_id"),
-        F.count("customer_id").alias("number_of_unique_customers"),
-        customers(F.col("bought")).alias("number_of_unique_customers_successful_sales"),
-        customers(~F.col("bought")).alias("number_of_unique_customers_not_successful_sales"),
-        rows("negative_quantity_stock_count"),
-        rows("non_positive_unit_price_count"),
-        customers(F.col("unspecified")).alias("unique_customers_unspecified_country"),
+    return customers.agg(
+        total(F.col("rows")).alias("total_number_of_rows"),
+        total(F.col("cancelled")).alias("number_of_cancelled_orders"),
+        *_customer_id_figures(),
+        _customers(~F.col("bought")).alias("number_of_unique_customers_not_successful_sales"),
+        total(F.col("written_off")).alias("negative_quantity_stock_count"),
+        total(F.col("unpaid")).alias("non_positive_unit_price_count"),
+        _customers(F.col("unspecified")).alias("unique_customers_unspecified_country"),
         ratio(F.sum("price_sum"), F.sum("prices")).alias("average_unit_price"),
         F.max("highest").alias("maximum_unit_price"),
         F.min("lowest").alias("minimum_unit_price"),

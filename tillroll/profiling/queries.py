@@ -13,17 +13,17 @@ def non_cancelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancelled_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of cancellation rows."""
-    return headline.count_rows(read_staging(spark, data_dir), "number_of_cancelled_orders")
+    return headline.cancelled_count(read_staging(spark, data_dir))
 
 
 def negative_quantity_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows with a negative quantity that aren't cancellations."""
-    return headline.count_rows(read_staging(spark, data_dir), "negative_quantity_stock_count")
+    return headline.negative_quantity_count(read_staging(spark, data_dir))
 
 
 def non_positive_price_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows priced at zero or less that aren't cancellations."""
-    return headline.count_rows(read_staging(spark, data_dir), "non_positive_unit_price_count")
+    return headline.non_positive_price_count(read_staging(spark, data_dir))
 
 
 def row_count_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import line_amount, money, ratio, total
+from tillroll.functions.money import line_amount, money, ratio, total, units_amount
 from tillroll.functions.parsing import typed
 from tillroll.functions.periods import month_index, month_name, year_label
-from tillroll.functions.rules import (
-    first_label,
-    has,
-    has_known_country,
-    is_cancelled,
-    is_customer_sale,
-    is_live,
-)
+from tillroll.functions.rules import first_label, has, has_known_country, is_cancelled, is_live
 from tillroll.operators.constraints import repeated_keys
 
 LIVE_VIEW = "non_cancelled_orders"
@@ -56,47 +49,49 @@ def customers_without_sale(staging: DataFrame) -> DataFrame:
     )
 
 
-def _average_price() -> Column:
-    return ratio(F.sum("unit_price"), F.count("*")).alias("average_unit_price")
+def _customer_sales(rows: DataFrame, group: Column) -> DataFrame:
+    """Per `group`, the size, revenue and prices of sales to known customers. Quantity must be typed."""
+    by_price = (
+        rows.where(is_live() & has("customer_id") & (F.col("quantity") > 0))
+        .groupBy(group.alias("group"), "unit_price")
+        .agg(F.count("*").alias("rows"), F.sum("quantity").alias("units"))
+    )
+    return (
+        typed(by_price, "unit_price")
+        .where(F.col("unit_price") > 0)
+        .groupBy("group")
+        .agg(
+            F.sum("rows").alias("number_of_orders"),
+            F.sum("units").alias("quantity"),
+            money(F.sum(units_amount(F.col("units")))).alias("total_revenue"),
+            ratio(F.sum(units_amount(F.col("rows"))), F.sum("rows")).alias("average_unit_price"),
+            F.max("unit_price").alias("maximum_unit_price"),
+            F.min("unit_price").alias("minimum_unit_price"),
+        )
+    )
 
 
 def country_breakdown(staging: DataFrame, known_countries_only: bool = False) -> DataFrame:
     """Sales to known customers by country, highest revenue first. number_of_orders counts rows."""
     rows = staging.where(has_known_country()) if known_countries_only else staging
     return (
-        typed(rows)
-        .where(is_customer_sale())
-        .groupBy(F.col("country").alias("place"))
-        .agg(
-            F.count("*").alias("number_of_orders"),
-            F.sum("quantity").alias("quantity"),
-            money(F.sum(line_amount())).alias("total_revenue"),
-            _average_price(),
-            F.max("unit_price").alias("maximum_unit_price"),
-            F.min("unit_price").alias("minimum_unit_price"),
-        )
-        .withColumn("country", F.col("place"))
-        .drop("place")
+        _customer_sales(typed(rows, "quantity"), F.col("country"))
+        .withColumn("country", F.col("group"))
+        .drop("group")
         .orderBy(F.desc("total_revenue"), F.asc_nulls_last("country"))
     )
 
 
 def monthly_profile(staging: DataFrame) -> DataFrame:
     """Sales to known customers in known countries by month, in calendar order."""
+    rows = typed(staging, "quantity", "invoice_date").where(has_known_country() & has("invoice_date"))
     return (
-        typed(staging)
-        .where(has_known_country() & is_customer_sale() & has("invoice_date"))
-        .groupBy(month_index().alias("period"))
-        .agg(
-            money(F.sum(line_amount())).alias("monthly_revenue"),
-            _average_price(),
-            F.sum("quantity").alias("quantity"),
-        )
-        .orderBy("period")
+        _customer_sales(rows, month_index())
+        .orderBy("group")
         .select(
-            year_label("period").alias("year"),
-            F.rpad(month_name("period"), MONTH_NAME_WIDTH, " ").alias("month"),
-            "monthly_revenue",
+            year_label("group").alias("year"),
+            F.rpad(month_name("group"), MONTH_NAME_WIDTH, " ").alias("month"),
+            F.col("total_revenue").alias("monthly_revenue"),
             "average_unit_price",
             "quantity",
         )
@@ -123,7 +118,7 @@ def exclusion_waterfall(staging: DataFrame) -> DataFrame:
         default="kept",
     )
     return (
-        typed(staging)
+        typed(staging, "quantity", "unit_price")
         .groupBy(reason.alias("reason"))
         .agg(F.count("*").alias("row_count"), money(total(line_amount())).alias("amount"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import typed
+from tillroll.functions.parsing import as_price
 from tillroll.functions.rules import has, is_live
 from tillroll.functions.text import fold
 from tillroll.operators.components import linked_groups
@@ -20,8 +20,7 @@ def stock_code_families(staging: DataFrame) -> DataFrame:
     Only paid rows count, because stock-room notes such as "damaged" would tie unrelated products.
     """
     wordings = (
-        typed(staging)
-        .where(is_live() & has("stock_code") & (F.col("unit_price") > 0))
+        staging.where(is_live() & has("stock_code") & (as_price(F.col("unit_price")) > 0))
         .select("stock_code", "description")
         .distinct()
         .withColumn("description", F.nullif(fold(F.col("description")), F.lit("")))

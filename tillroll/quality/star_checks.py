@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tillroll.functions.money import total
-from tillroll.functions.rules import has, is_live
+from tillroll.functions.rules import any_of, has, is_live
 from tillroll.operators.constraints import missing_parents, primary_key_breaks, surplus_serials
 from tillroll.operators.frames import union_all
 from tillroll.schemas import STAR_TABLES, Star
@@ -45,8 +45,10 @@ def _audit_table(star: Star, name: str) -> DataFrame:
         finding(FOREIGN_KEY, key, missing_parents(table, getattr(star, parent), key))
         for key, parent in spec.parents.items()
     ]
+    # The filter lets Parquet's null counts skip every row group that is complete.
     nulls = (
-        table.agg(*(F.count_if(F.isnull(column)).alias(column) for column in spec.required))
+        table.where(any_of(map(F.isnull, spec.required)))
+        .agg(*(F.count_if(F.isnull(column)).alias(column) for column in spec.required))
         .unpivot([], None, "column_name", "violating_rows")
         .withColumn("rule", F.lit(NOT_NULL))
     )

@@ -22,7 +22,7 @@ def _hashed(name: str) -> Column:
 def month_country_sketches(staging: DataFrame) -> DataFrame:
     """Per month and country, the live rows' number and mergeable sketches of customers and invoices."""
     return (
-        typed(staging)
+        typed(staging, "invoice_date")
         .where(is_live() & has("country", "invoice_date"))
         .groupBy(month_index().alias("month"), "country")
         .agg(

@@ -29,7 +29,7 @@ def price_quantiles(staging: DataFrame) -> DataFrame:
     """
     millionths = (F.col("unit_price") * 10**READ_PRICE.scale).cast("long")
     sketches = (
-        typed(staging)
+        typed(staging, "unit_price")
         .where(is_live() & has("customer_id") & (F.col("unit_price") > 0))
         .groupBy("country")
         .agg(F.count("*").alias("row_count"), F.kll_sketch_agg_bigint(millionths, KLL_SIZE).alias("sketch"))

@@ -20,7 +20,7 @@ def _along_time(rows: DataFrame, **functions: SlicedFunction) -> DataFrame:
 def country_history(staging: DataFrame) -> DataFrame:
     """One version per unbroken run of the same country. The current one has no valid_to."""
     sightings = (
-        typed(staging)
+        typed(staging, "invoice_date")
         .where(is_live() & has("customer_id", "country", "invoice_date"))
         .groupBy("customer_id", F.col("invoice_date").alias("valid_from"))
         .agg(F.min("country").alias("country"))

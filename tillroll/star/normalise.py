@@ -32,8 +32,9 @@ def header_values() -> list[Column]:
 
 def invoice_headers(staging: DataFrame) -> DataFrame:
     """One header per invoice of a known customer. Those with a date make up the invoices table."""
-    rows = typed(staging.where(is_usable() & has("customer_id")))
-    return rows.groupBy("invoice_no").agg(*header_values())
+    # The rows of an invoice mostly agree, so few dates are left to read once repeats are gone.
+    seen = staging.where(is_usable() & has("customer_id")).select(*STAR_TABLES["invoices"].schema.names)
+    return typed(seen.distinct(), "invoice_date").groupBy("invoice_no").agg(*header_values())
 
 
 def line_values() -> list[Column]:
@@ -55,8 +56,8 @@ def invoice_lines(staging: DataFrame, undated: DataFrame) -> DataFrame:
     largest table two joins with large ones.
     """
     lines = (
-        typed(staging.where(is_usable()))
-        .where(is_fact_line())
+        typed(staging, "quantity", "unit_price")
+        .where(is_usable() & is_fact_line())
         .select(*line_values())
         .join(undated.select("invoice_no"), "invoice_no", "left_anti")
     )

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.money import line_amount, money
 from tillroll.functions.parsing import READERS, is_unreadable, typed
 from tillroll.functions.periods import day_index, hour_start
-from tillroll.functions.rules import any_of, has, is_cancelled, is_customer_sale, is_live
-from tillroll.profiling.headline import row_tests
+from tillroll.functions.rules import any_of, has, is_cancelled, is_customer_sale, is_live, is_unpaid, is_write_off
 from tillroll.sources.store import Draft
 from tillroll.streaming.sink import first_deliveries, keep_tables, rereading, with_stored
 
@@ -29,17 +28,16 @@ _SALTS = 8
 
 def monitor_quality(feed: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep the profile's counts per hour of sending."""
-    tests = row_tests()
     records = first_deliveries(feed).withColumn("unreadable", any_of(map(is_unreadable, READERS)))
     hours = (
-        typed(records)
+        typed(records, "quantity", "unit_price")
         .groupBy(hour_start("sent_at").alias("hour_start"))
         .agg(
             F.count("*").alias("record_count"),
-            F.count_if(tests["number_of_cancelled_orders"]).alias("cancelled_count"),
-            F.count_if(tests["number_of_missing_customer_id"]).alias("missing_customer_count"),
-            F.count_if(tests["negative_quantity_stock_count"]).alias("negative_quantity_count"),
-            F.count_if(tests["non_positive_unit_price_count"]).alias("non_positive_price_count"),
+            F.count_if(is_cancelled()).alias("cancelled_count"),
+            F.count_if(~has("customer_id")).alias("missing_customer_count"),
+            F.count_if(is_write_off()).alias("negative_quantity_count"),
+            F.count_if(is_unpaid()).alias("non_positive_price_count"),
             F.count_if("unreadable").alias("unreadable_count"),
         )
     )
@@ -83,7 +81,7 @@ def flag_quick_cancellations(feed: DataFrame, location: str, every: str | None =
     the previous day's, not the customer's whole history of the product.
     """
     purchase = ["customer_id", "stock_code"]
-    records = typed(feed).where(has(*purchase, "invoice_date"))
+    records = typed(feed, "quantity", "invoice_date").where(has(*purchase, "invoice_date"))
     sales = first_deliveries(records.where(is_live() & (F.col("quantity") > 0))).select(
         *purchase,
         day_index().alias("day"),

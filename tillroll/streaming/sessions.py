@@ -81,7 +81,7 @@ def _add_records(draft: Draft, records: DataFrame) -> None:
 
 def track_sessions(feed: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep each customer's sessions, so that an order split over invoices counts as one visit."""
-    records = typed(feed).where(is_live() & has("customer_id", "invoice_date"))
+    records = typed(feed, "invoice_date").where(is_live() & has("customer_id", "invoice_date"))
     slotted = first_deliveries(records).select(
         "customer_id", "invoice_no", "invoice_date", _slot("invoice_date").alias("slot")
     )

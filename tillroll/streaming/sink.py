@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.frames import filter_by_keys
 from tillroll.session import configured
+from tillroll.sources.files import SharedPath
 from tillroll.sources.store import Draft
 
 BatchStep = Callable[[Draft, DataFrame], None]
@@ -17,6 +18,16 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join of two streams then keeps one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+# Renaming on a mounted disk is atomic as it is. The default manager starts a process for each rename.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 # Spark turns adaptive execution off for a stateful stream; the joins after it still need it.
@@ -81,8 +92,10 @@ def keep_tables(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with configured(stream.sparkSession, _STATE_SETTINGS):
-        return writer.option("checkpointLocation", f"{location}/_checkpoint").start()
+    checkpoint = SharedPath(stream.sparkSession, location) / "_checkpoint"
+    mounted = checkpoint.uri().startswith("file:")
+    with configured(stream.sparkSession, _STATE_SETTINGS | (_MOUNTED_DISK_SETTINGS if mounted else {})):
+        return writer.option("checkpointLocation", str(checkpoint)).start()
 
 
 def with_stored(draft: Draft, name: str, partial: DataFrame, key: Sequence[str]) -> DataFrame:
