@@ -130,6 +130,8 @@ def _exports(staging: list[tuple]) -> list[tuple]:
         ("_hidden?.csv", "\ufeff" + csv_text([header, *staging[200:400]], "\r\n", csv.QUOTE_ALL)[:-2]),
         (".. a+b%20[é]/c.csv", "\n" + csv_text([header], "\r\n") + csv_text(staging[400:500])),
         ("header only.csv", csv_text([header])),
+        ("saved as text.xlsx", csv_text([header, *staging[500:503]])),
+        ("unpacked.gz.gz", csv_text([header, *staging[503:506]])),
         ("seven.csv", csv_text([header[:7], *staging[:5], short])),
         ("nine.csv", csv_text([[*header, "Channel"], *staging[:5], long])),
         ("empty.csv", ""),

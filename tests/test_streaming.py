@@ -14,7 +14,7 @@ from tillroll.session import configured
 from tillroll.sources.store import Draft, Release
 from tillroll.sources.tables import read_feed
 from tillroll.streaming import customers, entities, ingest, monitors, sessions
-from tillroll.streaming.replay import read_deliveries
+from tillroll.streaming.sources import read_deliveries
 
 
 @pytest.fixture

@@ -19,7 +19,7 @@ from tillroll.session import build_session
 from tillroll.sources.store import Release, publishing
 from tillroll.sources.tables import open_star
 from tillroll.streaming import customers, entities, ingest, monitors, sessions
-from tillroll.streaming.replay import read_deliveries
+from tillroll.streaming.sources import read_deliveries
 
 _QUERY_PACKAGES = (
     "plans",

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import union_all
@@ -67,7 +67,9 @@ class ExportFolder:
             .when(F.col("header_fields") != width, BAD_HEADER)
             .when(F.array_size("fields") != width, BAD_RECORD)
         )
-        values = [_value(F.get("fields", n)).alias(name) for n, name in enumerate(STAGING_COLUMNS)]
+        missing = [F.lit(token) for token in ("", *MISSING_VALUE_TOKENS)]
+        fields = {name: F.get("fields", n) for n, name in enumerate(STAGING_COLUMNS)}
+        values = [F.when(~field.isin(missing), field).alias(name) for name, field in fields.items()]
         return self._records(names).select(
             "file_name",
             "is_header",
@@ -93,14 +95,11 @@ class ExportFolder:
         return records.unionByName(empty_files, allowMissingColumns=True)
 
 
-def _value(field: Column) -> Column:
-    return F.when(~field.isin("", *MISSING_VALUE_TOKENS), field)
-
-
 def unpack_archive(archive: DataFrame, folder: str) -> None:
     """Write a table of (file_name, content) out as files, byte for byte, from the executors.
 
-    Names are URL-encoded where needed, so none can leave the folder or be hidden from Spark.
+    Names are URL-encoded where needed, so that none can leave the folder, be hidden from Spark, or
+    pass for another format than CSV.
     """
     target = SharedPath(archive.sparkSession, folder)
     target.make_folder()
@@ -117,7 +116,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
                     file.write(content.as_buffer())
             yield batch.select(["file_name"])
 
-    name = F.url_encode("file_name")
-    visible = F.regexp_replace(F.regexp_replace(name, r"\A_", "%5F"), r"\A\.", "%2E")
-    files = archive.select(visible.alias("file_name"), "content")
+    name = F.regexp_replace(F.url_encode("file_name"), r"\A_", "%5F")
+    name = F.regexp_replace(name, r"\A\.|\.(?!.*(?<=\.)csv\z)", "%2E")
+    files = archive.select(name.alias("file_name"), "content")
     files.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()

@@ -160,9 +160,12 @@ class Draft(Release):
             self.compact(name)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many appends or upserts have scattered."""
-        partition_by = self._table(name).partition_by
-        self.replace(name, self.read(name).hint("rebalance", *partition_by), partition_by)
+        """Rewrite a table that many appends or upserts have scattered.
+
+        Rows that were written together stay together, so filters on time keep skipping files.
+        """
+        rows, partition_by = self.read(name), self._table(name).partition_by
+        self.replace(name, rows.hint("rebalance", *partition_by) if partition_by else rows, partition_by)
 
     def drop(self, *names: str) -> None:
         """Leave tables out of this release. Their files stay for readers of earlier ones."""

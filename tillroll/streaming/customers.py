@@ -1,76 +1,85 @@
 """Keeping the customer analyses current: RFM measures and cohort retention."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillroll.analysis.cohorts import active_months, retention_cells, retention_rates
 from tillroll.analysis.sales import invoice_totals
 from tillroll.functions.money import money
 from tillroll.functions.parsing import typed
 from tillroll.functions.rules import has
-from tillroll.schemas import Star
+from tillroll.schemas import MONEY, STAR_TABLES, Star
 from tillroll.session import concurrently
-from tillroll.sources.store import Draft, publishing
+from tillroll.sources.files import SharedPath
+from tillroll.sources.store import Draft
 from tillroll.star.normalise import fact_amount
-from tillroll.streaming.sink import cached, first_deliveries, keep_tables, rereading, with_stored
+from tillroll.streaming.sink import cached, first_deliveries, keep_tables, rereading, upserting
+from tillroll.streaming.sources import read_deliveries
 
 MEASURES_TABLE = "rfm_measures"
 RETENTION_TABLE = "cohort_retention"
 
-_COUNTED_INVOICES = "counted_invoices"
 _ACTIVE_MONTHS = "active_months"
 _CELLS = "retention_cells"
 
+# The folder, beside the measures, from which the stream takes the stored invoices.
+_HISTORY = "history"
+_PURCHASES = StructType(STAR_TABLES["invoices"].schema.fields.copy()).add("revenue", MONEY)
 
-def _add_purchases(draft: Draft, purchases: DataFrame) -> None:
-    """Add (customer_id, invoice_no, invoice_date, revenue) rows to the measures.
-
-    A table of the invoices already counted keeps invoice_count exact without holding any
-    customer's invoices together.
-    """
-    key = ["customer_id", "invoice_no"]
-    invoices = purchases.groupBy(*key).agg(
-        F.max("invoice_date").alias("last_purchase_date"), money(F.sum("revenue")).alias("amount_spent")
-    )
-    if _COUNTED_INVOICES in draft:
-        counted = draft.read(_COUNTED_INVOICES).join(purchases, key, "left_semi")
-        invoices = invoices.join(counted.withColumn("invoice_count", F.lit(0)), key, "left")
-        invoices = invoices.fillna(1, ["invoice_count"])
-    else:
-        invoices = invoices.withColumn("invoice_count", F.lit(1))
-    with cached(invoices):
-        customers = (
-            with_stored(draft, MEASURES_TABLE, invoices.drop("invoice_no"), ["customer_id"])
-            .groupBy("customer_id")
-            .agg(
-                F.max("last_purchase_date").alias("last_purchase_date"),
-                F.sum("invoice_count").alias("invoice_count"),
-                F.sum("amount_spent").alias("amount_spent"),
-            )
-        )
-        concurrently(
-            draft.spark,
-            lambda: draft.upsert(MEASURES_TABLE, customers, ["customer_id"]),
-            lambda: draft.append(_COUNTED_INVOICES, invoices.where("invoice_count = 1").select(*key)),
-        )
+# The records of one invoice are spread over this many keys before they are reduced to one.
+_SALTS = 256
 
 
 def seed_measures(star: Star, location: str) -> None:
-    """Start the measures from stored history. Does nothing if they have been started."""
-    with publishing(star.invoices.sparkSession, location) as draft:
-        if MEASURES_TABLE not in draft:
-            _add_purchases(draft, invoice_totals(star))
+    """Hand the stored invoices to the stream, whole and once. A second call does nothing."""
+    root = SharedPath(star.invoices.sparkSession, location)
+    if (root / _HISTORY / "invoices").exists():
+        return
+    written = root / f"_{_HISTORY}-{uuid.uuid4().hex}"
+    purchases = invoice_totals(star).withColumn("revenue", money(F.col("revenue")))
+    purchases.select(*_PURCHASES.names).write.parquet(str(written))
+    (root / _HISTORY).make_folder()
+    written.move_to(root / _HISTORY / "invoices")
 
 
 def track_measures(feed: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
-    """Keep each customer's last purchase, number of invoices and spend."""
-    purchases = (
+    """Keep each customer's last purchase, number of invoices and spend.
+
+    An invoice counts when it is first seen for a customer. The state holds one entry per invoice,
+    so no customer's invoices are ever held together, and a batch touches only its own keys.
+    """
+    folder = SharedPath(feed.sparkSession, location) / _HISTORY
+    folder.make_folder()
+    history = read_deliveries(feed.sparkSession, str(folder), _PURCHASES)
+    records = (
         typed(feed)
-        .select("record_id", "customer_id", "invoice_no", "invoice_date", fact_amount().alias("revenue"))
+        .withColumn("revenue", money(fact_amount()))
         .where(has("invoice_date", "revenue"))
+        .select("record_id", *_PURCHASES.names)
+    )
+    invoice = ["customer_id", "invoice_no"]
+    new_invoices = (
+        records.select(*invoice, F.pmod(F.hash("record_id"), F.lit(_SALTS)).alias("salt"))
+        .dropDuplicates()
+        .drop("salt")
+        .unionByName(history.select(*invoice))
+        .dropDuplicates()
+    )
+    purchases = first_deliveries(records).drop("record_id").unionByName(history).drop("invoice_no")
+    measures = (
+        purchases.unionByName(new_invoices, allowMissingColumns=True)
+        .groupBy("customer_id")
+        .agg(
+            F.max("invoice_date").alias("last_purchase_date"),
+            F.count("invoice_no").alias("invoice_count"),
+            F.sum("revenue").alias("amount_spent"),
+        )
     )
-    return keep_tables(first_deliveries(purchases), location, rereading(_add_purchases), every)
+    return keep_tables(measures, location, upserting(MEASURES_TABLE, "customer_id"), every, "update")
 
 
 def _add_invoices(draft: Draft, invoices: DataFrame) -> None:
@@ -102,4 +111,5 @@ def _add_invoices(draft: Draft, invoices: DataFrame) -> None:
 
 def track_retention(invoices: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep the cohort retention table. An old invoice that arrives late moves its customer's cohort."""
-    return keep_tables(invoices.select("customer_id", "invoice_date"), location, rereading(_add_invoices), every)
+    visits = invoices.select("customer_id", "invoice_date")
+    return keep_tables(visits, location, rereading(_add_invoices), every)

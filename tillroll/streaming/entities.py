@@ -8,9 +8,10 @@ from tillroll.functions.money import money, total
 from tillroll.functions.parsing import typed
 from tillroll.functions.rules import has, is_live
 from tillroll.operators.mode import commonest
+from tillroll.schemas import STAR_TABLES
 from tillroll.sources.store import Draft
 from tillroll.star.normalise import fact_amount, header_values
-from tillroll.streaming.sink import first_deliveries, keep_tables, rereading, with_stored
+from tillroll.streaming.sink import first_deliveries, keep_tables, rereading, upserting, with_stored
 
 INVOICE_TABLE = "invoice_totals"
 PRODUCT_TABLE = "product_descriptions"
@@ -18,9 +19,10 @@ PRODUCT_TABLE = "product_descriptions"
 
 def track_invoices(feed: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep one header, line count and total per invoice, by the same rules as the migration."""
+    header = STAR_TABLES["invoices"].schema.names
+    records = typed(feed).where(is_live() & has("customer_id"))
     invoices = (
-        typed(first_deliveries(feed.where(is_live() & has("customer_id"))))
-        .withColumn("amount", fact_amount())
+        first_deliveries(records.select("record_id", *header, fact_amount().alias("amount")))
         .groupBy("invoice_no")
         .agg(
             *header_values(),
@@ -28,11 +30,7 @@ def track_invoices(feed: DataFrame, location: str, every: str | None = None) ->
             money(total(F.col("amount"))).alias("invoice_total"),
         )
     )
-
-    def apply(draft: Draft, changed: DataFrame) -> None:
-        draft.upsert(INVOICE_TABLE, changed, ["invoice_no"])
-
-    return keep_tables(invoices, location, apply, every, output_mode="update")
+    return keep_tables(invoices, location, upserting(INVOICE_TABLE, "invoice_no"), every, "update")
 
 
 def track_descriptions(feed: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
@@ -65,4 +63,4 @@ def track_descriptions(feed: DataFrame, location: str, every: str | None = None)
         )
         draft.upsert(PRODUCT_TABLE, winners, ["stock_code"])
 
-    return keep_tables(candidates, location, rereading(apply), every, output_mode="update")
+    return keep_tables(candidates, location, rereading(apply), every, "update")

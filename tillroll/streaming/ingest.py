@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.plans.load import LOG_TABLE, append_exports
 from tillroll.schemas import STAGING_COLUMNS
-from tillroll.sources.csv_records import file_name
+from tillroll.session import configured
 from tillroll.sources.exports import ExportFolder
 from tillroll.sources.store import Draft
 from tillroll.streaming.sink import keep_tables, rereading
+from tillroll.streaming.sources import read_file_names
 
 FEED_TABLE = "staged_feed"
 
@@ -31,10 +32,9 @@ def load_exports(
         append_exports(draft, folder.read(sorted(names)))
 
     # The stream only announces names, at most `files_per_batch` at a time; tasks read the contents.
-    listing = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
-    schema = "path string, modificationTime timestamp, length long, content binary"
-    files = listing.schema(schema).load(inbox).select(file_name().alias("file_name"))
-    return keep_tables(files, location, apply, every)
+    # Looking up so few files needs no job of its own.
+    with configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(files_per_batch)}):
+        return keep_tables(read_file_names(spark, inbox, files_per_batch), location, apply, every)
 
 
 def stage_feed(feed: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
@@ -53,4 +53,5 @@ def stage_feed(feed: DataFrame, location: str, every: str | None = None) -> Stre
         draft.append(FEED_TABLE, new.hint("rebalance", "sent_date"), partition_by=["sent_date"])
 
     sent_date = F.col("sent_at").cast("date").alias("sent_date")
-    return keep_tables(feed.select("record_id", "sent_at", sent_date, *STAGING_COLUMNS), location, rereading(apply), every)
+    dated = feed.select("record_id", "sent_at", sent_date, *STAGING_COLUMNS)
+    return keep_tables(dated, location, rereading(apply), every)

@@ -9,9 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.money import line_amount, money
 from tillroll.functions.parsing import READERS, is_unreadable, typed
 from tillroll.functions.periods import day_index, hour_start
-from tillroll.functions.rules import any_of, has, is_cancelled, is_customer_sale, is_live, is_unpaid, is_write_off
+from tillroll.functions.rules import (
+    any_of,
+    has,
+    is_cancelled,
+    is_customer_sale,
+    is_live,
+    is_unpaid,
+    is_write_off,
+)
 from tillroll.sources.store import Draft
-from tillroll.streaming.sink import first_deliveries, keep_tables, rereading, with_stored
+from tillroll.streaming.sink import first_deliveries, keep_tables, rereading, upserting, with_stored
 
 QUALITY_TABLE = "hourly_quality"
 REVENUE_TABLE = "hourly_country_revenue"
@@ -41,11 +49,7 @@ def monitor_quality(feed: DataFrame, location: str, every: str | None = None) ->
             F.count_if("unreadable").alias("unreadable_count"),
         )
     )
-
-    def apply(draft: Draft, changed: DataFrame) -> None:
-        draft.upsert(QUALITY_TABLE, changed, ["hour_start"])
-
-    return keep_tables(hours, location, apply, every, output_mode="update")
+    return keep_tables(hours, location, upserting(QUALITY_TABLE, "hour_start"), every, "update")
 
 
 def track_hourly_revenue(feed: DataFrame, location: str, every: str | None = None) -> StreamingQuery:

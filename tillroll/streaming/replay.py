@@ -1,17 +1,17 @@
-"""Reading a folder of Parquet deliveries as a stream, and replaying a table through a stream job."""
+"""Replaying a table through a stream job, to backfill its tables or to rehearse a restart."""
 
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillroll.operators.frames import shuffle_width
 from tillroll.session import configured
 from tillroll.sources.files import SharedPath
 from tillroll.sources.scratch import scratch_location
+from tillroll.streaming.sources import read_deliveries
 
 DELIVERIES = 3
 AS_SOON_AS_POSSIBLE = "0 seconds"
@@ -20,14 +20,6 @@ AS_SOON_AS_POSSIBLE = "0 seconds"
 _ROWS_PER_STATE_PARTITION = 20_000
 
 
-def read_deliveries(
-    spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = 10_000
-) -> DataFrame:
-    """The Parquet files that land in or below `inbox`, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(inbox)
-
-
 def run_with_restart(
     start: Callable[[], StreamingQuery], arrivals: Sequence[Callable[[], None]]
 ) -> None:

@@ -56,6 +56,7 @@ def _merged(spans: DataFrame) -> DataFrame:
 
 
 def _add_records(draft: Draft, records: DataFrame) -> None:
+    """Both stored tables are read only from the batch's earliest time on, which skips older files."""
     draft.append(_ACTIVITY, records.groupBy(*_SLOT_KEY, "invoice_no").count())
     session = ["customer_id", "session_start", "session_end"]
     spans = (
@@ -64,19 +65,23 @@ def _add_records(draft: Draft, records: DataFrame) -> None:
         .select(*session, F.lit(False).alias("stored"))
     )
     if SESSION_TABLE in draft:
-        nearby = _per_slot(draft.read(SESSION_TABLE), margin=1).join(records, _SLOT_KEY, "left_semi")
+        reach = records.agg(F.min("invoice_date") - timedelta(minutes=GAP_MINUTES)).scalar()
+        recent = draft.read(SESSION_TABLE).where(F.col("session_end") >= reach)
+        nearby = _per_slot(recent, margin=1).join(records, _SLOT_KEY, "left_semi")
         spans = spans.unionByName(nearby.select(*session, F.lit(True).alias("stored")).distinct())
     merged = _merged(spans)
     with cached(merged):
+        first_slot = merged.agg(F.min(_slot("session_start"))).scalar()
         counted = (
             _per_slot(merged)
-            .join(draft.read(_ACTIVITY), _SLOT_KEY)
+            .join(draft.read(_ACTIVITY).where(F.col("slot") >= first_slot), _SLOT_KEY)
             .groupBy(*session)
             .agg(F.sum("count").alias("record_count"), F.count_distinct("invoice_no").alias("invoice_count"))
         )
         absorbed = merged.select("customer_id", F.explode("absorbed").alias("session_start"))
-        changes = counted.unionByName(absorbed, allowMissingColumns=True).withColumn("gone", ~has("session_end"))
-        draft.upsert(SESSION_TABLE, changes, ["customer_id", "session_start"], removed="gone")
+        changes = counted.unionByName(absorbed, allowMissingColumns=True)
+        marked = changes.withColumn("gone", ~has("session_end"))
+        draft.upsert(SESSION_TABLE, marked, ["customer_id", "session_start"], removed="gone")
 
 
 def track_sessions(feed: DataFrame, location: str, every: str | None = None) -> StreamingQuery:

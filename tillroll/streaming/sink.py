@@ -62,6 +62,11 @@ def rereading(apply: BatchStep) -> BatchStep:
     return apply_cached
 
 
+def upserting(name: str, *key: str) -> BatchStep:
+    """The step for a stream that emits the current value of each key that has changed."""
+    return lambda draft, changed: draft.upsert(name, changed, key)
+
+
 def keep_tables(
     stream: DataFrame,
     location: str,
