@@ -46,7 +46,7 @@ def staging_of(spark: SparkSession, *rows: tuple) -> DataFrame:
 
 def star_from(spark: SparkSession, **rows: Iterable[tuple]) -> Star:
     """A star with the given rows. Tables that aren't given are empty."""
-    return Star(*(frame(spark, rows.get(name, []), spec.schema) for name, spec in STAR_TABLES.items()))
+    return Star(lambda name: frame(spark, rows.get(name, []), STAR_TABLES[name].schema))
 
 
 def bag(rows: DataFrame | Iterable) -> Counter:

@@ -9,7 +9,7 @@ from tests.support import assert_as_stated, bag, frame, staged, star_from
 from tillroll.incremental import merges, restatement
 from tillroll.schemas import FEED, STAR_TABLES
 from tillroll.sources.store import Draft, Release, publishing
-from tillroll.sources.tables import open_star, publish_stored_copy, read_feed, read_stored
+from tillroll.sources.tables import open_star, publish_stored_copy, read_feed, read_star
 
 
 @pytest.fixture
@@ -24,10 +24,10 @@ def feed_of(spark, *rows: tuple):
 def test_a_feed_applied_twice_changes_nothing_more(spark, awkward_dir, location):
     feed = read_feed(spark, awkward_dir)
     merges.merge_deliveries(feed, location)
-    once = list(map(bag, open_star(spark, location)))
+    once = list(map(bag, open_star(spark, location).tables().values()))
 
     assert bag(merges.merge_deliveries(feed, location)) == bag((name, 0, 0) for name in STAR_TABLES)
-    assert list(map(bag, open_star(spark, location))) == once
+    assert list(map(bag, open_star(spark, location).tables().values())) == once
 
 
 def test_lines_are_appended_once_across_overlapping_deliveries_and_a_stop(spark, awkward_dir, location):
@@ -42,7 +42,7 @@ def test_lines_are_appended_once_across_overlapping_deliveries_and_a_stop(spark,
     lines = draft.read("invoice_lines")
     assert_as_stated(draft.read(merges.APPENDED_RECORDS).join(lines, "line_id"), awkward_dir, "appended_lines")
     older = lines.join(draft.read(merges.APPENDED_RECORDS), "line_id", "left_anti")
-    assert bag(older) == bag(read_stored(spark, awkward_dir, "invoice_lines"))
+    assert bag(older) == bag(read_star(spark, awkward_dir).invoice_lines)
 
 
 def test_an_undated_record_still_counts_when_its_invoice_gets_a_date(spark, location):

@@ -93,7 +93,7 @@ def test_a_restart_does_not_redo_finished_tables(spark, stage, output, monkeypat
     monkeypatch.delattr(normalise, "customers")
     migrate(spark, staging, output)
 
-    assert [table.count() for table in open_star(spark, output)] == [2, 1, 1, 2]
+    assert [table.count() for table in open_star(spark, output).tables().values()] == [2, 1, 1, 2]
     assert open_star(spark, output).customers.first().customer_id == "7"
 
 

@@ -175,7 +175,8 @@ def test_held_out_days_change_no_prediction(spark, sample_dir, model, days, colu
     def predictions(tables: Star) -> pd.DataFrame:
         return model(tables).select(*columns).toPandas().sort_values(columns[:-1], ignore_index=True)
 
-    pd.testing.assert_frame_equal(predictions(star), predictions(star._replace(invoices=rewritten)), rtol=1e-9)
+    other_future = Star.of(**star.tables() | {"invoices": rewritten})
+    pd.testing.assert_frame_equal(predictions(star), predictions(other_future), rtol=1e-9)
 
 
 def test_planted_invoices_rank_high_for_the_right_reason(spark):

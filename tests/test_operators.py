@@ -160,7 +160,7 @@ def test_pair_counts_are_exact_around_wide_baskets(spark, wide_baskets):
     sizes = [rng.randint(1, 6) for _ in range(150)] + [rng.randint(7, 30) for _ in range(wide_baskets)]
     baskets = [rng.sample(range(30), size) for size in sizes]
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(map(str, basket)), 2))
-    result = frequent_pairs(members_of(spark, baskets), min_count=5, tile_items=6)
+    result = frequent_pairs(members_of(spark, baskets), min_count=5, block_items=6)
     assert bag(result) == bag((*pair, count) for pair, count in counts.items() if count >= 5)
 
 

@@ -14,8 +14,14 @@ from tillroll.sources.scratch import materialize
 
 
 def _members(star: Star) -> DataFrame:
-    lines = star.invoice_lines.join(real_products(star.products), "stock_code", "left_semi")
-    return materialize(lines.select("invoice_no", "stock_code").distinct().toDF("basket", "item"))
+    """Each real product of each invoice once, as (basket, item).
+
+    Repeats go first. A `distinct` after the join would lean on the join's partitioning by stock
+    code, and Spark would then refuse to split the partition of a best seller.
+    """
+    members = star.invoice_lines.select("invoice_no", "stock_code").distinct()
+    real = members.join(real_products(star.products).select("stock_code"), "stock_code")
+    return materialize(real.select(F.col("invoice_no").alias("basket"), F.col("stock_code").alias("item")))
 
 
 def pair_rules(star: Star, min_baskets: int = 10) -> DataFrame:

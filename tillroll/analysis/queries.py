@@ -6,7 +6,7 @@ from tillroll.analysis import baskets, cohorts, prices, products, returns, reven
 from tillroll.analysis.sales import real_products
 from tillroll.sources.scratch import scratch_location
 from tillroll.sources.store import publish_table
-from tillroll.sources.tables import read_staging, read_star, read_stored
+from tillroll.sources.tables import read_staging, read_star
 
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_without_admin_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension without postage and other charges."""
-    return real_products(read_stored(spark, data_dir, "products"))
+    return real_products(read_star(spark, data_dir).products)
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +36,12 @@ def top_products_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact lines priced far from their product's median."""
-    return prices.price_outliers(read_stored(spark, data_dir, "invoice_lines"))
+    return prices.price_outliers(read_star(spark, data_dir).invoice_lines)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the quantity ordered of each product responds to its price."""
-    return prices.price_elasticity(read_stored(spark, data_dir, "invoice_lines"))
+    return prices.price_elasticity(read_star(spark, data_dir).invoice_lines)
 
 
 def basket_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def rfm_segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each cohort that buys in each of its next twelve months; also a SQL view."""
-    retention = cohorts.cohort_retention(read_stored(spark, data_dir, "invoices"))
+    retention = cohorts.cohort_retention(read_star(spark, data_dir).invoices)
     retention.createOrReplaceTempView("cohort_retention")
     return retention
 
@@ -102,12 +102,12 @@ def cohort_lifetime_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's new, retained, reactivated and lapsed customers."""
-    return cohorts.growth_accounting(read_stored(spark, data_dir, "invoices"))
+    return cohorts.growth_accounting(read_star(spark, data_dir).invoices)
 
 
 def purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeat customer's usual time between orders, and whether the next is overdue."""
-    return cohorts.purchase_intervals(read_stored(spark, data_dir, "invoices"))
+    return cohorts.purchase_intervals(read_star(spark, data_dir).invoices)
 
 
 def revenue_trends(spark: SparkSession, data_dir: str) -> DataFrame:

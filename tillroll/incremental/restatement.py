@@ -37,10 +37,11 @@ def monthly_adjustments(star: Star, feed: DataFrame) -> DataFrame:
         .groupBy("invoice_no")
         .agg(F.min("invoice_date").alias("delivered_date"), F.sum("amount").alias("new"))
     )
+    # Lines are summed before the join, which would otherwise send a huge invoice to one task.
     stored = (
-        star.invoice_lines.join(delivered, "invoice_no", "left_semi")
-        .groupBy("invoice_no")
+        star.invoice_lines.groupBy("invoice_no")
         .agg(F.sum(line_amount()).alias("stored"))
+        .join(delivered, "invoice_no", "left_semi")
     )
     headers = star.invoices.join(delivered, "invoice_no", "left_semi")
     touched = delivered.join(headers, "invoice_no", "left").join(stored, "invoice_no", "left")

@@ -1,87 +1,141 @@
 """Exact counts of the item pairs that share many baskets, whatever the baskets' sizes.
 
+Pairs never become rows. Each item of a basket carries a stripe, the list of the basket's later
+items (Lin and Dyer, Data-Intensive Text Processing with MapReduce, 2010). The stripes are sorted by
+item, so that an item's partners are counted together and the rare ones dropped on the spot.
+
 Three things keep the work from growing with the square of the largest basket:
 
 * The caller passes only items that are frequent on their own.
-* An item that is in fewer than `min_count` wide baskets is not paired up in them. Any frequent pair
+* An item that is in fewer than `min_count` wide baskets gets no stripes from them. Any frequent pair
   with that item also meets in an ordinary basket, so it is found there and its count is completed
   by lookups. This is the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006).
-* What remains of a wide basket is cut into tiles of bounded size, which go to different tasks.
+* What remains of a wide basket is cut into blocks of bounded size, which go to different tasks.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import shuffle_width
 from tillroll.sources.scratch import materialize
 
-# Baskets with more items than this are wide, and tiles have about this many on each side.
-TILE_ITEMS = 512
+# Baskets with more items than this are wide, and their blocks hold about this many.
+BLOCK_ITEMS = 1024
 
 
-def frequent_pairs(members: DataFrame, min_count: int, tile_items: int = TILE_ITEMS) -> DataFrame:
+def frequent_pairs(members: DataFrame, min_count: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """From distinct (basket, item) rows, each pair (low, high) with at least `min_count` `baskets`.
 
     `members` is read several times.
     """
-    wide = materialize(members.groupBy("basket").count().where(F.col("count") > tile_items).drop("count"))
+    sizes = members.groupBy("basket").count()
+    wide = materialize(sizes.where(F.col("count") > block_items).select("basket"))
     if wide.isEmpty():
-        counts = _count(_within(_item_lists(members, "basket")))
-    else:
-        counts = _count_around_wide_baskets(members, wide, min_count, tile_items)
-    return counts.where(F.col("baskets") >= min_count)
+        return _count(_stripes(members), min_count)
+    return _count_around_wide_baskets(members, wide, min_count, block_items)
 
 
 def _item_lists(members: DataFrame, *by: str) -> DataFrame:
     # A fixed width keeps Spark from merging partitions whose rows are about to multiply.
     placed = members.repartition(shuffle_width(members.sparkSession), *by)
-    return placed.groupBy(*by).agg(F.collect_list("item").alias("items"))
-
-
-def _within(lists: DataFrame) -> DataFrame:
-    """Each item of a bounded list, with the items after it as its partners."""
-    numbered = lists.select("items", F.posexplode("items").alias("position", "item"))
-    return numbered.select("item", F.slice("items", F.col("position") + 2, F.size("items")).alias("partners"))
+    return placed.groupBy(*by).agg(F.sort_array(F.collect_list("item")).alias("items"))
 
 
-def _count(partnered: DataFrame) -> DataFrame:
-    met = partnered.select("item", F.explode("partners").alias("partner"))
-    pair = [F.least("item", "partner").alias("low"), F.greatest("item", "partner").alias("high")]
-    return met.groupBy(*pair).agg(F.count("*").alias("baskets"))
+def _stripes(members: DataFrame) -> DataFrame:
+    """For baskets of bounded size: each item with the greater items of its basket as `partners`."""
+    listed = _item_lists(members, "basket").select("*", F.posexplode("items").alias("position", "item"))
+    partners = F.slice("items", F.col("position") + 2, F.size("items"))
+    return listed.select("basket", "item", partners.alias("partners"))
 
 
-def _tiles(members: DataFrame, tile_items: int) -> DataFrame:
-    """Items with bounded lists of partners, covering each pair of a basket exactly once."""
-    blocks = materialize(members.groupBy("basket").agg(F.ceil(F.count("*") / tile_items).alias("blocks")))
-    placed = members.join(blocks, "basket").withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
-    lists = materialize(_item_lists(placed, "basket", "block"))
-    lower_blocks = F.explode(F.sequence(F.lit(0), F.col("block") - 1))
-    across = (
-        lists.where(F.col("block") > 0)
-        .select("basket", lower_blocks.alias("block"), F.col("items").alias("partners"))
+def _stripes_by_block(members: DataFrame, block_items: int) -> DataFrame:
+    """Like `_stripes` for baskets of any size: an item gets one stripe from each block."""
+    blocks = members.groupBy("basket").agg(F.ceil(F.count("*") / block_items).alias("blocks"))
+    placed = members.join(materialize(blocks), "basket")
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
+    lists = materialize(_item_lists(placed, "basket", "blocks", "block"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (
+        lists.select("basket", every_block.alias("block"), F.col("items").alias("partners"))
         .join(lists, ["basket", "block"])
         .repartition(shuffle_width(members.sparkSession))
-        .select(F.explode("items").alias("item"), "partners")
+        .select("basket", F.explode("items").alias("item"), "partners")
+        .withColumn("partners", F.filter("partners", lambda partner: partner > F.col("item")))
+    )
+
+
+def _count(stripes: DataFrame, min_count: int) -> DataFrame:
+    """The pairs that are in at least `min_count` stripes.
+
+    Sorting by basket as well spreads a best seller over many tasks. Only the first and the last
+    item of an Arrow batch can go on in another, so only their counts are kept however small.
+    """
+
+    def count_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            items = batch["item"].dictionary_encode()
+            partners = batch["partners"].flatten().dictionary_encode()
+            width = max(len(partners.dictionary), 1)
+            owners = items.indices.take(pc.list_parent_indices(batch["partners"])).to_numpy()
+            codes = owners.astype(np.int64) * width + partners.indices.to_numpy()
+            pairs, counts = np.unique(codes, return_counts=True)
+            low, high = np.divmod(pairs, width)
+            kept = (counts >= min_count) | (low == 0) | (low == len(items.dictionary) - 1)
+            yield pa.record_batch(
+                {
+                    "low": items.dictionary.take(low[kept]),
+                    "high": partners.dictionary.take(high[kept]),
+                    "baskets": counts[kept],
+                }
+            )
+
+    item_type = stripes.schema["item"].dataType.simpleString()
+    return (
+        stripes.orderBy("item", "basket")
+        .select("item", "partners")
+        .mapInArrow(count_partners, f"low {item_type}, high {item_type}, baskets long")
+        .groupBy("low", "high")
+        .agg(F.sum("baskets").alias("baskets"))
+        .where(F.col("baskets") >= min_count)
     )
-    return _within(lists).unionByName(across)
 
 
 def _count_around_wide_baskets(
-    members: DataFrame, wide: DataFrame, min_count: int, tile_items: int
+    members: DataFrame, wide: DataFrame, min_count: int, block_items: int
 ) -> DataFrame:
     in_wide = materialize(members.join(wide, "basket", "left_semi"))
     regulars = materialize(in_wide.groupBy("item").count().where(F.col("count") >= min_count))
+    # Each of these lists has fewer than `min_count` baskets.
     skipped = materialize(
-        in_wide.join(regulars, "item", "left_anti").groupBy("item").agg(F.collect_list("basket").alias("wide"))
+        in_wide.join(regulars, "item", "left_anti")
+        .groupBy("item")
+        .agg(F.collect_list("basket").alias("wide"))
     )
-    partnered = _within(_item_lists(members.join(wide, "basket", "left_anti"), "basket"))
+    stripes = _stripes(members.join(wide, "basket", "left_anti"))
     if not regulars.isEmpty():
-        partnered = partnered.unionByName(_tiles(in_wide.join(regulars, "item", "left_semi"), tile_items))
+        of_regulars = _stripes_by_block(in_wide.join(regulars, "item", "left_semi"), block_items)
+        stripes = stripes.unionByName(of_regulars)
 
-    most_skipped = skipped.agg(F.coalesce(F.max(F.size("wide")), F.lit(0))).scalar()
-    found = materialize(_count(partnered).where(F.col("baskets") + most_skipped >= min_count))
-    lookups = (
-        found.join(skipped.toDF("low", "of_low"), "low", "left")
+    most_skipped = skipped.agg(F.max(F.size("wide"))).first()[0] or 0
+    found = materialize(_count(stripes, min_count - most_skipped))
+    confirmed = _lookups(found, skipped).join(in_wide, ["basket", "item"], "left_semi")
+    return (
+        found.unionByName(confirmed.select("low", "high", F.lit(1).alias("baskets")))
+        .groupBy("low", "high")
+        .agg(F.sum("baskets").alias("baskets"))
+        .where(F.col("baskets") >= min_count)
+    )
+
+
+def _lookups(pairs: DataFrame, skipped: DataFrame) -> DataFrame:
+    """Per pair, each wide `basket` in which one of its items was skipped, and the other `item`."""
+    return (
+        pairs.join(skipped.toDF("low", "of_low"), "low", "left")
         .join(skipped.toDF("high", "of_high"), "high", "left")
         .select(
             "low",
@@ -90,9 +144,3 @@ def _count_around_wide_baskets(
             F.nvl2("of_low", "high", "low").alias("item"),
         )
     )
-    confirmed = lookups.join(in_wide, ["basket", "item"], "left_semi")
-    return (
-        found.unionByName(confirmed.select("low", "high", F.lit(1).alias("baskets")))
-        .groupBy("low", "high")
-        .agg(F.sum("baskets").alias("baskets"))
-    )

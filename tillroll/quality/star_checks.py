@@ -26,7 +26,7 @@ def audit(star: Star) -> DataFrame:
 
 
 def _audit_table(star: Star, name: str) -> DataFrame:
-    spec, table = STAR_TABLES[name], getattr(star, name)
+    spec, table = STAR_TABLES[name], star.table(name)
 
     def finding(rule: str, column: str, breaks: DataFrame) -> DataFrame:
         return breaks.select(
@@ -42,7 +42,7 @@ def _audit_table(star: Star, name: str) -> DataFrame:
             "row_count", F.col("row_count") - has(spec.key).cast("int")
         )
     orphans = [
-        finding(FOREIGN_KEY, key, missing_parents(table, getattr(star, parent), key))
+        finding(FOREIGN_KEY, key, missing_parents(table, star.table(parent), key))
         for key, parent in spec.parents.items()
     ]
     # The filter lets Parquet's null counts skip every row group that is complete.
@@ -65,7 +65,7 @@ def unique_violations(star: Star, feed: DataFrame) -> DataFrame:
         live = feed.where(is_live())
         offered = live.where(has("customer_id")) if "customer_id" in columns else live
         new = offered.select(*columns).distinct().select(spec.key, F.lit(False).alias("stored"))
-        stored = getattr(star, name).select(spec.key, F.lit(True).alias("stored"))
+        stored = star.table(name).select(spec.key, F.lit(True).alias("stored"))
         return primary_key_breaks(
             stored.unionByName(new),
             [spec.key],
@@ -81,11 +81,11 @@ def unique_violations(star: Star, feed: DataFrame) -> DataFrame:
 def foreign_key_violations(star: Star, feed: DataFrame) -> DataFrame:
     """Customers, invoices and products that the star or the feed names but the star doesn't hold."""
     children = [
-        (f"stored_{name}", getattr(star, name), spec.parents) for name, spec in STAR_TABLES.items()
+        (f"stored_{name}", star.table(name), spec.parents) for name, spec in STAR_TABLES.items()
     ]
     records = feed.select("record_id", *_FEED_PARENTS).distinct()
     return union_all(
-        missing_parents(child, getattr(star, parent), key).select(
+        missing_parents(child, star.table(parent), key).select(
             F.lit(name).alias("child_table"), F.lit(key).alias("column_name"), "*"
         )
         for name, child, parents in [*children, ("transaction_feed", records, _FEED_PARENTS)]

@@ -1,7 +1,10 @@
 """Declared schemas and constraints of staging, the feed and the star schema."""
 
+from __future__ import annotations
+
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
@@ -99,13 +102,43 @@ STAR_TABLES = {
 }
 
 
-class Star(NamedTuple):
-    """The four tables of the star schema."""
+class Star:
+    """The four tables of the star schema.
+
+    A table is opened when it is first used. Opening lists its files, which is slow for a large
+    one, and most analyses need only two or three of the tables.
+    """
+
+    def __init__(self, open_table: Callable[[str], DataFrame]):
+        self._open_table = cache(open_table)
+
+    @classmethod
+    def of(cls, **tables: DataFrame) -> Star:
+        """A star of DataFrames that are at hand. Tables that won't be used may be left out."""
+        return cls(tables.__getitem__)
 
-    products: DataFrame
-    customers: DataFrame
-    invoices: DataFrame
-    invoice_lines: DataFrame
+    def table(self, name: str) -> DataFrame:
+        return self._open_table(name)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """All four tables by name, parents first."""
+        return {name: self.table(name) for name in STAR_TABLES}
+
+    @property
+    def products(self) -> DataFrame:
+        return self.table("products")
+
+    @property
+    def customers(self) -> DataFrame:
+        return self.table("customers")
+
+    @property
+    def invoices(self) -> DataFrame:
+        return self.table("invoices")
+
+    @property
+    def invoice_lines(self) -> DataFrame:
+        return self.table("invoice_lines")
 
 
 class SchemaMismatch(ValueError):

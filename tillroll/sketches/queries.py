@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.sketches import distinct, frequent, quantiles
 from tillroll.sources.scratch import scratch_location
 from tillroll.sources.store import publish_table
-from tillroll.sources.tables import read_staging, read_star, read_stored
+from tillroll.sources.tables import read_staging, read_star
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_month_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of customers that any two months share."""
-    return distinct.month_overlap(read_stored(spark, data_dir, "invoices"))
+    return distinct.month_overlap(read_star(spark, data_dir).invoices)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,22 +61,22 @@ def _one_row_per_record(pieces: DataFrame) -> DataFrame:
     )
 
 
-def small_file_records(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
+def small_file_records(spark: SparkSession, paths: list[str], wanted: Column) -> DataFrame:
     """Records of files that fit in a task's memory. Nothing is shuffled."""
-    files = spark.read.text(folder, wholetext=True).where(wanted)
+    files = spark.read.text(paths, wholetext=True).where(wanted)
     text = F.col("value")
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     pieces = files.select(file_name().alias("file_name"), _records(text).alias("records"))
     return _one_row_per_record(pieces.select("*", _header_fields(), F.lit(True).alias("has_header")))
 
 
-def large_file_records(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
+def large_file_records(spark: SparkSession, paths: list[str], wanted: Column) -> DataFrame:
     """Records of files of any size, which many tasks read side by side.
 
     Lines are gathered into runs. A run that starts inside a quoted field is joined to the one
     before it, after which every piece holds whole records.
     """
-    lines = spark.read.text(folder, lineSep="\n").where(wanted)
+    lines = spark.read.text(paths, lineSep="\n").where(wanted)
     placed = lines.select(
         file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),

@@ -5,10 +5,9 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.frames import union_all
 from tillroll.schemas import STAGING_COLUMNS
 from tillroll.sources.csv_records import file_name, large_file_records, small_file_records
-from tillroll.sources.files import SharedPath
+from tillroll.sources.files import SharedPath, escape_pattern
 from tillroll.sources.workbooks import workbook_records
 
 # What spreadsheets and data frame libraries write for a missing value, besides nothing at all.
@@ -46,14 +45,12 @@ class ExportFolder:
 
     def __init__(self, spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
         self._spark = spark
-        self._folder = str(folder)
+        self._folder = SharedPath(spark, folder)
         self._whole_file_bytes = whole_file_bytes
-        path = SharedPath(spark, folder)
-        self._has_workbooks = path.last_match("*.[xX][lL][sS][xX]") is not None
-        unusual = path.file_sizes(lambda size: not 0 < size <= whole_file_bytes)
-        self._has_large_files = any(unusual.values())
-        # Spark's file sources pass over empty files, but the load log has to show them.
-        self.empty_files = [name for name, size in unusual.items() if size == 0]
+
+    def empty_files(self) -> list[str]:
+        """Spark's file sources pass over these, but the load log has to show them."""
+        return self._folder.empty_files()
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """One row per header and record of the named files, or of all.
@@ -79,20 +76,30 @@ class ExportFolder:
         )
 
     def _records(self, names: Sequence[str] | None) -> DataFrame:
-        named = F.lit(True) if names is None else file_name().isin(*names)
-        small = F.col("_metadata.file_size") <= self._whole_file_bytes
+        """Hand each file to the reader for its kind. Only kinds that occur enter the plan."""
+        if names is None:
+            paths, listed = [str(self._folder)], self._folder.count_visible()
+        else:
+            paths, listed = [f"{self._folder}/{escape_pattern(name)}" for name in names], len(names)
         workbook = file_name().ilike("%.xlsx")
-        parts = [small_file_records(self._spark, self._folder, named & ~workbook & small)]
-        if self._has_large_files:
-            parts.append(large_file_records(self._spark, self._folder, named & ~workbook & ~small))
-        if self._has_workbooks:
-            parts.append(workbook_records(self._spark, self._folder, named & workbook))
-        records = union_all(parts)
-        empty = sorted(self.empty_files if names is None else set(names) & set(self.empty_files))
-        if not empty:
-            return records
-        empty_files = self._spark.range(1).select(F.explode(F.lit(empty)).alias("file_name"))
-        return records.unionByName(empty_files, allowMissingColumns=True)
+        large = ~workbook & (F.col("_metadata.file_size") > self._whole_file_bytes)
+        files = self._spark.read.format("binaryFile").load(paths)
+        filled, large_files, workbooks = (
+            files.select(large.alias("large"), workbook.alias("workbook"))
+            .agg(F.count("*"), F.count_if("large"), F.count_if("workbook"))
+            .first()
+        )
+
+        records = small_file_records(self._spark, paths, ~workbook & ~large)
+        if large_files:
+            records = records.unionByName(large_file_records(self._spark, paths, large))
+        if workbooks:
+            records = records.unionByName(workbook_records(files.where(workbook)))
+        if filled < listed:
+            empty = [(name,) for name in self.empty_files() if names is None or name in names]
+            empty_files = self._spark.createDataFrame(empty, "file_name string")
+            records = records.unionByName(empty_files, allowMissingColumns=True)
+        return records
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:

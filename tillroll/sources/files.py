@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+# Spark's readers pass over names that start with an underscore or a dot.
+_VISIBLE = "[^_.]*"
+
+
+def escape_pattern(path: str) -> str:
+    """A path that stands only for itself, where Spark or Hadoop would expand it as a glob pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
 
 class SharedPath:
     """A path on the file system that the session's executors share."""
@@ -42,17 +51,20 @@ class SharedPath:
 
     def last_match(self, pattern: str) -> SharedPath | None:
         """The last child, in order of name, that matches a glob pattern."""
-        matches = self._fs.globStatus((self / pattern)._path)
+        matches = self._matches(pattern)
         return self / matches[-1].getPath().getName() if matches else None
 
-    def file_sizes(self, wanted: Callable[[int], bool]) -> dict[str, int]:
-        """By name, the files in this folder that have a wanted size and that Spark doesn't hide."""
-        sizes = {
-            status.getPath().getName(): size
-            for status in self._fs.listStatus(self._path)
-            if wanted(size := status.getLen()) and status.isFile()
-        }
-        return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+    def count_visible(self) -> int:
+        """The number of entries in this folder that Spark doesn't hide."""
+        return len(self._matches(_VISIBLE))
+
+    def empty_files(self) -> list[str]:
+        """The names of this folder's visible files that hold no byte."""
+        return [
+            status.getPath().getName()
+            for status in self._matches(_VISIBLE)
+            if status.getLen() == 0 and status.isFile()
+        ]
 
     def move_to(self, target: SharedPath) -> None:
         """Rename, refusing to replace anything."""
@@ -77,3 +89,6 @@ class SharedPath:
         finally:
             stream.close()
         draft.move_to(self / name)
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._fs.globStatus((self / pattern)._path) or []

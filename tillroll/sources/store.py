@@ -38,6 +38,8 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class _Table:
+    """A table's entry in a release file. Folders are relative to the location."""
+
     schema: dict
     folders: Sequence[str] = ()
     partition_by: Sequence[str] = ()
@@ -73,6 +75,7 @@ class Release:
         return [f"{self.root}/{folder}" for folder in (*table.folders, *table.patches)]
 
     def read(self, name: str) -> DataFrame:
+        """The table's rows. Where upserts have touched a key, the latest of them counts."""
         table = self._table(name)
         columns = StructType.fromJson(table.schema).names
         rows = self._scan(name, table.folders).select(*columns)
@@ -121,8 +124,16 @@ class Draft(Release):
         """Replace tables that don't depend on each other, side by side."""
         concurrently(self.spark, *(partial(self.replace, *entry) for entry in tables.items()))
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        self._attach(name, self._write(name, rows, partition_by), rows.schema, partition_by)
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add `rows` to a table, and return just these as written."""
+        folder = self._write(name, rows)
+        self._attach(name, folder, rows.schema)
+        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
+
+    def append_partitioned(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Add `rows` to a table that is divided into folders, in files of an even size."""
+        folder = self._write(name, rows.hint("rebalance", *partition_by), partition_by)
+        self._attach(name, folder, rows.schema, partition_by)
 
     def append_split(
         self, rows: DataFrame, tables: Mapping[str, tuple[Column, Sequence[str]]]
@@ -194,8 +205,9 @@ class Draft(Release):
         """Raises FileExistsError if another writer has published since this draft began."""
         content = {"number": self.number, "notes": self.notes, "tables": self._tables}
         (self.root / "_releases").add_file(f"{self.number:010d}.json", json.dumps(content, default=asdict))
+        logger.info("published release %d of %s", self.number, self.root)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{name}/write_id={self.number:010d}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)
         return folder

@@ -31,6 +31,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def staging_path(spark: SparkSession, data_dir: str) -> str:
+    """The staging location within a data folder, as the batch jobs take it."""
     return data_dir if Release(spark, data_dir).number else table_path(data_dir, STAGING_TABLE)
 
 
@@ -41,32 +42,32 @@ def _read(folder: Release, name: str, file_name: str, schema: StructType) -> Dat
 
 
 def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of text per invoice line as it was loaded. Any value may be null or unreadable."""
     return _read(Release(spark, data_dir), STAGING_TABLE, STAGING_TABLE, STAGING)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows sent one by one and at least once. Rows with the same record_id are copies."""
     return spark.read.schema(FEED).parquet(table_path(data_dir, "transaction_feed"))
 
 
 def read_export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per CSV export, with its name and its whole content."""
     return spark.read.schema(EXPORT_ARCHIVE).parquet(table_path(data_dir, "export_files"))
 
 
-def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the stored star schema."""
-    return _read(Release(spark, data_dir), name, f"stored_{name}", STAR_TABLES[name].schema)
-
-
 def read_star(spark: SparkSession, data_dir: str) -> Star:
+    """The stored star schema. At a published location, all its tables come from one release."""
     folder = Release(spark, data_dir)
-    return Star(*(_read(folder, name, f"stored_{name}", spec.schema) for name, spec in STAR_TABLES.items()))
+    return Star(lambda name: _read(folder, name, f"stored_{name}", STAR_TABLES[name].schema))
 
 
 def publish_stored_copy(spark: SparkSession, data_dir: str, *names: str) -> str:
     """Copy stored star tables to a scratch location where jobs may change them, and return it."""
+    star = read_star(spark, data_dir)
     location = scratch_location(spark, "star")
     with publishing(spark, location) as draft:
-        draft.replace_all({name: read_stored(spark, data_dir, name) for name in names})
+        draft.replace_all({name: star.table(name) for name in names})
     return location
 
 
@@ -96,7 +97,8 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
 
 
 def _checked_star(read: Callable[[str], DataFrame]) -> Star:
-    return Star(*(require_schema(name, read(name), spec.schema) for name, spec in STAR_TABLES.items()))
+    tables = {name: require_schema(name, read(name), spec.schema) for name, spec in STAR_TABLES.items()}
+    return Star.of(**tables)
 
 
 def star_of(release: Release) -> Star:

@@ -15,7 +15,7 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources.csv_records import file_name
@@ -119,9 +119,11 @@ def _read_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from pa.table(sheet).to_batches(max_chunksize=10_000)
 
 
-def workbook_records(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
-    """Whole numbers come out without a decimal point, and dates as yyyy-MM-dd HH:mm:ss."""
-    files = spark.read.format("binaryFile").load(folder).where(wanted)
+def workbook_records(files: DataFrame) -> DataFrame:
+    """The rows of workbooks that Spark's binaryFile source has opened.
+
+    Whole numbers come out without a decimal point, and dates as yyyy-MM-dd HH:mm:ss.
+    """
     rows = files.select(file_name().alias("file_name"), "content").mapInArrow(
         _read_sheets, "file_name string, is_header boolean, header_fields int, fields array<string>"
     )

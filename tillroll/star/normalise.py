@@ -76,5 +76,5 @@ def row_counts(star: Star) -> DataFrame:
     """The size of each table, for reconciling a migration."""
     return union_all(
         table.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, table in star._asdict().items()
+        for name, table in star.tables().items()
     )

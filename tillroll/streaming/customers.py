@@ -17,7 +17,7 @@ from tillroll.session import concurrently
 from tillroll.sources.files import SharedPath
 from tillroll.sources.store import Draft
 from tillroll.star.normalise import fact_amount
-from tillroll.streaming.sink import cached, first_deliveries, keep_tables, rereading, upserting
+from tillroll.streaming.sink import cached, first_deliveries, keep_tables, upserting
 from tillroll.streaming.sources import read_deliveries
 
 MEASURES_TABLE = "rfm_measures"
@@ -82,17 +82,22 @@ def track_measures(feed: DataFrame, location: str, every: str | None = None) ->
     return keep_tables(measures, location, upserting(MEASURES_TABLE, "customer_id"), every, "update")
 
 
+def _changed_customers(draft: Draft, invoices: DataFrame) -> DataFrame:
+    """The customers to whom a batch adds a month, with their active months `before` and now."""
+    arriving = active_months(invoices)
+    if _ACTIVE_MONTHS not in draft:
+        return arriving.withColumn("before", F.lit(None).cast("array<int>"))
+    known = draft.read(_ACTIVE_MONTHS).join(invoices.select("customer_id").distinct(), "customer_id")
+    return (
+        arriving.join(known.withColumnRenamed("months", "before"), "customer_id", "left")
+        .withColumn("months", F.coalesce(F.array_union("before", "months"), "months"))
+        .where(~F.col("months").eqNullSafe(F.col("before")))
+    )
+
+
 def _add_invoices(draft: Draft, invoices: DataFrame) -> None:
     """Take each changed customer out of the cells they were counted in, and count them anew."""
-    customers = active_months(invoices).withColumn("before", F.lit(None).cast("array<int>"))
-    if _ACTIVE_MONTHS in draft:
-        known = draft.read(_ACTIVE_MONTHS).join(invoices, "customer_id", "left_semi")
-        customers = (
-            active_months(invoices)
-            .join(known.withColumnRenamed("months", "before"), "customer_id", "left")
-            .withColumn("months", F.coalesce(F.array_union("before", "months"), "months"))
-            .where(~F.col("months").eqNullSafe(F.col("before")))
-        )
+    customers = _changed_customers(draft, invoices)
     with cached(customers):
         entries = customers.select(F.posexplode(F.array("before", "months")).alias("now", "months"))
         moves = retention_cells(entries, weight=F.when(F.col("now") == 1, 1).otherwise(-1))
@@ -112,4 +117,4 @@ def _add_invoices(draft: Draft, invoices: DataFrame) -> None:
 def track_retention(invoices: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep the cohort retention table. An old invoice that arrives late moves its customer's cohort."""
     visits = invoices.select("customer_id", "invoice_date")
-    return keep_tables(visits, location, rereading(_add_invoices), every)
+    return keep_tables(visits, location, _add_invoices, every)

@@ -9,7 +9,7 @@ from tillroll.schemas import STAGING_COLUMNS
 from tillroll.session import configured
 from tillroll.sources.exports import ExportFolder
 from tillroll.sources.store import Draft
-from tillroll.streaming.sink import keep_tables, rereading
+from tillroll.streaming.sink import keep_tables
 from tillroll.streaming.sources import read_file_names
 
 FEED_TABLE = "staged_feed"
@@ -25,7 +25,10 @@ def load_exports(
 
     def apply(draft: Draft, files: DataFrame) -> None:
         folder = ExportFolder(draft.spark, inbox)
-        names = {row.file_name for row in files.collect()} | set(folder.empty_files)
+        names = {row.file_name for row in files.collect()}
+        if len(names) < files_per_batch:
+            # An empty file takes a place in a batch without being announced.
+            names.update(folder.empty_files())
         if LOG_TABLE in draft:
             logged = draft.read(LOG_TABLE).where(F.col("file_name").isin(*names))
             names -= {row.file_name for row in logged.collect()}
@@ -47,11 +50,12 @@ def stage_feed(feed: DataFrame, location: str, every: str | None = None) -> Stre
     def apply(draft: Draft, records: DataFrame) -> None:
         new = records.distinct()
         if FEED_TABLE in draft:
+            # The calendar bounds this list, and Spark prunes the table's folders with it.
             days = [row.sent_date for row in records.select("sent_date").distinct().collect()]
             staged = draft.read(FEED_TABLE).where(F.col("sent_date").isin(days))
             new = new.join(staged, "record_id", "left_anti")
-        draft.append(FEED_TABLE, new.hint("rebalance", "sent_date"), partition_by=["sent_date"])
+        draft.append_partitioned(FEED_TABLE, new, ["sent_date"])
 
     sent_date = F.col("sent_at").cast("date").alias("sent_date")
     dated = feed.select("record_id", "sent_at", sent_date, *STAGING_COLUMNS)
-    return keep_tables(dated, location, rereading(apply), every)
+    return keep_tables(dated, location, apply, every)

@@ -10,7 +10,7 @@ from tillroll.plans.load import LOG_TABLE, load
 from tillroll.sources.exports import unpack_archive
 from tillroll.sources.scratch import scratch_location
 from tillroll.sources.store import Release
-from tillroll.sources.tables import read_export_archive, read_feed, read_star, read_stored
+from tillroll.sources.tables import read_export_archive, read_feed, read_star
 from tillroll.streaming import customers, entities, ingest, monitors, sessions
 from tillroll.streaming.replay import replay
 
@@ -73,7 +73,7 @@ def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort retention table, kept current while the stored invoices arrive."""
-    invoices = read_stored(spark, data_dir, "invoices")
+    invoices = read_star(spark, data_dir).invoices
     return _replayed(invoices, customers.track_retention, customers.RETENTION_TABLE)
 
 

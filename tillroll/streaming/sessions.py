@@ -16,7 +16,7 @@ from tillroll.functions.parsing import typed
 from tillroll.functions.periods import day_index
 from tillroll.functions.rules import has, is_live
 from tillroll.sources.store import Draft
-from tillroll.streaming.sink import cached, first_deliveries, keep_tables, rereading
+from tillroll.streaming.sink import cached, first_deliveries, keep_tables
 
 SESSION_TABLE = "order_sessions"
 
@@ -25,6 +25,7 @@ GAP_MINUTES = 30
 
 _ACTIVITY = "slot_activity"
 _SLOT_KEY = ["customer_id", "slot"]
+_SESSION = ["customer_id", "session_start", "session_end"]
 
 
 def _slot(moment: str) -> Column:
@@ -33,6 +34,7 @@ def _slot(moment: str) -> Column:
 
 
 def _per_slot(spans: DataFrame, margin: int = 0) -> DataFrame:
+    """Each span once for every slot that it covers, and for `margin` slots on either side."""
     slots = F.sequence(_slot("session_start") - margin, _slot("session_end") + margin)
     return spans.withColumn("slot", F.explode(slots))
 
@@ -55,31 +57,44 @@ def _merged(spans: DataFrame) -> DataFrame:
     )
 
 
+def _stored_neighbours(draft: Draft, slots: DataFrame) -> DataFrame:
+    """The stored sessions that lie in or next to `slots`. Files of older sessions are skipped."""
+    reach = slots.agg(F.min("session_start") - timedelta(minutes=GAP_MINUTES)).scalar()
+    recent = draft.read(SESSION_TABLE).where(F.col("session_end") >= reach)
+    return _per_slot(recent, margin=1).join(slots, _SLOT_KEY, "left_semi").select(*_SESSION).distinct()
+
+
+def _counted(draft: Draft, sessions: DataFrame) -> DataFrame:
+    """Sessions with their records and distinct invoices. Files of older activity are skipped."""
+    first_slot = sessions.agg(F.min(_slot("session_start"))).scalar()
+    activity = draft.read(_ACTIVITY).where(F.col("slot") >= first_slot)
+    return (
+        _per_slot(sessions)
+        .join(activity, _SLOT_KEY)
+        .groupBy(*_SESSION)
+        .agg(F.sum("records").alias("record_count"), F.count_distinct("invoice_no").alias("invoice_count"))
+    )
+
+
 def _add_records(draft: Draft, records: DataFrame) -> None:
-    """Both stored tables are read only from the batch's earliest time on, which skips older files."""
-    draft.append(_ACTIVITY, records.groupBy(*_SLOT_KEY, "invoice_no").count())
-    session = ["customer_id", "session_start", "session_end"]
-    spans = (
-        records.groupBy(*_SLOT_KEY)
-        .agg(F.min("invoice_date").alias("session_start"), F.max("invoice_date").alias("session_end"))
-        .select(*session, F.lit(False).alias("stored"))
+    """Write the batch down per slot and invoice, then rework the sessions that its slots touch."""
+    activity = records.groupBy(*_SLOT_KEY, "invoice_no").agg(
+        F.count("*").alias("records"),
+        F.min("invoice_date").alias("first_date"),
+        F.max("invoice_date").alias("last_date"),
     )
+    slots = (
+        draft.append(_ACTIVITY, activity)
+        .groupBy(*_SLOT_KEY)
+        .agg(F.min("first_date").alias("session_start"), F.max("last_date").alias("session_end"))
+    )
+    spans = slots.select(*_SESSION, F.lit(False).alias("stored"))
     if SESSION_TABLE in draft:
-        reach = records.agg(F.min("invoice_date") - timedelta(minutes=GAP_MINUTES)).scalar()
-        recent = draft.read(SESSION_TABLE).where(F.col("session_end") >= reach)
-        nearby = _per_slot(recent, margin=1).join(records, _SLOT_KEY, "left_semi")
-        spans = spans.unionByName(nearby.select(*session, F.lit(True).alias("stored")).distinct())
+        spans = spans.unionByName(_stored_neighbours(draft, slots).withColumn("stored", F.lit(True)))
     merged = _merged(spans)
     with cached(merged):
-        first_slot = merged.agg(F.min(_slot("session_start"))).scalar()
-        counted = (
-            _per_slot(merged)
-            .join(draft.read(_ACTIVITY).where(F.col("slot") >= first_slot), _SLOT_KEY)
-            .groupBy(*session)
-            .agg(F.sum("count").alias("record_count"), F.count_distinct("invoice_no").alias("invoice_count"))
-        )
         absorbed = merged.select("customer_id", F.explode("absorbed").alias("session_start"))
-        changes = counted.unionByName(absorbed, allowMissingColumns=True)
+        changes = _counted(draft, merged).unionByName(absorbed, allowMissingColumns=True)
         marked = changes.withColumn("gone", ~has("session_end"))
         draft.upsert(SESSION_TABLE, marked, ["customer_id", "session_start"], removed="gone")
 
@@ -90,4 +105,4 @@ def track_sessions(feed: DataFrame, location: str, every: str | None = None) ->
     slotted = first_deliveries(records).select(
         "customer_id", "invoice_no", "invoice_date", _slot("invoice_date").alias("slot")
     )
-    return keep_tables(slotted, location, rereading(_add_records), every)
+    return keep_tables(slotted, location, _add_records, every)

@@ -33,9 +33,15 @@ _MOUNTED_DISK_SETTINGS = {
 # Spark turns adaptive execution off for a stateful stream; the joins after it still need it.
 _MERGE_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 
+# Notes in each release: which stream wrote it, and the last batch that it holds.
+_STREAM_ID = "stream_id"
 _LAST_BATCH = "last_batch"
 
 
+class CheckpointMismatch(RuntimeError):
+    """The tables were written by a stream whose checkpoint has since been lost or replaced."""
+
+
 def first_deliveries(records: DataFrame) -> DataFrame:
     """Each record_id of a stream once. Filter first, so that only ids that matter are remembered."""
     return records.dropDuplicates(["record_id"])
@@ -86,6 +92,7 @@ def keep_tables(
     def on_batch(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         draft = Draft(spark, location)
+        _claim(draft, spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
         if number <= draft.notes.get(_LAST_BATCH, -1):
             # The stream's own state only moves on if the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -103,9 +110,15 @@ def keep_tables(
         return writer.option("checkpointLocation", str(checkpoint)).start()
 
 
+def _claim(draft: Draft, stream_id: str) -> None:
+    """A new checkpoint numbers its batches from 0, so they would pass for repeats and be dropped."""
+    if draft.notes.setdefault(_STREAM_ID, stream_id) != stream_id:
+        raise CheckpointMismatch(f"restore the checkpoint of {draft.root}, or start at a new location")
+
+
 def with_stored(draft: Draft, name: str, partial: DataFrame, key: Sequence[str]) -> DataFrame:
     """A batch's partial results together with the table's rows for the same keys, ready to combine."""
     if name not in draft:
         return partial
-    stored = filter_by_keys(draft.read(name), partial, key, "left_semi")
+    stored = filter_by_keys(draft.read(name), partial.select(*key).distinct(), key, "left_semi")
     return partial.unionByName(stored.select(*partial.columns))
