@@ -37,6 +37,9 @@ STATEMENTS = {
     quality.foreign_key_violations: "foreign_key_violations",
     quality.linked_customer_accounts: "linked_customer_accounts",
     quality.stock_code_families: "stock_code_families",
+    quality.key_variants: "key_variants",
+    quality.repeated_exports: "repeated_exports",
+    quality.reconcile_migrated_revenue: "revenue_reconciliation",
     star.build_products: "product_dimension",
     star.build_customers: "customer_dimension",
     star.build_invoices: "invoice_headers",
@@ -57,7 +60,10 @@ STATEMENTS = {
     analysis.segments_by_country: "segments_by_country",
     analysis.rfm_monthly_snapshots: "rfm_monthly_snapshots",
     analysis.rfm_segment_moves: "rfm_segment_moves",
+    analysis.rfm_recency_direction: "recency_direction_effect",
+    analysis.revenue_concentration: "revenue_concentration",
     analysis.cohort_retention: "cohort_retention",
+    analysis.cohort_retention_matrix: "cohort_retention_matrix",
     analysis.cohort_lifetime_revenue: "cohort_lifetime_revenue",
     analysis.customer_growth_accounting: "customer_growth_accounting",
     analysis.purchase_intervals: "purchase_intervals",

@@ -5,9 +5,13 @@ from datetime import datetime
 import pytest
 
 from tests.awkward import csv_text
-from tests.support import frame, staged
-from tillroll.cli import main, named_queries
-from tillroll.schemas import FEED, STAGING_COLUMNS
+from tests.support import assert_as_stated, frame, staged
+from tillroll.catalogue import named_queries
+from tillroll.cli import main
+from tillroll.plans import extracts
+from tillroll.schemas import FEED, STAGING_COLUMNS, STAGING_TABLE
+from tillroll.sources.store import Release
+from tillroll.sources.tables import table_path
 
 
 @pytest.fixture
@@ -23,16 +27,21 @@ def run(spark, tmp_path, capsys):
 
 def test_jobs_follow_one_another(spark, tmp_path, run):
     (tmp_path / "exports").mkdir()
-    (tmp_path / "exports" / "a.csv").write_text(csv_text([STAGING_COLUMNS, staged(), staged(stock_code="JUG")]))
+    export = csv_text([STAGING_COLUMNS, staged(), staged(stock_code="JUG")])
+    (tmp_path / "exports" / "a.csv").write_text(export)
     delivery = [(1, datetime(2024, 5, 2), *staged(invoice_no="101", quantity="4"))]
     frame(spark, delivery, FEED).write.parquet(str(tmp_path / "feed"))
 
     assert "|a.csv|loaded|2|0|" in run("load", "@exports", "@staging")
     assert "total_number_of_rows|2" in run("profile", "@staging", "@report")
     assert "|invoice_lines|2|" in run("migrate", "@staging", "@star")
+    assert "|2|" in run("sql", "@staging", "SELECT count(*) FROM non_cancelled_orders")
+    assert "|5.000000|0.000000|\n" in run("reconcile", "@staging", "@star")
+    assert "|2024-05|5.00|15.00|10.00|" in run("restate", "@feed", "@star", "@revenue")
     run("stream", "measures", "@feed", "@measures", "--history", "@star")
     assert "|2|15.00|" in run("sql", "@measures", "SELECT * FROM rfm_measures")
     assert "|invoices|1|0|" in run("merge", "@feed", "@star")
+    run("audit", "@star")
     scattered = run("tables", "@star").count("write_id")
     run("compact", "@star")
     assert run("tables", "@star").count("write_id") == scattered - 4
@@ -43,3 +52,23 @@ def test_jobs_follow_one_another(spark, tmp_path, run):
 def test_every_query_is_listed_with_its_purpose(run):
     listed = dict(line.split(":", 1) for line in run("queries").splitlines())
     assert set(listed) == set(named_queries()) and all(listed.values())
+    assert "wholepercents" in run("queries", "cohort_retention").replace("\n", "")
+
+
+def test_an_audit_that_finds_broken_keys_fails(awkward_dir, run):
+    with pytest.raises(SystemExit, match="invoice_lines.stock_code"):
+        run("audit", awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("country-history", extracts.HISTORY_TABLE), ("cancellations", extracts.MATCHES_TABLE)],
+)
+def test_extracts_are_published_where_asked(spark, tmp_path, awkward_dir, run, name, table):
+    run("extract", name, table_path(awkward_dir, STAGING_TABLE), "@output")
+    assert_as_stated(Release(spark, tmp_path / "output").read(table), awkward_dir, table)
+
+
+def test_a_saved_result_is_whole(spark, tmp_path, awkward_dir, run):
+    run("--rows", "1", "query", "duplicate_line_keys", awkward_dir, "--save", "@result")
+    assert_as_stated(spark.read.parquet(str(tmp_path / "result")), awkward_dir, "duplicate_line_keys")

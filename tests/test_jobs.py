@@ -9,9 +9,10 @@ from tests.awkward import csv_text, write_tables
 from tests.support import assert_as_stated, bag, load_by_hand, staged, staging_of, stated_rows
 from tillroll.plans import refresh as refresh_job
 from tillroll.plans.marts import CONTROL_COLUMNS, MART_VIEWS, publish_marts, register_marts
-from tillroll.plans.migrate import AUDIT_TABLE, BrokenKeys, MigrationStopped, migrate
+from tillroll.plans.migrate import AUDIT_TABLE, MigrationStopped, migrate
 from tillroll.plans.profile import profile
 from tillroll.plans.queries import refresh_from_exports
+from tillroll.quality.star_checks import BrokenKeys
 from tillroll.schemas import STAGING_COLUMNS, STAGING_TABLE, SchemaMismatch
 from tillroll.sources.store import Release, publish_table
 from tillroll.sources.tables import open_star, publish_stored_copy, table_path

@@ -53,6 +53,35 @@ def cohort_retention(invoices: DataFrame) -> DataFrame:
     return retention_rates(retention_cells(active_months(invoices)))
 
 
+def retention_matrix(invoices: DataFrame) -> DataFrame:
+    """Retention with one row per cohort and one column per month since, for a heat map.
+
+    A month in which nobody returned is 0. One that has not come yet is null.
+    """
+    months = range(1, RETENTION_MONTHS + 1)
+    cells = retention_cells(active_months(invoices))
+    returning = (
+        total(F.col("returning_customers"), F.col("month_number") == number).alias(f"month_{number}")
+        for number in (0, *months)
+    )
+
+    def rate(number: int) -> Column:
+        whole_percent = F.expr(f"100 * month_{number} div month_0").cast("int")
+        return F.when(F.col("age") >= number, whole_percent).alias(f"month_{number}")
+
+    return (
+        cells.groupBy("cohort")
+        .agg(*returning)
+        .withColumn("age", latest(invoices, month_index()) - F.col("cohort"))
+        .orderBy("cohort")
+        .select(
+            month_label("cohort").alias("cohort"),
+            F.col("month_0").alias("customer_count"),
+            *map(rate, months),
+        )
+    )
+
+
 def cohort_lifetime_revenue(star: Star) -> DataFrame:
     """Each cohort's revenue in every month of its life, cumulated and per acquired customer."""
     cohort_months = (

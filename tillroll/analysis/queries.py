@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analysis import baskets, cohorts, prices, products, returns, revenue, rfm
 from tillroll.analysis.sales import real_products
+from tillroll.plans.extracts import publish_cancellations, publish_monthly_segments
 from tillroll.sources.scratch import scratch_location
-from tillroll.sources.store import publish_table
 from tillroll.sources.tables import read_staging, read_star
 
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten products with the highest revenue."""
+    """The ten products with the highest revenue.
+
+    Postage and other charges count as products here. Ties go to the smaller stock code.
+    """
     return products.top_products_by_revenue(read_star(spark, data_dir))
 
 
@@ -20,138 +23,255 @@ def products_without_admin_codes(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, reach and revenue rank of every real product."""
+    """Sales, reach and revenue rank of every real product.
+
+    Reach is the exact number of distinct invoices and customers. Charges such as postage are left
+    out.
+    """
     return products.product_performance(read_star(spark, data_dir))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products classed A, B or C by their place in cumulative revenue."""
+    """Products classed A, B or C by their place in cumulative revenue.
+
+    Class A makes up the first 80% of the real products' revenue, and class B the next 15%.
+    """
     return products.abc_classes(read_star(spark, data_dir))
 
 
 def top_products_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten real products with the highest revenue in each country."""
+    """The ten real products with the highest revenue in each country.
+
+    The country is the customer's, and "Unspecified" is left out. Ties go to the smaller stock code.
+    """
     return products.top_products_per_country(read_star(spark, data_dir))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact lines priced far from their product's median."""
+    """Fact lines priced far from their product's median.
+
+    Far means over five times it or under a fifth, which catches slipped decimal points. Only
+    products with at least ten paid lines are judged.
+    """
     return prices.price_outliers(read_star(spark, data_dir).invoice_lines)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the quantity ordered of each product responds to its price."""
+    """How the quantity ordered of each product responds to its price.
+
+    It is the least-squares slope of log quantity on log price, for products with at least 30 lines
+    and two prices.
+    """
     return prices.price_elasticity(read_star(spark, data_dir).invoice_lines)
 
 
 def basket_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products bought on the same invoice, with confidence and lift."""
+    """Products bought on the same invoice, with confidence and lift.
+
+    Each pair of real products that shares at least ten invoices comes in both directions. Lift
+    above 1 means that they meet more often than chance would have it.
+    """
     return baskets.pair_rules(read_star(spark, data_dir))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of products, of any size, that are often bought on one invoice."""
+    """Sets of products, of any size, that are often bought on one invoice.
+
+    Often means on at least 0.5% of the invoices that have a real product, and on at least 20.
+    Counts are exact.
+    """
     return baskets.product_sets(read_star(spark, data_dir))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's recency, frequency and spend with their exact quintiles."""
+    """Each customer's recency, frequency and spend with their exact quintiles.
+
+    Every score rises with its measure, so the most recent buyers have r_score 1. Ties are ordered
+    by customer id, so equal measures can score differently.
+    """
     return rfm.with_scores(rfm.measures(read_star(spark, data_dir)))
 
 
 def rfm_segmented(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every buying customer in one of five value segments; also a SQL view."""
+    """Every buying customer in one of five value segments; also a SQL view.
+
+    The segment follows from the sum of the three scores of `rfm_scores`. Customers whose invoices
+    have no lines are absent.
+    """
     segments = rfm.segmented(read_star(spark, data_dir))
     segments.createOrReplaceTempView("rfm_segmented")
     return segments
 
 
 def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, revenue and shares of each value segment."""
+    """Size, revenue and shares of each value segment.
+
+    Shares are of all scored customers and their spend. The segment with the highest revenue comes
+    first.
+    """
     return rfm.segment_summary(rfm.segmented(read_star(spark, data_dir)))
 
 
 def segments_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers and revenue of each value segment by country."""
+    """Customers and revenue of each value segment by country.
+
+    Customers of all countries are scored together, and those in "Unspecified" are left out
+    afterwards.
+    """
     return rfm.segments_by_country(read_star(spark, data_dir))
 
 
 def rfm_monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each customer's segment as of every month's end, and return the segment sizes."""
-    segments = rfm.monthly_segments(read_star(spark, data_dir))
-    written = publish_table(segments, scratch_location(spark, "marts"), "rfm_monthly_segments")
-    return rfm.segment_sizes(written, "month")
+    """Write each customer's segment as of every month's end, and return the segment sizes.
+
+    Each month is scored afresh from the invoices up to its end, so no later purchase colours it.
+    """
+    return publish_monthly_segments(read_star(spark, data_dir), scratch_location(spark, "segments"))
 
 
 def rfm_segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers moved between value segments in the last 90 days."""
+    """How many customers moved between value segments in the last 90 days.
+
+    Customers who had bought nothing 90 days before the latest invoice come from "New".
+    """
     return rfm.segment_moves(read_star(spark, data_dir))
 
 
+def rfm_recency_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the segments would change if recent buyers got the high recency score.
+
+    The published segments give recent buyers the low score, which is the reverse of textbook RFM.
+    This counts the customers and revenue that switching would move.
+    """
+    return rfm.recency_direction_effect(read_star(spark, data_dir))
+
+
+def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of revenue that each tenth of the customers brings, biggest spenders first."""
+    return rfm.revenue_concentration(read_star(spark, data_dir))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each cohort that buys in each of its next twelve months; also a SQL view."""
+    """The share of each cohort that buys in each of its next twelve months; also a SQL view.
+
+    A cohort is the customers whose first invoice falls in one month. Rates are cut down to whole
+    percents, and months in which nobody returned have no row.
+    """
     retention = cohorts.cohort_retention(read_star(spark, data_dir).invoices)
     retention.createOrReplaceTempView("cohort_retention")
     return retention
 
 
+def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention with one row per cohort and one column per month since, for a heat map.
+
+    A month in which nobody returned is 0, and one that has not come yet is null.
+    """
+    return cohorts.retention_matrix(read_star(spark, data_dir).invoices)
+
+
 def cohort_lifetime_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cumulative revenue per acquired customer over each cohort's life."""
+    """Cumulative revenue per acquired customer over each cohort's life.
+
+    Every month up to that of the latest invoice has a row, also when the cohort bought nothing.
+    """
     return cohorts.cohort_lifetime_revenue(read_star(spark, data_dir))
 
 
 def customer_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's new, retained, reactivated and lapsed customers."""
+    """Each month's new, retained, reactivated and lapsed customers.
+
+    The first three add up to the month's active customers. Lapsed ones were active in the month
+    before and aren't now.
+    """
     return cohorts.growth_accounting(read_star(spark, data_dir).invoices)
 
 
 def purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each repeat customer's usual time between orders, and whether the next is overdue."""
+    """Each repeat customer's usual time between orders, and whether the next is overdue.
+
+    The usual time is the median gap between purchase days, and an order is overdue after twice
+    that.
+    """
     return cohorts.purchase_intervals(read_star(spark, data_dir).invoices)
 
 
 def revenue_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue with its running total and growth."""
+    """Monthly revenue with its running total and growth.
+
+    Growth is on the previous month that had sales, and is null for the first month and after a
+    month of 0.
+    """
     return revenue.revenue_trends(read_star(spark, data_dir))
 
 
 def revenue_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, invoices and distinct buyers by month and country, with all subtotals."""
+    """Revenue, invoices and distinct buyers by month and country, with all subtotals.
+
+    A null month or country stands for all of them. "Unspecified" has no rows of its own but counts
+    in the totals.
+    """
     return revenue.revenue_overview(read_star(spark, data_dir))
 
 
 def month_to_date_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Months compared over the same days, so an incomplete one doesn't look like a decline."""
+    """Months compared over the same days, so an incomplete one doesn't look like a decline.
+
+    Every month is cut at the day of the month of the latest sale. Growth is on the month before and
+    on the year before.
+    """
     return revenue.month_to_date_growth(read_star(spark, data_dir))
 
 
 def rolling_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue with trailing revenue and trailing distinct buyers."""
+    """Daily revenue with trailing revenue and trailing distinct buyers.
+
+    Revenue trails over 7 and 28 days, and buyers over 28 and 90. Days without a sale have a row
+    too.
+    """
     return revenue.rolling_daily_activity(read_star(spark, data_dir))
 
 
 def revenue_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's revenue change by added products, dropped products, volume and price."""
+    """Each month's revenue change by added products, dropped products, volume and price.
+
+    Volume is the change in units at the previous month's mean price, and price is what remains, so
+    the parts add up exactly.
+    """
     return revenue.revenue_growth_bridge(read_star(spark, data_dir))
 
 
 def double_entry_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's revenue from identical lines that only the surrogate key keeps apart."""
+    """Each month's revenue from identical lines that only the surrogate key keeps apart.
+
+    All but one of the lines that agree in invoice, product, quantity and price are surplus, and may
+    have been entered twice.
+    """
     return revenue.double_entry_revenue(read_star(spark, data_dir))
 
 
 def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the cancellations as a table, and trace each to the sale that it undoes."""
-    staging = read_staging(spark, data_dir)
-    cancelled = publish_table(returns.cancellations(staging), scratch_location(spark, "returns"), "cancellations")
-    return returns.match_cancellations(cancelled, staging)
+    """Write the cancellations as a table, and trace each to the sale that it undoes.
+
+    That is the customer's latest sale of the product at or before the cancellation. Without one,
+    the sale's columns are null.
+    """
+    return publish_cancellations(read_staging(spark, data_dir), scratch_location(spark, "returns"))
 
 
 def net_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue including anonymous sales, less cancellations."""
+    """Monthly revenue including anonymous sales, less cancellations.
+
+    The star schema holds only sales to known customers, so this reads staging to give the shop's
+    whole takings.
+    """
     return returns.net_revenue_by_month(read_staging(spark, data_dir))
 
 
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units sold, cancelled and written off per product."""
+    """Units sold, cancelled and written off per product.
+
+    The share cancelled can pass 100 when the sales lie before the staged period, and is null when
+    nothing was sold.
+    """
     return returns.product_return_rates(read_staging(spark, data_dir))

@@ -13,6 +13,7 @@ from tillroll.operators.ranking import with_tiles
 from tillroll.schemas import Star
 
 QUINTILES = 5
+DECILES = 10
 
 # Each segment with the lowest sum of the three scores that reaches it. These are the mean scores
 # 4.5, 3.5, 2.5 and 1.5 in whole numbers.
@@ -57,18 +58,21 @@ def with_scores(
     Every score rises with its measure, so by default the most recent buyers get r_score 1. Set
     `recent_scores_high` for the textbook direction.
     """
+    return with_tiles(customers, _score_orders(recent_scores_high), "customer_id", QUINTILES, periods)
+
+
+def _score_orders(recent_scores_high: bool) -> dict[str, Column]:
     last_day = day_index("last_purchase_date")
-    orders = {
+    return {
         "r_score": last_day if recent_scores_high else -last_day,
         "f_score": F.col("invoice_count"),
         "m_score": F.col("amount_spent"),
     }
-    return with_tiles(customers, orders, "customer_id", QUINTILES, periods)
 
 
-def category() -> Column:
+def category(r_score: str = "r_score") -> Column:
     """The segment that the three scores add up to."""
-    score = F.col("r_score") + F.col("f_score") + F.col("m_score")
+    score = F.col(r_score) + F.col("f_score") + F.col("m_score")
     floors = {name: score >= floor for name, floor in SEGMENT_FLOORS.items()}
     return first_label(floors, LOWEST_SEGMENT).alias("category")
 
@@ -86,17 +90,21 @@ def segment_sizes(segments: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def _share(value: Column) -> Column:
+    """A row's percentage of the sum over all rows. Only for the few rows of a summary."""
+    return percentage(value, F.sum(value).over(Window.partitionBy()))
+
+
 def segment_summary(segments: DataFrame) -> DataFrame:
     """Size, revenue and shares of each segment, highest revenue first."""
     customers, revenue = F.col("customer_count"), F.col("total_revenue")
-    five_segments = Window.partitionBy()
     return (
         segment_sizes(segments)
         .select(
             "*",
             ratio(revenue, customers).alias("average_revenue_per_customer"),
-            percentage(customers, F.sum(customers).over(five_segments)).alias("percentage_of_total_customers"),
-            percentage(revenue, F.sum(revenue).over(five_segments)).alias("percentage_of_total_revenue"),
+            _share(customers).alias("percentage_of_total_customers"),
+            _share(revenue).alias("percentage_of_total_revenue"),
         )
         .orderBy(revenue.desc(), "category")
     )
@@ -108,6 +116,29 @@ def segments_by_country(star: Star) -> DataFrame:
     return segment_sizes(scored.select("*", category()), "country")
 
 
+def recency_direction_effect(star: Star) -> DataFrame:
+    """Customers and their spend by segment now, and by segment if recent buyers scored high."""
+    orders = _score_orders(recent_scores_high=False)
+    orders["textbook_r_score"] = _score_orders(recent_scores_high=True)["r_score"]
+    scored = with_tiles(_purchases(star).drop("country"), orders, "customer_id", QUINTILES)
+    textbook = category("textbook_r_score").alias("textbook_category")
+    return segment_sizes(scored.select("amount_spent", category(), textbook), "textbook_category")
+
+
+def revenue_concentration(star: Star) -> DataFrame:
+    """The share of revenue that each tenth of the buying customers brings, biggest spenders first."""
+    revenue = F.col("total_revenue")
+    spends = _purchases(star).select("customer_id", "amount_spent")
+    so_far = F.sum(revenue).over(Window.orderBy("decile"))
+    return (
+        with_tiles(spends, {"decile": -F.col("amount_spent")}, "customer_id", DECILES)
+        .groupBy("decile")
+        .agg(F.count("*").alias("customer_count"), F.sum("amount_spent").alias("total_revenue"))
+        .withColumn("percentage_of_total_revenue", _share(revenue))
+        .withColumn("cumulative_percentage", percentage(so_far, F.sum(revenue).over(Window.partitionBy())))
+    )
+
+
 def _segments_as_of(star: Star, period: Column, snapshots: Column) -> DataFrame:
     """Segments scored afresh at each snapshot, from the invoices of that period and earlier ones.
 

@@ -1,183 +1,100 @@
-"""The command line: `python -m tillroll <job> ...`, or the same under spark-submit."""
+"""The command line: `python -m tillroll <command> ...`, or the same under spark-submit."""
 
 import argparse
-import importlib
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tillroll.incremental.merges import merge_deliveries
-from tillroll.plans.load import LOG_TABLE, load
-from tillroll.plans.marts import publish_marts, register_marts
-from tillroll.plans.migrate import migrate
-from tillroll.plans.profile import profile
-from tillroll.plans.refresh import refresh
-from tillroll.schemas import FEED, STAR_TABLES, require_schema
+from tillroll import commands
+from tillroll.catalogue import named_queries
+from tillroll.quality.star_checks import BrokenKeys
+from tillroll.schemas import SchemaMismatch
 from tillroll.session import build_session
-from tillroll.sources.store import Release, publishing
-from tillroll.sources.tables import open_star
-from tillroll.streaming import customers, entities, ingest, monitors, sessions
-from tillroll.streaming.sources import read_deliveries
-
-_QUERY_PACKAGES = (
-    "plans",
-    "profiling",
-    "star",
-    "quality",
-    "analysis",
-    "incremental",
-    "streaming",
-    "sketches",
-    "models",
-)
 
-# The streams over Parquet deliveries, each with the schema of its input.
-_STREAMS = {
-    "feed": (ingest.stage_feed, FEED),
-    "quality": (monitors.monitor_quality, FEED),
-    "revenue": (monitors.track_hourly_revenue, FEED),
-    "cancellations": (monitors.flag_quick_cancellations, FEED),
-    "invoices": (entities.track_invoices, FEED),
-    "descriptions": (entities.track_descriptions, FEED),
-    "sessions": (sessions.track_sessions, FEED),
-    "measures": (customers.track_measures, FEED),
-    "retention": (customers.track_retention, STAR_TABLES["invoices"].schema),
+_ARGUMENT_HELP = {
+    "exports": "folder of CSV and .xlsx exports",
+    "staging": "location of the staging table",
+    "star": "location of the star schema",
+    "feed": "Parquet files of delivered records",
+    "source": "location of staging; for monthly-segments, of the star schema",
+    "inbox": "folder in which new files land",
+    "output": "location at which the results are published",
+    "location": "location at which a job has published tables",
+    "data": "data folder, or location of staging or the star schema",
+    "statement": "one Spark SQL statement",
 }
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every package's `queries` module."""
-    modules = [importlib.import_module(f"tillroll.{package}.queries") for package in _QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-def _load(spark: SparkSession, exports: str, staging: str) -> DataFrame:
-    """Replace staging with the CSV and .xlsx files of a folder."""
-    load(spark, exports, staging)
-    return Release(spark, staging).read(LOG_TABLE).orderBy("status", "rejected_records", ascending=False)
-
-
-def _profile(spark: SparkSession, staging: str, report: str) -> DataFrame:
-    """Write the data-quality report on staging."""
-    return profile(spark, staging, report)
-
-
-def _migrate(spark: SparkSession, staging: str, star: str) -> DataFrame:
-    """Rebuild the star schema from staging, or finish a rebuild that was stopped."""
-    return migrate(spark, staging, star)
-
-
-def _marts(spark: SparkSession, star: str, marts: str, database: str | None) -> DataFrame:
-    """Publish the dashboard's marts from the star schema."""
-    totals = publish_marts(spark, star, marts)
-    if database:
-        register_marts(spark, marts, database)
-    return totals
-
-
-def _refresh(spark: SparkSession, exports: str, output: str, database: str | None) -> DataFrame:
-    """Run load, profile, migrate and marts in one go."""
-    summary = refresh(spark, exports, output)
-    if database:
-        register_marts(spark, output, database)
-    return summary
-
-
-def _merge(spark: SparkSession, feed: str, star: str) -> DataFrame:
-    """Merge Parquet deliveries into a published star schema."""
-    return merge_deliveries(require_schema("feed", spark.read.parquet(feed), FEED), star)
-
-
-def _stream(
-    spark: SparkSession, name: str, inbox: str, output: str, every: str | None, history: str | None
-) -> None:
-    """Keep a table current from the files that land in a folder."""
-    if name == "exports":
-        ingest.load_exports(spark, inbox, output, every).awaitTermination()
-        return
-    if name == "measures" and history:
-        customers.seed_measures(open_star(spark, history), output)
-    job, schema = _STREAMS[name]
-    job(read_deliveries(spark, inbox, schema), output, every).awaitTermination()
-
-
-def _queries(spark: SparkSession) -> None:
-    """List the named queries."""
-    for name, query in named_queries().items():
-        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
-
-
-def _query(spark: SparkSession, name: str, data: str, output: str | None) -> DataFrame | None:
-    """Run a named query on a data folder, or on the output of `refresh`."""
-    result = named_queries()[name](spark, data)
-    return result.write.parquet(output) if output else result
-
-
-def _sql(spark: SparkSession, location: str, statement: str) -> DataFrame:
-    """Run Spark SQL on the tables published at a location."""
-    Release(spark, location).create_views()
-    return spark.sql(statement)
-
-
-def _tables(spark: SparkSession, location: str) -> None:
-    """List the tables published at a location, with the folders that are in use."""
-    release = Release(spark, location)
-    for name in release:
-        print(name, *release.folders(name), sep="\n    ")
-
-
-def _compact(spark: SparkSession, location: str) -> None:
-    """Rewrite the tables that merges or stream batches have spread over several folders."""
-    with publishing(spark, location) as draft:
-        for name in draft:
-            if len(draft.folders(name)) > 1:
-                draft.compact(name)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description="Retail transaction analytics on Spark.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
-    jobs = parser.add_subparsers(required=True, metavar="job")
-
-    def job(run: Callable, *arguments: str, names: Sequence[str] = ()) -> argparse.ArgumentParser:
-        options = jobs.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+    parser.add_argument("--rows", type=int, default=40, help="rows of a result to show (default: 40)")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+
+    def command(
+        name: str, run: Callable, *arguments: str, names: Sequence[str] = ()
+    ) -> argparse.ArgumentParser:
+        description = inspect.getdoc(run)
+        options = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
         options.set_defaults(run=run)
         if names:
             options.add_argument("name", choices=names, metavar="name", help=", ".join(names))
         for argument in arguments:
-            options.add_argument(argument)
+            options.add_argument(argument, help=_ARGUMENT_HELP[argument])
         return options
 
-    job(_load, "exports", "staging")
-    job(_profile, "staging", "report")
-    job(_migrate, "staging", "star")
-    for options in (job(_marts, "star", "marts"), job(_refresh, "exports", "output")):
+    command("load", commands.run_load, "exports", "staging")
+    command("profile", commands.run_profile, "staging", "output")
+    command("migrate", commands.run_migrate, "staging", "star")
+    marts = command("marts", commands.run_marts, "star", "output")
+    refresh = command("refresh", commands.run_refresh, "exports", "output")
+    for options in (marts, refresh):
         options.add_argument("--database", help="also keep the marts as views in this catalog database")
-    job(_merge, "feed", "star")
-    stream = job(_stream, "inbox", "output", names=["exports", *_STREAMS])
+    command("audit", commands.run_audit, "star")
+    command("reconcile", commands.run_reconcile, "staging", "star")
+    command("extract", commands.run_extract, "source", "output", names=list(commands.EXTRACTS))
+    command("predict", commands.run_predict, "star", "output")
+
+    command("merge", commands.run_merge, "feed", "star")
+    command("restate", commands.run_restate, "feed", "star", "output")
+    stream = command("stream", commands.run_stream, "inbox", "output", names=["exports", *commands.STREAMS])
     stream.add_argument("--every", help='keep running, with a batch this often, such as "1 minute"')
     stream.add_argument("--history", help="for measures: the star schema to start from")
-    job(_queries)
-    query = job(_query, "data", names=list(named_queries()))
-    query.add_argument("--output", help="write the whole result to this new Parquet folder")
-    job(_sql, "location", "statement")
-    job(_tables, "location")
-    job(_compact, "location")
+
+    listing = command("queries", _describe_queries)
+    listing.add_argument("name", nargs="?", choices=list(named_queries()), metavar="name")
+    query = command("query", commands.run_query, "data", names=list(named_queries()))
+    query.add_argument("--save", help="write the whole result to this new Parquet folder")
+    command("sql", commands.run_sql, "location", "statement")
+    command("tables", commands.run_tables, "location")
+    command("compact", commands.run_compact, "location")
     return parser
 
 
+def _describe_queries(name: str | None) -> None:
+    """List the named queries, or explain one."""
+    descriptions = {name: inspect.getdoc(query) for name, query in named_queries().items()}
+    if name:
+        print(descriptions[name])
+        return
+    for listed, description in descriptions.items():
+        print(f"{listed}: {description.splitlines()[0]}")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Tables that break their schema or their keys end it with exit status 1."""
     options = vars(_parser().parse_args(arguments))
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    run, master, rows = options.pop("run"), options.pop("master"), options.pop("rows")
+    if run is _describe_queries:
+        _describe_queries(**options)
+        return
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
-    run, spark = options.pop("run"), build_session(options.pop("master"))
-    result = run(spark, **options)
+    try:
+        result = run(build_session(master), **options)
+    except (SchemaMismatch, BrokenKeys) as error:
+        sys.exit(f"{type(error).__name__}: {error}")
     if result is not None:
-        result.show(truncate=60, vertical=len(result.columns) > 10)
+        result.show(rows, truncate=60, vertical=run is commands.run_profile)

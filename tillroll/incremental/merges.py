@@ -19,9 +19,10 @@ from tillroll.star.writers import CUSTOMERS_WITHOUT_COUNTRY, UNDATED_INVOICES
 # Which feed record became which fact line. It is what keeps a record from being appended twice.
 APPENDED_RECORDS = "appended_records"
 
+# The rows that the latest merge inserted or updated in each table that has a natural key.
+CHANGES = {name: f"{name}_changes" for name in ("products", "customers", "invoices")}
 
-def _changes_table(name: str) -> str:
-    return f"{name}_changes"
+MERGE_RECORDS = (APPENDED_RECORDS, *CHANGES.values())
 
 
 def _beside_stored(draft: Draft, name: str, incoming: DataFrame) -> DataFrame:
@@ -37,13 +38,13 @@ def _action(name: str) -> Column:
 
 
 def _apply_changes(draft: Draft, name: str) -> None:
-    draft.upsert(name, draft.read(_changes_table(name)).drop("action"), [STAR_TABLES[name].key])
+    draft.upsert(name, draft.read(CHANGES[name]).drop("action"), [STAR_TABLES[name].key])
 
 
 def with_actions(release: Release, name: str) -> DataFrame:
     """A merged table, with what the latest merge did to each row."""
     key = STAR_TABLES[name].key
-    actions = release.read(_changes_table(name)).select(key, "action")
+    actions = release.read(CHANGES[name]).select(key, "action")
     return release.read(name).join(actions, key, "left").fillna("unchanged", ["action"])
 
 
@@ -55,15 +56,17 @@ def _merge_dimension(draft: Draft, name: str, feed: DataFrame) -> None:
     merged = _beside_stored(draft, name, incoming).withColumn(
         attribute, F.coalesce(attribute, f"stored.{attribute}")
     )
-    draft.replace(_changes_table(name), merged.select(key, attribute, _action(name)).where(has("action")))
+    draft.replace(CHANGES[name], merged.select(key, attribute, _action(name)).where(has("action")))
     _apply_changes(draft, name)
 
 
 def merge_products(draft: Draft, feed: DataFrame) -> None:
+    """Add new stock codes and bring descriptions up to date."""
     _merge_dimension(draft, "products", feed)
 
 
 def merge_customers(draft: Draft, feed: DataFrame) -> None:
+    """Add new customers, bring countries up to date, and list the customers who still have none."""
     _merge_dimension(draft, "customers", feed)
     lacking = draft.read("customers").where(~has("country")).select("customer_id")
     draft.replace(CUSTOMERS_WITHOUT_COUNTRY, lacking)
@@ -88,7 +91,7 @@ def merge_invoices(draft: Draft, feed: DataFrame) -> None:
     )
     destinations = {
         UNDATED_INVOICES: (~has("invoice_date"), ["invoice_no", "customer_id"]),
-        _changes_table("invoices"): (has("invoice_date"), [*columns, "action"]),
+        CHANGES["invoices"]: (has("invoice_date"), [*columns, "action"]),
     }
     draft.drop(*destinations)
     draft.append_split(merged.select(*columns, _action("invoices")).where(has("action")), destinations)
@@ -126,7 +129,7 @@ def merge_deliveries(feed: DataFrame, star_location: str) -> DataFrame:
     with publishing(feed.sparkSession, star_location) as draft:
         merges = (merge_products, merge_customers, merge_invoices, append_lines)
         *_, appended = concurrently(draft.spark, *(partial(merge, draft, feed) for merge in merges))
-    changes = {name: draft.read(_changes_table(name)) for name in ("products", "customers", "invoices")}
+    changes = {name: draft.read(table) for name, table in CHANGES.items()}
     changes["invoice_lines"] = appended.withColumn("action", F.lit("inserted"))
     return union_all(
         rows.select(

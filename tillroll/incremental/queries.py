@@ -13,7 +13,11 @@ from tillroll.sources.tables import publish_stored_copy, read_feed, read_star
 
 
 def upsert_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into products and customers, and return both with what happened to each key."""
+    """Merge the feed into products and customers, and return both with what happened to each key.
+
+    A key takes its most frequent value in the feed. Null never overwrites, nothing is deleted, and
+    merging again changes nothing.
+    """
     names = ("products", "customers")
     feed = read_feed(spark, data_dir)
     with publishing(spark, publish_stored_copy(spark, data_dir, *names)) as draft:
@@ -29,14 +33,22 @@ def upsert_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into the invoices, and return them with what happened to each."""
+    """Merge the feed into the invoices, and return them with what happened to each.
+
+    A late record can give a stored invoice an earlier date or another customer, by the same rules
+    as the migration.
+    """
     with publishing(spark, publish_stored_copy(spark, data_dir, "invoices")) as draft:
         merges.merge_invoices(draft, read_feed(spark, data_dir))
     return merges.with_actions(draft, "invoices")
 
 
 def append_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the feed's sales to the fact table exactly once, and return the new lines."""
+    """Append the feed's sales to the fact table exactly once, and return the new lines.
+
+    line_id continues from the greatest stored one in order of record_id. Stored lines are not
+    rewritten.
+    """
     with publishing(spark, publish_stored_copy(spark, data_dir, "invoice_lines")) as draft:
         return merges.append_lines(draft, read_feed(spark, data_dir))
 
@@ -47,7 +59,11 @@ def merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restate_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish monthly revenue, merge the feed into it, and show how closed months change."""
+    """Publish monthly revenue, merge the feed into it, and show how closed months change.
+
+    A delivery adds lines to a month, or moves a whole invoice to an earlier one. Untouched months
+    stay as they were written.
+    """
     star, location = read_star(spark, data_dir), scratch_location(spark, "revenue")
     restatement.close_months(star, location)
     return restatement.restate(star, read_feed(spark, data_dir), location)

@@ -2,40 +2,72 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.models import anomalies, clusters, customer_value, forecasts, recommendations
+from tillroll.models import anomalies, clusters, customer_value, forecasts, recommendations, scorecard
 from tillroll.sources.tables import read_star
 
 
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five customer segments learned from recency, frequency and spend."""
+    """Five customer segments learned from recency, frequency and spend.
+
+    They come from k-means on the standardised logarithms, and are numbered from 1 by rising mean
+    spend.
+    """
     return clusters.rfm_clusters(read_star(spark, data_dir))
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's chance of buying again within 90 days, and whether they did."""
+    """Each customer's chance of buying again within 90 days, and whether they did.
+
+    A logistic regression learns it from earlier periods. Nothing from the last 90 days enters it.
+    """
     return customer_value.repeat_purchase(read_star(spark, data_dir))
 
 
 def customer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's predicted and actual spend over the last 90 days."""
+    """Each customer's predicted and actual spend over the last 90 days.
+
+    The prediction uses only the time before. previous_spend, that of the 90 days before, is the
+    rule it should beat.
+    """
     return customer_value.spend_forecast(read_star(spark, data_dir))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten products to offer each customer, learned without the last 90 days."""
+    """Ten products to offer each customer, learned without the last 90 days.
+
+    They are the real products that the customer lacks and that customers of the same taste buy
+    most.
+    """
     return recommendations.recommend(read_star(spark, data_dir))
 
 
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product's forecast and actual units in each of the last four weeks."""
+    """Every product's forecast and actual units in each of the last four weeks.
+
+    One regression over all products makes the forecasts, so a product with little history gets one
+    too.
+    """
     return forecasts.product_demand(read_star(spark, data_dir))
 
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's forecast and actual revenue on each of the last 28 days."""
+    """Each country's forecast and actual revenue on each of the last 28 days.
+
+    The forecast combines the country's recent weekly level, its weekday pattern and last year's
+    season.
+    """
     return forecasts.daily_revenue(read_star(spark, data_dir))
 
 
 def unusual_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invoices ranked by how far their size, prices, products or timing depart from the customer's."""
+    """Invoices ranked by how far their size, prices, products or timing depart from the customer's.
+
+    Every invoice with lines gets a score per aspect, an overall anomaly_score, the main_reason and
+    an anomaly_rank, so that a person can start at the top.
+    """
     return anomalies.unusual_invoices(read_star(spark, data_dir))
+
+
+def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's error on the held-out days, beside that of the simple rule it should beat."""
+    return scorecard.scorecard(read_star(spark, data_dir))

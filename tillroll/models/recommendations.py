@@ -9,7 +9,7 @@ the products alike, so the exact best offers lie at the top of two shared lists,
 only with the number of purchases.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.analysis.sales import real_products
@@ -17,6 +17,7 @@ from tillroll.functions.periods import day_index
 from tillroll.models.backtest import hold_out
 from tillroll.operators.ranking import with_row_number
 from tillroll.schemas import Star
+from tillroll.session import concurrently
 from tillroll.sources.scratch import materialize
 
 # A community's own shares lean on the overall ones as if on this many further customers.
@@ -29,13 +30,27 @@ _BLOCK = 10_000
 def recommend(star: Star, held_out_days: int = 90, offers: int = 10, passes: int = 2) -> DataFrame:
     """Per customer, the best real products that they had not bought by the cutoff."""
     cutoff = hold_out(star.invoices, held_out_days).cutoff
-    bought = materialize(
+    bought = materialize(purchases(star, day_index() <= cutoff))
+    return _best_unbought(bought, taste_communities(bought, passes), offers)
+
+
+def purchases(star: Star, invoiced: Column) -> DataFrame:
+    """Each customer with each real product on those of their invoices that meet a condition."""
+    return (
         star.invoice_lines.join(real_products(star.products), "stock_code", "left_semi")
-        .join(star.invoices.where(day_index() <= cutoff), "invoice_no")
+        .join(star.invoices.where(invoiced), "invoice_no")
         .select("customer_id", "stock_code")
         .distinct()
     )
-    customers = taste_communities(bought, passes)
+
+
+def best_sellers(bought: DataFrame, offers: int = 10) -> DataFrame:
+    """The offers to beat: what a customer lacks among the products with the most buyers."""
+    one_community = _degrees(bought, "customer_id").withColumns({"community": F.lit(0), "members": F.lit(0)})
+    return _best_unbought(bought, materialize(one_community), offers).drop("score")
+
+
+def _best_unbought(bought: DataFrame, customers: DataFrame, offers: int) -> DataFrame:
     candidates = _places_to_try(customers, offers).join(_ranked_lists(bought, customers), ["list", "place"])
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
     return (
@@ -49,24 +64,33 @@ def recommend(star: Star, held_out_days: int = 90, offers: int = 10, passes: int
     )
 
 
+def _degrees(bought: DataFrame, key: str) -> DataFrame:
+    return bought.groupBy(key).agg(F.count("*").alias("degree"))
+
+
 def taste_communities(bought: DataFrame, passes: int) -> DataFrame:
-    """Each customer with their `degree` (products bought), `community` and its number of `members`."""
-    purchases = bought.count()
-    degrees = bought.groupBy("customer_id").agg(F.count("*").alias("degree"))
-    customers = materialize(
-        degrees.withColumns({"community": F.xxhash64("customer_id"), "volume": F.col("degree"), "members": F.lit(1)})
+    """Each customer with their `degree` (products bought), `community` and its number of `members`.
+
+    Every customer starts in a community of their own. In each pass, the products and then the
+    customers follow their neighbours. A community's `volume` is the sum of its members' degrees.
+    """
+    links = bought.count()
+    alone = {"community": F.xxhash64("customer_id"), "volume": F.col("degree"), "members": F.lit(1)}
+    customers, products = concurrently(
+        bought.sparkSession,
+        lambda: materialize(_degrees(bought, "customer_id").withColumns(alone)),
+        lambda: materialize(_degrees(bought, "stock_code")),
     )
-    products = materialize(bought.groupBy("stock_code").agg(F.count("*").alias("degree")))
     for _ in range(passes):
-        products = _follow_neighbours(bought, purchases, products, customers)
-        customers = _follow_neighbours(bought, purchases, customers, products)
+        products = _follow_neighbours(bought, links, products, customers)
+        customers = _follow_neighbours(bought, links, customers, products)
     return customers
 
 
-def _follow_neighbours(bought: DataFrame, purchases: int, movers: DataFrame, neighbours: DataFrame) -> DataFrame:
+def _follow_neighbours(bought: DataFrame, links: int, movers: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Move each customer, or product, to the community it has most links with beyond chance."""
     mover, neighbour = movers.columns[0], neighbours.columns[0]
-    surplus = F.col("count") - F.col("degree") * (F.col("volume") / purchases)
+    surplus = F.col("count") - F.col("degree") * (F.col("volume") / links)
     moved = materialize(
         bought.join(neighbours.select(neighbour, "community", "volume"), neighbour)
         .groupBy(mover, "community", "volume")

@@ -1,6 +1,6 @@
 """Small conveniences for whole DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of frames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table with its table_name and row_count, for reconciling a job."""
+    return union_all(
+        table.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name, table in tables.items()
+    )
+
+
 def filter_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """A "left_semi" or "left_anti" join in which null keys equal each other."""
     keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in key))
@@ -28,4 +37,5 @@ def spread(scan: DataFrame, *by: str) -> DataFrame:
 
 
 def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions of a shuffle before Spark merges small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -32,6 +32,7 @@ def append_exports(draft: Draft, records: DataFrame) -> None:
 
 
 def write_staging(draft: Draft, export_folder: str) -> None:
+    """Replace staging, the rejects and the log with what the folder holds now."""
     draft.drop(STAGING_TABLE, REJECTED_TABLE, LOG_TABLE)
     append_exports(draft, ExportFolder(draft.spark, export_folder).read())
 

@@ -24,6 +24,8 @@ MART_VIEWS = ("rfm_segmented", "cohort_retention")
 
 
 def write_marts(draft: Draft, star: Star) -> None:
+    """Write the five marts side by side. The summary is taken from the written segments."""
+
     def write_segments() -> None:
         segments = draft.replace("rfm_segmented", rfm.segmented(star))
         draft.replace("rfm_segment_summary", rfm.segment_summary(segments))
@@ -63,4 +65,5 @@ def register_marts(spark: SparkSession, mart_location: str, database: str) -> No
     for name in CONTROL_COLUMNS:
         (folder,) = marts.folders(name)
         source = f"parquet.`{folder.replace('`', '``')}`"
-        spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER(:view) AS SELECT * FROM {source}", {"view": f"{database}.{name}"})
+        statement = f"CREATE OR REPLACE VIEW IDENTIFIER(:view) AS SELECT * FROM {source}"
+        spark.sql(statement, {"view": f"{database}.{name}"})

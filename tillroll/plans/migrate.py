@@ -1,17 +1,16 @@
 """The full refresh of the star schema from staging: validated, restartable and published whole."""
 
-import logging
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.quality.star_checks import NOT_NULL, audit
+from tillroll.incremental.merges import MERGE_RECORDS
+from tillroll.operators.frames import row_counts
+from tillroll.quality.star_checks import audit, require_sound_keys
 from tillroll.session import concurrently
 from tillroll.sources.store import Draft, publishing
-from tillroll.sources.tables import fingerprint, open_staging, staging_folders, star_of
-from tillroll.star.normalise import row_counts
+from tillroll.sources.tables import fingerprint, staging_folders, staging_in, star_of
 from tillroll.star.writers import WRITERS
 
 AUDIT_TABLE = "constraint_audit"
@@ -19,17 +18,11 @@ AUDIT_TABLE = "constraint_audit"
 # Tables within a chain are written in order; the chains run side by side.
 _CHAINS = (["products"], ["customers"], ["invoices", "invoice_lines"], ["quarantine"])
 
-logger = logging.getLogger(__name__)
-
 
 class MigrationStopped(RuntimeError):
     """The migration was told to stop. Running it again continues from there."""
 
 
-class BrokenKeys(RuntimeError):
-    """The written tables break a primary or foreign key, so they were not published."""
-
-
 def write_star(
     draft: Draft, staging: DataFrame, run: str, stop_before: Callable[[str], bool] | None = None
 ) -> None:
@@ -42,18 +35,9 @@ def write_star(
             draft.once(run, name, partial(WRITERS[name], staging=staging))
 
     concurrently(draft.spark, *(partial(write_chain, names) for names in _CHAINS))
-    _verify(draft)
-
-
-def _verify(draft: Draft) -> None:
-    """Broken keys fail the run. Nulls in required columns are only reported."""
-    findings = draft.replace(AUDIT_TABLE, audit(star_of(draft)))
-    broken = findings.where(F.col("violating_rows") > 0).collect()
-    for finding in broken:
-        logger.warning("%s: %s on %s is broken by %d rows", *finding)
-    keys = [f"{finding.table_name}.{finding.column_name}" for finding in broken if finding.rule != NOT_NULL]
-    if keys:
-        raise BrokenKeys(", ".join(keys))
+    require_sound_keys(draft.replace(AUDIT_TABLE, audit(star_of(draft))))
+    # These describe the tables that have just been replaced, and would mislead the next merge.
+    draft.drop(*MERGE_RECORDS)
 
 
 def migrate(
@@ -69,5 +53,5 @@ def migrate(
     """
     folders = staging_folders(spark, staging_location)
     with publishing(spark, star_location) as draft:
-        write_star(draft, open_staging(spark, *folders), fingerprint(spark, *folders), stop_before)
-    return row_counts(star_of(draft))
+        write_star(draft, staging_in(spark, folders), fingerprint(spark, *folders), stop_before)
+    return row_counts(star_of(draft).tables())

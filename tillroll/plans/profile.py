@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.profiling import reports
 from tillroll.profiling.headline import headline_figures
 from tillroll.sources.store import Draft, publishing
-from tillroll.sources.tables import open_staging, staging_folders
+from tillroll.sources.tables import open_staging
 
 HEADLINE_TABLE = "headline_figures"
 
 
 def write_profile(draft: Draft, staging: DataFrame) -> None:
+    """Write the headline figures and the four report tables side by side."""
     draft.replace_all(
         {
             HEADLINE_TABLE: headline_figures(staging),
@@ -24,7 +25,7 @@ def write_profile(draft: Draft, staging: DataFrame) -> None:
 
 def profile(spark: SparkSession, staging_location: str, report_location: str) -> DataFrame:
     """Replace the report tables and return the headline figures. Staging is only read."""
-    staging = open_staging(spark, *staging_folders(spark, staging_location))
+    staging = open_staging(spark, staging_location)
     reports.offer_live_view(staging)
     with publishing(spark, report_location) as draft:
         write_profile(draft, staging)

@@ -5,6 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.frames import row_counts
 from tillroll.plans.load import load
 from tillroll.plans.marts import publish_marts
 from tillroll.plans.migrate import MigrationStopped, migrate
@@ -14,7 +15,6 @@ from tillroll.schemas import STAR_TABLES
 from tillroll.sources.exports import unpack_archive
 from tillroll.sources.scratch import scratch_location
 from tillroll.sources.tables import open_star, publish_stored_copy, read_export_archive, staging_path
-from tillroll.star.normalise import row_counts
 
 
 def _unpacked_exports(spark: SparkSession, data_dir: str) -> str:
@@ -24,27 +24,47 @@ def _unpacked_exports(spark: SparkSession, data_dir: str) -> str:
 
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the export files into staging, setting aside files and records of the wrong shape."""
+    """Load the export files into staging, setting aside files and records of the wrong shape.
+
+    Fields count by position and stay text; only missing-value tokens such as NA become null. A file
+    whose header hasn't eight fields is rejected whole. Returns the staged rows, repeats included.
+    """
     return load(spark, _unpacked_exports(spark, data_dir), scratch_location(spark, "staging"))
 
 
 def profile_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the data-quality report on staging and return its headline figures."""
+    """Write the data-quality report on staging and return its headline figures.
+
+    The one row counts cancellations, missing customers, negative quantities and unpaid rows, and
+    sums up prices. It shows what the migration will leave out before anything is changed.
+    """
     return profile(spark, staging_path(spark, data_dir), scratch_location(spark, "report"))
 
 
 def migrate_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalise staging into a validated star schema and return its row counts."""
+    """Normalise staging into a validated star schema and return its row counts.
+
+    All four tables are replaced together, and only if their keys are sound. Rows with overlong keys
+    or unreadable values are listed in a quarantine table with the reason.
+    """
     return migrate(spark, staging_path(spark, data_dir), scratch_location(spark, "star"))
 
 
 def publish_analysis_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the dashboard's five marts from the stored star and return their control totals."""
+    """Publish the dashboard's five marts from the stored star and return their control totals.
+
+    Each row gives a mart's row count and the sum of one column, both read from the written table,
+    so that the dashboard can check that it has all of it.
+    """
     return publish_marts(spark, data_dir, scratch_location(spark, "marts"))
 
 
 def refresh_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run everything from the export files to the marts and return the segment summary."""
+    """Run everything from the export files to the marts and return the segment summary.
+
+    Staging, the profile, the star and the marts are published together. A stage that fails stops
+    the later ones and leaves the earlier tables in place.
+    """
     return refresh(spark, _unpacked_exports(spark, data_dir), scratch_location(spark, "warehouse"))
 
 
@@ -56,7 +76,8 @@ def resume_stopped_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     location = publish_stored_copy(spark, data_dir, *STAR_TABLES)
 
     def published_counts(moment: str) -> DataFrame:
-        return row_counts(open_star(spark, location)).select(F.lit(moment).alias("moment"), "*")
+        counts = row_counts(open_star(spark, location).tables())
+        return counts.select(F.lit(moment).alias("moment"), "*")
 
     with suppress(MigrationStopped):
         migrate(spark, staging_path(spark, data_dir), location, stop_before=lambda table: table == "invoices")

@@ -7,7 +7,11 @@ from tillroll.sources.tables import read_staging
 
 
 def non_cancelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging without cancellations and rows that lack an invoice number; also a SQL view."""
+    """Staging without cancellations and rows that lack an invoice number; also a SQL view.
+
+    These are the live rows on which most reports rest. Only an upper-case C at the very start of
+    the invoice number cancels, and no value is trimmed or typed.
+    """
     return reports.offer_live_view(read_staging(spark, data_dir))
 
 
@@ -17,12 +21,18 @@ def cancelled_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def negative_quantity_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows with a negative quantity that aren't cancellations."""
+    """The number of rows with a negative quantity that aren't cancellations.
+
+    These are write-offs of lost or damaged stock, which the fact table leaves out.
+    """
     return headline.negative_quantity_count(read_staging(spark, data_dir))
 
 
 def non_positive_price_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows priced at zero or less that aren't cancellations."""
+    """The number of rows priced at zero or less that aren't cancellations.
+
+    These are gifts and bookkeeping adjustments, which the fact table leaves out.
+    """
     return headline.non_positive_price_count(read_staging(spark, data_dir))
 
 
@@ -42,45 +52,78 @@ def unspecified_country_customers(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def top_stock_codes_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten stock codes with the most rows that aren't cancellations."""
+    """The ten stock codes with the most rows that aren't cancellations.
+
+    Rows count whatever their quantity or price. Ties go to the smaller code, and a missing code is
+    a group of its own.
+    """
     return reports.top_stock_codes(read_staging(spark, data_dir))
 
 
 def customers_without_successful_sale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers seen only on cancellations or on rows without an invoice number."""
+    """Customers seen only on cancellations or on rows without an invoice number.
+
+    They never reach the star schema, which explains why it has fewer customers than staging.
+    """
     return reports.customers_without_sale(read_staging(spark, data_dir))
 
 
 def country_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, revenue and prices of staged sales by country."""
+    """Volume, revenue and prices of staged sales by country.
+
+    A sale is a live row with a customer, and a quantity and price above 0. "Unspecified" and a
+    missing country are groups too. Money is rounded only at the end.
+    """
     return reports.country_breakdown(read_staging(spark, data_dir))
 
 
 def monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, mean price and volume of staged sales by month."""
+    """Revenue, mean price and volume of staged sales by month.
+
+    Sales without a known country are left out, and each row counts at its own date and exact price.
+    Month names are padded to nine characters.
+    """
     return reports.monthly_profile(read_staging(spark, data_dir))
 
 
 def duplicate_line_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of invoice number and stock code that is on several rows."""
+    """Every pair of invoice number and stock code that is on several rows.
+
+    Any result shows that the pair cannot be the fact table's key, which is why that has a line_id.
+    """
     return reports.duplicate_line_keys(read_staging(spark, data_dir))
 
 
 def exclusion_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and money by the first cleaning rule that excludes them."""
+    """Rows and money by the first cleaning rule that excludes them.
+
+    Every staging row falls under exactly one reason, the last being "kept", so the counts add up to
+    the table's.
+    """
     return reports.exclusion_waterfall(read_staging(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, stray spaces, length and commonest value of each column."""
+    """Nulls, distinct values, stray spaces, length and commonest value of each column.
+
+    Values are taken as exact text, and an empty text is a value. Distinct counts are exact.
+    """
     return columns.column_profile(read_staging(spark, data_dir))
 
 
 def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How nearly each column determines each other one, as evidence for the star schema."""
+    """How nearly each column determines each other one, as evidence for the star schema.
+
+    For each ordered pair of columns it counts the determinant's values, those seen with several
+    dependent values, and the fewest live rows that would have to go for the dependency to hold.
+    """
     return columns.discover_dependencies(read_staging(spark, data_dir))
 
 
 def description_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Descriptions that are missing, differently cased or spaced, mistyped or reworded."""
+    """Descriptions that are missing, differently cased or spaced, mistyped or reworded.
+
+    Each is compared with the most frequent description of its stock code. Up to two edits make a
+    typo.
+    """
     return columns.description_variants(read_staging(spark, data_dir))

@@ -7,6 +7,8 @@ from tillroll.functions.parsing import as_price
 from tillroll.functions.rules import has, is_live
 from tillroll.functions.text import fold
 from tillroll.operators.components import linked_groups
+from tillroll.operators.mode import commonest
+from tillroll.sources.scratch import materialize
 
 
 def linked_customer_accounts(staging: DataFrame) -> DataFrame:
@@ -26,3 +28,29 @@ def stock_code_families(staging: DataFrame) -> DataFrame:
         .withColumn("description", F.nullif(fold(F.col("description")), F.lit("")))
     )
     return linked_groups(wordings, "stock_code", "description").toDF("stock_code", "family_id", "family_size")
+
+
+def key_variants(staging: DataFrame) -> DataFrame:
+    """Stock codes and customer ids that differ from a commoner one only in how they were typed.
+
+    Case, spacing and the ".0" that a spreadsheet adds to a number don't count. The star schema
+    compares keys exactly, so each variant becomes a product or a customer of its own there.
+    """
+    spellings = materialize(
+        staging.where(is_live())
+        .unpivot([], ["stock_code", "customer_id"], "column_name", "key_value")
+        .where(has("key_value"))
+        .groupBy("column_name", "key_value")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("plain", F.regexp_replace(fold(F.col("key_value")), r"\.0\z", ""))
+    )
+    usual = (
+        spellings.groupBy("column_name", "plain")
+        .agg(commonest("key_value", "row_count").alias("usual_value"), F.count("*").alias("spellings"))
+        .where(F.col("spellings") > 1)
+    )
+    return (
+        spellings.join(materialize(usual), ["column_name", "plain"])
+        .where(F.col("key_value") != F.col("usual_value"))
+        .select("column_name", "key_value", "usual_value", "row_count")
+    )

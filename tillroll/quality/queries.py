@@ -2,50 +2,114 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.quality import identities, staging_checks, star_checks
-from tillroll.sources.tables import read_feed, read_staging, read_star
+from tillroll.quality import export_checks, identities, reconciliation, staging_checks, star_checks
+from tillroll.sources.scratch import scratch_location
+from tillroll.sources.tables import read_export_archive, read_feed, read_staging, read_star
+from tillroll.star.writers import rebuild_facts
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By invoice, the staging rows that lack a value the star schema requires."""
+    """By invoice, the staging rows that lack a value the star schema requires.
+
+    Only the description may be missing. Cancellations aren't checked, as they are never migrated.
+    """
     return staging_checks.not_null_violations(read_staging(spark, data_dir))
 
 
 def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging values that don't fit the star schema's types and lengths."""
+    """Staging values that don't fit the star schema's types and lengths.
+
+    Each distinct value is given as written, with its number of rows, so that it can be fixed at the
+    source. Nulls pass.
+    """
     return staging_checks.domain_violations(read_staging(spark, data_dir))
 
 
 def dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys that break the functional dependencies behind the star schema."""
+    """Keys that break the functional dependencies behind the star schema.
+
+    Examples are a stock code with several descriptions and an invoice with several customers. The
+    migration has to choose one value for each such key.
+    """
     return staging_checks.dependency_violations(read_staging(spark, data_dir))
 
 
 def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranges missing from the invoice number sequence, a sign of an incomplete extract."""
+    """Ranges missing from the invoice number sequence, a sign of an incomplete extract.
+
+    Sales, cancellations and adjustments share the sequence, so a leading letter is ignored.
+    """
     return staging_checks.invoice_number_gaps(read_staging(spark, data_dir))
 
 
 def star_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each primary key, foreign key and required column, the stored rows that break it."""
+    """For each primary key, foreign key and required column, the stored rows that break it.
+
+    Parquet files enforce nothing, so this takes the place of a database's constraints.
+    """
     return star_checks.audit(read_star(spark, data_dir))
 
 
 def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Primary keys that would be null or repeated if the feed were simply appended."""
+    """Primary keys that would be null or repeated if the feed were simply appended.
+
+    It shows why deliveries have to be merged: each key comes with its stored rows and its distinct
+    new ones.
+    """
     return star_checks.unique_violations(read_star(spark, data_dir), read_feed(spark, data_dir))
 
 
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers, invoices and products that the star or the feed names but that aren't stored."""
+    """Customers, invoices and products that the star or the feed names but that aren't stored.
+
+    Keys compare exactly, so a code in another case is missing. A record that was delivered twice
+    counts once.
+    """
     return star_checks.foreign_key_violations(read_star(spark, data_dir), read_feed(spark, data_dir))
 
 
 def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of accounts that are tied together by standing on the same invoices."""
+    """Groups of accounts that are tied together by standing on the same invoices.
+
+    Chains of any length count. A group is named after its smallest customer id, and an unlinked
+    account is a group of one.
+    """
     return identities.linked_customer_accounts(read_staging(spark, data_dir))
 
 
 def stock_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of stock codes that were sold under the same descriptions."""
+    """Groups of stock codes that were sold under the same descriptions.
+
+    Descriptions are compared without regard to case and spacing, and renamings chain. A family
+    probably stands for one product, and is named after its smallest code.
+    """
     return identities.stock_code_families(read_staging(spark, data_dir))
+
+
+def key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock codes and customer ids that differ from a commoner one only in how they were typed.
+
+    Case, spacing and a trailing ".0" don't count. Each variant splits a product's or a customer's
+    figures in the star schema.
+    """
+    return identities.key_variants(read_staging(spark, data_dir))
+
+
+def repeated_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export files that were sent again under another name.
+
+    The loader keeps every file, so each of these doubles its records unless it is taken out of the
+    folder first.
+    """
+    return export_checks.repeated_exports(read_export_archive(spark, data_dir))
+
+
+def reconcile_migrated_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the fact table, then explain month by month how its revenue differs from staging's.
+
+    The steps are rows left out, prices rounded to cents, and lines dated by their invoice. What
+    remains unexplained should be 0.
+    """
+    staging = read_staging(spark, data_dir)
+    star = rebuild_facts(staging, scratch_location(spark, "star"))
+    return reconciliation.revenue_reconciliation(staging, star)

@@ -1,5 +1,7 @@
 """The star schema's keys: as they stand, and as they would after new deliveries."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -16,6 +18,12 @@ NOT_NULL = "not_null"
 
 _FEED_PARENTS = {"customer_id": "customers", "stock_code": "products"}
 
+logger = logging.getLogger(__name__)
+
+
+class BrokenKeys(RuntimeError):
+    """Star tables break a primary or a foreign key."""
+
 
 def audit(star: Star) -> DataFrame:
     """One row per declared constraint, with the number of rows that break it.
@@ -25,35 +33,53 @@ def audit(star: Star) -> DataFrame:
     return union_all(_audit_table(star, name) for name in STAR_TABLES)
 
 
-def _audit_table(star: Star, name: str) -> DataFrame:
-    spec, table = STAR_TABLES[name], star.table(name)
+def require_sound_keys(findings: DataFrame) -> None:
+    """Raise if an `audit` found a broken key. Nulls in required columns are only logged."""
+    broken = findings.where(F.col("violating_rows") > 0).collect()
+    for finding in broken:
+        logger.warning("%s: %s on %s is broken by %d rows", *finding)
+    keys = [f"{finding.table_name}.{finding.column_name}" for finding in broken if finding.rule != NOT_NULL]
+    if keys:
+        raise BrokenKeys(", ".join(keys))
+
+
+def require_parents(star: Star, name: str) -> None:
+    """Raise if a row of the named table refers to a row that its parent table lacks."""
+    require_sound_keys(union_all(_orphan_findings(star, name)))
 
-    def finding(rule: str, column: str, breaks: DataFrame) -> DataFrame:
-        return breaks.select(
-            F.lit(rule).alias("rule"),
-            F.lit(column).alias("column_name"),
-            total(F.col("row_count")).alias("violating_rows"),
-        )
 
+def _finding(name: str, rule: str, column: str, breaks: DataFrame) -> DataFrame:
+    return breaks.select(
+        F.lit(name).alias("table_name"),
+        F.lit(rule).alias("rule"),
+        F.lit(column).alias("column_name"),
+        total(F.col("row_count")).alias("violating_rows"),
+    )
+
+
+def _orphan_findings(star: Star, name: str) -> list[DataFrame]:
+    return [
+        _finding(name, FOREIGN_KEY, key, missing_parents(star.table(name), star.table(parent), key))
+        for key, parent in STAR_TABLES[name].parents.items()
+    ]
+
+
+def _audit_table(star: Star, name: str) -> DataFrame:
+    spec, table = STAR_TABLES[name], star.table(name)
     if isinstance(spec.schema[spec.key].dataType, LongType):
         surplus = surplus_serials(table, spec.key)
     else:
         surplus = primary_key_breaks(table, [spec.key]).withColumn(
             "row_count", F.col("row_count") - has(spec.key).cast("int")
         )
-    orphans = [
-        finding(FOREIGN_KEY, key, missing_parents(table, star.table(parent), key))
-        for key, parent in spec.parents.items()
-    ]
     # The filter lets Parquet's null counts skip every row group that is complete.
     nulls = (
         table.where(any_of(map(F.isnull, spec.required)))
         .agg(*(F.count_if(F.isnull(column)).alias(column) for column in spec.required))
         .unpivot([], None, "column_name", "violating_rows")
-        .withColumn("rule", F.lit(NOT_NULL))
+        .withColumns({"table_name": F.lit(name), "rule": F.lit(NOT_NULL)})
     )
-    findings = union_all([finding(PRIMARY_KEY, spec.key, surplus), *orphans, nulls])
-    return findings.select(F.lit(name).alias("table_name"), "*")
+    return union_all([_finding(name, PRIMARY_KEY, spec.key, surplus), *_orphan_findings(star, name), nulls])
 
 
 def unique_violations(star: Star, feed: DataFrame) -> DataFrame:

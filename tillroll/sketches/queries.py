@@ -2,34 +2,50 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.plans.extracts import publish_sketches
 from tillroll.sketches import distinct, frequent, quantiles
 from tillroll.sources.scratch import scratch_location
-from tillroll.sources.store import publish_table
 from tillroll.sources.tables import read_staging, read_star
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a sketch per month and country, and estimate distinct customers and invoices from them."""
-    sketches = distinct.month_country_sketches(read_staging(spark, data_dir))
-    written = publish_table(sketches, scratch_location(spark, "sketches"), "month_country_sketches")
-    return distinct.subtotals(written)
+    """Write a sketch per month and country, and estimate distinct customers and invoices from them.
+
+    A null month or country stands for all of them. Subtotals come from merging the written
+    sketches, without reading staging again.
+    """
+    return publish_sketches(read_staging(spark, data_dir), scratch_location(spark, "sketches"))
 
 
 def approx_month_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of customers that any two months share."""
+    """Estimated numbers of customers that any two months share.
+
+    It is a quick view of retention between every two months, from one sketch per month.
+    """
     return distinct.month_overlap(read_star(spark, data_dir).invoices)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and upper quantiles of staged prices per country."""
+    """Estimated median and upper quantiles of staged prices per country.
+
+    A few huge prices distort the mean and the maximum, but not these. Each estimate is a price that
+    occurs.
+    """
     return quantiles.price_quantiles(read_staging(spark, data_dir))
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers scored by estimated quintile cut-offs, so that equal measures score alike."""
+    """Customers scored by estimated quintile cut-offs, so that equal measures score alike.
+
+    Unlike the exact scores this needs no sort, and its groups may differ in size.
+    """
     return quantiles.rfm_scores_by_cutoffs(read_star(spark, data_dir))
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock codes, customers and invoices that dominate staging, with estimated row counts."""
+    """The stock codes, customers and invoices that dominate staging, with estimated row counts.
+
+    Every value on at least 0.5% of the live rows is listed. These are the keys that would skew a
+    join.
+    """
     return frequent.frequent_keys(read_staging(spark, data_dir))

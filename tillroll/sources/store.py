@@ -193,13 +193,11 @@ class Draft(Release):
         if entry.exists():
             logger.info("%s was finished by an earlier attempt", step)
         else:
-            before = dict(self._tables)
-            attempt = copy.copy(self)
-            attempt._tables = dict(before)
-            write(attempt)
-            written = {name: table for name, table in attempt._tables.items() if table != before.get(name)}
-            journal.add_file(f"{step}.json", json.dumps(written, default=asdict))
-        self._tables.update(_parse_tables(json.loads(entry.read_text())))
+            journal.add_file(f"{step}.json", json.dumps(self._changes_by(write), default=asdict))
+            logger.info("finished %s", step)
+        changes = json.loads(entry.read_text())
+        self.drop(*changes["dropped"])
+        self._tables.update(_parse_tables(changes["written"]))
 
     def publish(self) -> None:
         """Raises FileExistsError if another writer has published since this draft began."""
@@ -207,6 +205,17 @@ class Draft(Release):
         (self.root / "_releases").add_file(f"{self.number:010d}.json", json.dumps(content, default=asdict))
         logger.info("published release %d of %s", self.number, self.root)
 
+    def _changes_by(self, write: Callable[[Draft], None]) -> dict:
+        """Run `write` on a copy of this draft, which tells its changes from those of other steps."""
+        before = dict(self._tables)
+        attempt = copy.copy(self)
+        attempt._tables = dict(before)
+        write(attempt)
+        return {
+            "written": {name: table for name, table in attempt._tables.items() if table != before.get(name)},
+            "dropped": [name for name in before if name not in attempt],
+        }
+
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{name}/write_id={self.number:010d}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)

@@ -6,7 +6,7 @@ stored_invoices and stored_invoice_lines. A location at which the jobs have publ
 star can stand in for a data folder.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -77,8 +77,13 @@ def staging_folders(spark: SparkSession, location: str) -> list[str]:
     return release.folders(STAGING_TABLE) if release.number else [location]
 
 
-def open_staging(spark: SparkSession, *folders: str) -> DataFrame:
-    """Staging from its Parquet files, with their schema checked."""
+def open_staging(spark: SparkSession, location: str) -> DataFrame:
+    """Staging from where the loader published it, or from plain Parquet, with its schema checked."""
+    return staging_in(spark, staging_folders(spark, location))
+
+
+def staging_in(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """Staging from its `staging_folders`, with its schema checked."""
     try:
         rows = spark.read.parquet(*folders)
     except AnalysisException as error:
@@ -89,6 +94,11 @@ def open_staging(spark: SparkSession, *folders: str) -> DataFrame:
     return require_schema(STAGING_TABLE, rows, STAGING)
 
 
+def open_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered records from Parquet files, with their schema checked."""
+    return require_schema("feed", spark.read.parquet(path), FEED)
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short text that changes whenever the files under `paths` do. No content is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))

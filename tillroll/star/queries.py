@@ -2,41 +2,57 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators.frames import row_counts
+from tillroll.plans.extracts import publish_country_history
 from tillroll.sources.scratch import scratch_location
-from tillroll.sources.store import publish_table
 from tillroll.sources.tables import read_staging, read_star
-from tillroll.star.history import country_history
-from tillroll.star.normalise import row_counts
-from tillroll.star.writers import rebuild
+from tillroll.star.writers import rebuild_facts, rebuild_table
 
 
 def build_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the product dimension: each stock code with its most frequent description."""
-    return rebuild(read_staging(spark, data_dir), scratch_location(spark, "star"), "products")
+    """Write the product dimension: each stock code with its most frequent description.
+
+    Anonymous and unpaid rows count too. Ties go to the smallest description, and null can win.
+    """
+    return rebuild_table(read_staging(spark, data_dir), scratch_location(spark, "star"), "products")
 
 
 def build_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the customer dimension: each customer with their most frequent country."""
-    return rebuild(read_staging(spark, data_dir), scratch_location(spark, "star"), "customers")
+    """Write the customer dimension: each customer with their most frequent country.
+
+    Customers who only cancelled are absent. Those whose commonest country is null stay, and are
+    listed in a table beside it.
+    """
+    return rebuild_table(read_staging(spark, data_dir), scratch_location(spark, "star"), "customers")
 
 
 def build_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one typed header per invoice that has a known customer and a date."""
-    return rebuild(read_staging(spark, data_dir), scratch_location(spark, "star"), "invoices")
+    """Write one typed header per invoice that has a known customer and a date.
+
+    Where its rows disagree, an invoice gets the earliest date and the greatest customer id as text.
+    Invoices without a readable date are listed in a table beside it.
+    """
+    return rebuild_table(read_staging(spark, data_dir), scratch_location(spark, "star"), "invoices")
 
 
 def build_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the typed fact table with its gapless key, after the invoices that it belongs to."""
-    location = scratch_location(spark, "star")
-    return rebuild(read_staging(spark, data_dir), location, "invoices", "invoice_lines")
+    """Write the typed fact table with its gapless key, and the invoices and products it refers to.
+
+    A line is a known customer's purchase with a quantity and price above 0. The price is then
+    rounded to cents. Repeated rows stay separate lines.
+    """
+    return rebuild_facts(read_staging(spark, data_dir), scratch_location(spark, "star")).invoice_lines
 
 
 def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each customer's changing country as dated versions."""
-    history = country_history(read_staging(spark, data_dir))
-    return publish_table(history, scratch_location(spark, "star"), "customer_country_history")
+    """Write each customer's changing country as dated versions.
+
+    Versions of a customer never overlap, and the current one has no valid_to. A return to an
+    earlier country starts a new version.
+    """
+    return publish_country_history(read_staging(spark, data_dir), scratch_location(spark, "history"))
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each stored star table."""
-    return row_counts(read_star(spark, data_dir))
+    return row_counts(read_star(spark, data_dir).tables())

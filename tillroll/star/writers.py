@@ -5,7 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillroll.functions.rules import has
-from tillroll.schemas import STAR_TABLES, require_schema
+from tillroll.quality.star_checks import require_parents
+from tillroll.schemas import STAR_TABLES, Star, require_schema
+from tillroll.session import concurrently
 from tillroll.sources.store import Draft, publishing
 from tillroll.star import normalise
 
@@ -18,15 +20,18 @@ def _declared(name: str, rows: DataFrame) -> DataFrame:
 
 
 def write_products(draft: Draft, staging: DataFrame) -> None:
+    """Replace the product dimension."""
     draft.replace("products", _declared("products", normalise.products(staging)))
 
 
 def write_customers(draft: Draft, staging: DataFrame) -> None:
+    """Replace the customer dimension. A customer without a country stays, and is also listed."""
     written = draft.replace("customers", _declared("customers", normalise.customers(staging)))
     draft.replace(CUSTOMERS_WITHOUT_COUNTRY, written.where(~has("country")).select("customer_id"))
 
 
 def write_invoices(draft: Draft, staging: DataFrame) -> None:
+    """Replace the invoices. One without any readable date goes to the undated invoices instead."""
     headers = _declared("invoices", normalise.invoice_headers(staging))
     dated = has("invoice_date")
     draft.drop("invoices", UNDATED_INVOICES)
@@ -37,12 +42,13 @@ def write_invoices(draft: Draft, staging: DataFrame) -> None:
 
 
 def write_invoice_lines(draft: Draft, staging: DataFrame) -> None:
-    """Needs the invoices of the same staging rows in the draft."""
+    """Replace the fact table. The draft must hold the invoices of the same staging rows."""
     lines = normalise.invoice_lines(staging, draft.read(UNDATED_INVOICES))
     draft.replace("invoice_lines", _declared("invoice_lines", lines))
 
 
 def write_quarantine(draft: Draft, staging: DataFrame) -> None:
+    """Replace the list of rows that hold a value which the star's types cannot."""
     draft.replace("quarantine", normalise.quarantined_rows(staging))
 
 
@@ -55,9 +61,22 @@ WRITERS: dict[str, Callable[[Draft, DataFrame], None]] = {
 }
 
 
-def rebuild(staging: DataFrame, location: str, *names: str) -> DataFrame:
-    """Replace some of the star tables, in the order given, and return the last as written."""
+def rebuild_table(staging: DataFrame, location: str, name: str) -> DataFrame:
+    """Replace products, customers or invoices on their own, and return the table as written."""
     with publishing(staging.sparkSession, location) as draft:
-        for name in names:
-            WRITERS[name](draft, staging)
-    return draft.read(names[-1])
+        WRITERS[name](draft, staging)
+    return draft.read(name)
+
+
+def rebuild_facts(staging: DataFrame, location: str) -> Star:
+    """Replace the fact table together with the invoices and products that its lines refer to."""
+
+    def write_invoices_and_lines() -> None:
+        write_invoices(draft, staging)
+        write_invoice_lines(draft, staging)
+
+    with publishing(staging.sparkSession, location) as draft:
+        concurrently(draft.spark, write_invoices_and_lines, lambda: write_products(draft, staging))
+        written = Star(draft.read)
+        require_parents(written, "invoice_lines")
+    return written

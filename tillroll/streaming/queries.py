@@ -22,7 +22,11 @@ def _replayed(source: DataFrame, job: Callable[..., StreamingQuery], table: str)
 
 
 def stream_export_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the export files as they land in two waves, with a restart between, and return the log."""
+    """Load the export files as they land in two waves, with a restart between, and return the log.
+
+    Each file is loaded once, into the same tables as by the batch loader. The log has its status
+    and its numbers of loaded and rejected records.
+    """
     archive = read_export_archive(spark, data_dir)
     inbox, location = scratch_location(spark, "exports"), scratch_location(spark, "staging")
     early = F.xxhash64("file_name") < 0
@@ -36,49 +40,80 @@ def stream_export_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_staging_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the at-least-once feed by day, each record exactly once."""
+    """Stage the at-least-once feed by day, each record exactly once.
+
+    Values stay as they were sent. A repeat is recognised by its record_id, however late it comes.
+    """
     return _replayed(read_feed(spark, data_dir), ingest.stage_feed, ingest.FEED_TABLE)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's data-quality counts per hour of sending."""
+    """The feed's data-quality counts per hour of sending.
+
+    It counts cancellations, missing customers, negative quantities, unpaid rows and unreadable
+    values, so that a faulty sender shows within the hour.
+    """
     return _replayed(read_feed(spark, data_dir), monitors.monitor_quality, monitors.QUALITY_TABLE)
 
 
 def stream_hourly_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per hour of sale and country, with late and misdated sales set aside."""
+    """Revenue per hour of sale and country, with late and misdated sales set aside.
+
+    A sale counts if it was sent within 24 hours of its own date. The others go to a side table.
+    """
     hours = _replayed(read_feed(spark, data_dir), monitors.track_hourly_revenue, monitors.REVENUE_TABLE)
     return hours.drop("exact_revenue")
 
 
 def stream_quick_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales that the same customer cancels within a day."""
+    """Sales that the same customer cancels within a day.
+
+    Each pair of a sale and a cancellation of that product up to 24 hours later is one alert,
+    whichever of the two arrives first.
+    """
     return _replayed(read_feed(spark, data_dir), monitors.flag_quick_cancellations, monitors.ALERT_TABLE)
 
 
 def stream_invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One header and total per invoice of the feed."""
+    """One header and total per invoice of the feed.
+
+    An invoice's lines may arrive days apart; each batch rewrites only the invoices that it changes.
+    """
     return _replayed(read_feed(spark, data_dir), entities.track_invoices, entities.INVOICE_TABLE)
 
 
 def stream_product_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock code's most frequent description in the feed."""
+    """Each stock code's most frequent description in the feed.
+
+    Ties go to the smallest description, and null can win, as in the product dimension.
+    """
     return _replayed(read_feed(spark, data_dir), entities.track_descriptions, entities.PRODUCT_TABLE)
 
 
 def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's closely spaced invoices as buying sessions."""
+    """Each customer's closely spaced invoices as buying sessions.
+
+    A pause of more than 30 minutes starts a new session, and a late record can join two. Counting
+    sessions keeps split orders from inflating frequency.
+    """
     return _replayed(read_feed(spark, data_dir), sessions.track_sessions, sessions.SESSION_TABLE)
 
 
 def stream_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cohort retention table, kept current while the stored invoices arrive."""
+    """The cohort retention table, kept current while the stored invoices arrive.
+
+    An older invoice that arrives late moves its customer to the earlier cohort, so any order of
+    arrival ends in the batch result.
+    """
     invoices = read_star(spark, data_dir).invoices
     return _replayed(invoices, customers.track_retention, customers.RETENTION_TABLE)
 
 
 def stream_rfm_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's last purchase, invoice count and spend: stored history, then the feed."""
+    """Each customer's last purchase, invoice count and spend: stored history, then the feed.
+
+    An invoice that is in both counts once.
+    """
     location = scratch_location(spark, customers.MEASURES_TABLE)
     customers.seed_measures(read_star(spark, data_dir), location)
     replay(read_feed(spark, data_dir), customers.track_measures, location)
