@@ -27,12 +27,14 @@ CODES = ["1", "10", "9", "A", "a", "A ", "é", "🎁", "～", "", "POSTAGE", "M"
 CUSTOMERS = ["9", "10", " 9", "9.0", "", "🎁", "～", *map(str, range(100, 130))]
 COUNTRIES = ["Norland", "norland", "Ébrune", "Unspecified", "unspecified", ""]
 DESCRIPTIONS = ["RED MUG", "red  mug ", "RED MUGS", "RÉD MÜG", "réd müg", "RED 🎁🎁G", "Manual", " ", ""]
+AROUND_32_BITS = ["2147483647", "-2147483648", "2147483648"]
+UNUSUAL_PRICES = ["0", "-1", "0.39", "0.4", "10", "10.01", "99999999.99"]
 
 ODD_VALUES = {
     "invoice_no": [None, "", "c7", " C7", "A007", "C", "9" * 18, "9" * 19, "X" * 20, "X" * 21, "7\n"],
     "stock_code": [None, "🎁" * 20, "🎁" * 21, "LONE"],
     "description": [None, None, None, 'SAY "HI", TWICE\r\nPLEASE', "BACK\\SLASH", "NA", "x" * 3000],
-    "quantity": [None, "0", "-3", " 4 ", "+6", "\t4", "2.5", "1,200", "٣", "2147483647", "-2147483648", "2147483648", ""],
+    "quantity": [None, "0", "-3", " 4 ", "+6", "\t4", "2.5", "1,200", "٣", *AROUND_32_BITS, ""],
     "invoice_date": [
         None,
         "2023-02-29 10:00:00",
@@ -81,7 +83,9 @@ def _staging_row(rng: random.Random, moment: datetime) -> tuple:
         "customer_id": CUSTOMERS[number % 9] if rng.random() < 0.98 else rng.choice(CUSTOMERS),
         "country": rng.choice(COUNTRIES),
     }
-    return tuple(rng.choice(ODD_VALUES[name]) if rng.random() < 0.12 else row[name] for name in STAGING_COLUMNS)
+    return tuple(
+        rng.choice(ODD_VALUES[name]) if rng.random() < 0.12 else row[name] for name in STAGING_COLUMNS
+    )
 
 
 def _moment(rng: random.Random) -> datetime:
@@ -102,14 +106,15 @@ def _star(rng: random.Random) -> dict[str, list[tuple]]:
     def line() -> tuple:
         quantity = rng.choice([0, -2, 2**31 - 1]) if rng.random() < 0.03 else rng.randint(1, 3)
         unusual = rng.random() < 0.1
-        price = rng.choice(["0", "-1", "0.39", "0.4", "10", "10.01", "99999999.99"] if unusual else ["1", "2", "3"])
+        price = rng.choice(UNUSUAL_PRICES if unusual else ["1", "2", "3"])
         return str(rng.randrange(10, 180)), rng.choice([*CODES, "unknown"]), quantity, Decimal(price)
 
     lines = [line() for _ in range(1500)] + [("free", "1", 5, Decimal(0)), ("last", "9", 1, Decimal("0.01"))]
     names = {"M": "Manual", "9": None, "A": "manual"}
+    stored = [*CUSTOMERS[:2], *CUSTOMERS[4:], "idle"]
     return {
         "stored_products": [(code, names.get(code, "RED MUG")) for code in [*CODES, "unsold"]],
-        "stored_customers": [(customer, rng.choice(COUNTRIES)) for customer in [*CUSTOMERS[:2], *CUSTOMERS[4:], "idle"]],
+        "stored_customers": [(customer, rng.choice(COUNTRIES)) for customer in stored],
         "stored_invoices": invoices,
         "stored_invoice_lines": [(2 * index - 9, *values) for index, values in enumerate(lines)],
     }
@@ -127,6 +132,7 @@ def _exports(staging: list[tuple]) -> list[tuple]:
     return [
         ("plain.csv", csv_text([header, *staging[:200], short, [], long, [" "], [""], [""] * 8])),
         ("again.csv", csv_text([header, *staging[:200]])),
+        ("a*.csv", csv_text([header, *staging[:200]])),
         ("_hidden?.csv", "\ufeff" + csv_text([header, *staging[200:400]], "\r\n", csv.QUOTE_ALL)[:-2]),
         (".. a+b%20[é]/c.csv", "\n" + csv_text([header], "\r\n") + csv_text(staging[400:500])),
         ("header only.csv", csv_text([header])),
@@ -143,7 +149,10 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     staging = [_staging_row(rng, _moment(rng)) for _ in range(1200)]
     staging += rng.sample(staging, 60)
-    staging += [("C5", "1", None, "-1", None, "1", "canceller", None), ("U1", "1", None, "1", "soon", "1", "8", None)]
+    staging += [
+        ("C5", "1", None, "-1", None, "1", "canceller", None),
+        ("U1", "1", None, "1", "soon", "1", "8", None),
+    ]
     delays = [timedelta(hours=hours) for hours in (0, 0, 1, 24, -24, 25, -25, 2000)]
     feed = []
     for record_id in rng.sample(range(-50, 5000), 900):
@@ -152,7 +161,8 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
     feed += [(9001 + n, datetime(2023, 1, 1), *row) for n, row in enumerate(staging[-2:])]
     feed += rng.choices(feed, k=150)
     rng.shuffle(feed)
-    return {"raw_transactions": staging, "transaction_feed": feed, "export_files": _exports(staging), **_star(rng)}
+    exports = _exports(staging)
+    return {"raw_transactions": staging, "transaction_feed": feed, "export_files": exports, **_star(rng)}
 
 
 def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> str:
@@ -160,5 +170,6 @@ def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> str:
     folder.mkdir(exist_ok=True)
     for name, schema in SCHEMAS.items():
         records = [dict(zip(schema.names, row)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema.toNullable())), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(records, to_arrow_schema(schema.toNullable()))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

@@ -52,7 +52,7 @@ def star_from(spark: SparkSession, **rows: Iterable[tuple]) -> Star:
 def bag(rows: DataFrame | Iterable) -> Counter:
     """Rows regardless of their order."""
     listed = rows.collect() if isinstance(rows, DataFrame) else rows
-    return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in listed)
+    return Counter(tuple(tuple(cell) if isinstance(cell, list) else cell for cell in row) for row in listed)
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -80,7 +80,7 @@ def assert_as_stated(result: DataFrame, data_dir: str, name: str) -> None:
         return repr([value for value, skip in zip(row, inexact) if not skip])
 
     def tolerant(row: tuple) -> tuple:
-        return tuple(pytest.approx(value, 1e-7, 1e-9) if loose else value for value, loose in zip(row, inexact))
+        return tuple(pytest.approx(cell, 1e-7, 1e-9) if loose else cell for cell, loose in zip(row, inexact))
 
     found = sorted(map(tuple, result.collect()), key=exact_part)
     assert found == [tolerant(row) for row in sorted(expected, key=exact_part)]
@@ -88,6 +88,7 @@ def assert_as_stated(result: DataFrame, data_dir: str, name: str) -> None:
 
 def load_by_hand(files: Iterable[tuple[str, str]]) -> tuple[list[tuple], list[tuple]]:
     """Staging rows and load log for (file_name, content) pairs, by Python's own CSV reader."""
+    missing = ("", *MISSING_VALUE_TOKENS)
     staging, log = [], []
     for name, content in files:
         rows = [row for row in csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")) if row]
@@ -96,5 +97,5 @@ def load_by_hand(files: Iterable[tuple[str, str]]) -> tuple[list[tuple], list[tu
             continue
         accepted = [row for row in rows[1:] if len(row) == 8]
         log.append((name, "loaded", len(accepted), len(rows) - 1 - len(accepted)))
-        staging += [tuple(None if field in ("", *MISSING_VALUE_TOKENS) else field for field in row) for row in accepted]
+        staging += [tuple(None if field in missing else field for field in row) for row in accepted]
     return staging, log

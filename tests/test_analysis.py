@@ -12,12 +12,13 @@ from tillroll.schemas import Star
 
 def star_of_sales(spark, *sales: tuple) -> Star:
     """One invoice per (customer, date, amount); an amount of None leaves it without lines."""
-    return star_from(
-        spark,
-        customers={(customer, "Norland") for customer, _, _ in sales},
-        invoices=[(str(n), datetime.fromisoformat(day), customer) for n, (customer, day, _) in enumerate(sales)],
-        invoice_lines=[(n, str(n), "MUG", 1, Decimal(sale[2])) for n, sale in enumerate(sales) if sale[2] is not None],
-    )
+    customers, invoices, lines = set(), [], []
+    for number, (customer, day, amount) in enumerate(sales):
+        customers.add((customer, "Norland"))
+        invoices.append((str(number), datetime.fromisoformat(day), customer))
+        if amount is not None:
+            lines.append((number, str(number), "MUG", 1, Decimal(amount)))
+    return star_from(spark, customers=customers, invoices=invoices, invoice_lines=lines)
 
 
 def test_only_an_upper_case_c_at_the_start_cancels(spark):
@@ -26,7 +27,8 @@ def test_only_an_upper_case_c_at_the_start_cancels(spark):
 
 
 def test_months_are_padded_and_in_calendar_order(spark):
-    staging = staging_of(spark, staged(invoice_date="2024-08-01 00:00:00"), staged(), staged(country="Unspecified"))
+    august = staged(invoice_date="2024-08-01 00:00:00")
+    staging = staging_of(spark, august, staged(), staged(country="Unspecified"))
     assert [row[:3] for row in reports.monthly_profile(staging).collect()] == [
         ("2024", "May      ", Decimal("2.50")),
         ("2024", "August   ", Decimal("2.50")),
@@ -41,9 +43,14 @@ def test_unspecified_is_a_country_unless_left_out(spark):
 
 def test_scores_of_three_customers(spark):
     star = star_of_sales(
-        spark, ("9", "2024-01-10 23:59", 5), ("10", "2024-01-10", 5), ("8", "2024-01-01", 1), ("7", "2024-01-12", None)
+        spark,
+        ("9", "2024-01-10 23:59", 5),
+        ("10", "2024-01-10", 5),
+        ("8", "2024-01-01", 1),
+        ("7", "2024-01-12", None),
     )
-    scores = rfm.with_scores(rfm.measures(star)).select("customer_id", "recency", "r_score", "f_score", "m_score")
+    scored = rfm.with_scores(rfm.measures(star))
+    scores = scored.select("customer_id", "recency", "r_score", "f_score", "m_score")
     assert bag(scores) == bag([("10", 3, 1, 1, 2), ("9", 3, 2, 3, 3), ("8", 12, 3, 2, 1)])
     textbook = rfm.with_scores(rfm.measures(star), recent_scores_high=True)
     assert dict(textbook.select("customer_id", "r_score").collect()) == {"8": 1, "10": 2, "9": 3}
@@ -52,12 +59,18 @@ def test_scores_of_three_customers(spark):
 def test_segment_bounds(spark):
     expected = {14: "Top", 13: "High", 11: "High", 10: "Medium", 8: "Medium", 7: "Low", 5: "Low", 4: "Lost"}
     scores = frame(spark, [(total, 0, 0) for total in expected], "r_score int, f_score int, m_score int")
-    assert {total: name.split()[0] for total, name in scores.select("r_score", rfm.category()).collect()} == expected
+    named = scores.select("r_score", rfm.category()).collect()
+    assert {total: name.split()[0] for total, name in named} == expected
 
 
 def test_retention_is_cut_to_whole_percent_and_ends_at_twelve_months(spark):
     firsts = [(customer, "2020-12-31", None) for customer in "abc"]
-    returns = [("a", "2021-02-01", None), ("b", "2021-02-02", None), ("a", "2021-12-31", None), ("a", "2022-01-01", None)]
+    returns = [
+        ("a", "2021-02-01", None),
+        ("b", "2021-02-02", None),
+        ("a", "2021-12-31", None),
+        ("a", "2022-01-01", None),
+    ]
     assert bag(cohorts.cohort_retention(star_of_sales(spark, *firsts, *returns).invoices)) == bag(
         [("2020-12", 3, 0, 3, 100), ("2020-12", 3, 2, 2, 66), ("2020-12", 3, 12, 1, 33)]
     )

@@ -39,7 +39,8 @@ def test_prices(spark):
         "0e999": "0",
         "0" * 60 + "1." + "0" * 60: "1",
     }
-    unreadable = [None, "", ".", "3,75", "£2.5", "NaN", "Infinity", "1.5\n", "1d", "1e", "1e12", "1e999999999", "٣"]
+    unreadable = [None, "", ".", "3,75", "£2.5", "NaN", "Infinity", "1.5\n", "٣"]
+    unreadable += ["1d", "1e", "1e12", "1e999999999"]
     expected = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
     assert applied(spark, as_price, expected) == expected
 
@@ -85,8 +86,12 @@ def test_fold_touches_only_plain_letters_and_spaces(spark):
 
 def test_ratio_is_exact(spark):
     rng = random.Random(3)
-    pairs = [(Decimal(rng.randint(-(10**20), 10**20)).scaleb(-6), Decimal(rng.randint(-999, 999))) for _ in range(200)]
-    pairs += [(Decimal(a), Decimal(b)) for a, b in [(49999996, 10**10), (1, 200), (-1, 200), (1, -200), (1, 0)]]
+    pairs = [
+        (Decimal(rng.randint(-(10**20), 10**20)).scaleb(-6), Decimal(rng.randint(-999, 999)))
+        for _ in range(200)
+    ]
+    borderline = [(49999996, 10**10), (1, 200), (-1, 200), (1, -200), (1, 0)]
+    pairs += [(Decimal(a), Decimal(b)) for a, b in borderline]
     rows = frame(spark, pairs, "a decimal(38,6), b decimal(38,2)")
     exact = Context(prec=60)
     assert [row[0] for row in rows.select(ratio(rows.a, rows.b)).collect()] == [
@@ -96,13 +101,15 @@ def test_ratio_is_exact(spark):
 
 def test_growth_has_no_value_after_nothing(spark):
     rows = frame(spark, [(150, 100), (10, 0), (10, None)], "now int, before int")
-    assert [row[0] for row in rows.select(growth_percentage(rows.now, rows.before)).collect()] == [50, None, None]
+    growth = rows.select(growth_percentage(rows.now, rows.before))
+    assert [row[0] for row in growth.collect()] == [50, None, None]
 
 
 def test_periods_ignore_the_session_time_zone(spark):
     moments = [datetime(2023, 3, 12, 2, 30), datetime(2021, 12, 31, 23, 59, 59), datetime(987, 1, 1)]
     rows = frame(spark, [(moment,) for moment in moments], "invoice_date timestamp_ntz")
-    result = rows.withColumn("month", month_index()).select(hour_start("invoice_date"), month_label(), month_name())
+    with_month = rows.withColumn("month", month_index())
+    result = with_month.select(hour_start("invoice_date"), month_label(), month_name())
     assert result.collect() == [
         (datetime(2023, 3, 12, 2), "2023-03", "March"),
         (datetime(2021, 12, 31, 23), "2021-12", "December"),

@@ -40,16 +40,19 @@ def test_lines_are_appended_once_across_overlapping_deliveries_and_a_stop(spark,
         merges.append_lines(draft, feed.where("record_id > 2000"))
 
     lines = draft.read("invoice_lines")
-    assert_as_stated(draft.read(merges.APPENDED_RECORDS).join(lines, "line_id"), awkward_dir, "appended_lines")
+    appended = draft.read(merges.APPENDED_RECORDS).join(lines, "line_id")
+    assert_as_stated(appended, awkward_dir, "appended_lines")
     older = lines.join(draft.read(merges.APPENDED_RECORDS), "line_id", "left_anti")
     assert bag(older) == bag(read_star(spark, awkward_dir).invoice_lines)
 
 
 def test_an_undated_record_still_counts_when_its_invoice_gets_a_date(spark, location):
-    for row in (staged(invoice_no="N", invoice_date=None, customer_id="9"), staged(invoice_no="N", customer_id="10")):
+    undated = staged(invoice_no="N", invoice_date=None, customer_id="9")
+    for row in (undated, staged(invoice_no="N", customer_id="10")):
         with publishing(spark, location) as draft:
             merges.merge_invoices(draft, feed_of(spark, row))
-    assert draft.read("invoices").where("invoice_no = 'N'").collect() == [("N", datetime(2024, 5, 1, 10), "9")]
+    merged = draft.read("invoices").where("invoice_no = 'N'")
+    assert merged.collect() == [("N", datetime(2024, 5, 1, 10), "9")]
     assert draft.read("undated_invoices").isEmpty()
 
 

@@ -70,7 +70,8 @@ def test_migration_of_a_few_rows(spark, stage, output):
 
     assert counts == {"products": 2, "customers": 4, "invoices": 1, "invoice_lines": 2}
     assert star.read("invoices").collect() == [("100", datetime(2024, 4, 30, 9), "9")]
-    assert {row.unit_price for row in star.read("invoice_lines").collect()} == {Decimal("2.35"), Decimal("0.00")}
+    prices = {row.unit_price for row in star.read("invoice_lines").collect()}
+    assert prices == {Decimal("2.35"), Decimal("0.00")}
     assert bag(star.read("quarantine")) == bag(
         [
             (*overlong, "customer_id: too_long"),
@@ -80,7 +81,8 @@ def test_migration_of_a_few_rows(spark, stage, output):
     )
     assert star.read(UNDATED_INVOICES).collect() == [("101", "8")]
     assert star.read(CUSTOMERS_WITHOUT_COUNTRY).collect() == [("8",)]
-    assert star.read(AUDIT_TABLE).where("violating_rows > 0").collect() == [("customers", "not_null", "country", 1)]
+    broken = star.read(AUDIT_TABLE).where("violating_rows > 0")
+    assert broken.collect() == [("customers", "not_null", "country", 1)]
 
 
 def test_a_restart_does_not_redo_finished_tables(spark, stage, output, monkeypatch):
@@ -165,4 +167,5 @@ def test_a_failed_stage_stops_the_refresh_and_a_rerun_completes_it(spark, tmp_pa
     monkeypatch.setattr(refresh_job, "write_profile", fail)
     summary = refresh_job.refresh(spark, str(exports), output)
     assert summary.collect() == [("Lost Customers", 1, Decimal("2.50"), Decimal("2.50"), 100, 100)]
-    assert {STAGING_TABLE, "headline_figures", "invoice_lines", *CONTROL_COLUMNS} <= set(Release(spark, output))
+    published = set(Release(spark, output))
+    assert {STAGING_TABLE, "headline_figures", "invoice_lines", *CONTROL_COLUMNS} <= published

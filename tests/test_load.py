@@ -68,7 +68,8 @@ def test_rejects_are_kept_with_file_and_reason(spark, exports, location):
 
 
 def test_a_stray_quote_spoils_no_other_record(spark, exports, location):
-    (exports / "a.csv").write_text(HEADER + '1,P,7" PLATE,1,d,1,c,x\n' + csv_text([staged(description="A, B")]))
+    stray = '1,P,7" PLATE,1,d,1,c,x\n'
+    (exports / "a.csv").write_text(HEADER + stray + csv_text([staged(description="A, B")]))
     assert {row.description for row in load(spark, exports, location).collect()} == {'7" PLATE', "A, B"}
 
 
@@ -104,14 +105,17 @@ def test_split_files_read_like_whole_ones(spark, exports, monkeypatch, lines_per
 def write_workbook(path: Path, rows: str) -> None:
     parts = {
         "workbook.xml": '<sheets xmlns:r="urn:links"><sheet r:id="b"/><sheet r:id="a"/></sheets>',
-        "_rels/workbook.xml.rels": '<Relationship Id="a" Target="no.xml"/><Relationship Id="b" Target="sheets/2.xml"/>',
+        "_rels/workbook.xml.rels": """
+            <Relationship Id="a" Target="no.xml"/><Relationship Id="b" Target="sheets/2.xml"/>""",
         "sharedStrings.xml": "<si><t>NA</t></si><si><r><t>RED </t></r><r><t>MUG_x000D_</t></r></si>",
         "styles.xml": """
             <numFmts>
                 <numFmt numFmtId="164" formatCode="dd/mm/yyyy hh:mm"/>
                 <numFmt numFmtId="165" formatCode="[Red]0.00&quot; pounds&quot;"/>
             </numFmts>
-            <cellXfs><xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>""",
+            <cellXfs>
+                <xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/>
+            </cellXfs>""",
         "sheets/2.xml": f"<sheetData>{rows}</sheetData>",
     }
     with zipfile.ZipFile(path, "w") as archive:
@@ -126,7 +130,8 @@ def test_workbooks_load_beside_csv_files(spark, exports, location):
         f"""<row>{header}</row>
         <row><c r="A2"><v>700100</v></c><c r="B2" t="str"><v>007</v></c><c r="C2" t="s"><v>1</v></c>
             <c r="D2"><v>-6</v></c><c r="E2" s="1"><v>45413.351388888892</v></c>
-            <c r="F2" s="3"><v>2.5499999999999998</v></c><c r="G2"><v>41.0</v></c><c r="H2" t="s"><v>0</v></c></row>
+            <c r="F2" s="3"><v>2.5499999999999998</v></c><c r="G2"><v>41.0</v></c>
+            <c r="H2" t="s"><v>0</v></c></row>
         <row><c r="A3" s="1"/></row>
         <row><c r="B4" t="e"><v>#DIV/0!</v></c><c r="E4" s="2"><v>45413</v></c></row>
         <row><c r="AA5"><v>1</v></c></row>""",

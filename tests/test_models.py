@@ -30,6 +30,10 @@ def sold_lines(data_dir: str, held_out_days: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=columns)
 
 
+def best_ten(scores: pd.Series) -> list[tuple[str, float]]:
+    return sorted(scores.dropna().items(), key=lambda entry: (-entry[1], entry[0]))[:10]
+
+
 def area_under_curve(score: pd.Series, outcome: pd.Series) -> float:
     positives = outcome.sum()
     return (score.rank()[outcome].sum() - positives * (positives + 1) / 2) / positives / (~outcome).sum()
@@ -71,7 +75,8 @@ def test_repeat_purchase_beats_recency_and_the_base_rate(spark, sample_dir):
 
 
 def test_spend_forecast_beats_repeating_the_last_period(spark, sample_dir):
-    result = queries.customer_spend_forecast(spark, sample_dir).toPandas().set_index("customer_id").astype(float)
+    forecast = queries.customer_spend_forecast(spark, sample_dir)
+    result = forecast.toPandas().set_index("customer_id").astype(float)
     lines = sold_lines(sample_dir, 90)
     for column, days in {"actual_spend": (1, 90), "previous_spend": (-89, 0)}.items():
         spent = lines[lines.ahead.between(*days)].groupby("customer_id").amount.sum()
@@ -112,7 +117,8 @@ def test_revenue_forecast_beats_last_week_and_zero(spark, sample_dir):
     known = set(lines.country[lines.ahead <= 0])
     assert bag(keys) == bag((country, ahead) for country in known for ahead in range(1, 29))
     assert np.allclose(actual, [daily.get(key, 0) for key in keys])
-    assert (result.forecast_revenue - actual).abs().sum() < min((actual - last_week).abs().sum(), actual.sum())
+    error = (result.forecast_revenue - actual).abs().sum()
+    assert error < min((actual - last_week).abs().sum(), actual.sum())
 
 
 def test_offers_hit_more_and_range_wider_than_best_sellers(spark, sample_dir):
@@ -137,7 +143,8 @@ def test_offers_equal_those_from_scoring_every_product(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     past = sold_lines(data_dir, 90).query("real and ahead <= 0")
     owned = pd.crosstab(past.customer_id, past.stock_code) > 0
-    bought = frame(spark, set(zip(past.customer_id, past.stock_code)), "customer_id string, stock_code string")
+    pairs = set(zip(past.customer_id, past.stock_code))
+    bought = frame(spark, pairs, "customer_id string, stock_code string")
     communities = recommendations.taste_communities(bought, passes=2).toPandas().set_index("customer_id")
     peers = owned.groupby(communities.community)
     prior = recommendations.PRIOR_CUSTOMERS
@@ -145,7 +152,7 @@ def test_offers_equal_those_from_scoring_every_product(spark, request, folder):
     expected = [
         (customer, rank, code, score)
         for customer, row in scores.mask(owned).iterrows()
-        for rank, (code, score) in enumerate(sorted(row.dropna().items(), key=lambda x: (-x[1], x[0]))[:10], 1)
+        for rank, (code, score) in enumerate(best_ten(row), 1)
     ]
     assert bag(queries.product_recommendations(spark, data_dir)) == bag(expected)
 
@@ -207,7 +214,8 @@ def test_planted_invoices_rank_high_for_the_right_reason(spark):
 def test_best_scale_is_the_weighted_median_ratio(spark):
     rows = [("a", 1.0, 0.0), ("a", 1.0, 90.0), ("a", 10.0, 7.0), ("a", 0.0, 5.0), ("b", 2.0, 0.0)]
     examples = frame(spark, rows, "group string, estimate double, actual double")
-    assert bag(best_scale(examples, F.col("estimate"), F.col("actual"), ["group"])) == bag([("a", 0.7), ("b", 0.01)])
+    scales = best_scale(examples, F.col("estimate"), F.col("actual"), ["group"])
+    assert bag(scales) == bag([("a", 0.7), ("b", 0.01)])
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "young_dir", "empty_dir"])

@@ -47,7 +47,8 @@ def test_tile_equals_ntile_for_every_size(spark):
 @pytest.mark.parametrize("groups", [[], ["team"]])
 def test_tiles_equal_the_window_function(tied, groups):
     measures = {"first": F.col("few"), "second": -F.col("many")}
-    windows = {name: F.ntile(5).over(Window.partitionBy(*groups).orderBy(by, "id")) for name, by in measures.items()}
+    group = Window.partitionBy(*groups)
+    windows = {name: F.ntile(5).over(group.orderBy(by, "id")) for name, by in measures.items()}
     assert bag(with_tiles(tied, measures, "id", 5, groups)) == bag(tied.withColumns(windows))
 
 
@@ -59,7 +60,8 @@ def test_row_numbers_equal_the_window_function(tied, groups):
 
 
 def test_row_numbers_without_an_order_are_gapless_and_stable(spark):
-    numbered = with_row_number(spark.range(0, 900, 1, 7).where("id < 100 or id > 500").select(F.lit("same")), "n")
+    uneven = spark.range(0, 900, 1, 7).where("id < 100 or id > 500")
+    numbered = with_row_number(uneven.select(F.lit("same")), "n")
     assert sorted(row.n for row in numbered.collect()) == list(range(1, 500))
     assert bag(numbered) == bag(numbered.repartition(3))
 
@@ -73,7 +75,11 @@ def test_sliced_functions_equal_plain_windows(spark):
     rng = random.Random(2)
     rows = frame(
         spark,
-        [(key, at, rng.randrange(9), rng.choice([None] * 9 + [at])) for key in "ab" for at in rng.sample(range(400), 90)],
+        [
+            (key, at, rng.randrange(9), rng.choice([None] * 9 + [at]))
+            for key in "ab"
+            for at in rng.sample(range(400), 90)
+        ],
         "key string, at int, value int, sparse int",
     )
     window = Window.partitionBy("key").orderBy("at")
@@ -109,7 +115,7 @@ def test_asof_join_reaches_across_months(spark):
     probes, events = rows(120), [row for row in rows(40) if row[0] != "d"]
     schema = "key string, at timestamp_ntz, detail int"
     expected = [
-        (*probe, max((event[1:] for event in events if event[0] == probe[0] and event[1] <= probe[1]), default=None))
+        (*probe, max((e[1:] for e in events if e[0] == probe[0] and e[1] <= probe[1]), default=None))
         for probe in probes
     ]
     result = asof_join(frame(spark, probes, schema), frame(spark, events, schema), ["key"], "at", "match")
@@ -117,11 +123,18 @@ def test_asof_join_reaches_across_months(spark):
 
 
 def test_mode_breaks_ties_to_the_smallest_with_null_last(spark):
-    values = {"null wins": [None, None, "A"], "tie": ["B", "A"], "null ties": [None, "Z"], "only null": [None], None: ["X"]}
+    values = {
+        "null wins": [None, None, "A"],
+        "tie": ["B", "A"],
+        "null ties": [None, "Z"],
+        "only null": [None],
+        None: ["X"],
+    }
     rows = frame(spark, [(key, value) for key in values for value in values[key]], "key string, value string")
     expected = {"null wins": None, "tie": "A", "null ties": "Z", "only null": None}
     assert dict(mode_per_key(rows, "key", "value").collect()) == expected
-    assert dict(mode_per_key(rows, "key", "value", null_can_win=False).collect()) == expected | {"null wins": "A"}
+    without_null = mode_per_key(rows, "key", "value", null_can_win=False)
+    assert dict(without_null.collect()) == expected | {"null wins": "A"}
 
 
 def test_gaps_are_filled_with_zeros(spark):
@@ -143,7 +156,8 @@ def test_groups_follow_long_chains_and_hubs(spark, edges_per_task):
     rows = [(member, f"link {n + side}") for n, member in enumerate(chain) for side in (0, 1)]
     rows += [(f"spoke {n}", "hub") for n in range(100)] * 2
     rows += [("alone", None), ("apart", None), ("", "nul"), ("\0", "nul"), ("\0x", "own")]
-    expected = [(member, "chain 0", 200) for member in chain] + [(f"spoke {n}", "spoke 0", 100) for n in range(100)]
+    expected = [(member, "chain 0", 200) for member in chain]
+    expected += [(f"spoke {n}", "spoke 0", 100) for n in range(100)]
     expected += [("alone", "alone", 1), ("apart", "apart", 1), ("", "", 2), ("\0", "", 2), ("\0x", "\0x", 1)]
     result = linked_groups(frame(spark, rows, "member string, link string"), "member", "link", edges_per_task)
     assert bag(result) == bag(expected)
@@ -155,17 +169,19 @@ def members_of(spark, baskets: list[list]):
 
 
 @pytest.mark.parametrize("wide_baskets", [0, 2, 8], ids=["none wide", "few wide", "many wide"])
-def test_pair_counts_are_exact_around_wide_baskets(spark, wide_baskets):
+@pytest.mark.parametrize("batch_rows", [1, 50, 10_000])
+def test_pair_counts_are_exact_around_wide_baskets(spark, wide_baskets, batch_rows):
     rng = random.Random(5)
     sizes = [rng.randint(1, 6) for _ in range(150)] + [rng.randint(7, 30) for _ in range(wide_baskets)]
     baskets = [rng.sample(range(30), size) for size in sizes]
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(map(str, basket)), 2))
-    result = frequent_pairs(members_of(spark, baskets), min_count=5, block_items=6)
-    assert bag(result) == bag((*pair, count) for pair, count in counts.items() if count >= 5)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        result = bag(frequent_pairs(members_of(spark, baskets), min_count=5, block_items=6))
+    assert result == bag((*pair, count) for pair, count in counts.items() if count >= 5)
 
 
 def test_a_giant_basket_is_not_paired_up(spark):
-    giant = spark.range(200_000).select(F.lit("giant").alias("basket"), F.col("id").cast("string").alias("item"))
+    giant = spark.range(200_000).select(F.lit("giant"), F.col("id").cast("string")).toDF("basket", "item")
     members = giant.unionByName(members_of(spark, [[1, 2]] * 2 + [[3, 4]]))
     assert frequent_pairs(members, min_count=3).collect() == [("1", "2", 3)]
 
@@ -173,7 +189,8 @@ def test_a_giant_basket_is_not_paired_up(spark):
 @pytest.mark.parametrize("candidates_per_pass", [10_000, 50])
 def test_itemsets_equal_brute_force(spark, candidates_per_pass):
     rng = random.Random(6)
-    baskets = [rng.sample(range(11), rng.randint(1, 4)) for _ in range(200)] + [[1, 3, 5, 7, 10]] * 12 + [[99]]
+    baskets = [rng.sample(range(11), rng.randint(1, 4)) for _ in range(200)]
+    baskets += [[1, 3, 5, 7, 10]] * 12 + [[99]]
     counts = defaultdict(int)
     for basket in baskets:
         for size in range(len(basket)):

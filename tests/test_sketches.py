@@ -13,7 +13,8 @@ from tillroll.sketches import distinct, frequent, quantiles, queries
 
 
 def staged_rows(data_dir: str, columns: str, where: str = "true") -> list[tuple]:
-    return run_sql(data_dir, f"SELECT {columns} FROM ({statement('typed_staging')}) WHERE live AND {where}")[1]
+    sql = f"SELECT {columns} FROM ({statement('typed_staging')}) WHERE live AND {where}"
+    return run_sql(data_dir, sql)[1]
 
 
 def test_distinct_counts_with_subtotals(spark, data_dir):
@@ -33,13 +34,15 @@ def test_month_overlap(spark, data_dir):
     months = defaultdict(set)
     for _, moment, customer, *_ in stated_rows(data_dir, "dated_invoices"):
         months[f"{moment:%Y-%m}"].add(customer)
-    expected = [(a, b, len(months[a]), len(months[a] & months[b])) for a, b in combinations(sorted(months), 2)]
+    pairs = combinations(sorted(months), 2)
+    expected = [(a, b, len(months[a]), len(months[a] & months[b])) for a, b in pairs]
     assert bag(queries.approx_month_overlap(spark, data_dir)) == bag(expected)
 
 
 def test_price_quantiles_are_real_prices_at_the_right_ranks(spark, data_dir):
     prices = defaultdict(list)
-    for country, price in staged_rows(data_dir, "country, price", "customer_id IS NOT NULL AND price > 0 ORDER BY 2"):
+    paid = "customer_id IS NOT NULL AND price > 0 ORDER BY 2"
+    for country, price in staged_rows(data_dir, "country, price", paid):
         prices[country].append(price)
     result = queries.approx_price_quantiles(spark, data_dir).collect()
     assert bag(row[:2] for row in result) == bag((country, len(own)) for country, own in prices.items())
@@ -47,12 +50,14 @@ def test_price_quantiles_are_real_prices_at_the_right_ranks(spark, data_dir):
         own = prices[row.country]
         for name, rank in quantiles.PRICE_QUANTILES.items():
             assert row[name] in own
-            assert bisect_left(own, row[name]) / len(own) - 0.002 <= rank <= bisect_right(own, row[name]) / len(own) + 0.002
+            below, up_to = bisect_left(own, row[name]), bisect_right(own, row[name])
+            assert below / len(own) - 0.002 <= rank <= up_to / len(own) + 0.002
 
 
 def test_equal_measures_get_equal_scores_near_their_quintile(spark, data_dir):
     result = queries.approx_rfm_scores(spark, data_dir).collect()
-    assert bag(row[:4] for row in result) == bag((row[0], *row[2:5]) for row in stated_rows(data_dir, "rfm_scores"))
+    exact = stated_rows(data_dir, "rfm_scores")
+    assert bag(row[:4] for row in result) == bag((row[0], *row[2:5]) for row in exact)
     for column in (1, 2, 3):
         values = sorted(row[column] for row in result)
         scores = sorted({(row[column], row[column + 3]) for row in result})
@@ -79,7 +84,9 @@ def test_bounds_hold_once_the_sketches_are_full(spark):
         {
             **{name: F.lit(value) for name, value in ORDINARY_ROW.items()},
             "invoice_no": number,
-            "stock_code": F.expr("case when id % 200 = 0 then 'in' when id % 500 = 1 then 'out' else string(id) end"),
+            "stock_code": F.expr(
+                "case when id % 200 = 0 then 'in' when id % 500 = 1 then 'out' else string(id) end"
+            ),
             "customer_id": F.expr("string(id % 400000)"),
             "invoice_date": F.expr("if(id < 300000, '2024-01-01 10:00:00', '2024-03-01 10:00:00')"),
             "unit_price": F.expr("string(id + 1)"),
@@ -87,7 +94,8 @@ def test_bounds_hold_once_the_sketches_are_full(spark):
     )
     overall = distinct.subtotals(distinct.month_country_sketches(staging)).where("month is null").first()
     assert overall[3:] == pytest.approx((400_000, size), rel=0.03)
-    overlap = distinct.month_overlap(staging.withColumn("invoice_date", F.to_timestamp_ntz("invoice_date"))).first()
+    invoices = staging.withColumn("invoice_date", F.to_timestamp_ntz("invoice_date"))
+    overlap = distinct.month_overlap(invoices).first()
     january, march = ({n % 400_000 for n in half} for half in (range(300_000), range(300_000, size)))
     assert overlap[2:] == pytest.approx((len(january), len(january & march)), abs=6000)
     assert list(map(float, quantiles.price_quantiles(staging).first()[2:])) == pytest.approx(

@@ -50,7 +50,8 @@ def test_an_unknown_table_is_named_in_the_error(spark, tmp_path):
 def test_upserts_replace_insert_and_remove_across_a_rewrite(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "MAX_PATCHES", 2)
     expected = {}
-    for patch in [{"a": 1, None: 1, "x": None}, {None: 2, "b": 2}, {"a": None, "b": 3}, {"a": 4}, {None: None}]:
+    patches = [{"a": 1, None: 1, "x": None}, {None: 2, "b": 2}, {"a": None, "b": 3}, {"a": 4}, {None: None}]
+    for patch in patches:
         rows = frame(spark, patch.items(), "key string, value int").selectExpr("*", "value is null as gone")
         with publishing(spark, tmp_path) as draft:
             draft.upsert("table", rows, ["key"], removed="gone")

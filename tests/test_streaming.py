@@ -69,7 +69,8 @@ def test_a_late_record_joins_two_sessions(deliver, records):
     def at(time: str, invoice_no: str) -> tuple:
         return staged(invoice_date=f"2024-05-01 {time}", invoice_no=invoice_no)
 
-    early = deliver(sessions.track_sessions, records(at("10:00:00", "1"), at("11:00:00", "1"), at("11:30:01", "2")))
+    apart = records(at("10:00:00", "1"), at("11:00:00", "1"), at("11:30:01", "2"))
+    early = deliver(sessions.track_sessions, apart)
     assert early.read(sessions.SESSION_TABLE).count() == 3
     late = deliver(sessions.track_sessions, records(at("10:30:00", "3")))
     assert bag(late.read(sessions.SESSION_TABLE)) == bag(
@@ -84,12 +85,14 @@ def test_an_older_invoice_moves_its_customer_and_leaves_no_stale_cohort(spark, d
     schema = STAR_TABLES["invoices"].schema
     deliver(customers.track_retention, frame(spark, [("2", datetime(2024, 3, 1), "7")], schema))
     tables = deliver(customers.track_retention, frame(spark, [("1", datetime(2024, 1, 1), "7")], schema))
-    assert bag(tables.read(customers.RETENTION_TABLE)) == bag([("2024-01", 1, 0, 1, 100), ("2024-01", 1, 2, 1, 100)])
+    retention = tables.read(customers.RETENTION_TABLE)
+    assert bag(retention) == bag([("2024-01", 1, 0, 1, 100), ("2024-01", 1, 2, 1, 100)])
 
 
 def test_a_cancellation_may_arrive_before_its_sale(deliver, records):
     times = ("2024-05-01 09:59:59", "2024-05-02 10:00:00", "2024-05-02 10:00:01")
-    deliver(monitors.flag_quick_cancellations, records(*(staged(invoice_no="C1", invoice_date=at) for at in times)))
+    cancellations = records(*(staged(invoice_no="C1", invoice_date=at) for at in times))
+    deliver(monitors.flag_quick_cancellations, cancellations)
     alerts = deliver(monitors.flag_quick_cancellations, records(staged())).read(monitors.ALERT_TABLE)
     assert [row[:2] for row in alerts.collect()] == [(3, 1)]
 
@@ -112,7 +115,8 @@ def test_streamed_exports_continue_a_batch_load_and_end_up_equal_to_one(spark, t
 
     def land(*numbers: str) -> None:
         for number in numbers:
-            (inbox / f"{number}.csv").write_text(csv_text([STAGING_COLUMNS, staged(invoice_no=number), ["short"]]))
+            content = csv_text([STAGING_COLUMNS, staged(invoice_no=number), ["short"]])
+            (inbox / f"{number}.csv").write_text(content)
 
     land("1")
     load(spark, inbox, location)
@@ -123,5 +127,6 @@ def test_streamed_exports_continue_a_batch_load_and_end_up_equal_to_one(spark, t
     ingest.load_exports(spark, str(inbox), location).awaitTermination()
 
     load(spark, inbox, str(tmp_path / "batch"))
+    streamed, loaded = Release(spark, location), Release(spark, tmp_path / "batch")
     for table in (STAGING_TABLE, LOG_TABLE):
-        assert bag(Release(spark, location).read(table)) == bag(Release(spark, tmp_path / "batch").read(table))
+        assert bag(streamed.read(table)) == bag(loaded.read(table))

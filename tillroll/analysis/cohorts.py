@@ -109,10 +109,11 @@ def cohort_lifetime_revenue(star: Star) -> DataFrame:
 def growth_accounting(invoices: DataFrame) -> DataFrame:
     """Each month's active customers as new, retained and reactivated, and those who lapsed."""
     away = F.col("away")
+    last_active = F.lag("month").over(Window.partitionBy("customer_id").orderBy("month"))
     months = (
         invoices.select("customer_id", month_index().alias("month"))
         .distinct()
-        .withColumn("away", F.col("month") - F.lag("month").over(Window.partitionBy("customer_id").orderBy("month")))
+        .withColumn("away", F.col("month") - last_active)
         .groupBy("month")
         .agg(
             F.count("*").alias("active_customers"),

@@ -49,6 +49,7 @@ def is_live() -> Column:
 
 
 def has_known_country() -> Column:
+    """False for the unspecified country, and null for a missing one."""
     return F.col("country") != UNSPECIFIED_COUNTRY
 
 

@@ -55,7 +55,8 @@ def append_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into all four star tables in one release, and count what changed in each."""
-    return merges.merge_deliveries(read_feed(spark, data_dir), publish_stored_copy(spark, data_dir, *STAR_TABLES))
+    location = publish_stored_copy(spark, data_dir, *STAR_TABLES)
+    return merges.merge_deliveries(read_feed(spark, data_dir), location)
 
 
 def restate_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

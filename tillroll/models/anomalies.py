@@ -32,31 +32,36 @@ def unusual_invoices(star: Star) -> DataFrame:
     An aspect's score is its signals' largest departure in standard deviations, and anomaly_score is
     the length of those four. A customer with few invoices is judged mostly by what all customers do.
     """
-    invoices = materialize(_signals(star))
-    habits = materialize(invoices.groupBy("customer_id").agg(F.count("*").alias("invoices"), *_moments()))
-    overall = invoices.agg(*(F.array(F.avg(name), F.var_pop(name)).alias(name) for name in _SIGNALS)).first()
-    departures = {name: _departure(name, *(moment or 0.0 for moment in overall[name])) for name in _SIGNALS}
     scores = {aspect: F.col(f"{aspect}_score") for aspect in ASPECTS}
-    strongest = F.greatest(*(F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items()))
-    scored = (
-        invoices.join(habits, "customer_id")
-        .select(
-            "invoice_no",
-            "customer_id",
-            "invoice_date",
-            "revenue",
-            *(
-                F.array_max(F.array(*(departures[name] for name in signals))).alias(f"{aspect}_score")
-                for aspect, signals in ASPECTS.items()
-            ),
-        )
-        .withColumn("anomaly_score", F.round(F.sqrt(sum(score**2 for score in scores.values())), 6))
-        .withColumn("main_reason", strongest["name"])
+    labelled = (F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items())
+    scored = _aspect_scores(materialize(_signals(star))).withColumns(
+        {
+            "anomaly_score": F.round(F.sqrt(sum(score**2 for score in scores.values())), 6),
+            "main_reason": F.greatest(*labelled)["name"],
+        }
     )
     return with_row_number(scored, "anomaly_rank", [F.desc("anomaly_score"), "invoice_no"])
 
 
+def _aspect_scores(invoices: DataFrame) -> DataFrame:
+    """Learn each customer's habits from their invoices' signals, and score each invoice against them."""
+    habits = materialize(invoices.groupBy("customer_id").agg(*map(_moments, _SIGNALS)))
+    overall = invoices.agg(*(F.array(F.avg(name), F.var_pop(name)).alias(name) for name in _SIGNALS)).first()
+    departures = {name: _departure(name, *(moment or 0.0 for moment in overall[name])) for name in _SIGNALS}
+    return invoices.join(habits, "customer_id").select(
+        "invoice_no",
+        "customer_id",
+        "invoice_date",
+        "revenue",
+        *(
+            F.array_max(F.array(*(departures[name] for name in signals))).alias(f"{aspect}_score")
+            for aspect, signals in ASPECTS.items()
+        ),
+    )
+
+
 def _signals(star: Star) -> DataFrame:
+    """Each invoice with its signals. Sizes are on a logarithmic scale that also takes 0 and less."""
     lines, price = star.invoice_lines, F.col("unit_price")
     medians = materialize(median_prices(lines.where(price > 0)).drop("line_count"))
     off_median = F.abs(F.log(F.greatest(price.cast("double"), F.lit(0.01)) / F.col("median_price")))
@@ -100,17 +105,20 @@ def _one_off_lines(star: Star) -> DataFrame:
     return (
         star.invoice_lines.join(star.invoices, "invoice_no")
         .groupBy("customer_id", "stock_code")
-        .agg(F.min("invoice_no").alias("invoice_no"), F.max("invoice_no").alias("last"), F.count("*").alias("lines"))
+        .agg(
+            F.min("invoice_no").alias("invoice_no"),
+            F.max("invoice_no").alias("last"),
+            F.count("*").alias("lines"),
+        )
         .where(F.col("invoice_no") == F.col("last"))
         .groupBy("invoice_no")
         .agg(F.sum("lines").alias("one_off_lines"))
     )
 
 
-def _moments() -> list[Column]:
-    return [
-        F.array(F.count(name), F.sum(name), F.sum(F.col(name) ** 2)).alias(f"{name}_moments") for name in _SIGNALS
-    ]
+def _moments(name: str) -> Column:
+    """Aggregate: a signal's count, sum and sum of squares."""
+    return F.array(F.count(name), F.sum(name), F.sum(F.col(name) ** 2)).alias(f"{name}_moments")
 
 
 def _departure(name: str, overall_mean: float, overall_variance: float) -> Column:

@@ -40,6 +40,7 @@ def _snapshots(star: Star, held_out_days: int) -> DataFrame:
     def faded(value: Column, memory: int) -> Column:
         return total(value * F.exp(-age / memory), past)
 
+    # The faded length of the customer's life, which turns their faded spend into a daily rate.
     exposure = _LONG_MEMORY * -F.expm1(-(F.max(age) + _AGE_PRIOR) / _LONG_MEMORY)
     return materialize(
         invoice_totals(star, how="left")
@@ -81,8 +82,8 @@ def _learn_probability(examples: DataFrame) -> Column:
 def repeat_purchase(star: Star, held_out_days: int = HORIZON_DAYS) -> DataFrame:
     """Each customer's chance of another invoice within the horizon, and whether there was one."""
     snapshots = _snapshots(star, held_out_days)
-    probability = _learn_probability(snapshots.where("period > 0"))
-    return snapshots.where("period = 0").select("customer_id", probability.alias("probability"), "bought_again")
+    probability = _learn_probability(snapshots.where("period > 0")).alias("probability")
+    return snapshots.where("period = 0").select("customer_id", probability, "bought_again")
 
 
 def spend_forecast(star: Star, held_out_days: int = HORIZON_DAYS) -> DataFrame:

@@ -63,7 +63,11 @@ def product_demand(star: Star, held_out_days: int = 7 * HORIZON_WEEKS) -> DataFr
     products = materialize(
         _seen_from(weekly, _DEMAND_ORIGINS)
         .groupBy("stock_code", "origin")
-        .agg(F.array(*averages).alias("averages"), _outcomes("units").alias("outcomes"), F.max(age).alias("age"))
+        .agg(
+            F.array(*averages).alias("averages"),
+            _outcomes("units").alias("outcomes"),
+            F.max(age).alias("age"),
+        )
         .where(age >= 0)
     )
     weeks = products.select("*", F.inline("outcomes")).withColumn(
@@ -152,11 +156,12 @@ def _weekday_shares(days: DataFrame) -> DataFrame:
     everywhere = F.sum("invoices").over(Window.partitionBy("weekday"))
     in_country = Window.partitionBy("country")
     leaning = F.col("invoices") + _WEEKDAY_PRIOR * F.col("everywhere") / F.sum("everywhere").over(in_country)
+    share = leaning / (F.sum("invoices").over(in_country) + _WEEKDAY_PRIOR)
     return (
         days.where(F.col("weeks_ago") >= 0)
         .groupBy("country")
         .agg(counts.alias("counts"))
         .select("country", F.posexplode("counts").alias("weekday", "invoices"))
         .withColumn("everywhere", everywhere)
-        .select("country", "weekday", (leaning / (F.sum("invoices").over(in_country) + _WEEKDAY_PRIOR)).alias("share"))
+        .select("country", "weekday", share.alias("share"))
     )

@@ -1,7 +1,7 @@
 """Checks of the constraints that a database would enforce. Each returns what breaks its rule."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations, permutations
+from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -56,6 +56,19 @@ def missing_parents(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return held.join(parent.select(key), key, "left_anti").withColumnRenamed(key, "missing_value")
 
 
+def key_usage(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
+    """Per value of a key, its `parent_rows` and `child_rows`.
+
+    One shuffle thus checks a primary key and the foreign key that refers to it.
+    """
+    sides = parent.select(key, F.lit(True).alias("in_parent")).unionByName(
+        child.select(key, F.lit(False).alias("in_parent"))
+    )
+    return sides.groupBy(key).agg(
+        F.count_if("in_parent").alias("parent_rows"), F.count_if(~F.col("in_parent")).alias("child_rows")
+    )
+
+
 def dependency_breaks(rows: DataFrame, rules: Mapping[str, Dependency]) -> DataFrame:
     """Determinants seen with more than one dependent value, for all rules in one scan.
 
@@ -91,32 +104,54 @@ def dependency_breaks(rows: DataFrame, rules: Mapping[str, Dependency]) -> DataF
 def dependency_strengths(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each ordered pair of text columns, how nearly the first determines the second.
 
-    `rows_to_remove` is the fewest rows whose removal makes the dependency hold. Each two columns
-    are counted together once, and the counts then serve both directions.
+    `rows_to_remove` is the fewest rows whose removal makes the dependency hold: for each value of
+    the determinant, all rows but those with its commonest dependent value. It is fastest if the
+    last of `columns` has few values.
     """
-    pairs = list(combinations(range(len(columns)), 2))
-    values = [F.col(name) for name in columns]
-    cells = [cell for i, j in pairs for cell in (F.lit(i), F.lit(j), values[i], values[j])]
-    per_key = (
-        rows.select(F.stack(F.lit(len(pairs)), *cells).alias("i", "j", "left", "right"))
-        .groupBy("i", "j", "left", "right")
-        .count()
-        .selectExpr("stack(2, i, j, left, j, i, right) AS (determinant, dependent, key)", "count")
-        .where(has("key"))
-        .groupBy("determinant", "dependent", "key")
-        .agg((F.sum("count") - F.max("count")).alias("excess"))
+    # One more row per column, which counts for nothing, makes a column without values show too.
+    blank = rows.sparkSession.range(0, len(columns), 1, 1).select(
+        F.col("id").cast("int").alias("determinant"),
+        F.lit(0).alias("key_rows"),
+        F.lit([0] * len(columns)).alias("commonest"),
     )
-    every_pair = rows.sparkSession.sql(
-        f"VALUES {', '.join(map(str, permutations(range(len(columns)), 2)))}"
-    ).toDF("determinant", "dependent")
+    excess = F.col("key_rows") - F.col("agreeing")
     names = F.lit(list(columns))
     return (
-        per_key.unionByName(every_pair, allowMissingColumns=True)
+        _commonest_companions(rows, columns)
+        .unionByName(blank, allowMissingColumns=True)
+        .select("*", F.posexplode("commonest").alias("dependent", "agreeing"))
+        .where(F.col("determinant") != F.col("dependent"))
         .groupBy("determinant", "dependent")
         .agg(
             F.count("key").alias("key_count"),
-            F.count_if(F.col("excess") > 0).alias("violating_keys"),
-            F.coalesce(F.sum("excess"), F.lit(0)).alias("rows_to_remove"),
+            F.count_if(excess > 0).alias("violating_keys"),
+            F.sum(excess).alias("rows_to_remove"),
         )
         .withColumns({side: names[F.col(side)] for side in ("determinant", "dependent")})
     )
+
+
+def _commonest_companions(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column number and non-null `key`: its rows, and those with each column's `commonest` value.
+
+    Each two columns are counted together once, and the counts serve both directions. Most
+    combinations are on a single row. They are dropped at once, because every key shares at least
+    one row with some value. Only those with the last column all stay, to add up to `key_rows`.
+    """
+    numbers, last = range(len(columns)), len(columns) - 1
+    pairs = list(combinations(numbers, 2))
+    cells = [cell for i, j in pairs for cell in (F.lit(i), F.lit(j), columns[i], columns[j])]
+    both_ways = F.stack(F.lit(2), "i", "j", "left", "j", "i", "right")
+    dependent, count = F.col("dependent"), F.col("count")
+    complete = F.when(F.col("determinant") == last, last - 1).otherwise(last)
+    most = [F.max(F.when(dependent == number, count).otherwise(1)) for number in numbers]
+    return (
+        rows.select(F.stack(F.lit(len(pairs)), *cells).alias("i", "j", "left", "right"))
+        .groupBy("i", "j", "left", "right")
+        .count()
+        .where((count > 1) | (F.col("j") == last))
+        .select(both_ways.alias("determinant", "dependent", "key"), count)
+        .where(has("key"))
+        .groupBy("determinant", "key")
+        .agg(F.sum(F.when(dependent == complete, count)).alias("key_rows"), F.array(*most).alias("commonest"))
+    )

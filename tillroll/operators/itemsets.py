@@ -3,14 +3,18 @@
 FP-growth builds the tree of all baskets that hold an item in one task, which a best seller
 overflows. Here baskets stay where they are: each pass sends a bounded list of candidates to the
 tasks, which count them in bitmaps of one Arrow batch at a time, and only counts are shuffled.
+
+When `min_count` is a share of the baskets, the number of frequent sets doesn't grow with the data.
+At 0.5%, there are at most 200 frequent items for each item in the mean basket.
 """
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import spread, union_all
@@ -20,6 +24,13 @@ from tillroll.sources.scratch import materialize
 CANDIDATES_PER_PASS = 2_000_000
 
 
+class _Candidates(NamedTuple):
+    """The sets that consist of a frequent `stem` and one of the `endings`."""
+
+    stem: list[str]
+    endings: list[str]
+
+
 def frequent_itemsets(
     members: DataFrame, min_count: int, candidates_per_pass: int = CANDIDATES_PER_PASS
 ) -> DataFrame:
@@ -29,62 +40,76 @@ def frequent_itemsets(
     """
     supports = members.groupBy("item").agg(F.count("*").alias("baskets"))
     singles = materialize(supports.where(F.col("baskets") >= min_count))
-    lists = members.join(singles, "item", "left_semi").groupBy("basket").agg(F.collect_list("item").alias("items"))
-    baskets = spread(materialize(lists.where(F.size("items") > 1).select("items")))
+    lists = (
+        members.join(singles, "item", "left_semi")
+        .groupBy("basket")
+        .agg(F.collect_list("item").alias("items"))
+        .where(F.size("items") > 1)
+    )
+    baskets = spread(materialize(lists.select("items")))
 
     levels = [singles.select(F.array("item").alias("items"), "baskets")]
     while True:
-        passes = _in_passes(_candidates(levels[-1]).toLocalIterator(), candidates_per_pass)
+        passes = _in_passes(_next_candidates(levels[-1]), candidates_per_pass)
         found = [_frequent_among(candidates, baskets, min_count) for candidates in passes]
         if not found:
             return union_all(levels)
         levels.append(union_all(found))
 
 
-def _candidates(level: DataFrame) -> DataFrame:
-    """Each frequent set as a stem, with the last items of its later siblings as possible endings."""
-    last = F.element_at("items", -1)
-    siblings = Window.partitionBy(F.slice("items", 1, F.size("items") - 1)).orderBy(last.desc())
-    endings = F.collect_list(last).over(siblings.rowsBetween(Window.unboundedPreceding, -1))
-    return level.select(F.col("items").alias("stem"), endings.alias("endings")).where(F.size("endings") > 0)
+def _next_candidates(level: DataFrame) -> Iterator[_Candidates]:
+    """A larger set can be frequent only if it unites two frequent ones that differ in the last item."""
+    prefix = F.slice("items", 1, F.size("items") - 1).alias("prefix")
+    last_items = F.sort_array(F.collect_list(F.element_at("items", -1))).alias("last_items")
+    families = level.groupBy(prefix).agg(last_items).where(F.size("last_items") > 1)
+    for family in families.toLocalIterator():
+        for place, item in enumerate(family.last_items[:-1]):
+            yield _Candidates([*family.prefix, item], family.last_items[place + 1 :])
 
 
-def _in_passes(candidates: Iterable[Row], limit: int) -> Iterator[list[Row]]:
-    batch, size = [], 0
+def _in_passes(candidates: Iterable[_Candidates], limit: int) -> Iterator[list[_Candidates]]:
+    """The candidates in lists that stand for at most `limit` sets each."""
+    current, size = [], 0
     for stem, endings in candidates:
         for start in range(0, len(endings), limit):
             part = endings[start : start + limit]
             if size + len(part) > limit:
-                yield batch
-                batch, size = [], 0
-            batch.append(Row(stem=stem, endings=part))
+                yield current
+                current, size = [], 0
+            current.append(_Candidates(stem, part))
             size += len(part)
-    if batch:
-        yield batch
+    if current:
+        yield current
 
 
-def _frequent_among(candidates: list[Row], baskets: DataFrame, min_count: int) -> DataFrame:
+def _frequent_among(candidates: list[_Candidates], baskets: DataFrame, min_count: int) -> DataFrame:
+    """Count the candidates in one pass over the baskets."""
     names = sorted({item for stem, endings in candidates for item in (*stem, *endings)})
     number = {name: index for index, name in enumerate(names)}
     shared = baskets.sparkSession.sparkContext.broadcast(
         (
             pa.array(names, pa.string()),
-            np.array([[number[item] for item in row.stem] for row in candidates], np.int32),
-            [np.array([number[item] for item in row.endings], np.int32) for row in candidates],
+            np.array([[number[item] for item in stem] for stem, _ in candidates], np.int32),
+            [np.array([number[item] for item in endings], np.int32) for _, endings in candidates],
         )
     )
 
+    def holders(batch: pa.RecordBatch, items: pa.Array) -> np.ndarray:
+        """Per item, one bit for each basket of the batch. A spare last row takes all other items."""
+        basket = pc.list_parent_indices(batch["items"]).to_numpy().astype(np.uint64)
+        item = pc.index_in(batch["items"].flatten(), items).fill_null(len(items)).to_numpy()
+        bitmaps = np.zeros((len(items) + 1, batch.num_rows // 64 + 1), np.uint64)
+        np.bitwise_or.at(bitmaps, (item, basket // 64), np.uint64(1) << basket % 64)
+        return bitmaps
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, stems, endings = shared.value
         totals = [np.zeros(len(ending), np.int64) for ending in endings]
         for batch in batches:
-            basket = pc.list_parent_indices(batch["items"]).to_numpy().astype(np.uint64)
-            item = pc.index_in(batch["items"].flatten(), items).fill_null(len(items)).to_numpy()
-            bitmaps = np.zeros((len(items) + 1, batch.num_rows // 64 + 1), np.uint64)
-            np.bitwise_or.at(bitmaps, (item, basket // 64), np.uint64(1) << basket % 64)
+            bitmaps = holders(batch, items)
             for total, stem, ending in zip(totals, stems, endings):
-                holders = bitmaps[ending] & np.bitwise_and.reduce(bitmaps[stem])
-                total += np.bitwise_count(holders).sum(axis=1, dtype=np.int64)
+                with_all = bitmaps[ending] & np.bitwise_and.reduce(bitmaps[stem])
+                total += np.bitwise_count(with_all).sum(axis=1, dtype=np.int64)
         counts = np.concatenate(totals)
         sets = np.column_stack([stems.repeat(list(map(len, endings)), axis=0), np.concatenate(endings)])
         seen = pa.FixedSizeListArray.from_arrays(items.take(sets[counts > 0].ravel()), sets.shape[1])

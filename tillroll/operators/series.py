@@ -18,8 +18,9 @@ def fill_gaps(
     spans = series.withColumn("_end", F.coalesce(before_next, here if until is None else until))
     filled = spans.withColumn("_period", F.explode(F.sequence(here, F.col("_end"))))
     values = [column for column in series.columns if column not in (*by, period)]
+    observed = filled["_period"] == filled[period]
     return filled.select(
         *by,
         F.col("_period").alias(period),
-        *(F.when(filled["_period"] == filled[period], F.col(name)).otherwise(0).alias(name) for name in values),
+        *(F.when(observed, F.col(name)).otherwise(0).alias(name) for name in values),
     )

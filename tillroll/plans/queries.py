@@ -13,7 +13,7 @@ from tillroll.plans.profile import profile
 from tillroll.plans.refresh import refresh
 from tillroll.schemas import STAR_TABLES
 from tillroll.sources.exports import unpack_archive
-from tillroll.sources.scratch import scratch_location
+from tillroll.sources.scratch import materialize, scratch_location
 from tillroll.sources.tables import open_star, publish_stored_copy, read_export_archive, staging_path
 
 
@@ -73,6 +73,7 @@ def resume_stopped_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns what a reader of the published star counts while it is stopped and once it has finished.
     """
+    staging = staging_path(spark, data_dir)
     location = publish_stored_copy(spark, data_dir, *STAR_TABLES)
 
     def published_counts(moment: str) -> DataFrame:
@@ -80,7 +81,7 @@ def resume_stopped_migration(spark: SparkSession, data_dir: str) -> DataFrame:
         return counts.select(F.lit(moment).alias("moment"), "*")
 
     with suppress(MigrationStopped):
-        migrate(spark, staging_path(spark, data_dir), location, stop_before=lambda table: table == "invoices")
-    stopped = published_counts("stopped")
-    migrate(spark, staging_path(spark, data_dir), location)
+        migrate(spark, staging, location, stop_before=lambda table: table == "invoices")
+    stopped = materialize(published_counts("stopped"))
+    migrate(spark, staging, location)
     return stopped.unionByName(published_counts("finished"))

@@ -1,14 +1,14 @@
 """The star schema's keys: as they stand, and as they would after new deliveries."""
 
 import logging
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from tillroll.functions.money import total
 from tillroll.functions.rules import any_of, has, is_live
-from tillroll.operators.constraints import missing_parents, primary_key_breaks, surplus_serials
+from tillroll.operators.constraints import key_usage, missing_parents, primary_key_breaks, surplus_serials
 from tillroll.operators.frames import union_all
 from tillroll.schemas import STAR_TABLES, Star
 
@@ -30,7 +30,15 @@ def audit(star: Star) -> DataFrame:
 
     For a primary key those are the rows with a null key, and all but one of each repeated key.
     """
-    return union_all(_audit_table(star, name) for name in STAR_TABLES)
+    line_ids = surplus_serials(star.invoice_lines, "line_id")
+    return _summed(
+        [
+            _findings(line_ids, ("invoice_lines", PRIMARY_KEY, "line_id", F.col("row_count"))),
+            *(findings for name in STAR_TABLES for findings in _reference_findings(star, name)),
+            *(_null_findings(star, name) for name in STAR_TABLES),
+            _no_findings(star),
+        ]
+    )
 
 
 def require_sound_keys(findings: DataFrame) -> None:
@@ -40,46 +48,58 @@ def require_sound_keys(findings: DataFrame) -> None:
         logger.warning("%s: %s on %s is broken by %d rows", *finding)
     keys = [f"{finding.table_name}.{finding.column_name}" for finding in broken if finding.rule != NOT_NULL]
     if keys:
-        raise BrokenKeys(", ".join(keys))
+        raise BrokenKeys(", ".join(sorted(keys)))
 
 
 def require_parents(star: Star, name: str) -> None:
-    """Raise if a row of the named table refers to a row that its parent table lacks."""
-    require_sound_keys(union_all(_orphan_findings(star, name)))
+    """Raise unless each row of the named table refers to exactly one row of each parent table."""
+    require_sound_keys(_summed(_reference_findings(star, name)))
+
+
+def _findings(rows: DataFrame, *constraints: tuple[str, str, str, Column]) -> DataFrame:
+    """Each row once per (table, rule, column, violating rows) constraint."""
+    entries = (
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(rule).alias("rule"),
+            F.lit(column).alias("column_name"),
+            violating.cast("long").alias("violating_rows"),
+        )
+        for table, rule, column, violating in constraints
+    )
+    return rows.select(F.inline(F.array(*entries)))
 
 
-def _finding(name: str, rule: str, column: str, breaks: DataFrame) -> DataFrame:
-    return breaks.select(
-        F.lit(name).alias("table_name"),
-        F.lit(rule).alias("rule"),
-        F.lit(column).alias("column_name"),
-        total(F.col("row_count")).alias("violating_rows"),
-    )
+def _summed(findings: Iterable[DataFrame]) -> DataFrame:
+    per_constraint = union_all(findings).groupBy("table_name", "rule", "column_name")
+    return per_constraint.agg(total(F.col("violating_rows")).alias("violating_rows"))
 
 
-def _orphan_findings(star: Star, name: str) -> list[DataFrame]:
-    return [
-        _finding(name, FOREIGN_KEY, key, missing_parents(star.table(name), star.table(parent), key))
-        for key, parent in STAR_TABLES[name].parents.items()
-    ]
+def _reference_findings(star: Star, name: str) -> Iterator[DataFrame]:
+    """For each foreign key of a table: its orphans, and the repeats of the primary key it refers to."""
+    parents, children = F.col("parent_rows"), F.col("child_rows")
+    for key, parent in STAR_TABLES[name].parents.items():
+        suspect = key_usage(star.table(parent), star.table(name), key).where((parents != 1) | ~has(key))
+        repeats = F.when(~has(key), parents).when(parents > 1, parents - 1)
+        orphans = F.when(has(key) & (parents == 0), children)
+        yield _findings(suspect, (parent, PRIMARY_KEY, key, repeats), (name, FOREIGN_KEY, key, orphans))
 
 
-def _audit_table(star: Star, name: str) -> DataFrame:
-    spec, table = STAR_TABLES[name], star.table(name)
-    if isinstance(spec.schema[spec.key].dataType, LongType):
-        surplus = surplus_serials(table, spec.key)
-    else:
-        surplus = primary_key_breaks(table, [spec.key]).withColumn(
-            "row_count", F.col("row_count") - has(spec.key).cast("int")
-        )
+def _null_findings(star: Star, name: str) -> DataFrame:
+    required = STAR_TABLES[name].required
     # The filter lets Parquet's null counts skip every row group that is complete.
-    nulls = (
-        table.where(any_of(map(F.isnull, spec.required)))
-        .agg(*(F.count_if(F.isnull(column)).alias(column) for column in spec.required))
-        .unpivot([], None, "column_name", "violating_rows")
-        .withColumns({"table_name": F.lit(name), "rule": F.lit(NOT_NULL)})
-    )
-    return union_all([_finding(name, PRIMARY_KEY, spec.key, surplus), *_orphan_findings(star, name), nulls])
+    incomplete = star.table(name).where(any_of(map(F.isnull, required)))
+    return _findings(incomplete, *((name, NOT_NULL, column, F.isnull(column)) for column in required))
+
+
+def _no_findings(star: Star) -> DataFrame:
+    """A zero for every declared constraint, so that the audit also lists those that hold."""
+    zero = F.lit(0)
+    declared = []
+    for name, spec in STAR_TABLES.items():
+        columns = {PRIMARY_KEY: [spec.key], FOREIGN_KEY: spec.parents, NOT_NULL: spec.required}
+        declared += [(name, rule, column, zero) for rule in columns for column in columns[rule]]
+    return _findings(star.products.sparkSession.range(0, 1, 1, 1), *declared)
 
 
 def unique_violations(star: Star, feed: DataFrame) -> DataFrame:

@@ -13,16 +13,19 @@ T = TypeVar("T")
 # These affect speed only: results are the same in any session, whatever its time zone.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    # Split a hot key's partition of a join, even where that costs a later step another shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Compile each generated class once: a refresh needs several hundred, and an isolated stream
+    # would compile its own again at every start.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave `master` unset under spark-submit."""
     builder = SparkSession.builder.appName("tillroll")
     if master:

@@ -48,7 +48,9 @@ def month_overlap(invoices: DataFrame) -> DataFrame:
     customers = F.theta_sketch_agg(_hashed("customer_id"), THETA_PRECISION).alias("customers")
     months = materialize(invoices.groupBy(month_index().alias("month")).agg(customers))
     later = Window.orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
-    calendar = months.select(F.col("month").alias("first"), F.collect_list("month").over(later).alias("later"))
+    # One row per month, so the calendar bounds both this window and the number of pairs.
+    calendar = months.select("month", F.collect_list("month").over(later)).toDF("first", "later")
+    in_both = F.theta_intersection("in_first", "in_second")
     return (
         calendar.select("first", F.explode("later").alias("second"))
         .join(months.toDF("first", "in_first"), "first")
@@ -57,6 +59,6 @@ def month_overlap(invoices: DataFrame) -> DataFrame:
             month_label("first").alias("first_month"),
             month_label("second").alias("second_month"),
             F.theta_sketch_estimate("in_first").alias("approx_first_customers"),
-            F.theta_sketch_estimate(F.theta_intersection("in_first", "in_second")).alias("approx_shared_customers"),
+            F.theta_sketch_estimate(in_both).alias("approx_shared_customers"),
         )
     )

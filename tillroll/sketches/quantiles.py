@@ -34,14 +34,12 @@ def price_quantiles(staging: DataFrame) -> DataFrame:
         .groupBy("country")
         .agg(F.count("*").alias("row_count"), F.kll_sketch_agg_bigint(millionths, KLL_SIZE).alias("sketch"))
     )
-    return sketches.select(
-        "country",
-        "row_count",
-        *(
-            (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)) * _PRICE_UNIT).cast(READ_PRICE).alias(name)
-            for name, rank in PRICE_QUANTILES.items()
-        ),
-    )
+
+    def quantile(name: str) -> Column:
+        estimate = F.kll_sketch_get_quantile_bigint("sketch", F.lit(PRICE_QUANTILES[name]))
+        return (estimate * _PRICE_UNIT).cast(READ_PRICE).alias(name)
+
+    return sketches.select("country", "row_count", *map(quantile, PRICE_QUANTILES))
 
 
 def rfm_scores_by_cutoffs(star: Star) -> DataFrame:
@@ -50,7 +48,7 @@ def rfm_scores_by_cutoffs(star: Star) -> DataFrame:
     ranks = [step / rfm.QUINTILES for step in range(1, rfm.QUINTILES)]
     values = {score: F.col(measure).cast("double") for score, measure in _SCORED.items()}
     cutoffs = F.struct(
-        *(F.percentile_approx(value, ranks, PERCENTILE_ACCURACY).alias(score) for score, value in values.items())
+        *(F.percentile_approx(values[score], ranks, PERCENTILE_ACCURACY).alias(score) for score in _SCORED)
     )
 
     def scored(score: str) -> Column:

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.plans.load import LOG_TABLE, load
-from tillroll.sources.exports import unpack_archive
+from tillroll.plans.load import LOG_TABLE
 from tillroll.sources.scratch import scratch_location
 from tillroll.sources.store import Release
 from tillroll.sources.tables import read_export_archive, read_feed, read_star
 from tillroll.streaming import customers, entities, ingest, monitors, sessions
-from tillroll.streaming.replay import replay
+from tillroll.streaming.replay import replay, replay_exports
 
 
 def _replayed(source: DataFrame, job: Callable[..., StreamingQuery], table: str) -> DataFrame:
@@ -22,20 +21,13 @@ def _replayed(source: DataFrame, job: Callable[..., StreamingQuery], table: str)
 
 
 def stream_export_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the export files as they land in two waves, with a restart between, and return the log.
+    """Load the export files as they land in a folder, and return the load log.
 
     Each file is loaded once, into the same tables as by the batch loader. The log has its status
     and its numbers of loaded and rejected records.
     """
-    archive = read_export_archive(spark, data_dir)
-    inbox, location = scratch_location(spark, "exports"), scratch_location(spark, "staging")
-    early = F.xxhash64("file_name") < 0
-    for wave in (early, ~early):
-        unpack_archive(archive.where(wave), inbox)
-        ingest.load_exports(spark, inbox, location).awaitTermination()
-    if LOG_TABLE not in Release(spark, location):
-        # No file has landed, so no batch has made the tables.
-        load(spark, inbox, location)
+    location = scratch_location(spark, "staging")
+    replay_exports(read_export_archive(spark, data_dir), location)
     return Release(spark, location).read(LOG_TABLE).withColumn("file_name", F.url_decode("file_name"))
 
 

@@ -3,16 +3,21 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.frames import shuffle_width
+from tillroll.plans.load import LOG_TABLE, load
 from tillroll.session import configured
+from tillroll.sources.exports import unpack_archive
 from tillroll.sources.files import SharedPath
 from tillroll.sources.scratch import scratch_location
+from tillroll.sources.store import Release
+from tillroll.streaming.ingest import load_exports
 from tillroll.streaming.sources import read_deliveries
 
+# Every row or file of a replay arrives in one of this many deliveries.
 DELIVERIES = 3
 AS_SOON_AS_POSSIBLE = "0 seconds"
 
@@ -20,32 +25,13 @@ AS_SOON_AS_POSSIBLE = "0 seconds"
 _ROWS_PER_STATE_PARTITION = 20_000
 
 
-def run_with_restart(
-    start: Callable[[], StreamingQuery], arrivals: Sequence[Callable[[], None]]
-) -> None:
-    """Let a stream take each arrival as a batch, with a stop and a restart after the first."""
-    for run in (arrivals[:1], arrivals[1:]):
-        query = start()
-        try:
-            for arrive in run:
-                arrive()
-                query.processAllAvailable()
-        finally:
-            query.stop()
-
-
 def replay(table: DataFrame, job: Callable[..., StreamingQuery], location: str) -> None:
     """Send a table through `job(stream, location, every)` as several deliveries, in stored order."""
     spark = table.sparkSession
     folder = SharedPath(spark, scratch_location(spark, "replay"))
     waiting, inbox = folder / "waiting", folder / "inbox"
     rows = table.count()
-    splits = max(table.rdd.getNumPartitions(), 1)
-    # A row's place in the table, as a share from 0 to 1, if all splits were equally long.
-    in_split = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    place = F.spark_partition_id() / splits + in_split / max(rows, 1)
-    delivery = F.least(F.floor(place * DELIVERIES), F.lit(DELIVERIES - 1))
-    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(waiting))
+    table.withColumn("delivery", _delivery(table, rows)).write.partitionBy("delivery").parquet(str(waiting))
 
     def deliver(number: int) -> None:
         files = waiting / f"delivery={number}"
@@ -59,4 +45,38 @@ def replay(table: DataFrame, job: Callable[..., StreamingQuery], location: str)
             return job(read_deliveries(spark, str(inbox), table.schema), location, AS_SOON_AS_POSSIBLE)
 
     inbox.make_folder()
-    run_with_restart(start, [partial(deliver, number) for number in range(DELIVERIES)])
+    _run_with_restart(start, [partial(deliver, number) for number in range(DELIVERIES)])
+
+
+def replay_exports(archive: DataFrame, location: str) -> None:
+    """Let (file_name, content) rows land as files in several deliveries, and start the loader for each."""
+    spark = archive.sparkSession
+    inbox = scratch_location(spark, "exports")
+    delivery = F.width_bucket(F.hash("file_name"), F.lit(-(2**31)), F.lit(2**31), DELIVERIES)
+    for number in range(1, DELIVERIES + 1):
+        unpack_archive(archive.where(delivery == number), inbox)
+        load_exports(spark, inbox, location).awaitTermination()
+    if LOG_TABLE not in Release(spark, location):
+        # No file has landed, so no batch has made the tables.
+        load(spark, inbox, location)
+
+
+def _delivery(table: DataFrame, rows: int) -> Column:
+    """The delivery of each row of a scan, from its place in the table if all splits were equally long."""
+    splits = max(table.rdd.getNumPartitions(), 1)
+    # The lower 33 bits of this id count the rows of a split.
+    place_in_split = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    share = F.spark_partition_id() / splits + place_in_split / max(rows, 1)
+    return F.least(F.floor(share * DELIVERIES), F.lit(DELIVERIES - 1))
+
+
+def _run_with_restart(start: Callable[[], StreamingQuery], arrivals: Sequence[Callable[[], None]]) -> None:
+    """Let a stream take each arrival as a batch, with a stop and a restart after the first."""
+    for run in (arrivals[:1], arrivals[1:]):
+        query = start()
+        try:
+            for arrive in run:
+                arrive()
+                query.processAllAvailable()
+        finally:
+            query.stop()
