@@ -3,12 +3,17 @@ from pathlib import Path
 
 import pytest
 
-from tests import awkward
+from tests import awkward, event_log
 from tillroll.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def event_folder(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("events")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, event_folder):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "local[*]",
@@ -20,6 +25,9 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # Half an hour off the clock hours and with daylight saving, which must change no result.
             "spark.sql.session.timeZone": "America/St_Johns",
+            # A join that has lost its condition then fails, instead of pairing all rows.
+            "spark.sql.crossJoin.enabled": "false",
+            **event_log.settings(event_folder),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -76,6 +76,12 @@ def test_retention_is_cut_to_whole_percent_and_ends_at_twelve_months(spark):
     )
 
 
+def test_the_matrix_tells_months_without_returns_from_months_to_come(spark):
+    visits = [("a", "2024-01-05", None), ("b", "2024-01-06", None), ("a", "2024-03-01", None)]
+    matrix = cohorts.retention_matrix(star_of_sales(spark, *visits).invoices)
+    assert matrix.collect() == [("2024-01", 2, 0, 50, *[None] * 10)]
+
+
 def test_growth_skips_empty_months_and_has_no_value_after_zero(spark):
     months = {"2024-01-01": 100, "2024-03-01": 150, "2024-04-01": 0, "2024-05-01": 10}
     star = star_of_sales(spark, *(("a", day, amount) for day, amount in months.items()))

@@ -6,14 +6,15 @@ from decimal import Decimal
 import pytest
 
 from tests.awkward import csv_text, write_tables
-from tests.support import assert_as_stated, bag, load_by_hand, staged, staging_of, stated_rows
+from tests.support import assert_as_stated, bag, frame, load_by_hand, staged, staging_of, stated_rows
+from tillroll.incremental.merges import merge_deliveries
 from tillroll.plans import refresh as refresh_job
 from tillroll.plans.marts import CONTROL_COLUMNS, MART_VIEWS, publish_marts, register_marts
 from tillroll.plans.migrate import AUDIT_TABLE, MigrationStopped, migrate
 from tillroll.plans.profile import profile
 from tillroll.plans.queries import refresh_from_exports
 from tillroll.quality.star_checks import BrokenKeys
-from tillroll.schemas import STAGING_COLUMNS, STAGING_TABLE, SchemaMismatch
+from tillroll.schemas import FEED, STAGING_COLUMNS, STAGING_TABLE, SchemaMismatch
 from tillroll.sources.store import Release, publish_table
 from tillroll.sources.tables import open_star, publish_stored_copy, table_path
 from tillroll.star import normalise
@@ -43,6 +44,13 @@ def test_fact_lines_are_numbered_without_gaps(spark, data_dir):
     assert sorted(row.line_id for row in lines.collect()) == list(range(1, lines.count() + 1))
 
 
+def test_fact_lines_are_the_same_when_undated_invoices_are_too_many_to_broadcast(
+    spark, awkward_dir, monkeypatch
+):
+    monkeypatch.setattr(normalise, "MAX_BROADCAST_INVOICES", 0)
+    assert_as_stated(build_invoice_lines(spark, awkward_dir).drop("line_id"), awkward_dir, "fact_lines")
+
+
 def test_profile_writes_every_report_and_the_view(spark, awkward_dir, output):
     profile(spark, table_path(awkward_dir, STAGING_TABLE), output)
     report = Release(spark, output)
@@ -107,6 +115,15 @@ def test_a_restart_starts_afresh_if_staging_has_changed(spark, stage, output):
     assert open_star(spark, output).products.collect() == [("JUG", "RED MUG")]
 
 
+def test_a_feed_can_be_merged_again_after_a_full_refresh_has_wiped_it(spark, stage, output):
+    staging = stage(staged())
+    feed = frame(spark, [(1, datetime(2024, 5, 2), *staged(invoice_no="101"))], FEED)
+    for _ in range(2):
+        migrate(spark, staging, output)
+        merge_deliveries(feed, output)
+        assert open_star(spark, output).invoice_lines.count() == 2
+
+
 def test_broken_keys_are_not_published(spark, stage, output, monkeypatch):
     monkeypatch.setattr(normalise, "products", lambda rows: rows.select("stock_code", "description"))
     with pytest.raises(BrokenKeys, match="products.stock_code"):

@@ -1,6 +1,6 @@
 """The models must beat simple rules on held-out days, and must not have seen those days."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -14,7 +14,9 @@ from tillroll.crosscheck import statement
 from tillroll.functions.periods import day_index
 from tillroll.models import anomalies, customer_value, forecasts, queries, recommendations
 from tillroll.models.backtest import best_scale, hold_out
+from tillroll.plans.predictions import MODELS, publish_predictions
 from tillroll.schemas import Star
+from tillroll.sources.store import Release
 from tillroll.sources.tables import read_star
 
 
@@ -30,6 +32,17 @@ def sold_lines(data_dir: str, held_out_days: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=columns)
 
 
+def best_seller_offers(past: pd.DataFrame) -> set[tuple[str, str]]:
+    """Each customer with the ten products of most buyers that they lack."""
+    buyers = past.groupby("stock_code").customer_id.nunique()
+    popular = sorted(buyers.index, key=lambda code: (-buyers[code], code))
+    return {
+        (customer, code)
+        for customer, owned in past.groupby("customer_id").stock_code.agg(set).items()
+        for code in [code for code in popular if code not in owned][:10]
+    }
+
+
 def best_ten(scores: pd.Series) -> list[tuple[str, float]]:
     return sorted(scores.dropna().items(), key=lambda entry: (-entry[1], entry[0]))[:10]
 
@@ -125,13 +138,7 @@ def test_offers_hit_more_and_range_wider_than_best_sellers(spark, sample_dir):
     result = queries.product_recommendations(spark, sample_dir).toPandas()
     lines = sold_lines(sample_dir, 90).query("real")
     past, future = lines[lines.ahead <= 0], lines[lines.ahead > 0]
-    buyers = past.groupby("stock_code").customer_id.nunique()
-    popular = sorted(buyers.index, key=lambda code: (-buyers[code], code))
-    baseline = {
-        (customer, code)
-        for customer, owned in past.groupby("customer_id").stock_code.agg(set).items()
-        for code in [code for code in popular if code not in owned][:10]
-    }
+    baseline = best_seller_offers(past)
     later = set(zip(future.customer_id, future.stock_code))
 
     assert len(set(zip(result.customer_id, result.stock_code)) & later) > len(baseline & later)
@@ -186,6 +193,32 @@ def test_held_out_days_change_no_prediction(spark, sample_dir, model, days, colu
     pd.testing.assert_frame_equal(predictions(star), predictions(other_future), rtol=1e-9)
 
 
+def test_the_scorecard_shows_the_baselines_as_worked_out_by_hand(spark, sample_dir):
+    card = queries.model_scorecard(spark, sample_dir).toPandas().set_index("model")
+    lines = sold_lines(sample_dir, 90)
+    invoices = pd.read_parquet(f"{sample_dir}/stored_invoices.parquet")
+    day = invoices.invoice_date.dt.normalize()
+    known = invoices.customer_id[day <= day.max() - timedelta(days=90)]
+    recent = lines[(lines.ahead > -90) & lines.customer_id.isin(known)]
+    change = recent.amount.where(recent.ahead > 0, -recent.amount).groupby(recent.customer_id).sum()
+    future = lines.query("real and ahead > 0")
+    hits = best_seller_offers(lines.query("real and ahead <= 0")) & set(
+        zip(future.customer_id, future.stock_code)
+    )
+
+    assert len(card) == 5 and card.beats_baseline.all()
+    assert (card.baseline_error * card.cases).customer_spend == pytest.approx(change.abs().sum())
+    assert ((1 - card.baseline_error) * card.cases).offers == pytest.approx(len(hits))
+
+
+def test_published_predictions_look_past_the_latest_invoice(spark, young_dir, tmp_path):
+    counts = dict(publish_predictions(spark, young_dir, str(tmp_path)).collect())
+    revenue = Release(spark, tmp_path).read("daily_revenue")
+    assert set(counts) == set(MODELS) and all(counts.values())
+    assert revenue.columns == ["country", "sale_date", "forecast_revenue"]
+    assert min(row.sale_date for row in revenue.collect()) == date(2024, 4, 1)
+
+
 def test_planted_invoices_rank_high_for_the_right_reason(spark):
     start = datetime(2024, 1, 1, 10)
     invoices, lines = [], []

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import ORDINARY_ROW, bag, run_sql, stated_rows
 from tillroll.crosscheck import statement
-from tillroll.sketches import distinct, frequent, quantiles, queries
+from tillroll.sketches import distinct, frequent, merging, quantiles, queries
 
 
 def staged_rows(data_dir: str, columns: str, where: str = "true") -> list[tuple]:
@@ -77,10 +77,12 @@ def test_frequent_keys(spark, data_dir):
         assert exact[key] >= 0.0025 * len(rows) and abs(estimate - exact[key]) <= 0.0005 * len(rows)
 
 
-def test_bounds_hold_once_the_sketches_are_full(spark):
+@pytest.mark.parametrize("tasks_per_bundle", [2, merging.TASKS_PER_BUNDLE])
+def test_bounds_hold_once_the_sketches_are_full(spark, monkeypatch, tasks_per_bundle):
+    monkeypatch.setattr(merging, "TASKS_PER_BUNDLE", tasks_per_bundle)
     size = 600_000
     number = F.col("id").cast("string")
-    staging = spark.range(size).withColumns(
+    staging = spark.range(0, size, 1, 8).withColumns(
         {
             **{name: F.lit(value) for name, value in ORDINARY_ROW.items()},
             "invoice_no": number,

@@ -42,6 +42,18 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
         second.publish()
 
 
+def test_a_later_attempt_takes_over_what_a_step_wrote_and_dropped(spark, tmp_path):
+    def step(draft: Draft) -> None:
+        draft.replace("new", spark.range(1))
+        draft.drop("old")
+
+    publish_table(spark.range(1), tmp_path, "old")
+    Draft(spark, tmp_path).once("run", "step", step)
+    with publishing(spark, tmp_path) as draft:
+        draft.once("run", "step", lambda _: pytest.fail("the step was done again"))
+    assert list(Release(spark, tmp_path)) == ["new"]
+
+
 def test_an_unknown_table_is_named_in_the_error(spark, tmp_path):
     with pytest.raises(LookupError, match="products"):
         Release(spark, tmp_path).read("products")

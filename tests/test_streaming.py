@@ -65,6 +65,13 @@ def test_a_crash_within_a_batch_loses_and_doubles_nothing(
     assert_as_stated(deliver(job, feed).read(table).drop("exact_revenue"), awkward_dir, statement)
 
 
+def test_a_stream_that_has_lost_its_checkpoint_refuses_to_go_on(deliver, records, tmp_path):
+    deliver(ingest.stage_feed, records(staged()))
+    (tmp_path / "tables" / "_checkpoint").rename(tmp_path / "mislaid")
+    with pytest.raises(StreamingQueryException, match="restore the checkpoint"):
+        deliver(ingest.stage_feed, records(staged()))
+
+
 def test_a_late_record_joins_two_sessions(deliver, records):
     def at(time: str, invoice_no: str) -> tuple:
         return staged(invoice_date=f"2024-05-01 {time}", invoice_no=invoice_no)

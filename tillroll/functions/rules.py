@@ -101,3 +101,8 @@ def domain_problems() -> dict[str, Column]:
         "unit_price": F.when(bad_price, "bad_type"),
         "invoice_date": F.when(is_unreadable("invoice_date"), "bad_type"),
     }
+
+
+def has_domain_problem() -> Column:
+    """Whether any text of a staging row doesn't fit the star schema."""
+    return any_of(problem.isNotNull() for problem in domain_problems().values())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.schemas import STAGING_COLUMNS, STAGING_TABLE
+from tillroll.schemas import STAGING, STAGING_COLUMNS, STAGING_TABLE, require_schema
 from tillroll.sources.exports import BAD_HEADER, BAD_RECORD, MISSING_HEADER, ExportFolder
 from tillroll.sources.store import Draft, publishing
 
@@ -13,6 +13,7 @@ LOG_TABLE = "load_log"
 
 def append_exports(draft: Draft, records: DataFrame) -> None:
     """Add what `ExportFolder.read` gave to staging, the rejects and the log. Files are read once."""
+    require_schema(STAGING_TABLE, records, STAGING)
     reason = F.col("reason")
     accepted = reason.isNull() & ~F.col("is_header")
     written = draft.append_split(

@@ -1,11 +1,11 @@
 """What in staging would break the star schema, and whether the extract is complete."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.rules import domain_problems, has, is_cancelled, is_live
+from tillroll.functions.rules import domain_problems, has, has_domain_problem, is_cancelled, is_live
 from tillroll.operators.constraints import Dependency, dependency_breaks, missing_values
-from tillroll.operators.ranking import SLICE, sliced
+from tillroll.operators.ranking import POSITION, SLICE, sliced
 from tillroll.operators.sliced_window import over_slices, previous
 from tillroll.schemas import STAGING_COLUMNS
 
@@ -30,19 +30,15 @@ def not_null_violations(staging: DataFrame) -> DataFrame:
     return missing_values(checked, REQUIRED_COLUMNS, by=["invoice_no"])
 
 
-def misfits() -> Column:
-    """Generator of (column_name, bad_value, problem) per checked value; problem is null if it fits."""
+def domain_violations(staging: DataFrame) -> DataFrame:
+    """The distinct values that are too long or not of their column's type."""
     checks = [
         F.struct(F.lit(name).alias("column_name"), F.col(name).alias("bad_value"), why.alias("problem"))
         for name, why in domain_problems().items()
     ]
-    return F.inline(F.array(*checks))
-
-
-def domain_violations(staging: DataFrame) -> DataFrame:
-    """The distinct values that are too long or not of their column's type."""
     return (
-        staging.select(misfits())
+        staging.where(has_domain_problem())
+        .select(F.inline(F.array(*checks)))
         .where(has("problem"))
         .groupBy("column_name", "bad_value", "problem")
         .agg(F.count("*").alias("row_count"))
@@ -57,9 +53,10 @@ def dependency_violations(staging: DataFrame) -> DataFrame:
 def invoice_number_gaps(staging: DataFrame) -> DataFrame:
     """The runs of unused numbers between the lowest and the highest invoice number."""
     number, before = F.col("number"), F.col("before")
-    digits = F.regexp_extract("invoice_no", _SEQUENCE_NUMBER, 1)
-    used = staging.select(digits.try_cast("long").alias("number")).where(has("number")).distinct()
-    steps = over_slices(sliced(used, ["number"]), [], F.col(SLICE), ["number"], before=previous(number))
+    digits = F.regexp_extract("invoice_no", _SEQUENCE_NUMBER, 1).try_cast("long")
+    used = staging.select("invoice_no").distinct().withColumn("number", digits)
+    in_order = sliced(used, ["number", "invoice_no"]).where(has("number"))
+    steps = over_slices(in_order, [], F.col(SLICE), [POSITION], before=previous(number))
     return steps.where(number - before > 1).select(
         (before + 1).alias("gap_start"),
         (number - 1).alias("gap_end"),

@@ -34,7 +34,7 @@ def audit(star: Star) -> DataFrame:
     return _summed(
         [
             _findings(line_ids, ("invoice_lines", PRIMARY_KEY, "line_id", F.col("row_count"))),
-            *(findings for name in STAR_TABLES for findings in _reference_findings(star, name)),
+            *(findings for name in STAR_TABLES for findings in _key_findings(star, name)),
             *(_null_findings(star, name) for name in STAR_TABLES),
             _no_findings(star),
         ]
@@ -53,7 +53,7 @@ def require_sound_keys(findings: DataFrame) -> None:
 
 def require_parents(star: Star, name: str) -> None:
     """Raise unless each row of the named table refers to exactly one row of each parent table."""
-    require_sound_keys(_summed(_reference_findings(star, name)))
+    require_sound_keys(_summed(_key_findings(star, name)))
 
 
 def _findings(rows: DataFrame, *constraints: tuple[str, str, str, Column]) -> DataFrame:
@@ -75,7 +75,7 @@ def _summed(findings: Iterable[DataFrame]) -> DataFrame:
     return per_constraint.agg(total(F.col("violating_rows")).alias("violating_rows"))
 
 
-def _reference_findings(star: Star, name: str) -> Iterator[DataFrame]:
+def _key_findings(star: Star, name: str) -> Iterator[DataFrame]:
     """For each foreign key of a table: its orphans, and the repeats of the primary key it refers to."""
     parents, children = F.col("parent_rows"), F.col("child_rows")
     for key, parent in STAR_TABLES[name].parents.items():

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.parsing import typed
 from tillroll.functions.periods import month_index, month_label
 from tillroll.functions.rules import has, is_live
+from tillroll.sketches.merging import per_bundle
 from tillroll.sources.scratch import materialize
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, with a standard error of 0.8%.
@@ -21,15 +22,20 @@ def _hashed(name: str) -> Column:
 
 def month_country_sketches(staging: DataFrame) -> DataFrame:
     """Per month and country, the live rows' number and mergeable sketches of customers and invoices."""
+    rows = typed(staging, "invoice_date").where(is_live() & has("country", "invoice_date"))
     return (
-        typed(staging, "invoice_date")
-        .where(is_live() & has("country", "invoice_date"))
-        .groupBy(month_index().alias("month"), "country")
+        per_bundle(rows, month_index().alias("month"), "country")
         .agg(
             F.count("*").alias("row_count"),
             F.hll_sketch_agg(_hashed("customer_id"), HLL_PRECISION).alias("customers"),
             F.hll_sketch_agg(_hashed("invoice_no"), HLL_PRECISION).alias("invoices"),
         )
+        .groupBy("month", "country")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.hll_union_agg("customers").alias("customers"),
+            F.hll_union_agg("invoices").alias("invoices"),
+        )
         .withColumn("month", month_label())
     )
 
@@ -45,8 +51,12 @@ def subtotals(sketches: DataFrame) -> DataFrame:
 
 def month_overlap(invoices: DataFrame) -> DataFrame:
     """How many customers each month shares with each later one, from one theta sketch per month."""
-    customers = F.theta_sketch_agg(_hashed("customer_id"), THETA_PRECISION).alias("customers")
-    months = materialize(invoices.groupBy(month_index().alias("month")).agg(customers))
+    months = materialize(
+        per_bundle(invoices, month_index().alias("month"))
+        .agg(F.theta_sketch_agg(_hashed("customer_id"), THETA_PRECISION).alias("customers"))
+        .groupBy("month")
+        .agg(F.theta_union_agg("customers", THETA_PRECISION).alias("customers"))
+    )
     later = Window.orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
     # One row per month, so the calendar bounds both this window and the number of pairs.
     calendar = months.select("month", F.collect_list("month").over(later)).toDF("first", "later")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.rules import has, is_live
+from tillroll.sketches.merging import per_bundle
 
 KEY_COLUMNS = ("stock_code", "customer_id", "invoice_no")
 
@@ -21,14 +22,18 @@ def frequent_keys(staging: DataFrame, share: float = 0.005) -> DataFrame:
     counters = math.ceil(40 / share)
 
     def summary(name: str) -> Column:
-        leaders = F.call_function("approx_top_k", F.col(name), F.lit(places), F.lit(counters))
-        return F.struct(F.lit(name).alias("column_name"), leaders.alias("leaders"))
+        counted = F.call_function("approx_top_k_accumulate", F.col(name), F.lit(counters))
+        return F.struct(F.lit(name).alias("column_name"), counted.alias("summary"))
 
+    merged = F.call_function("approx_top_k_combine", "summary", F.lit(counters))
+    leaders = F.call_function("approx_top_k_estimate", "summary", F.lit(places))
     return (
-        staging.where(is_live())
+        per_bundle(staging.where(is_live()))
         .agg(F.count("*").alias("live_rows"), F.array(*map(summary, KEY_COLUMNS)).alias("summaries"))
         .select("live_rows", F.inline("summaries"))
-        .select("live_rows", "column_name", F.inline("leaders").alias("key_value", "estimated_rows"))
+        .groupBy("column_name")
+        .agg(F.sum("live_rows").alias("live_rows"), merged.alias("summary"))
+        .select("live_rows", "column_name", F.inline(leaders).alias("key_value", "estimated_rows"))
         .where(has("key_value") & (F.col("estimated_rows") >= 0.75 * share * F.col("live_rows")))
         .drop("live_rows")
     )

@@ -9,6 +9,7 @@ from tillroll.analysis import rfm
 from tillroll.functions.parsing import typed
 from tillroll.functions.rules import has, is_live
 from tillroll.schemas import READ_PRICE, Star
+from tillroll.sketches.merging import per_bundle
 from tillroll.sources.scratch import materialize
 
 PRICE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -28,11 +29,12 @@ def price_quantiles(staging: DataFrame) -> DataFrame:
     The sketch holds whole millionths, so each estimate is a price that really occurs.
     """
     millionths = (F.col("unit_price") * 10**READ_PRICE.scale).cast("long")
+    paid = typed(staging, "unit_price").where(is_live() & has("customer_id") & (F.col("unit_price") > 0))
     sketches = (
-        typed(staging, "unit_price")
-        .where(is_live() & has("customer_id") & (F.col("unit_price") > 0))
-        .groupBy("country")
+        per_bundle(paid, "country")
         .agg(F.count("*").alias("row_count"), F.kll_sketch_agg_bigint(millionths, KLL_SIZE).alias("sketch"))
+        .groupBy("country")
+        .agg(F.sum("row_count").alias("row_count"), F.kll_merge_agg_bigint("sketch").alias("sketch"))
     )
 
     def quantile(name: str) -> Column:

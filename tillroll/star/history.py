@@ -19,9 +19,12 @@ def _along_time(rows: DataFrame, **functions: SlicedFunction) -> DataFrame:
 
 def country_history(staging: DataFrame) -> DataFrame:
     """One version per unbroken run of the same country. The current one has no valid_to."""
+    columns = ("customer_id", "invoice_date", "country")
+    # The rows of an invoice mostly agree, so few dates are left to read once repeats are gone.
+    seen = staging.where(is_live() & has(*columns)).select(*columns).distinct()
     sightings = (
-        typed(staging, "invoice_date")
-        .where(is_live() & has("customer_id", "country", "invoice_date"))
+        typed(seen, "invoice_date")
+        .where(has("invoice_date"))
         .groupBy("customer_id", F.col("invoice_date").alias("valid_from"))
         .agg(F.min("country").alias("country"))
     )

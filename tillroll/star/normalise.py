@@ -3,12 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import as_stored_price, typed
-from tillroll.functions.rules import any_of, domain_problems, has, is_fact_line, is_live, is_usable
+from tillroll.functions.parsing import as_stored_price, as_timestamp, typed
+from tillroll.functions.rules import (
+    domain_problems,
+    has,
+    has_domain_problem,
+    is_fact_line,
+    is_live,
+    is_usable,
+)
 from tillroll.operators.mode import mode_per_key
 from tillroll.operators.ranking import with_row_number
 from tillroll.schemas import STAR_TABLES
 
+# A usable invoice number has at most 20 characters, so this many take at most 40 MB.
+MAX_BROADCAST_INVOICES = 500_000
+
 
 def products(staging: DataFrame) -> DataFrame:
     """Each stock code with its most frequent description, which may be null."""
@@ -54,18 +64,22 @@ def invoice_lines(staging: DataFrame, undated: DataFrame) -> DataFrame:
     Leaving out the few `undated` invoices therefore keeps both foreign keys, and spares the
     largest table two joins with large ones.
     """
-    lines = (
-        typed(staging, "quantity", "unit_price")
-        .where(is_usable() & is_fact_line())
-        .select(*line_values())
-        .join(undated.select("invoice_no"), "invoice_no", "left_anti")
-    )
+    rows = _outside_undated_invoices(staging.where(is_usable() & has("customer_id")), undated)
+    lines = typed(rows, "quantity", "unit_price").where(is_fact_line()).select(*line_values())
     return with_row_number(lines, "line_id").select(*STAR_TABLES["invoice_lines"].schema.names)
 
 
+def _outside_undated_invoices(rows: DataFrame, undated: DataFrame) -> DataFrame:
+    """The usable rows of known customers whose invoice has a date. The bulk is never shuffled."""
+    numbers = undated.select("invoice_no")
+    if numbers.count() <= MAX_BROADCAST_INVOICES:
+        return rows.join(F.broadcast(numbers), "invoice_no", "left_anti")
+    # A row with a readable date gives its invoice one, so only the others need looking up.
+    dated = as_timestamp(F.col("invoice_date")).isNotNull()
+    return rows.where(dated).unionByName(rows.where(~dated).join(numbers, "invoice_no", "left_anti"))
+
+
 def quarantined_rows(staging: DataFrame) -> DataFrame:
     """Live rows with an overlong key or a value that doesn't fit its type, unchanged, with reasons."""
-    problems = domain_problems()
-    reasons = [F.concat(F.lit(f"{name}: "), problem) for name, problem in problems.items()]
-    flawed = staging.where(is_live() & any_of(problem.isNotNull() for problem in problems.values()))
-    return flawed.withColumn("reason", F.concat_ws(", ", *reasons))
+    reasons = [F.concat(F.lit(f"{name}: "), problem) for name, problem in domain_problems().items()]
+    return staging.where(is_live() & has_domain_problem()).withColumn("reason", F.concat_ws(", ", *reasons))
