@@ -1,7 +1,7 @@
 """No task may be handed the rows of a hot invoice, product or customer.
 
-Broadcasts are off and Spark's size thresholds are scaled down with the tables, so that the plans
-are those of tables that are far too large for one machine.
+Broadcasts are off, as they would be for tables far too large for one machine. So is Spark's own
+splitting of skewed joins, which is a second line of defence and must not be the only one.
 """
 
 import duckdb
@@ -19,11 +19,7 @@ AS_IF_LARGE = {
     "spark.sql.files.maxPartitionBytes": "40k",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
-    # As in a session without the recommended settings.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
 }
 
 ROWS = 30_000
@@ -46,10 +42,10 @@ def hot_dir(tmp_path_factory) -> str:
             if(hash(n, 6) % 3 = 0, 0, hash(n, 7) % 3000)::TEXT AS customer_id,
             'Land ' || if(hash(n, 8) % 3 = 0, hash(n, 9) % 30, 0) AS country
         FROM range({ROWS}) AS numbers (n)"""
-    staged = "COLUMNS(* EXCLUDE n)::TEXT"
+    some_cancelled = "if(n % 50 = 0, 'C', '') || invoice_no"
     tables = {
-        "raw_transactions": staged,
-        "transaction_feed": f"n AS record_id, invoice_date AS sent_at, {staged}",
+        "raw_transactions": f"{some_cancelled} AS invoice_no, COLUMNS(* EXCLUDE (n, invoice_no))::TEXT",
+        "transaction_feed": "n AS record_id, invoice_date AS sent_at, COLUMNS(* EXCLUDE n)::TEXT",
         "stored_products": "DISTINCT stock_code, description",
         "stored_customers": "DISTINCT ON (customer_id) customer_id, country",
         "stored_invoices": "n::TEXT AS invoice_no, invoice_date, customer_id",
@@ -106,11 +102,14 @@ def test_a_plain_window_over_a_hot_key_is_noticed(lopsided_stages):
         "price_outliers",
         "basket_pair_rules",
         "frequent_itemsets",
+        "match_cancellations",
         "merge_deliveries",
         "restate_monthly_revenue",
         "stream_cohort_retention",
         "stream_invoice_totals",
         "product_recommendations",
+        "product_demand_forecast",
+        "daily_revenue_forecast",
         "unusual_invoices",
     ],
 )

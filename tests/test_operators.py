@@ -15,6 +15,7 @@ from tillroll.operators.asof import asof_join
 from tillroll.operators.components import linked_groups
 from tillroll.operators.cooccurrence import frequent_pairs
 from tillroll.operators.itemsets import frequent_itemsets
+from tillroll.operators.lookup import fits_broadcast, lookup
 from tillroll.operators.mode import mode_per_key
 from tillroll.operators.ranking import SLICE, sliced, tile, with_row_number, with_tiles
 from tillroll.operators.series import fill_gaps
@@ -105,6 +106,18 @@ def test_sliced_functions_equal_plain_windows(spark):
     assert bag(result) == bag(expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_the_plain_join(spark, how):
+    # A fifth of the rows each has a matched hot key, an unmatched one, and no key at all.
+    key = F.expr("case id % 5 when 0 then 7 when 1 then -1 when 2 then null else id % 400 end")
+    rows = spark.range(20_000).select(key.alias("key"), (F.col("id") % 3).alias("value"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table = spark.range(300).selectExpr("id as key", "-id as found")
+        assert not fits_broadcast(table)
+        assert bag(lookup(rows, table, ["key"], how)) == bag(rows.join(table, "key", how))
+    assert fits_broadcast(table) and not fits_broadcast(spark.range(10**9))
+
+
 def test_asof_join_reaches_across_months(spark):
     rng = random.Random(3)
 

@@ -9,32 +9,29 @@ from pyspark.sql import functions as F
 from tillroll.analysis.sales import real_products
 from tillroll.operators.cooccurrence import frequent_pairs
 from tillroll.operators.itemsets import frequent_itemsets
+from tillroll.operators.lookup import lookup
 from tillroll.schemas import Star
 from tillroll.sources.scratch import materialize
 
 
 def _members(star: Star) -> DataFrame:
-    """Each real product of each invoice once, as (basket, item).
-
-    Repeats go first. A `distinct` after the join would lean on the join's partitioning by stock
-    code, and Spark would then refuse to split the partition of a best seller.
-    """
-    members = star.invoice_lines.select("invoice_no", "stock_code").distinct()
-    real = members.join(real_products(star.products).select("stock_code"), "stock_code")
-    return materialize(real.select(F.col("invoice_no").alias("basket"), F.col("stock_code").alias("item")))
+    """Each real product of each invoice once, as (basket, item)."""
+    lines = star.invoice_lines.select("invoice_no", "stock_code")
+    real = lookup(lines, real_products(star.products).select("stock_code"), ["stock_code"], "left_semi")
+    return materialize(real.select("invoice_no", "stock_code").distinct().toDF("basket", "item"))
 
 
 def pair_rules(star: Star, min_baskets: int = 10) -> DataFrame:
     """Rules "who buys the antecedent buys the consequent" that hold in at least `min_baskets`."""
     members = _members(star)
-    # Pairs are counted by number rather than by stock code, which makes them cheaper to hash.
+    # Pairs are counted by number rather than by stock code, which makes them cheaper to sort and send.
     items = materialize(
         members.groupBy("item")
         .count()
         .where(F.col("count") >= min_baskets)
         .select(F.monotonically_increasing_id().alias("number"), "item", "count")
     )
-    numbered = members.join(items, "item").select("basket", F.col("number").alias("item"))
+    numbered = lookup(members, items, ["item"]).select("basket", F.col("number").alias("item"))
     both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("first", "second")
     all_baskets = members.agg(F.count_distinct("basket")).scalar()
     confidence = F.col("baskets") / F.col("antecedent_baskets")

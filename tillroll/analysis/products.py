@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.analysis.sales import product_totals, real_products
+from tillroll.analysis.sales import product_totals, real_products, with_invoices
 from tillroll.functions.money import money
 from tillroll.functions.rules import first_label, has_known_country
+from tillroll.operators.lookup import lookup
 from tillroll.operators.ranking import POSITION, SLICE, sliced, with_row_number
 from tillroll.operators.sliced_window import key_total, over_slices, running_sum
 from tillroll.schemas import Star
+from tillroll.sources.scratch import materialize
 
 # A product is in the first class whose percentage of revenue the products before it don't reach.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -27,8 +29,9 @@ def top_products_by_revenue(star: Star, count: int = 10) -> DataFrame:
 
 def top_products_per_country(star: Star, count: int = 10) -> DataFrame:
     """The real products with the highest revenue in each known country."""
-    countries = star.invoices.join(star.customers.where(has_known_country()), "customer_id")
-    lines = star.invoice_lines.join(countries.select("invoice_no", "country"), "invoice_no")
+    buyers = star.invoices.select("invoice_no", "customer_id")
+    countries = lookup(buyers, star.customers.where(has_known_country()), ["customer_id"])
+    lines = with_invoices(star.invoice_lines, materialize(countries.drop("customer_id")))
     # Spark keeps only each task's first rows per country before it shuffles for this window.
     rank = F.row_number().over(Window.partitionBy("country").orderBy(*_best_first()))
     return (

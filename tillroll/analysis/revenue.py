@@ -6,7 +6,7 @@ Windows without a partition appear here only after the rows are summed per day o
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.analysis.sales import invoice_totals
+from tillroll.analysis.sales import invoice_totals, with_invoices
 from tillroll.functions.money import growth_percentage, line_amount, money, ratio, total
 from tillroll.functions.periods import day_index, month_index, month_label
 from tillroll.functions.rules import has_known_country
@@ -139,9 +139,9 @@ def rolling_daily_activity(star: Star) -> DataFrame:
 
 def revenue_growth_bridge(star: Star) -> DataFrame:
     """Each month's change in revenue, split into added and dropped products, volume and price."""
+    invoice_months = star.invoices.select("invoice_no", month_index().alias("month"))
     product_months = (
-        star.invoice_lines.where(F.col("quantity") > 0)
-        .join(star.invoices.select("invoice_no", month_index().alias("month")), "invoice_no")
+        with_invoices(star.invoice_lines.where(F.col("quantity") > 0), invoice_months)
         .groupBy("stock_code", "month")
         .agg(F.sum("quantity").alias("units"), F.sum(line_amount()).alias("revenue"))
     )

@@ -1,7 +1,7 @@
 """The first steps that most analyses share.
 
-Lines are summed before they meet another table, so the join is between unique keys and neither a
-huge invoice nor a best seller can skew it.
+Where they can be, lines are summed before they meet another table. The join is then between unique
+keys, and neither a huge invoice nor a best seller can skew it. Other joins salt their hot keys.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_amount, money
 from tillroll.functions.rules import ADMINISTRATIVE_NAMES, is_administrative
+from tillroll.operators.lookup import lookup
 from tillroll.schemas import Star
 
 
@@ -24,6 +25,11 @@ def invoice_totals(star: Star, how: str = "inner") -> DataFrame:
     return star.invoices.join(totals, "invoice_no", how)
 
 
+def with_invoices(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Fact lines, without their line_id, beside the columns of their row in `invoices`."""
+    return lookup(lines.drop("line_id"), invoices, ["invoice_no"])
+
+
 def product_totals(lines: DataFrame, *by: str) -> DataFrame:
     """Units and revenue per stock code and any further columns."""
     return lines.groupBy(*by, "stock_code").agg(

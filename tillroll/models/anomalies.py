@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.analysis.prices import median_prices
+from tillroll.analysis.sales import with_invoices
 from tillroll.functions.money import line_amount, money
 from tillroll.functions.periods import day_index
+from tillroll.operators.lookup import lookup
 from tillroll.operators.ranking import with_row_number
 from tillroll.schemas import Star
 from tillroll.sources.scratch import materialize
@@ -48,7 +50,7 @@ def _aspect_scores(invoices: DataFrame) -> DataFrame:
     habits = materialize(invoices.groupBy("customer_id").agg(*map(_moments, _SIGNALS)))
     overall = invoices.agg(*(F.array(F.avg(name), F.var_pop(name)).alias(name) for name in _SIGNALS)).first()
     departures = {name: _departure(name, *(moment or 0.0 for moment in overall[name])) for name in _SIGNALS}
-    return invoices.join(habits, "customer_id").select(
+    return lookup(invoices, habits, ["customer_id"]).select(
         "invoice_no",
         "customer_id",
         "invoice_date",
@@ -66,7 +68,7 @@ def _signals(star: Star) -> DataFrame:
     medians = materialize(median_prices(lines.where(price > 0)).drop("line_count"))
     off_median = F.abs(F.log(F.greatest(price.cast("double"), F.lit(0.01)) / F.col("median_price")))
     contents = (
-        lines.join(medians, "stock_code", "left")
+        lookup(lines.drop("line_id"), medians, ["stock_code"], "left")
         .groupBy("invoice_no")
         .agg(
             money(F.sum(line_amount())).alias("revenue"),
@@ -77,7 +79,7 @@ def _signals(star: Star) -> DataFrame:
     )
     invoices = star.invoices.withColumn("day", day_index())
     return (
-        invoices.join(materialize(_pauses(invoices)), ["customer_id", "day"])
+        lookup(invoices, materialize(_pauses(invoices)), ["customer_id", "day"])
         .join(contents, "invoice_no")
         .join(_one_off_lines(star), "invoice_no", "left")
         .select(
@@ -102,8 +104,9 @@ def _pauses(invoices: DataFrame) -> DataFrame:
 
 def _one_off_lines(star: Star) -> DataFrame:
     """Per invoice, the lines whose product the customer has bought on no other invoice."""
+    lines = star.invoice_lines.select("invoice_no", "stock_code")
     return (
-        star.invoice_lines.join(star.invoices, "invoice_no")
+        with_invoices(lines, star.invoices.select("invoice_no", "customer_id"))
         .groupBy("customer_id", "stock_code")
         .agg(
             F.min("invoice_no").alias("invoice_no"),

@@ -30,6 +30,10 @@ class History(NamedTuple):
         """An invoice's age in whole weeks at the cutoff. The first week after it is -1."""
         return F.floor((self.cutoff - day_index()) / 7)
 
+    def weekday(self, moment: str = "invoice_date") -> Column:
+        """A day's place in its week, from 0 to 6. Weeks start on the day after the cutoff."""
+        return F.pmod(day_index(moment) - self.cutoff - 1, F.lit(7))
+
 
 def hold_out(invoices: DataFrame, days: int) -> History:
     """The history that is left when the last `days` days are kept back. Zero keeps nothing back."""

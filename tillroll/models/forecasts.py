@@ -11,11 +11,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.analysis.sales import invoice_totals
+from tillroll.analysis.sales import invoice_totals, with_invoices
 from tillroll.functions.money import money, total
-from tillroll.functions.periods import day_index
 from tillroll.functions.rules import has_known_country
-from tillroll.models.backtest import best_scale, hold_out, season
+from tillroll.models.backtest import History, best_scale, hold_out, season
 from tillroll.schemas import Star
 from tillroll.sources.scratch import materialize
 
@@ -52,9 +51,9 @@ def product_demand(star: Star, held_out_days: int = 7 * HORIZON_WEEKS) -> DataFr
     Pooling lets a product with little history borrow the weights that the others have taught.
     """
     history = hold_out(star.invoices, held_out_days)
+    invoice_weeks = star.invoices.select("invoice_no", history.weeks_ago().alias("weeks_ago"))
     weekly = (
-        star.invoice_lines.where(F.col("quantity") > 0)
-        .join(star.invoices.select("invoice_no", history.weeks_ago().alias("weeks_ago")), "invoice_no")
+        with_invoices(star.invoice_lines.where(F.col("quantity") > 0), invoice_weeks)
         .groupBy("stock_code", "weeks_ago")
         .agg(F.sum("quantity").alias("units"))
     )
@@ -100,13 +99,7 @@ def daily_revenue(star: Star, held_out_days: int = 7 * HORIZON_WEEKS) -> DataFra
     few days, that is close to nothing on any one day.
     """
     history = hold_out(star.invoices, held_out_days)
-    weekday = F.pmod(day_index() - history.cutoff - 1, F.lit(7)).alias("weekday")
-    days = materialize(
-        invoice_totals(star)
-        .join(star.customers.where(has_known_country()), "customer_id")
-        .groupBy("country", history.weeks_ago().alias("weeks_ago"), weekday)
-        .agg(F.sum("revenue").alias("revenue"), F.count("*").alias("invoices"))
-    )
+    days = materialize(country_days(star, history))
     weeks = _weekly_levels(days).withColumn(
         "season", season(star.invoices, history, _REVENUE_ORIGINS, HORIZON_WEEKS)
     )
@@ -135,6 +128,18 @@ def daily_revenue(star: Star, held_out_days: int = 7 * HORIZON_WEEKS) -> DataFra
     )
 
 
+def country_days(star: Star, history: History) -> DataFrame:
+    """Revenue and invoices per known country, weeks_ago and weekday. A wholesaler is summed first."""
+    return (
+        invoice_totals(star)
+        .groupBy("customer_id", history.weeks_ago().alias("weeks_ago"), history.weekday().alias("weekday"))
+        .agg(F.sum("revenue").alias("revenue"), F.count("*").alias("invoices"))
+        .join(star.customers.where(has_known_country()), "customer_id")
+        .groupBy("country", "weeks_ago", "weekday")
+        .agg(F.sum("revenue").alias("revenue"), F.sum("invoices").alias("invoices"))
+    )
+
+
 def _weekly_levels(days: DataFrame) -> DataFrame:
     """Per country, origin and week ahead, the median of the last weeks since the country's first sale."""
     age = F.col("age")

@@ -12,9 +12,10 @@ only with the number of purchases.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.analysis.sales import real_products
+from tillroll.analysis.sales import real_products, with_invoices
 from tillroll.functions.periods import day_index
 from tillroll.models.backtest import hold_out
+from tillroll.operators.lookup import lookup
 from tillroll.operators.ranking import with_row_number
 from tillroll.schemas import Star
 from tillroll.session import concurrently
@@ -36,12 +37,10 @@ def recommend(star: Star, held_out_days: int = 90, offers: int = 10, passes: int
 
 def purchases(star: Star, invoiced: Column) -> DataFrame:
     """Each customer with each real product on those of their invoices that meet a condition."""
-    return (
-        star.invoice_lines.join(real_products(star.products), "stock_code", "left_semi")
-        .join(star.invoices.where(invoiced), "invoice_no")
-        .select("customer_id", "stock_code")
-        .distinct()
-    )
+    lines = star.invoice_lines.select("invoice_no", "stock_code")
+    buyers = star.invoices.where(invoiced).select("invoice_no", "customer_id")
+    bought = materialize(with_invoices(lines, buyers).select("customer_id", "stock_code").distinct())
+    return lookup(bought, real_products(star.products).select("stock_code"), ["stock_code"], "left_semi")
 
 
 def best_sellers(bought: DataFrame, offers: int = 10) -> DataFrame:
@@ -92,7 +91,7 @@ def _follow_neighbours(bought: DataFrame, links: int, movers: DataFrame, neighbo
     mover, neighbour = movers.columns[0], neighbours.columns[0]
     surplus = F.col("count") - F.col("degree") * (F.col("volume") / links)
     moved = materialize(
-        bought.join(neighbours.select(neighbour, "community", "volume"), neighbour)
+        lookup(bought, neighbours.select(neighbour, "community", "volume"), [neighbour])
         .groupBy(mover, "community", "volume")
         .count()
         .join(movers.select(mover, "degree"), mover)
@@ -100,7 +99,8 @@ def _follow_neighbours(bought: DataFrame, links: int, movers: DataFrame, neighbo
         .agg(F.max(F.struct(surplus, "community"))["community"].alias("community"))
     )
     sizes = moved.groupBy("community").agg(F.sum("degree").alias("volume"), F.count("*").alias("members"))
-    return moved.join(materialize(sizes), "community").select(mover, "degree", *sizes.columns)
+    placed = lookup(moved, materialize(sizes), ["community"])
+    return materialize(placed.select(mover, "degree", *sizes.columns))
 
 
 def _ranked_lists(bought: DataFrame, customers: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def _ranked_lists(bought: DataFrame, customers: DataFrame) -> DataFrame:
     prior = PRIOR_CUSTOMERS * F.count("*") / customers.count()
     overall = materialize(bought.groupBy("stock_code").agg(prior.alias("buyers")))
     own = (
-        bought.join(customers, "customer_id")
+        lookup(bought, customers, ["customer_id"])
         .groupBy(F.hex("community").alias("list"), "stock_code")
         .count()
         .join(overall, "stock_code")

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.analysis.sales import invoice_totals
+from tillroll.analysis.sales import with_invoices
 from tillroll.functions.periods import day_index
 from tillroll.models import customer_value, forecasts, recommendations
 from tillroll.models.backtest import hold_out
@@ -79,14 +79,11 @@ def _offers(star: Star) -> DataFrame:
     )
 
 
-def _last_known_week(star: Star) -> Column:
-    return hold_out(star.invoices, 7 * forecasts.HORIZON_WEEKS).weeks_ago() == 0
-
-
 def _product_demand(star: Star) -> DataFrame:
+    history = hold_out(star.invoices, 7 * forecasts.HORIZON_WEEKS)
+    invoices = star.invoices.where(history.weeks_ago() == 0).select("invoice_no")
     last_week = (
-        star.invoice_lines.where(F.col("quantity") > 0)
-        .join(star.invoices.where(_last_known_week(star)), "invoice_no")
+        with_invoices(star.invoice_lines.where(F.col("quantity") > 0), invoices)
         .groupBy("stock_code")
         .agg(F.sum("quantity").alias("last_units"))
     )
@@ -102,19 +99,14 @@ def _product_demand(star: Star) -> DataFrame:
 
 
 def _daily_revenue(star: Star) -> DataFrame:
-    last_week = (
-        invoice_totals(star)
-        .where(_last_known_week(star))
-        .join(star.customers, "customer_id")
-        .groupBy("country", F.weekday("invoice_date").alias("weekday"))
-        .agg(F.sum("revenue").alias("last_revenue"))
-    )
-    days = forecasts.daily_revenue(star).withColumn("weekday", F.weekday("sale_date"))
+    history = hold_out(star.invoices, 7 * forecasts.HORIZON_WEEKS)
+    last_week = forecasts.country_days(star, history).where(F.col("weeks_ago") == 0)
+    days = forecasts.daily_revenue(star).withColumn("weekday", history.weekday("sale_date"))
     return _summary(
         days.join(last_week, ["country", "weekday"], "left"),
         model="daily_revenue",
         measure="absolute error",
         baseline="the same weekday of the last known week",
         model_error=F.abs(F.col("forecast_revenue") - F.col("actual_revenue")),
-        baseline_error=F.abs(F.zeroifnull("last_revenue") - F.col("actual_revenue")),
+        baseline_error=F.abs(F.zeroifnull("revenue") - F.col("actual_revenue")),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.periods import month_index
+from tillroll.operators.lookup import lookup
 from tillroll.operators.sliced_window import latest, over_slices
 from tillroll.sources.scratch import materialize
 
@@ -17,14 +18,13 @@ def asof_join(
 
     The struct holds the event's time and other columns, and is null without such an event. Of
     events at the same time the greatest wins. Keys and times must not be null. `probes` is read
-    three times.
+    several times.
 
     Both sides shrink to one row per key and time and form one timeline, which is walked month by
     month. A task thus sees at most one month of distinct times of a key, however hot the key.
     """
     details = [column for column in events.columns if column not in (*keys, time)]
-    # Against a written table, Spark can broadcast the probed keys or split a hot key's events.
-    candidates = events.join(materialize(probes.select(*keys).distinct()), list(keys), "left_semi")
+    candidates = lookup(events, materialize(probes.select(*keys).distinct()), keys, "left_semi")
     timeline = (
         candidates.select(*keys, time, F.struct(time, *details).alias("_event"))
         .unionByName(probes.select(*keys, time), allowMissingColumns=True)
@@ -34,4 +34,5 @@ def asof_join(
     walked = over_slices(
         materialize(timeline), keys, month_index(time), [time], **{into: latest(F.col("_event"))}
     )
-    return probes.join(walked.where("_probed").select(*keys, time, into), [*keys, time], "left")
+    matches = materialize(walked.where("_probed").select(*keys, time, into))
+    return lookup(probes, matches, [*keys, time], "left")

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.lookup import lookup
 from tillroll.sources.scratch import materialize
 
 # Edges are dealt out by their own hash, so a task holds about this many even around a hub.
@@ -36,10 +37,10 @@ def linked_groups(
         .agg(F.min(member).alias("hub"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    edges = ties.join(materialize(hubs), link).select("hub", member)
+    edges = lookup(ties.where(F.isnotnull(link)), materialize(hubs), [link]).select("hub", member)
     roots = connected_components(edges, edges_per_task)
     groups = roots.groupBy("root").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    linked = roots.join(materialize(groups), "root").withColumnRenamed("node", member)
+    linked = lookup(roots, materialize(groups), ["root"]).withColumnRenamed("node", member)
     return (
         ties.select(member)
         .distinct()
@@ -65,7 +66,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         roots = moves if roots is None else materialize(_renamed(roots, "root", moves))
         if tasks == 1:
             return roots
-        edges = _renamed(_renamed(edges, "a", moves), "b", moves)
+        edges = _renamed(materialize(_renamed(edges, "a", moves)), "b", moves)
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _renamed(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    joined = rows.join(moves.toDF(column, "_moved"), column, "left")
+    joined = lookup(rows, moves.toDF(column, "_moved"), [column], "left")
     return joined.withColumn(column, F.coalesce("_moved", column)).select(*rows.columns)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import spread, union_all
+from tillroll.operators.lookup import lookup
 from tillroll.sources.scratch import materialize
 
 # The most candidates that are broadcast at once. Further ones get further passes.
@@ -36,12 +37,12 @@ def frequent_itemsets(
 ) -> DataFrame:
     """From distinct (basket, item) rows, each sorted set of `items` with at least `min_count` `baskets`.
 
-    Items are text. `members` is read twice.
+    Items are text. `members` is read several times.
     """
     supports = members.groupBy("item").agg(F.count("*").alias("baskets"))
     singles = materialize(supports.where(F.col("baskets") >= min_count))
     lists = (
-        members.join(singles, "item", "left_semi")
+        lookup(members, singles, ["item"], "left_semi")
         .groupBy("basket")
         .agg(F.collect_list("item").alias("items"))
         .where(F.size("items") > 1)

@@ -8,6 +8,7 @@ from tillroll.functions.rules import first_label, has, is_live
 from tillroll.functions.text import fold
 from tillroll.operators.constraints import dependency_strengths
 from tillroll.operators.frames import spread
+from tillroll.operators.lookup import lookup
 from tillroll.operators.mode import commonest
 from tillroll.schemas import STAGING_COLUMNS
 from tillroll.sources.scratch import materialize
@@ -61,7 +62,7 @@ def description_variants(staging: DataFrame) -> DataFrame:
         {"missing": variant.isNull(), "case_or_space": edits == 0, "typo": edits > 0}, default="other"
     )
     return (
-        wordings.join(main, "stock_code")
+        lookup(wordings, main, ["stock_code"])
         .where(~variant.eqNullSafe(usual))
         # With a threshold the distance takes linear time, and is -1 beyond the threshold.
         .withColumn("edits", F.levenshtein(fold(variant), fold(usual), TYPO_EDITS))

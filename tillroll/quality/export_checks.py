@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.lookup import lookup
 from tillroll.sources.scratch import materialize
 
 
@@ -24,7 +25,7 @@ def repeated_exports(files: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     return (
-        digests.join(materialize(originals), "digest")
+        lookup(digests, materialize(originals), ["digest"])
         .where(F.col("file_name") != F.col("same_as"))
         .select("file_name", "same_as", "copies", "file_bytes")
     )
