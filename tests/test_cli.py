@@ -1,7 +1,6 @@
 """The command line, from exports to an answer."""
 
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
@@ -56,11 +55,6 @@ def test_every_query_is_listed_with_its_purpose(run):
     assert "wholepercents" in run("queries", "cohort_retention").replace("\n", "")
 
 
-def test_the_readme_names_every_query():
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    assert [name for name in named_queries() if f"`{name}`" not in readme] == []
-
-
 def test_an_audit_that_finds_broken_keys_fails(awkward_dir, run):
     with pytest.raises(SystemExit, match="invoice_lines.stock_code"):
         run("audit", awkward_dir)

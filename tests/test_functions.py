@@ -1,4 +1,4 @@
-"""Column expressions against values worked out by hand."""
+"""Column expressions against values worked out by hand. The corrupted text is made up for the tests."""
 
 import random
 from datetime import datetime

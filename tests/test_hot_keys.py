@@ -9,7 +9,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.awkward import write_tables
 from tests.event_log import shuffled_rows
+from tests.statements import STATEMENTS
+from tests.support import assert_as_stated
 from tillroll.catalogue import named_queries
 from tillroll.session import configured
 from tillroll.sources.tables import read_staging
@@ -30,7 +33,7 @@ FAIR_SHARE = 0.2
 @pytest.fixture(scope="module")
 def hot_dir(tmp_path_factory) -> str:
     """Tables in which one invoice, one product and one customer each hold a third of the rows."""
-    folder = tmp_path_factory.mktemp("hot")
+    folder = write_tables(tmp_path_factory.mktemp("hot"), {})
     trade = f"""
         SELECT n,
             if(hash(n, 1) % 3 = 0, 0, n // 3)::TEXT AS invoice_no,
@@ -53,17 +56,24 @@ def hot_dir(tmp_path_factory) -> str:
     }
     for name, columns in tables.items():
         table = duckdb.sql(f"SELECT {columns} FROM ({trade})")
-        table.write_parquet(str(folder / f"{name}.parquet"), row_group_size=2048)
-    return str(folder)
+        table.write_parquet(f"{folder}/{name}.parquet", row_group_size=2048)
+    return folder
 
 
 @pytest.fixture
 def lopsided_stages(spark, event_folder, hot_dir):
-    """Runs a query on the hot tables, and gives the stages in which one task read too much."""
+    """Runs a query on the hot tables, and gives the stages in which one task read too much.
+
+    Hot keys take their own way through a join, so the result is checked too where SQL can state it.
+    """
 
     def run(query) -> list[list[int]]:
         def action() -> None:
-            query(spark, hot_dir).write.format("noop").mode("append").save()
+            result = query(spark, hot_dir)
+            if query in STATEMENTS:
+                assert_as_stated(result, hot_dir, STATEMENTS[query])
+            else:
+                assert result.collect()
 
         with configured(spark, AS_IF_LARGE):
             stages = shuffled_rows(spark, event_folder, action)
@@ -107,6 +117,7 @@ def test_a_plain_window_over_a_hot_key_is_noticed(lopsided_stages):
         "restate_monthly_revenue",
         "stream_cohort_retention",
         "stream_invoice_totals",
+        "stream_order_sessions",
         "product_recommendations",
         "product_demand_forecast",
         "daily_revenue_forecast",

@@ -107,7 +107,7 @@ def test_sliced_functions_equal_plain_windows(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_the_plain_join(spark, how):
+def test_a_lookup_around_hot_keys_equals_the_plain_join(spark, how):
     # A fifth of the rows each has a matched hot key, an unmatched one, and no key at all.
     key = F.expr("case id % 5 when 0 then 7 when 1 then -1 when 2 then null else id % 400 end")
     rows = spark.range(20_000).select(key.alias("key"), (F.col("id") % 3).alias("value"))

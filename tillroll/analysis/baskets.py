@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.analysis.sales import real_products
+from tillroll.analysis.sales import of_real_products
 from tillroll.operators.cooccurrence import frequent_pairs
 from tillroll.operators.itemsets import frequent_itemsets
 from tillroll.operators.lookup import lookup
@@ -16,8 +16,7 @@ from tillroll.sources.scratch import materialize
 
 def _members(star: Star) -> DataFrame:
     """Each real product of each invoice once, as (basket, item)."""
-    lines = star.invoice_lines.select("invoice_no", "stock_code")
-    real = lookup(lines, real_products(star.products).select("stock_code"), ["stock_code"], "left_semi")
+    real = of_real_products(star.invoice_lines, star.products)
     return materialize(real.select("invoice_no", "stock_code").distinct().toDF("basket", "item"))
 
 

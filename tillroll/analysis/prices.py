@@ -38,7 +38,7 @@ def price_outliers(lines: DataFrame, factor: int = 5, min_lines: int = 10) -> Da
     price, median = F.col("unit_price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (
-        lookup(paid.select("line_id", "stock_code", price), medians, ["stock_code"])
+        lookup(paid, medians, ["stock_code"])
         .where(direction.isNotNull())
         .select("line_id", "stock_code", price, median, direction.alias("direction"))
     )

@@ -50,9 +50,9 @@ def product_performance(star: Star) -> DataFrame:
     counts, and spreads a best seller over its invoices and customers.
     """
     sums = [F.sum(name).alias(name) for name in ("total_units_sold", "total_revenue")]
+    lines = with_invoices(star.invoice_lines, star.invoices.select("invoice_no", "customer_id"))
     per_product = (
-        product_totals(star.invoice_lines, "invoice_no")
-        .join(star.invoices, "invoice_no")
+        product_totals(lines, "invoice_no", "customer_id")
         .groupBy("stock_code", "customer_id")
         .agg(*sums, F.count("*").alias("invoice_count"))
         .groupBy("stock_code")

@@ -1,7 +1,7 @@
 """The first steps that most analyses share.
 
 Where they can be, lines are summed before they meet another table. The join is then between unique
-keys, and neither a huge invoice nor a best seller can skew it. Other joins salt their hot keys.
+keys, and neither a huge invoice nor a best seller can skew it. Other joins go through `lookup`.
 """
 
 from collections.abc import Sequence
@@ -26,8 +26,8 @@ def invoice_totals(star: Star, how: str = "inner") -> DataFrame:
 
 
 def with_invoices(lines: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Fact lines, without their line_id, beside the columns of their row in `invoices`."""
-    return lookup(lines.drop("line_id"), invoices, ["invoice_no"])
+    """Fact lines beside the columns of their row in `invoices`. Lines without one drop out."""
+    return lookup(lines, invoices, ["invoice_no"])
 
 
 def product_totals(lines: DataFrame, *by: str) -> DataFrame:
@@ -43,6 +43,11 @@ def real_products(products: DataFrame, charges: Sequence[str] = ADMINISTRATIVE_N
     return products.where(~is_administrative(charges))
 
 
+def of_real_products(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """The rows whose stock code is that of a real product."""
+    return lookup(rows, real_products(products).select("stock_code"), ["stock_code"], "left_semi")
+
+
 def latest(invoices: DataFrame, period: Column) -> Column:
     """The last day or month that has an invoice, with or without lines, as a scalar subquery."""
     return invoices.agg(F.max(period)).scalar()

@@ -74,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _describe_queries(name: str | None) -> None:
     """List the named queries, or explain one."""
-    descriptions = {name: inspect.getdoc(query) for name, query in named_queries().items()}
+    descriptions = {listed: inspect.getdoc(query) for listed, query in named_queries().items()}
     if name:
         print(descriptions[name])
         return

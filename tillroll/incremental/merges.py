@@ -12,6 +12,7 @@ from tillroll.operators.mode import mode_per_key
 from tillroll.operators.ranking import with_row_number
 from tillroll.schemas import STAR_TABLES
 from tillroll.session import concurrently
+from tillroll.sources.scratch import materialize
 from tillroll.sources.store import Draft, Release, publishing
 from tillroll.star.normalise import header_values, line_values
 from tillroll.star.writers import CUSTOMERS_WITHOUT_COUNTRY, UNDATED_INVOICES
@@ -26,9 +27,15 @@ MERGE_RECORDS = (APPENDED_RECORDS, *CHANGES.values())
 
 
 def _beside_stored(draft: Draft, name: str, incoming: DataFrame) -> DataFrame:
-    """Incoming rows with the stored row of their key, if any, in the struct `stored`."""
+    """Incoming rows with the stored row of their key, if any, in the struct `stored`.
+
+    A left join would shuffle the whole stored table. Cutting that down first doesn't, as long as
+    the written delivery is small enough for Spark to broadcast.
+    """
     key = STAR_TABLES[name].key
-    return incoming.join(draft.read(name).select(key, F.struct("*").alias("stored")), key, "left")
+    incoming = materialize(incoming)
+    touched = draft.read(name).join(incoming, key, "left_semi")
+    return incoming.join(touched.select(key, F.struct("*").alias("stored")), key, "left")
 
 
 def _action(name: str) -> Column:

@@ -37,7 +37,8 @@ def monthly_adjustments(star: Star, feed: DataFrame) -> DataFrame:
         .groupBy("invoice_no")
         .agg(F.min("invoice_date").alias("delivered_date"), F.sum("amount").alias("new"))
     )
-    # Lines are summed before the join, which would otherwise send a huge invoice to one task.
+    # Summing first keeps a huge invoice out of a shuffled join. If the delivery is small enough to
+    # broadcast, Spark moves the join below the sum.
     stored = (
         star.invoice_lines.groupBy("invoice_no")
         .agg(F.sum(line_amount()).alias("stored"))

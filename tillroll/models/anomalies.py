@@ -68,7 +68,7 @@ def _signals(star: Star) -> DataFrame:
     medians = materialize(median_prices(lines.where(price > 0)).drop("line_count"))
     off_median = F.abs(F.log(F.greatest(price.cast("double"), F.lit(0.01)) / F.col("median_price")))
     contents = (
-        lookup(lines.drop("line_id"), medians, ["stock_code"], "left")
+        lookup(lines, medians, ["stock_code"], "left")
         .groupBy("invoice_no")
         .agg(
             money(F.sum(line_amount())).alias("revenue"),
@@ -104,9 +104,8 @@ def _pauses(invoices: DataFrame) -> DataFrame:
 
 def _one_off_lines(star: Star) -> DataFrame:
     """Per invoice, the lines whose product the customer has bought on no other invoice."""
-    lines = star.invoice_lines.select("invoice_no", "stock_code")
     return (
-        with_invoices(lines, star.invoices.select("invoice_no", "customer_id"))
+        with_invoices(star.invoice_lines, star.invoices.select("invoice_no", "customer_id"))
         .groupBy("customer_id", "stock_code")
         .agg(
             F.min("invoice_no").alias("invoice_no"),

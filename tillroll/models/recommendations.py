@@ -12,7 +12,7 @@ only with the number of purchases.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.analysis.sales import real_products, with_invoices
+from tillroll.analysis.sales import of_real_products, with_invoices
 from tillroll.functions.periods import day_index
 from tillroll.models.backtest import hold_out
 from tillroll.operators.lookup import lookup
@@ -37,10 +37,9 @@ def recommend(star: Star, held_out_days: int = 90, offers: int = 10, passes: int
 
 def purchases(star: Star, invoiced: Column) -> DataFrame:
     """Each customer with each real product on those of their invoices that meet a condition."""
-    lines = star.invoice_lines.select("invoice_no", "stock_code")
     buyers = star.invoices.where(invoiced).select("invoice_no", "customer_id")
-    bought = materialize(with_invoices(lines, buyers).select("customer_id", "stock_code").distinct())
-    return lookup(bought, real_products(star.products).select("stock_code"), ["stock_code"], "left_semi")
+    bought = with_invoices(star.invoice_lines, buyers).select("customer_id", "stock_code").distinct()
+    return of_real_products(materialize(bought), star.products)
 
 
 def best_sellers(bought: DataFrame, offers: int = 10) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import shuffle_width
+from tillroll.operators.lookup import lookup
 from tillroll.sources.scratch import materialize
 
 # Baskets with more items than this are wide, and their blocks hold about this many.
@@ -56,7 +57,7 @@ def _stripes(members: DataFrame) -> DataFrame:
 def _stripes_by_block(members: DataFrame, block_items: int) -> DataFrame:
     """Like `_stripes` for baskets of any size: an item gets one stripe from each block."""
     blocks = members.groupBy("basket").agg(F.ceil(F.count("*") / block_items).alias("blocks"))
-    placed = members.join(materialize(blocks), "basket")
+    placed = lookup(members, materialize(blocks), ["basket"])
     placed = placed.withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
     lists = materialize(_item_lists(placed, "basket", "blocks", "block"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -108,7 +109,7 @@ def _count(stripes: DataFrame, min_count: int) -> DataFrame:
 def _count_around_wide_baskets(
     members: DataFrame, wide: DataFrame, min_count: int, block_items: int
 ) -> DataFrame:
-    in_wide = materialize(members.join(wide, "basket", "left_semi"))
+    in_wide = materialize(lookup(members, wide, ["basket"], "left_semi"))
     regulars = materialize(in_wide.groupBy("item").count().where(F.col("count") >= min_count))
     # Each of these lists has fewer than `min_count` baskets.
     skipped = materialize(
@@ -116,7 +117,7 @@ def _count_around_wide_baskets(
         .groupBy("item")
         .agg(F.collect_list("basket").alias("wide"))
     )
-    stripes = _stripes(members.join(wide, "basket", "left_anti"))
+    stripes = _stripes(lookup(members, wide, ["basket"], "left_anti"))
     if not regulars.isEmpty():
         of_regulars = _stripes_by_block(in_wide.join(regulars, "item", "left_semi"), block_items)
         stripes = stripes.unionByName(of_regulars)

@@ -12,36 +12,32 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.frames import shuffle_width
 
-# This many of the commonest keys are salted. Any other key has less than one part in as many.
-HOT_KEYS = 500
+# The most keys that count as hot. Any other key has less than one part in as many of the rows.
+MAX_HOT_KEYS = 2000
 # The share of the rows from which they are found. It affects only the balance, never the result.
 SAMPLE_FRACTION = 0.01
-# A key that the sample holds less often has too few rows to be worth spreading.
-MIN_SAMPLED_ROWS = 10
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """`rows.join(table, keys, how)` for an inner, left, left_semi or left_anti join.
 
-    A table within the session's broadcast threshold is broadcast. Otherwise the rows of hot keys are
-    dealt out over all tasks, each of which gets its own copy of those keys' table rows.
+    A table within the session's broadcast threshold is broadcast whole. Of a larger one only the
+    rows of the hot keys are, at most MAX_HOT_KEYS. The rows that have those keys then stay where
+    they are, and only the others are shuffled.
 
-    `table` should be a stored or written table, whose size Spark knows. `rows` may be read twice,
-    and should hold only the columns that are needed. Key columns must have the same type in both.
+    `table` should be a stored or written table, whose size Spark knows. Both sides may be read
+    several times, and their key columns must have the same types.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = _hot_key_hashes(rows, keys)
-    if not hot:
+    hot_hashes = _hot_key_hashes(rows, keys)
+    if not hot_hashes:
         return rows.join(table, keys, how)
 
-    salts = F.when(F.xxhash64(*keys).isin(hot), shuffle_width(rows.sparkSession)).otherwise(1)
-    # The partition separates exact copies. Unlike a random number, it is the same in a retried task.
-    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    salted = rows.withColumn("_salt", F.pmod(scatter, salts).cast("int"))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    hot = F.xxhash64(*keys).isin(hot_hashes)
+    in_place = rows.where(hot).join(F.broadcast(table.where(hot)), keys, how)
+    return in_place.unionByName(rows.where(~hot).join(table, keys, how))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -51,6 +47,9 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    counts = rows.sample(SAMPLE_FRACTION, seed=1).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    commonest = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count")).limit(HOT_KEYS)
-    return [row.key_hash for row in commonest.collect()]
+    """The keys that would each fill more than half a partition of an even shuffle."""
+    sample = rows.sample(SAMPLE_FRACTION, seed=1).select(F.xxhash64(*keys).alias("key_hash"))
+    commonest = sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
+    counts = dict(commonest.collect())
+    partition_rows = counts.pop(None, 0) / shuffle_width(rows.sparkSession)
+    return [key_hash for key_hash, count in counts.items() if 2 * count > partition_rows]

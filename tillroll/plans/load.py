@@ -1,28 +1,34 @@
 """Loading a folder of exports into the all-text staging table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schemas import STAGING, STAGING_COLUMNS, STAGING_TABLE, require_schema
+from tillroll.session import configured
 from tillroll.sources.exports import BAD_HEADER, BAD_RECORD, MISSING_HEADER, ExportFolder
 from tillroll.sources.store import Draft, publishing
 
 REJECTED_TABLE = "rejected_exports"
 LOG_TABLE = "load_log"
 
+# By default a task takes at most 32 files, however small, and staging would end up in tiny files.
+_READ_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
+
 
-def append_exports(draft: Draft, records: DataFrame) -> None:
-    """Add what `ExportFolder.read` gave to staging, the rejects and the log. Files are read once."""
-    require_schema(STAGING_TABLE, records, STAGING)
+def append_exports(draft: Draft, folder: ExportFolder, names: Sequence[str] | None = None) -> None:
+    """Add the named files of a folder, or all, to staging, the rejects and the log. Files are read once."""
     reason = F.col("reason")
     accepted = reason.isNull() & ~F.col("is_header")
-    written = draft.append_split(
-        records,
-        {
-            STAGING_TABLE: (accepted, STAGING_COLUMNS),
-            REJECTED_TABLE: (reason.isNotNull(), ["file_name", "reason", "is_header", "record"]),
-        },
-    )
+    destinations = {
+        STAGING_TABLE: (accepted, STAGING_COLUMNS),
+        REJECTED_TABLE: (reason.isNotNull(), ["file_name", "reason", "is_header", "record"]),
+    }
+    with configured(draft.spark, _READ_SETTINGS):
+        records = folder.read(names)
+        require_schema(STAGING_TABLE, records, STAGING)
+        written = draft.append_split(records, destinations)
     file_rejected = F.bool_or(reason.isin(MISSING_HEADER, BAD_HEADER))
     log = written.groupBy("file_name").agg(
         F.when(file_rejected, "rejected").otherwise("loaded").alias("status"),
@@ -35,7 +41,7 @@ def append_exports(draft: Draft, records: DataFrame) -> None:
 def write_staging(draft: Draft, export_folder: str) -> None:
     """Replace staging, the rejects and the log with what the folder holds now."""
     draft.drop(STAGING_TABLE, REJECTED_TABLE, LOG_TABLE)
-    append_exports(draft, ExportFolder(draft.spark, export_folder).read())
+    append_exports(draft, ExportFolder(draft.spark, export_folder))
 
 
 def load(spark: SparkSession, export_folder: str, staging_location: str) -> DataFrame:

@@ -16,9 +16,9 @@ RECOMMENDED_SETTINGS = {
     # Split a hot key's partition of a join, even where that costs a later step another shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Compile each generated class once: a refresh needs several hundred, and an isolated stream
-    # would compile its own again at every start.
+    # Loops and stream batches repeat more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no jars of their own, and an isolated class loader slows the code compiler down.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -36,6 +36,10 @@ class SharedPath:
     def uri(self) -> str:
         return self._path.toUri().toASCIIString()
 
+    def is_mounted(self) -> bool:
+        """Whether this is on a mounted disk, rather than in HDFS or an object store."""
+        return self._text.startswith("file:")
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.plans.load import LOG_TABLE, append_exports
 from tillroll.schemas import STAGING_COLUMNS
-from tillroll.session import configured
 from tillroll.sources.exports import ExportFolder
 from tillroll.sources.store import Draft
 from tillroll.streaming.sink import keep_tables
@@ -14,9 +13,15 @@ from tillroll.streaming.sources import read_file_names
 
 FEED_TABLE = "staged_feed"
 
+EXPORTS_PER_BATCH = 5000
+
 
 def load_exports(
-    spark: SparkSession, inbox: str, location: str, every: str | None = None, files_per_batch: int = 1000
+    spark: SparkSession,
+    inbox: str,
+    location: str,
+    every: str | None = None,
+    files_per_batch: int = EXPORTS_PER_BATCH,
 ) -> StreamingQuery:
     """Load each export that lands in `inbox` once, into the same tables as the batch loader.
 
@@ -25,19 +30,16 @@ def load_exports(
 
     def apply(draft: Draft, files: DataFrame) -> None:
         folder = ExportFolder(draft.spark, inbox)
-        names = {row.file_name for row in files.collect()}
-        if len(names) < files_per_batch:
-            # An empty file takes a place in a batch without being announced.
-            names.update(folder.empty_files())
+        # An empty file takes a place in a batch without being announced.
+        empty = folder.empty_files() if files.count() < files_per_batch else []
+        if empty:
+            files = files.unionByName(draft.spark.createDataFrame([(name,) for name in empty], files.schema))
         if LOG_TABLE in draft:
-            logged = draft.read(LOG_TABLE).where(F.col("file_name").isin(*names))
-            names -= {row.file_name for row in logged.collect()}
-        append_exports(draft, folder.read(sorted(names)))
+            files = files.join(draft.read(LOG_TABLE), "file_name", "left_anti")
+        append_exports(draft, folder, [row.file_name for row in files.collect()])
 
     # The stream only announces names, at most `files_per_batch` at a time; tasks read the contents.
-    # Looking up so few files needs no job of its own.
-    with configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(files_per_batch)}):
-        return keep_tables(read_file_names(spark, inbox, files_per_batch), location, apply, every)
+    return keep_tables(read_file_names(spark, inbox, files_per_batch), location, apply, every)
 
 
 def stage_feed(feed: DataFrame, location: str, every: str | None = None) -> StreamingQuery:

@@ -18,6 +18,7 @@ from tillroll.functions.rules import (
     is_unpaid,
     is_write_off,
 )
+from tillroll.session import concurrently
 from tillroll.sources.store import Draft
 from tillroll.streaming.sink import first_deliveries, keep_tables, rereading, upserting, with_stored
 
@@ -62,7 +63,6 @@ def track_hourly_revenue(feed: DataFrame, location: str, every: str | None = Non
     on_time = F.abs(F.col("sent_at") - F.col("invoice_date")) <= ON_TIME
 
     def apply(draft: Draft, sales: DataFrame) -> None:
-        draft.append(UNTIMELY_TABLE, sales.where(~on_time))
         counted = sales.where(on_time).select(
             hour_start("invoice_date").alias("hour_start"),
             "country",
@@ -72,7 +72,12 @@ def track_hourly_revenue(feed: DataFrame, location: str, every: str | None = Non
         )
         sums = [F.sum(name).alias(name) for name in counted.columns if name not in key]
         hours = with_stored(draft, REVENUE_TABLE, counted, key).groupBy(*key).agg(*sums)
-        draft.upsert(REVENUE_TABLE, hours.withColumn("revenue", money(F.col("exact_revenue"))), key)
+        rounded = hours.withColumn("revenue", money(F.col("exact_revenue")))
+        concurrently(
+            draft.spark,
+            lambda: draft.upsert(REVENUE_TABLE, rounded, key),
+            lambda: draft.append(UNTIMELY_TABLE, sales.where(~on_time)),
+        )
 
     sales = typed(feed).where(is_customer_sale() & has("invoice_date"))
     return keep_tables(first_deliveries(sales), location, rereading(apply), every)

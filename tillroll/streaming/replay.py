@@ -14,7 +14,7 @@ from tillroll.sources.exports import unpack_archive
 from tillroll.sources.files import SharedPath
 from tillroll.sources.scratch import scratch_location
 from tillroll.sources.store import Release
-from tillroll.streaming.ingest import load_exports
+from tillroll.streaming.ingest import EXPORTS_PER_BATCH, load_exports
 from tillroll.streaming.sources import read_deliveries
 
 # Every row or file of a replay arrives in one of this many deliveries.
@@ -22,7 +22,10 @@ DELIVERIES = 3
 AS_SOON_AS_POSSIBLE = "0 seconds"
 
 # Spark doesn't merge small state partitions, so a replay takes no more than its rows need.
-_ROWS_PER_STATE_PARTITION = 20_000
+_ROWS_PER_STATE_PARTITION = 50_000
+
+# On a mounted disk, looking up a batch's files takes less time than starting a task for each.
+_MOUNTED_DISK_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(EXPORTS_PER_BATCH)}
 
 
 def replay(table: DataFrame, job: Callable[..., StreamingQuery], location: str) -> None:
@@ -53,9 +56,10 @@ def replay_exports(archive: DataFrame, location: str) -> None:
     spark = archive.sparkSession
     inbox = scratch_location(spark, "exports")
     delivery = F.width_bucket(F.hash("file_name"), F.lit(-(2**31)), F.lit(2**31), DELIVERIES)
-    for number in range(1, DELIVERIES + 1):
-        unpack_archive(archive.where(delivery == number), inbox)
-        load_exports(spark, inbox, location).awaitTermination()
+    with configured(spark, _MOUNTED_DISK_SETTINGS if SharedPath(spark, inbox).is_mounted() else {}):
+        for number in range(1, DELIVERIES + 1):
+            unpack_archive(archive.where(delivery == number), inbox)
+            load_exports(spark, inbox, location).awaitTermination()
     if LOG_TABLE not in Release(spark, location):
         # No file has landed, so no batch has made the tables.
         load(spark, inbox, location)

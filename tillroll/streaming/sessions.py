@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.parsing import typed
 from tillroll.functions.periods import day_index
 from tillroll.functions.rules import has, is_live
+from tillroll.operators.lookup import lookup
 from tillroll.sources.store import Draft
 from tillroll.streaming.sink import cached, first_deliveries, keep_tables
 
@@ -69,8 +70,7 @@ def _counted(draft: Draft, sessions: DataFrame) -> DataFrame:
     first_slot = sessions.agg(F.min(_slot("session_start"))).scalar()
     activity = draft.read(_ACTIVITY).where(F.col("slot") >= first_slot)
     return (
-        _per_slot(sessions)
-        .join(activity, _SLOT_KEY)
+        lookup(activity, _per_slot(sessions.select(*_SESSION)), _SLOT_KEY)
         .groupBy(*_SESSION)
         .agg(F.sum("records").alias("record_count"), F.count_distinct("invoice_no").alias("invoice_count"))
     )

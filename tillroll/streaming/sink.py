@@ -105,8 +105,8 @@ def keep_tables(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     checkpoint = SharedPath(stream.sparkSession, location) / "_checkpoint"
-    mounted = checkpoint.uri().startswith("file:")
-    with configured(stream.sparkSession, _STATE_SETTINGS | (_MOUNTED_DISK_SETTINGS if mounted else {})):
+    settings = _STATE_SETTINGS | (_MOUNTED_DISK_SETTINGS if checkpoint.is_mounted() else {})
+    with configured(stream.sparkSession, settings):
         return writer.option("checkpointLocation", str(checkpoint)).start()
 
 
