@@ -1,6 +1,6 @@
 """Streams under late arrivals, repeats and crashes. Their final results are in test_against_sql."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import count
 
 import pytest
@@ -88,6 +88,20 @@ def test_a_late_record_joins_two_sessions(deliver, records):
     )
 
 
+def test_a_session_may_last_for_weeks_and_grow_in_its_middle(deliver, records):
+    moments = [datetime(2024, 5, 1) + timedelta(minutes=30 * step) for step in range(1200)]
+
+    def at(*times: datetime):
+        return records(*(staged(invoice_date=str(time)) for time in times))
+
+    # The pause falls on a midnight at which one week ends and the next begins.
+    pause = moments[48]
+    early = deliver(sessions.track_sessions, at(*(moment for moment in moments if moment != pause)))
+    assert early.read(sessions.SESSION_TABLE).count() == 2
+    late = deliver(sessions.track_sessions, at(pause, moments[600]))
+    assert late.read(sessions.SESSION_TABLE).collect() == [("7", moments[0], moments[-1], 1201, 1)]
+
+
 def test_an_older_invoice_moves_its_customer_and_leaves_no_stale_cohort(spark, deliver):
     schema = STAR_TABLES["invoices"].schema
     deliver(customers.track_retention, frame(spark, [("2", datetime(2024, 3, 1), "7")], schema))

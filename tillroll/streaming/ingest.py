@@ -36,7 +36,7 @@ def load_exports(
             files = files.unionByName(draft.spark.createDataFrame([(name,) for name in empty], files.schema))
         if LOG_TABLE in draft:
             files = files.join(draft.read(LOG_TABLE), "file_name", "left_anti")
-        append_exports(draft, folder, [row.file_name for row in files.collect()])
+        append_exports(draft, folder, sorted({row.file_name for row in files.collect()}))
 
     # The stream only announces names, at most `files_per_batch` at a time; tasks read the contents.
     return keep_tables(read_file_names(spark, inbox, files_per_batch), location, apply, every)

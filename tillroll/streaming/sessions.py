@@ -23,6 +23,7 @@ SESSION_TABLE = "order_sessions"
 
 # A record more than this many minutes after the customer's previous one starts a new session.
 GAP_MINUTES = 30
+_GAP = timedelta(minutes=GAP_MINUTES)
 
 _ACTIVITY = "slot_activity"
 _SLOT_KEY = ["customer_id", "slot"]
@@ -40,27 +41,46 @@ def _per_slot(spans: DataFrame, margin: int = 0) -> DataFrame:
     return spans.withColumn("slot", F.explode(slots))
 
 
-def _merged(spans: DataFrame) -> DataFrame:
-    """Join spans that are at most the gap apart. `absorbed` lists the stored starts that vanish."""
+def _week(moment: Column) -> Column:
+    return F.floor(F.unix_date(moment.cast("date")) / 7)
+
+
+def _joined_per_week(spans: DataFrame) -> DataFrame:
+    """Join the spans of one customer and `week` that are at most the gap apart."""
     start, opening = F.col("session_start"), F.col("opening")
-    in_order = Window.partitionBy("customer_id").orderBy(start)
+    in_order = Window.partitionBy("customer_id", "week").orderBy(start)
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = start <= reached + timedelta(minutes=GAP_MINUTES)
     return (
-        spans.withColumn("opening", F.when(continues, None).otherwise(start))
+        spans.withColumn("opening", F.when(start <= reached + _GAP, None).otherwise(start))
         .withColumn("opening", F.max(opening).over(in_order))
-        .groupBy("customer_id", opening)
+        .groupBy("customer_id", "week", opening)
         .agg(
             F.max("session_end").alias("session_end"),
-            F.collect_list(F.when(F.col("stored") & (start != opening), start)).alias("absorbed"),
+            F.flatten(F.collect_list("stored_starts")).alias("stored_starts"),
         )
         .withColumnRenamed("opening", "session_start")
     )
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """Join spans that are at most the gap apart. `absorbed` lists the stored starts that vanish.
+
+    A wholesaler's weeks go to different tasks. Only the sessions at the turn of a week then meet.
+    """
+    start, end = F.col("session_start"), F.col("session_end")
+    weekly = spans.select(
+        *_SESSION,
+        F.when(F.col("stored"), F.array(start)).alias("stored_starts"),
+        F.explode(F.sequence(_week(start), _week(end))).alias("week"),
+    )
+    settled = _week(start - _GAP) == _week(end + _GAP)
+    sessions = _joined_per_week(_joined_per_week(weekly).withColumn("week", F.when(settled, F.col("week"))))
+    return sessions.select(*_SESSION, F.array_except("stored_starts", F.array(start)).alias("absorbed"))
+
+
 def _stored_neighbours(draft: Draft, slots: DataFrame) -> DataFrame:
     """The stored sessions that lie in or next to `slots`. Files of older sessions are skipped."""
-    reach = slots.agg(F.min("session_start") - timedelta(minutes=GAP_MINUTES)).scalar()
+    reach = slots.agg(F.min("session_start") - _GAP).scalar()
     recent = draft.read(SESSION_TABLE).where(F.col("session_end") >= reach)
     return _per_slot(recent, margin=1).join(slots, _SLOT_KEY, "left_semi").select(*_SESSION).distinct()
 
