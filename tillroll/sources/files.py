@@ -53,6 +53,10 @@ class SharedPath:
         self._fs.deleteOnExit(folder._path)
         return folder
 
+    def names(self, pattern: str) -> list[str]:
+        """The names, in order, of the children that match a glob pattern."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
     def last_match(self, pattern: str) -> SharedPath | None:
         """The last child, in order of name, that matches a glob pattern."""
         matches = self._matches(pattern)
