@@ -57,7 +57,7 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def binary_array(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+def binary_array(data: np.ndarray | bytes, lengths: np.ndarray) -> pa.Array:
     """`data` cut into consecutive byte strings."""
     buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
@@ -70,7 +70,8 @@ def gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
 
 def lower_ascii(texts: pa.Array) -> pa.Array:
     """Byte strings with A-Z in lower case."""
-    return pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string())).view(pa.large_binary())
+    data, offsets = flat_bytes(texts)
+    return binary_array(data.tobytes().lower(), np.diff(offsets))
 
 
 def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[pa.Array, np.ndarray]:
