@@ -64,7 +64,7 @@ def records_of(archive: bytes) -> Iterator[tuple[Fields, bytes]]:
     """
     stream = io.BytesIO(archive)
     if archive.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+        stream = gzip.GzipFile(fileobj=stream)
     damaged, in_damage = ([("warc-type", DAMAGED)], b""), False
     try:
         for line in stream:
