@@ -14,15 +14,28 @@ _START = 0x110000
 ALPHABET = 0x10000
 
 
+@dataclass(frozen=True)
+class _Distinct:
+    """The distinct n-grams of one length, by their sorted hashes.
+
+    Each has a context, itself less its last character, and a shorter n-gram, itself less its first.
+    `context_of` and `shorter` give their places in `contexts` and among the n-grams of that length.
+    """
+
+    hashes: np.ndarray
+    contexts: np.ndarray
+    context_of: np.ndarray
+    shorter: np.ndarray
+
+
 @dataclass(frozen=True)
 class Grams:
-    """The n-grams that end at each character of some texts.
+    """The n-grams that end at each character of some texts, from single characters up.
 
-    `symbols` has one row of code points for each distinct n-gram, `uses` names a row for each character
-    in turn, and `lengths` are the texts' numbers of characters.
+    `uses` has the place of each character's longest n-gram, and `lengths` each text's number of characters.
     """
 
-    symbols: np.ndarray
+    levels: tuple[_Distinct, ...]
     uses: np.ndarray
     lengths: np.ndarray
 
@@ -31,19 +44,27 @@ class Grams:
         lengths = np.array([len(text) for text in texts], np.int64)
         lead = order - 1
         padded = "".join("\0" * lead + text for text in texts)
-        points = np.frombuffer(padded.encode("utf-32-le"), "<u4").astype(np.uint64)
+        points = np.frombuffer(padded.encode("utf-32-le"), "<u4").copy()
         firsts = offsets_of(lengths + lead)[:-1]
         points[ranges(firsts, np.full(len(texts), lead))] = _START
-        starts = ranges(firsts, lengths)
-        columns = [points[skip : len(points) - lead + skip] for skip in range(order)]
-        encoded = pa.array(_hashed(columns, len(columns[0]))[starts]).dictionary_encode()
+        starts, count = ranges(firsts, lengths), len(points) - lead
+        encoded = pa.array(_hashed([points[skip:][:count] for skip in range(order)], count)[starts]).dictionary_encode()
         uses = encoded.indices.to_numpy()
         examples = np.empty(len(encoded.dictionary), np.int64)
         examples[uses] = starts
-        return cls(points[examples[:, None] + np.arange(order)], uses, lengths)
+
+        columns = [points[examples + skip] for skip in range(order)]
+        levels, places = [], np.zeros(len(examples), np.int64)
+        for length in range(1, order + 1):
+            ends = columns[-length:]
+            hashes, first, inverse = np.unique(_hashed(ends, len(examples)), return_index=True, return_inverse=True)
+            contexts = np.unique(_hashed(ends[:-1], len(examples))[first], return_inverse=True)
+            levels.append(_Distinct(hashes, *contexts, places[first]))
+            places = inverse
+        return cls(tuple(levels), places.take(uses), lengths)
 
 
-def _hashed(columns: list[np.ndarray] | np.ndarray, count: int) -> np.ndarray:
+def _hashed(columns: list[np.ndarray], count: int) -> np.ndarray:
     hashes = np.ones(count, np.uint64)
     for column in columns:
         hashes += column
@@ -51,12 +72,6 @@ def _hashed(columns: list[np.ndarray] | np.ndarray, count: int) -> np.ndarray:
     return hashes
 
 
-def _ends(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each row's last `length` symbols, and of their context: the same less the last."""
-    columns = symbols.T[-length:]
-    return _hashed(columns, len(symbols)), _hashed(columns[:-1], len(symbols))
-
-
 @dataclass(frozen=True)
 class _Level:
     """The n-grams of one length with their discounted shares, and their contexts with what is left."""
@@ -76,29 +91,22 @@ class CharacterModel:
     @classmethod
     def estimate(cls, seen: Grams) -> Self:
         """The longest n-grams count as often as they occur, shorter ones by the characters seen before."""
-        symbols, weights, levels = seen.symbols, np.bincount(seen.uses), []
-        for length in range(symbols.shape[1], 0, -1):
-            hashes, context_hashes = _ends(symbols, length)
-            grams, examples, gram_of = np.unique(hashes, return_index=True, return_inverse=True)
-            contexts, context_of = np.unique(context_hashes[examples], return_inverse=True)
-            counts = np.bincount(gram_of, weights)
-            totals = np.bincount(context_of, counts)
+        counts, levels = np.bincount(seen.uses), []
+        for grams in reversed(seen.levels):
+            totals = np.bincount(grams.context_of, counts)
             once, twice = np.sum(counts == 1) + 1, np.sum(counts == 2) + 1
             discount = once / (once + 2 * twice)
-            shares = (counts - discount) / totals[context_of]
-            levels.append(_Level(grams, shares, contexts, discount * np.bincount(context_of) / totals))
-            symbols, weights = symbols[examples], np.ones(len(grams))
+            shares = (counts - discount) / totals[grams.context_of]
+            reserves = discount * np.bincount(grams.context_of) / totals
+            levels.append(_Level(grams.hashes, shares, grams.contexts, reserves))
+            counts = np.bincount(grams.shorter)
         return cls(tuple(reversed(levels)))
 
-    def bits(self, symbols: np.ndarray) -> np.ndarray:
-        """For each row, the code length of its last character after the others."""
-        chances = np.full(len(symbols), 1 / ALPHABET)
-        rows = np.arange(len(symbols))
-        for length, level in enumerate(self.levels, 1):
-            hashes, context_hashes = _ends(symbols[rows], length)
-            context = find_sorted(level.contexts, context_hashes)
-            known = context >= 0
-            rows, gram = rows[known], find_sorted(level.grams, hashes[known])
-            chances[rows] *= level.reserves[context[known]]
-            chances[rows] += np.where(gram >= 0, level.shares[gram], 0)
-        return -np.log2(chances)
+    def bits(self, texts: Grams) -> np.ndarray:
+        """The code length of each character after those before it."""
+        chances = np.array([1 / ALPHABET])
+        for level, grams in zip(self.levels, texts.levels, strict=True):
+            context, gram = find_sorted(level.contexts, grams.contexts), find_sorted(level.grams, grams.hashes)
+            reserves = np.where(context >= 0, level.reserves[context], 1)
+            chances = np.where(gram >= 0, level.shares[gram], 0) + reserves[grams.context_of] * chances[grams.shorter]
+        return (-np.log2(chances)).take(texts.uses)

@@ -127,8 +127,7 @@ def _cross_entropies(texts: DataFrame, models: LanguageModels) -> DataFrame:
             grams = Grams.of(_folded(batch["text"]), models.order)
             bits = np.empty((len(batch), len(models.models)))
             for column, model in enumerate(models.models.values()):
-                total = sums_by_part(model.bits(grams.symbols)[grams.uses], grams.lengths)
-                bits[:, column] = total / np.maximum(grams.lengths, 1)
+                bits[:, column] = sums_by_part(model.bits(grams), grams.lengths) / np.maximum(grams.lengths, 1)
             rest = batch.drop_columns("text").append_column("n_chars", pa.array(grams.lengths))
             yield rest.append_column("bits", pa.array(bits.tolist(), pa.list_(pa.float64())))
 
