@@ -25,7 +25,7 @@ SYLLABLES = {
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "row doc_rank text_key count variant cut runs fingerprint copy row_hash draw best rejected lines digest "
-    "stratum n_words key host path verdict sha1 original unit ids kept score"
+    "stratum n_words key host path verdict sha1 original unit kept score"
 ).split()
 
 

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.scratch import materialize
 
+# Training reads the counted rows many times, so it takes no more tasks than they need.
+_CELLS_PER_TASK = 50_000
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -66,6 +69,7 @@ def train(rows: DataFrame, features: Sequence[str], label: str, settings: Settin
     positive, total, *edges = summary
     binned = [_bin_edge(name, sorted(set(own or [0.0]))) for name, own in zip(features, edges)]
     cells = materialize(rows.groupBy(binned).agg(F.count_if(label).alias("_yes"), F.count("*").alias("_rows")))
+    cells = cells.coalesce(cells.count() // _CELLS_PER_TASK + 1)
 
     trees = [Node(math.log((positive + 1) / (total - positive + 1)))]
     for _ in range(settings.trees):
