@@ -7,16 +7,20 @@ from tillroll.sources.csv_records import file_name
 
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
+# By default Spark passes over a file that is a week older than the newest it has seen, and a file that is
+# renamed into an inbox keeps its age. Ten thousand years turn that off.
+_ANY_AGE = "3650000d"
+
 
 def read_deliveries(
     spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = 10_000
 ) -> DataFrame:
     """The Parquet files that land in or below `inbox`, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
     return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(inbox)
 
 
 def read_file_names(spark: SparkSession, inbox: str, files_per_batch: int) -> DataFrame:
     """The file_name of each file that lands in `inbox`. No content is read."""
-    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.format("binaryFile").options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
     return reader.schema(_FILE_LISTING).load(inbox).select(file_name().alias("file_name"))
