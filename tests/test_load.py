@@ -6,21 +6,23 @@ import zipfile
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.awkward import csv_text
-from tests.support import bag, load_by_hand, staged
+from tests.support import bag, frame, load_by_hand, staged
 from tillroll.plans.load import LOG_TABLE, REJECTED_TABLE, load
 from tillroll.plans.queries import load_staging
-from tillroll.schemas import STAGING_COLUMNS
+from tillroll.schemas import EXPORT_ARCHIVE, STAGING_COLUMNS
 from tillroll.session import configured
 from tillroll.sources import csv_records
-from tillroll.sources.exports import MISSING_VALUE_TOKENS, ExportFolder
+from tillroll.sources.exports import MISSING_VALUE_TOKENS, ExportFolder, unpack_archive
 from tillroll.sources.store import Release
 from tillroll.sources.tables import read_export_archive
 from tillroll.streaming.queries import stream_export_folder
 
 HEADER = ",".join(STAGING_COLUMNS) + "\n"
+UNCLOSED = HEADER + '1,P,"never closed,1,d,1,c,x\n' + '2,P,"",1,d,1,c,x\n' * 60
 
 
 @pytest.fixture
@@ -83,7 +85,7 @@ def test_loading_again_replaces_everything(spark, exports, location):
     (exports / "a.csv.gz").write_bytes(gzip.compress((HEADER + csv_text([staged()] * 2)).encode()))
     load(spark, exports, location)
     assert load(spark, exports, location).collect() == [staged()] * 2
-    assert Release(spark, location).read(LOG_TABLE).collect() == [("a.csv.gz", "loaded", 2, 0)]
+    assert Release(spark, location).read(LOG_TABLE).collect() == [("a.csv.gz", "loaded", 2, 0, 0)]
 
 
 @pytest.mark.parametrize("lines_per_run", [1, 3])
@@ -93,8 +95,11 @@ def test_split_files_read_like_whole_ones(spark, exports, monkeypatch, lines_per
     knotty = [["".join(rng.choices(parts, k=rng.randrange(4))) for _ in range(8)] for _ in range(150)]
     contents = [content for _, content in awkward.tables()["export_files"]]
     contents += [csv_text(knotty), HEADER + '1,P,7" PLATE,1,d,1,c,x\n' + csv_text(knotty)]
+    lone_return = HEADER + csv_text([staged()] * 4)[:-1] + "\r"
+    contents += [lone_return, "\ufeff" + lone_return, lone_return + "\n", UNCLOSED]
     for number, content in enumerate(contents):
         (exports / f"{number}.csv").write_bytes(content.encode())
+    (exports / "packed.csv.gz").write_bytes(gzip.compress(lone_return.encode()))
     whole = bag(ExportFolder(spark, exports).read())
 
     monkeypatch.setattr(csv_records, "LINES_PER_RUN", lines_per_run)
@@ -102,9 +107,39 @@ def test_split_files_read_like_whole_ones(spark, exports, monkeypatch, lines_per
         assert bag(ExportFolder(spark, exports, whole_file_bytes=0).read()) == whole
 
 
+def test_a_large_file_with_an_unclosed_quote_stays_in_many_pieces(spark, exports, monkeypatch):
+    (exports / "a.csv").write_bytes(UNCLOSED[:-1].encode() + b"\r")
+    monkeypatch.setattr(csv_records, "LINES_PER_RUN", 3)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        records = ExportFolder(spark, exports, whole_file_bytes=0).read().where("not is_header")
+        rows = records.select("description", "country", F.spark_partition_id()).collect()
+    assert bag(row[:2] for row in rows) == bag([('"never closed', "x"), (None, "x\r"), *[(None, "x")] * 59])
+    assert len({row[2] for row in rows}) > 3
+
+
+def test_files_that_spark_hides_are_logged_as_rejected(spark, exports, location):
+    for name in ("_may.csv", ".april.csv", "june.csv"):
+        (exports / name).write_text(HEADER + csv_text([staged()]))
+    (exports / "_folder").mkdir()
+    assert load(spark, exports, location).count() == 1
+    tables = Release(spark, location)
+    statuses = {"_may.csv": "rejected", ".april.csv": "rejected", "june.csv": "loaded"}
+    assert bag(tables.read(LOG_TABLE).select("file_name", "status")) == bag(statuses.items())
+    assert [row.reason for row in tables.read(REJECTED_TABLE).collect()] == ["hidden_file_name"] * 2
+
+
+def test_archived_files_of_any_name_load_and_are_reported_under_it(spark, exports, location):
+    names = ["May sales (2).v1.csv", "売" * 120 + ".csv", "_may.csv", "../a:b.xlsx", ""]
+    content = HEADER + csv_text([staged(), ["short"]])
+    unpack_archive(frame(spark, [(name, content) for name in names], EXPORT_ARCHIVE), exports)
+    assert load(spark, exports, location).count() == len(names)
+    for table in (LOG_TABLE, REJECTED_TABLE):
+        assert bag(Release(spark, location).read(table).select("file_name")) == bag(zip(names))
+
+
 def write_workbook(path: Path, rows: str) -> None:
     parts = {
-        "workbook.xml": '<sheets xmlns:r="urn:links"><sheet r:id="b"/><sheet r:id="a"/></sheets>',
+        "workbook.xml": '<sheets xmlns:r="urn:links"><sheet r:id="b"/><sheet name="Returns" r:id="a"/></sheets>',
         "_rels/workbook.xml.rels": """
             <Relationship Id="a" Target="no.xml"/><Relationship Id="b" Target="sheets/2.xml"/>""",
         "sharedStrings.xml": "<si><t>NA</t></si><si><r><t>RED </t></r><r><t>MUG_x000D_</t></r></si>",
@@ -147,5 +182,7 @@ def test_workbooks_load_beside_csv_files(spark, exports, location):
         ]
     )
     assert bag(Release(spark, location).read(LOG_TABLE)) == bag(
-        [("sales.XLSX", "loaded", 2, 1), ("broken.xlsx", "rejected", 0, 0), ("more.csv", "loaded", 1, 0)]
+        [("sales.XLSX", "loaded", 2, 1, 1), ("broken.xlsx", "rejected", 0, 0, 0), ("more.csv", "loaded", 1, 0, 0)]
     )
+    skipped = Release(spark, location).read(REJECTED_TABLE).where("reason = 'skipped_sheet'")
+    assert [(row.file_name, row.record) for row in skipped.collect()] == [("sales.XLSX", "Returns")]

@@ -72,6 +72,25 @@ def test_upserts_replace_insert_and_remove_across_a_rewrite(spark, tmp_path, mon
     assert len(draft.folders("table")) == 2
 
 
+def test_appended_tables_compact_themselves(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "FOLDERS_PER_MERGE", 3)
+    folders = []
+    for number in range(11):
+        with publishing(spark, tmp_path) as draft:
+            draft.append("table", spark.range(number, number + 1).selectExpr("id", "id % 2 as side"), ["side"])
+        folders.append(len(draft.folders("table")))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3]
+    assert bag(Release(spark, tmp_path).read("table")) == bag((number, number % 2) for number in range(11))
+
+
+def test_the_latest_release_is_found_also_after_old_ones_are_archived(spark, tmp_path):
+    for number in range(1, 19):
+        Draft(spark, tmp_path).publish()
+        assert Release(spark, tmp_path).number == number
+    (tmp_path / "_releases" / "0000000001.json").rename(tmp_path / "archived.json")
+    assert Release(spark, tmp_path).number == 18
+
+
 def test_locations_may_have_spaces_and_accents(spark, tmp_path):
     rows = spark.range(4).selectExpr("id % 2 as side", "id")
     assert bag(publish_table(rows, tmp_path / "año 100%", "a", partition_by=["side"])) == bag(rows)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schemas import STAGING, STAGING_COLUMNS, STAGING_TABLE, require_schema
-from tillroll.session import configured
-from tillroll.sources.exports import BAD_HEADER, BAD_RECORD, MISSING_HEADER, ExportFolder
+from tillroll.session import concurrently, configured
+from tillroll.sources.exports import BAD_HEADER, BAD_RECORD, HIDDEN_NAME, MISSING_HEADER, SKIPPED_SHEET, ExportFolder
 from tillroll.sources.store import Draft, publishing
 
 REJECTED_TABLE = "rejected_exports"
@@ -21,21 +21,23 @@ def append_exports(draft: Draft, folder: ExportFolder, names: Sequence[str] | No
     """Add the named files of a folder, or all, to staging, the rejects and the log. Files are read once."""
     reason = F.col("reason")
     accepted = reason.isNull() & ~F.col("is_header")
-    destinations = {
-        STAGING_TABLE: (accepted, STAGING_COLUMNS),
-        REJECTED_TABLE: (reason.isNotNull(), ["file_name", "reason", "is_header", "record"]),
-    }
     with configured(draft.spark, _READ_SETTINGS):
         records = folder.read(names)
         require_schema(STAGING_TABLE, records, STAGING)
-        written = draft.append_split(records, destinations)
-    file_rejected = F.bool_or(reason.isin(MISSING_HEADER, BAD_HEADER))
+        written = draft.append_split(records, {STAGING_TABLE: (accepted, STAGING_COLUMNS)})
+    rejects = written.where(reason.isNotNull()).select("file_name", "reason", "is_header", "record")
+    file_rejected = F.bool_or(reason.isin(MISSING_HEADER, BAD_HEADER, HIDDEN_NAME))
     log = written.groupBy("file_name").agg(
         F.when(file_rejected, "rejected").otherwise("loaded").alias("status"),
         F.count_if(accepted).alias("loaded_records"),
         F.count_if(reason == BAD_RECORD).alias("rejected_records"),
+        F.count_if(reason == SKIPPED_SHEET).alias("skipped_sheets"),
+    )
+    concurrently(
+        draft.spark,
+        lambda: draft.append(REJECTED_TABLE, folder.with_true_names(rejects)),
+        lambda: draft.append(LOG_TABLE, folder.with_true_names(log)),
     )
-    draft.append(LOG_TABLE, log)
 
 
 def write_staging(draft: Draft, export_folder: str) -> None:

@@ -5,7 +5,8 @@ guesses one line ending per file and rewrites line ends inside quotes, and it do
 fields a header had.
 
 Both readers here return one row per record: file_name, is_header, header_fields, record (its
-text) and fields. A file without records gives one row in which only file_name is set.
+text) and fields. A file without records gives one row in which only file_name is set. A compressed
+file is taken to end in a line feed, since its size cannot tell whether it does.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,6 +22,7 @@ _OPEN = r'"[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:{_OPEN}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _ENDS_IN_QUOTES = rf'\A(?:(?:{_OPEN}"|(?!"))[^,\n]*+[,\n])*+{_OPEN}\z'
+_CLOSES_NO_QUOTE = rf"\A{_OPEN}\z"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -64,7 +66,9 @@ def _one_row_per_record(pieces: DataFrame) -> DataFrame:
 def small_file_records(spark: SparkSession, paths: list[str], wanted: Column) -> DataFrame:
     """Records of files that fit in a task's memory. Nothing is shuffled."""
     files = spark.read.text(paths, wholetext=True).where(wanted)
-    text = F.col("value")
+    text, line_end = F.col("value"), F.lit("\n")
+    compressed = F.octet_length(text) != F.col("_metadata.file_size")
+    text = F.when(compressed, F.concat(text, line_end)).otherwise(text)
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     pieces = files.select(file_name().alias("file_name"), _records(text).alias("records"))
     return _one_row_per_record(pieces.select("*", _header_fields(), F.lit(True).alias("has_header")))
@@ -79,14 +83,17 @@ def large_file_records(spark: SparkSession, paths: list[str], wanted: Column) ->
     lines = spark.read.text(paths, lineSep="\n").where(wanted)
     placed = lines.select(
         file_name().alias("file_name"),
+        F.col("_metadata.file_size"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         F.concat("value", F.lit("\n")).alias("text"),
     )
     run = F.struct("block", F.call_function("div", "line", F.lit(LINES_PER_RUN))).alias("run")
-    runs = materialize(placed.groupBy("file_name", run).agg(_joined_lines(order="line")))
+    runs = materialize(placed.groupBy("file_name", "file_size", run).agg(_joined_lines(order="line")))
+    as_in_file = F.when(F.col("added_line_feed"), F.left("text", F.length("text") - 1)).otherwise(F.col("text"))
     pieces = (
         runs.join(materialize(_piece_of_each_run(runs)), ["file_name", "run"])
+        .withColumn("text", as_in_file)
         .groupBy("file_name", "piece", "has_header")
         .agg(_joined_lines(order="run"))
         .select("file_name", "has_header", _records(F.col("text")).alias("records"))
@@ -105,26 +112,35 @@ def _piece_of_each_run(runs: DataFrame) -> DataFrame:
     """Work out from one summary row per run which runs start inside quotes.
 
     Each run is read twice: as if it started outside quotes, and as if inside. If both readings end
-    alike, the run settles the state. Otherwise it hands on the state it got, or flips it.
+    alike, the run settles the state. Otherwise it hands on the state it got, or flips it. A quote
+    that no later run closes is ordinary text, so the runs after it stay apart.
     """
-    text = F.col("text")
+    text, opened = F.col("text"), F.concat(F.lit('"'), "text")
     whole_file = Window.partitionBy("file_name")
     so_far = whole_file.orderBy("run")
     from_outside, from_inside, flips = F.col("from_outside"), F.col("from_inside"), F.col("flips")
     settled = F.last(F.when(from_outside == from_inside, from_outside.cast("int") + flips), True)
     first_filled = F.min(F.when(F.col("filled"), F.col("piece"))).over(whole_file)
+    closed_later = F.col("run") <= F.max(F.when(F.col("closes"), F.col("run"))).over(whole_file)
+    # Each line was given a line feed. The bytes then exceed the file's by one if its last line had none,
+    # less three if the reader took a byte order mark off.
+    surplus = F.sum("bytes").over(whole_file) - F.col("file_size")
+    added_line_feed = surplus.isin(1, -2) & (F.col("run") == F.max("run").over(whole_file))
     return (
         runs.select(
             "file_name",
             "run",
+            "file_size",
+            F.octet_length(text).alias("bytes"),
             text.rlike(_ENDS_IN_QUOTES).alias("from_outside"),
-            F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES).alias("from_inside"),
+            opened.rlike(_ENDS_IN_QUOTES).alias("from_inside"),
+            (~opened.rlike(_CLOSES_NO_QUOTE)).alias("closes"),
             text.rlike(_RECORD).alias("filled"),
         )
         .withColumn("flips", F.count_if(from_outside & ~from_inside).over(so_far))
         .withColumn("ends_inside", (F.coalesce(settled.over(so_far), F.lit(0)) + flips) % 2 == 1)
-        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(so_far))
+        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(so_far) & closed_later.eqNullSafe(True))
         .withColumn("piece", F.count_if(~F.col("starts_inside")).over(so_far))
         .withColumn("has_header", F.col("piece") == F.coalesce(first_filled, F.lit(1)))
-        .select("file_name", "run", "piece", "has_header")
+        .select("file_name", "run", "piece", "has_header", added_line_feed.alias("added_line_feed"))
     )

@@ -1,10 +1,12 @@
 """A folder of spreadsheet exports as staging rows, with a verdict on every record."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.lookup import lookup
 from tillroll.schemas import STAGING_COLUMNS
 from tillroll.sources.csv_records import file_name, large_file_records, small_file_records
 from tillroll.sources.files import SharedPath, escape_pattern
@@ -38,6 +40,14 @@ WHOLE_FILE_BYTES = 16 * 2**20
 MISSING_HEADER = "missing_header"
 BAD_HEADER = "header_field_count"
 BAD_RECORD = "record_field_count"
+HIDDEN_NAME = "hidden_file_name"
+SKIPPED_SHEET = "skipped_sheet"
+
+# Spark's readers refuse files whose names start with these.
+_HIDING_PREFIXES = ("_", ".")
+# A table inside a folder that gives the true_name of each file that was stored under another.
+_TRUE_NAMES = "_true_names"
+_NAME_PAIRS = "file_name string, true_name string"
 
 
 class ExportFolder:
@@ -48,9 +58,19 @@ class ExportFolder:
         self._folder = SharedPath(spark, folder)
         self._whole_file_bytes = whole_file_bytes
 
-    def empty_files(self) -> list[str]:
-        """Spark's file sources pass over these, but the load log has to show them."""
-        return self._folder.empty_files()
+    def passed_over(self, names: Iterable[str]) -> list[str]:
+        """Those of the names that are empty or hidden files. Spark skips them, but the load log must not."""
+        sizes = {name: (self._folder / name).file_size() for name in names}
+        return [name for name, size in sizes.items() if size == 0 or size and name.startswith(_HIDING_PREFIXES)]
+
+    def with_true_names(self, rows: DataFrame) -> DataFrame:
+        """Rows whose file_name is the one that the file had before `unpack_archive` stored it."""
+        table = self._folder / _TRUE_NAMES
+        if not table.exists():
+            return rows
+        names = self._spark.read.schema(_NAME_PAIRS).parquet(f"{table}/pairs")
+        joined = lookup(rows, names, ["file_name"], "left")
+        return joined.withColumn("file_name", F.coalesce("true_name", "file_name")).select(*rows.columns)
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """One row per header and record of the named files, or of all.
@@ -59,8 +79,10 @@ class ExportFolder:
         rejected has its values in the staging columns.
         """
         width = len(STAGING_COLUMNS)
+        hidden = F.substring("file_name", 1, 1).isin(*_HIDING_PREFIXES)
         reason = (
-            F.when(F.isnull("header_fields"), MISSING_HEADER)
+            F.when(F.isnotnull("skipped_sheet"), SKIPPED_SHEET)
+            .when(F.isnull("header_fields"), F.when(hidden, HIDDEN_NAME).otherwise(MISSING_HEADER))
             .when(F.col("header_fields") != width, BAD_HEADER)
             .when(F.array_size("fields") != width, BAD_RECORD)
         )
@@ -77,10 +99,11 @@ class ExportFolder:
 
     def _records(self, names: Sequence[str] | None) -> DataFrame:
         """Hand each file to the reader for its kind. Only kinds that occur enter the plan."""
-        if names is None:
-            paths, listed = [str(self._folder)], self._folder.count_visible()
-        else:
-            paths, listed = [f"{self._folder}/{escape_pattern(name)}" for name in names], len(names)
+        listed = self._folder.names() if names is None else names
+        visible = {name for name in listed if not name.startswith(_HIDING_PREFIXES)}
+        paths = [str(self._folder)]
+        if names is not None:
+            paths = [f"{self._folder}/{escape_pattern(name)}" for name in sorted(visible)]
         workbook = file_name().ilike("%.xlsx")
         large = ~workbook & (F.col("_metadata.file_size") > self._whole_file_bytes)
         files = self._spark.read.format("binaryFile").load(paths)
@@ -90,23 +113,22 @@ class ExportFolder:
             .first()
         )
 
-        records = small_file_records(self._spark, paths, ~workbook & ~large)
+        parts = [small_file_records(self._spark, paths, ~workbook & ~large).withColumn("skipped_sheet", F.lit(None))]
         if large_files:
-            records = records.unionByName(large_file_records(self._spark, paths, large))
+            parts.append(large_file_records(self._spark, paths, large))
         if workbooks:
-            records = records.unionByName(workbook_records(files.where(workbook)))
-        if filled < listed:
-            empty = [(name,) for name in self.empty_files() if names is None or name in names]
-            empty_files = self._spark.createDataFrame(empty, "file_name string")
-            records = records.unionByName(empty_files, allowMissingColumns=True)
-        return records
+            parts.append(workbook_records(files.where(workbook)))
+        opened = visible if filled == len(visible) else {name for (name,) in files.select(file_name()).collect()}
+        if skipped := self.passed_over(name for name in listed if name not in opened):
+            parts.append(self._spark.createDataFrame(zip(skipped), "file_name string"))
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:
     """Write a table of (file_name, content) out as files, byte for byte, from the executors.
 
-    Names are URL-encoded where needed, so that none can leave the folder, be hidden from Spark, or
-    pass for another format than CSV.
+    Each file is stored under a digest of its name, so that none is too long for the file system, leaves
+    the folder, is hidden from Spark or passes for another format than CSV. The folder keeps the true names.
     """
     target = SharedPath(archive.sparkSession, folder)
     target.make_folder()
@@ -121,9 +143,8 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
             for name, content in zip(batch["file_name"], batch["content"]):
                 with file_system.open_output_stream(f"{path}/{name}", compression=None) as file:
                     file.write(content.as_buffer())
-            yield batch.select(["file_name"])
+            yield batch.drop_columns("content")
 
-    name = F.regexp_replace(F.url_encode("file_name"), r"\A_", "%5F")
-    name = F.regexp_replace(name, r"\A\.|\.(?!.*(?<=\.)csv\z)", "%2E")
-    files = archive.select(name.alias("file_name"), "content")
-    files.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()
+    stored_name = F.concat(F.sha2("file_name", 256), F.lit(".csv"))
+    files = archive.select(stored_name.alias("file_name"), F.col("file_name").alias("true_name"), "content")
+    files.mapInArrow(write_files, _NAME_PAIRS).write.parquet(f"{target}/{_TRUE_NAMES}/pairs", mode="append")

@@ -4,13 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
-# Spark's readers pass over names that start with an underscore or a dot.
-_VISIBLE = "[^_.]*"
-
 
 def escape_pattern(path: str) -> str:
     """A path that stands only for itself, where Spark or Hadoop would expand it as a glob pattern."""
@@ -53,26 +50,20 @@ class SharedPath:
         self._fs.deleteOnExit(folder._path)
         return folder
 
-    def names(self, pattern: str) -> list[str]:
-        """The names, in order, of the children that match a glob pattern."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
-
-    def last_match(self, pattern: str) -> SharedPath | None:
-        """The last child, in order of name, that matches a glob pattern."""
-        matches = self._matches(pattern)
-        return self / matches[-1].getPath().getName() if matches else None
-
-    def count_visible(self) -> int:
-        """The number of entries in this folder that Spark doesn't hide."""
-        return len(self._matches(_VISIBLE))
-
-    def empty_files(self) -> list[str]:
-        """The names of this folder's visible files that hold no byte."""
-        return [
-            status.getPath().getName()
-            for status in self._matches(_VISIBLE)
-            if status.getLen() == 0 and status.isFile()
-        ]
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names, in order, of the children that match a glob pattern. They leave the JVM in one call."""
+        if not self.exists():
+            return []
+        jvm = self._spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        each = getattr(jvm, "org.apache.commons.collections4.iterators.ArrayIterator")(paths)
+        joined = getattr(jvm, "org.apache.commons.lang3.StringUtils").join(each, "\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
+        return sorted(name for name in names if fnmatchcase(name, pattern))
+
+    def file_size(self) -> int | None:
+        """The number of bytes, or None if this is a folder or doesn't exist."""
+        return self._fs.getFileStatus(self._path).getLen() if self._fs.isFile(self._path) else None
 
     def move_to(self, target: SharedPath) -> None:
         """Rename, refusing to replace anything."""
@@ -97,6 +88,3 @@ class SharedPath:
         finally:
             stream.close()
         draft.move_to(self / name)
-
-    def _matches(self, pattern: str) -> Sequence:
-        return self._fs.globStatus((self / pattern)._path) or []

@@ -16,6 +16,7 @@ import copy
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
@@ -32,6 +33,9 @@ from tillroll.sources.files import SharedPath
 
 # An upsert writes only the changed rows, as a patch. After this many the table is rewritten.
 MAX_PATCHES = 16
+# This many appended folders are rewritten as one, as many of those as one again, and so on. A table's
+# folders, and the times that a row is rewritten, then grow only with the logarithm of its appends.
+FOLDERS_PER_MERGE = 16
 
 logger = logging.getLogger(__name__)
 
@@ -45,19 +49,39 @@ class _Table:
     partition_by: Sequence[str] = ()
     key: Sequence[str] = ()
     patches: Sequence[str] = ()
+    appends: int = 0
 
 
 def _parse_tables(entries: Mapping[str, dict]) -> dict[str, _Table]:
     return {name: _Table(**entry) for name, entry in entries.items()}
 
 
+def _release_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _latest_release(folder: SharedPath) -> SharedPath | None:
+    """Numbers have no gaps, so while the first release is there the last is found without a listing."""
+
+    def missing(number: int) -> bool:
+        return not (folder / _release_name(number)).exists()
+
+    if missing(1):
+        names = folder.names("*.json")
+        return folder / names[-1] if names else None
+    beyond = 2
+    while not missing(beyond):
+        beyond *= 2
+    return folder / _release_name(bisect_left(range(beyond), True, beyond // 2 + 1, key=missing) - 1)
+
+
 class Release:
     """The tables of a location as they were published at one moment."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.root = SharedPath(spark, location)
-        latest = (self.root / "_releases").last_match("*.json")
+        latest = _latest_release(self.root / "_releases")
         content = json.loads(latest.read_text()) if latest else {}
         self.number: int = content.get("number", 0)
         self.notes: dict = content.get("notes", {})
@@ -124,16 +148,11 @@ class Draft(Release):
         """Replace tables that don't depend on each other, side by side."""
         concurrently(self.spark, *(partial(self.replace, *entry) for entry in tables.items()))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add `rows` to a table, and return just these as written."""
-        folder = self._write(name, rows)
-        self._attach(name, folder, rows.schema)
-        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
-
-    def append_partitioned(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Add `rows` to a table that is divided into folders, in files of an even size."""
-        folder = self._write(name, rows.hint("rebalance", *partition_by), partition_by)
+        folder = self._write(name, rows, partition_by)
         self._attach(name, folder, rows.schema, partition_by)
+        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
 
     def append_split(
         self, rows: DataFrame, tables: Mapping[str, tuple[Column, Sequence[str]]]
@@ -152,7 +171,12 @@ class Draft(Release):
         return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}").drop("table")
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], removed: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        removed: str | None = None,
+        partition_by: Sequence[str] = (),
     ) -> None:
         """Insert or replace rows by key, with one row per key. Null keys equal each other.
 
@@ -161,7 +185,7 @@ class Draft(Release):
         patch = rows.withColumn("_removed", F.col(removed) if removed else F.lit(False))
         columns = [column for column in rows.columns if column != removed]
         if name not in self:
-            self.replace(name, patch.where(~F.col("_removed")).select(*columns))
+            self.replace(name, patch.where(~F.col("_removed")).select(*columns), partition_by)
             return
         table = self._tables[name]
         patch = patch.select(*columns, F.lit(len(table.patches)).alias("_patch"), "_removed")
@@ -202,7 +226,7 @@ class Draft(Release):
     def publish(self) -> None:
         """Raises FileExistsError if another writer has published since this draft began."""
         content = {"number": self.number, "notes": self.notes, "tables": self._tables}
-        (self.root / "_releases").add_file(f"{self.number:010d}.json", json.dumps(content, default=asdict))
+        (self.root / "_releases").add_file(_release_name(self.number), json.dumps(content, default=asdict))
         logger.info("published release %d of %s", self.number, self.root)
 
     def _changes_by(self, write: Callable[[Draft], None]) -> dict:
@@ -225,7 +249,14 @@ class Draft(Release):
         self, name: str, folder: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> None:
         table = self._tables.get(name) or _Table(schema.jsonValue(), partition_by=partition_by)
-        self._tables[name] = replace(table, folders=[*table.folders, folder])
+        self._tables[name] = table = replace(table, folders=[*table.folders, folder], appends=table.appends + 1)
+        newest, carry = 1, table.appends
+        while carry % FOLDERS_PER_MERGE == 0:
+            newest, carry = newest + FOLDERS_PER_MERGE - 1, carry // FOLDERS_PER_MERGE
+        if newest > 1:
+            rows = self._scan(name, table.folders[-newest:]).select(*StructType.fromJson(table.schema).names)
+            merged = self._write(name, rows, table.partition_by)
+            self._tables[name] = replace(table, folders=[*table.folders[:-newest], merged])
 
 
 @contextmanager

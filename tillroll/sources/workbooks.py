@@ -2,6 +2,7 @@
 
 A sheet holds at most 1,048,576 rows, which bounds a task's memory. The result has the columns that
 the CSV readers return; a file that isn't a sound workbook comes out like one without a header.
+Each further sheet gives one row with its name in skipped_sheet.
 """
 
 import io
@@ -60,6 +61,9 @@ class _Workbook:
                 if cells:
                     yield [cells.get(index, "") for index in range(max(cells) + 1)]
 
+    def further_sheets(self) -> list[str]:
+        return [sheet.get("name", "") for sheet in self._find("workbook.xml", "{*}sheets/{*}sheet")[1:]]
+
     def _find(self, part: str, path: str) -> list[ElementTree.Element]:
         present = f"xl/{part}" in self._archive.namelist()
         return ElementTree.fromstring(self._archive.read(f"xl/{part}")).findall(path) if present else []
@@ -105,16 +109,20 @@ def _read_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for name, content in zip(batch["file_name"], batch["content"]):
             try:
-                rows = list(_Workbook(content.as_py()).rows())
+                workbook = _Workbook(content.as_py())
+                rows, skipped = list(workbook.rows()), workbook.further_sheets()
             except _DAMAGE:
-                rows = []
+                rows, skipped = [], []
             width = len(rows[0]) if rows else None
             fields = [row + [""] * (width - len(row)) for row in rows] or [None]
+            skipped_sheet = [None] * len(fields) + skipped
+            fields += [None] * len(skipped)
             sheet = {
                 "file_name": pa.repeat(name, len(fields)),
                 "is_header": [True] + [False] * (len(fields) - 1),
                 "header_fields": pa.repeat(pa.scalar(width, pa.int32()), len(fields)),
                 "fields": pa.array(fields, pa.list_(pa.string())),
+                "skipped_sheet": pa.array(skipped_sheet, pa.string()),
             }
             yield from pa.table(sheet).to_batches(max_chunksize=10_000)
 
@@ -125,6 +133,7 @@ def workbook_records(files: DataFrame) -> DataFrame:
     Whole numbers come out without a decimal point, and dates as yyyy-MM-dd HH:mm:ss.
     """
     rows = files.select(file_name().alias("file_name"), "content").mapInArrow(
-        _read_sheets, "file_name string, is_header boolean, header_fields int, fields array<string>"
+        _read_sheets,
+        "file_name string, is_header boolean, header_fields int, fields array<string>, skipped_sheet string",
     )
-    return rows.withColumn("record", F.to_json("fields"))
+    return rows.withColumn("record", F.coalesce("skipped_sheet", F.to_json("fields")))

@@ -1,5 +1,6 @@
 """Filling staging continuously, from a folder of exports or from the feed."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.plans.load import LOG_TABLE, append_exports
 from tillroll.schemas import STAGING_COLUMNS
 from tillroll.sources.exports import ExportFolder
+from tillroll.sources.files import SharedPath
 from tillroll.sources.store import Draft
 from tillroll.streaming.sink import keep_tables
 from tillroll.streaming.sources import read_file_names
@@ -30,13 +32,19 @@ def load_exports(
 
     def apply(draft: Draft, files: DataFrame) -> None:
         folder = ExportFolder(draft.spark, inbox)
-        # An empty file takes a place in a batch without being announced.
-        empty = folder.empty_files() if files.count() < files_per_batch else []
-        if empty:
-            files = files.unionByName(draft.spark.createDataFrame([(name,) for name in empty], files.schema))
-        if LOG_TABLE in draft:
-            files = files.join(draft.read(LOG_TABLE), "file_name", "left_anti")
-        append_exports(draft, folder, sorted({row.file_name for row in files.collect()}))
+
+        def not_logged(names: DataFrame) -> set[str]:
+            names = names.withColumn("stored_name", F.col("file_name"))
+            if LOG_TABLE in draft:
+                names = folder.with_true_names(names).join(draft.read(LOG_TABLE), "file_name", "left_anti")
+            return set(names.toArrow()["stored_name"].to_pylist())
+
+        names = not_logged(files)
+        # Empty and hidden files are never announced, so they are sought once the stream has caught up.
+        if files.count() < files_per_batch:
+            listed = pa.table({"file_name": pa.array(SharedPath(draft.spark, inbox).names(), pa.string())})
+            names.update(folder.passed_over(not_logged(draft.spark.createDataFrame(listed)) - names))
+        append_exports(draft, folder, sorted(names))
 
     # The stream only announces names, at most `files_per_batch` at a time; tasks read the contents.
     return keep_tables(read_file_names(spark, inbox, files_per_batch), location, apply, every)
@@ -56,7 +64,7 @@ def stage_feed(feed: DataFrame, location: str, every: str | None = None) -> Stre
             days = [row.sent_date for row in records.select("sent_date").distinct().collect()]
             staged = draft.read(FEED_TABLE).where(F.col("sent_date").isin(days))
             new = new.join(staged, "record_id", "left_anti")
-        draft.append_partitioned(FEED_TABLE, new, ["sent_date"])
+        draft.append(FEED_TABLE, new.hint("rebalance", "sent_date"), ["sent_date"])
 
     sent_date = F.col("sent_at").cast("date").alias("sent_date")
     dated = feed.select("record_id", "sent_at", sent_date, *STAGING_COLUMNS)
