@@ -4,6 +4,8 @@ Broadcasts are off, as they would be for tables far too large for one machine. S
 splitting of skewed joins, which is a second line of defence and must not be the only one.
 """
 
+from datetime import datetime
+
 import duckdb
 import pytest
 from pyspark.sql import Window
@@ -12,10 +14,11 @@ from pyspark.sql import functions as F
 from tests.awkward import write_tables
 from tests.event_log import shuffled_rows
 from tests.statements import STATEMENTS
-from tests.support import assert_as_stated
+from tests.support import assert_as_stated, staged
 from tillroll.catalogue import named_queries
 from tillroll.session import configured
 from tillroll.sources.tables import read_staging
+from tillroll.streaming import replay
 
 AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "16",
@@ -67,11 +70,11 @@ def lopsided_stages(spark, event_folder, hot_dir):
     Hot keys take their own way through a join, so the result is checked too where SQL can state it.
     """
 
-    def run(query) -> list[list[int]]:
+    def run(query, data_dir: str = hot_dir) -> list[list[int]]:
         def action() -> None:
-            result = query(spark, hot_dir)
+            result = query(spark, data_dir)
             if query in STATEMENTS:
-                assert_as_stated(result, hot_dir, STATEMENTS[query])
+                assert_as_stated(result, data_dir, STATEMENTS[query])
             else:
                 assert result.collect()
 
@@ -126,3 +129,15 @@ def test_a_plain_window_over_a_hot_key_is_noticed(lopsided_stages):
 )
 def test_no_task_gets_a_hot_key(lopsided_stages, name):
     assert lopsided_stages(named_queries()[name]) == []
+
+
+def test_no_task_gets_the_sales_of_a_hot_customer_product_and_day(lopsided_stages, tmp_path, monkeypatch):
+    def record(number: int) -> tuple:
+        customer = "7" if number % 3 else str(number)
+        row = staged(invoice_no="1" if number % 10_000 else "C1", customer_id=customer)
+        return (number, datetime(2024, 5, 1), *row)
+
+    # The replay then uses all shuffle partitions, as it would for a large feed.
+    monkeypatch.setattr(replay, "_ROWS_PER_STATE_PARTITION", 1)
+    folder = write_tables(tmp_path, {"transaction_feed": [record(number) for number in range(ROWS)]})
+    assert lopsided_stages(named_queries()["stream_quick_cancellations"], folder) == []

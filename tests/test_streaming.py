@@ -1,10 +1,15 @@
 """Streams under late arrivals, repeats and crashes. Their final results are in test_against_sql."""
 
-from datetime import datetime, timedelta
+import os
+import time
+from datetime import date, datetime, timedelta
+from functools import partialmethod
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.awkward import csv_text
 from tests.support import assert_as_stated, bag, frame, staged
@@ -17,6 +22,11 @@ from tillroll.streaming import customers, entities, ingest, monitors, sessions
 from tillroll.streaming.sources import read_deliveries
 
 
+def age(file: Path, days: int) -> None:
+    then = time.time() - days * 86_400
+    os.utime(file, (then, then))
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Lands rows in an inbox, runs a job until it has caught up, and gives its tables."""
@@ -38,31 +48,103 @@ def records(spark):
     return lambda *rows: frame(spark, [(next(ids), datetime(2024, 5, 1, 10), *row) for row in rows], FEED)
 
 
-@pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
+@pytest.fixture
+def crashing(monkeypatch):
+    """Runs a step twice and lets its batch fail, first just before it is published and then just after."""
+    publish = Draft.publish
+
+    def crash(draft: Draft, published: bool) -> None:
+        if published:
+            publish(draft)
+        raise OSError("made to fail")
+
+    def run(step) -> None:
+        for published in (False, True):
+            with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made to fail"):
+                patched.setattr(Draft, "publish", partialmethod(crash, published))
+                step()
+
+    return run
+
+
 @pytest.mark.parametrize(
     ("job", "table", "statement"),
     [
         (ingest.stage_feed, ingest.FEED_TABLE, "staged_feed"),
+        (monitors.monitor_quality, monitors.QUALITY_TABLE, "hourly_quality"),
         (monitors.track_hourly_revenue, monitors.REVENUE_TABLE, "hourly_country_revenue"),
+        (monitors.flag_quick_cancellations, monitors.ALERT_TABLE, "quick_cancellations"),
         (entities.track_invoices, entities.INVOICE_TABLE, "feed_invoice_totals"),
+        (entities.track_descriptions, entities.PRODUCT_TABLE, "feed_product_descriptions"),
+        (sessions.track_sessions, sessions.SESSION_TABLE, "order_sessions"),
+        (customers.track_measures, customers.MEASURES_TABLE, "current_rfm_measures"),
+        (customers.track_retention, customers.RETENTION_TABLE, "cohort_retention"),
     ],
-    ids=["append", "sums in a table", "sums in state"],
+    ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_a_crash_within_a_batch_loses_and_doubles_nothing(
-    spark, awkward_dir, deliver, monkeypatch, job, table, statement, published
+    spark, awkward_dir, tmp_path, deliver, crashing, job, table, statement
 ):
-    feed, publish = read_feed(spark, awkward_dir), Draft.publish
+    star = read_star(spark, awkward_dir)
+    rows = star.invoices if job is customers.track_retention else read_feed(spark, awkward_dir)
+    if job is customers.track_measures:
+        customers.seed_measures(star, str(tmp_path / "tables"))
+    tenth = F.pmod(F.hash(rows.columns[0]), F.lit(10))
 
-    def crash(draft: Draft) -> None:
-        if published:
-            publish(draft)
-        raise OSError("made to fail")
+    deliver(job, rows.where(tenth < 3))
+    crashing(lambda: deliver(job, rows.where(tenth.between(2, 6))))
+    result = deliver(job, rows).read(table).drop("exact_revenue", *sessions.WEEK_COLUMNS)
+    assert_as_stated(result, awkward_dir, statement)
 
-    deliver(job, feed.where("record_id < 1500"))
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made to fail"):
-        patched.setattr(Draft, "publish", crash)
-        deliver(job, feed.where("record_id between 1000 and 3500"))
-    assert_as_stated(deliver(job, feed).read(table).drop("exact_revenue"), awkward_dir, statement)
+
+def test_exports_load_once_across_a_crash_whatever_their_age(spark, tmp_path, crashing):
+    inbox, location = tmp_path / "inbox", str(tmp_path / "tables")
+    inbox.mkdir()
+
+    def land(number: str, days_old: int = 0) -> None:
+        (inbox / f"{number}.csv").write_text(csv_text([STAGING_COLUMNS, staged(invoice_no=number)]))
+        age(inbox / f"{number}.csv", days_old)
+        ingest.load_exports(spark, str(inbox), location).awaitTermination()
+
+    land("1")
+    crashing(lambda: land("2"))
+    land("3", days_old=365)
+    tables = Release(spark, location)
+    assert bag(tables.read(STAGING_TABLE).select("invoice_no")) == bag("123")
+    assert tables.read(LOG_TABLE).count() == 3
+
+
+def test_a_year_old_feed_file_is_staged(spark, tmp_path, deliver, records):
+    deliver(ingest.stage_feed, records(staged()))
+    records(staged(), staged()).coalesce(1).write.parquet(str(tmp_path / "inbox" / "old"))
+    for file in (tmp_path / "inbox" / "old").iterdir():
+        age(file, 365)
+    assert deliver(ingest.stage_feed, records(staged())).read(ingest.FEED_TABLE).count() == 4
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "rows"),
+    [
+        (sessions.track_sessions, sessions.SESSION_TABLE, 3),
+        (monitors.flag_quick_cancellations, monitors.ALERT_TABLE, 1),
+    ],
+    ids=["sessions", "cancellations"],
+)
+def test_a_record_that_is_months_late_reads_only_nearby_weeks(tmp_path, deliver, records, job, table, rows):
+    deliver(job, records(*(staged(invoice_date=f"2024-0{month}-15 10:00:00") for month in (1, 5, 9))))
+    late_week = (date(2024, 1, 15) - date(1970, 1, 1)).days // 7
+    files = (tmp_path / "tables").rglob("*week=*/*.parquet")
+    distant = {file: file.read_bytes() for file in files if not file.parent.name.endswith(f"={late_week}")}
+    assert len(distant) >= 2
+
+    # Spoiled on purpose, so that reading any of them would fail the batch.
+    for file in distant:
+        file.write_bytes(b"not parquet")
+    cancellation = staged(invoice_no="C1", invoice_date="2024-01-15 10:10:00")
+    tables = deliver(job, records(cancellation, staged(invoice_date="2024-01-15 10:20:00")))
+    for file, content in distant.items():
+        file.write_bytes(content)
+    assert tables.read(table).count() == rows
 
 
 def test_a_stream_that_has_lost_its_checkpoint_refuses_to_go_on(deliver, records, tmp_path):
@@ -73,14 +155,14 @@ def test_a_stream_that_has_lost_its_checkpoint_refuses_to_go_on(deliver, records
 
 
 def test_a_late_record_joins_two_sessions(deliver, records):
-    def at(time: str, invoice_no: str) -> tuple:
-        return staged(invoice_date=f"2024-05-01 {time}", invoice_no=invoice_no)
+    def at(clock: str, invoice_no: str) -> tuple:
+        return staged(invoice_date=f"2024-05-01 {clock}", invoice_no=invoice_no)
 
     apart = records(at("10:00:00", "1"), at("11:00:00", "1"), at("11:30:01", "2"))
     early = deliver(sessions.track_sessions, apart)
     assert early.read(sessions.SESSION_TABLE).count() == 3
     late = deliver(sessions.track_sessions, records(at("10:30:00", "3")))
-    assert bag(late.read(sessions.SESSION_TABLE)) == bag(
+    assert bag(late.read(sessions.SESSION_TABLE).drop(*sessions.WEEK_COLUMNS)) == bag(
         [
             ("7", datetime(2024, 5, 1, 10), datetime(2024, 5, 1, 11), 3, 2),
             ("7", datetime(2024, 5, 1, 11, 30, 1), datetime(2024, 5, 1, 11, 30, 1), 1, 1),
@@ -92,14 +174,15 @@ def test_a_session_may_last_for_weeks_and_grow_in_its_middle(deliver, records):
     moments = [datetime(2024, 5, 1) + timedelta(minutes=30 * step) for step in range(1200)]
 
     def at(*times: datetime):
-        return records(*(staged(invoice_date=str(time)) for time in times))
+        return records(*(staged(invoice_date=str(moment)) for moment in times))
 
     # The pause falls on a midnight at which one week ends and the next begins.
     pause = moments[48]
     early = deliver(sessions.track_sessions, at(*(moment for moment in moments if moment != pause)))
     assert early.read(sessions.SESSION_TABLE).count() == 2
     late = deliver(sessions.track_sessions, at(pause, moments[600]))
-    assert late.read(sessions.SESSION_TABLE).collect() == [("7", moments[0], moments[-1], 1201, 1)]
+    visits = late.read(sessions.SESSION_TABLE).drop(*sessions.WEEK_COLUMNS)
+    assert visits.collect() == [("7", moments[0], moments[-1], 1201, 1)]
 
 
 def test_an_older_invoice_moves_its_customer_and_leaves_no_stale_cohort(spark, deliver):
@@ -142,6 +225,7 @@ def test_streamed_exports_continue_a_batch_load_and_end_up_equal_to_one(spark, t
     land("1")
     load(spark, inbox, location)
     land("2", "3 & 4")
+    land("_hidden")
     (inbox / "empty.csv").touch()
     ingest.load_exports(spark, str(inbox), location, files_per_batch=2).awaitTermination()
     land("5")

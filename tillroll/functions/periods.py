@@ -12,6 +12,11 @@ def day_index(moment: str = "invoice_date") -> Column:
     return F.unix_date(F.col(moment).cast("date"))
 
 
+def week_index(moment: Column) -> Column:
+    """Weeks since 1970-01-01."""
+    return F.floor(F.unix_date(moment.cast("date")) / 7).cast("int")
+
+
 def month_index(moment: str = "invoice_date") -> Column:
     """Months since January of year 0."""
     return F.year(moment) * 12 + F.month(moment) - 1

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import line_amount, money
 from tillroll.functions.parsing import READERS, is_unreadable, typed
-from tillroll.functions.periods import day_index, hour_start
+from tillroll.functions.periods import day_index, hour_start, week_index
 from tillroll.functions.rules import (
     any_of,
     has,
@@ -18,9 +18,10 @@ from tillroll.functions.rules import (
     is_unpaid,
     is_write_off,
 )
+from tillroll.operators.grid_join import grid_join
 from tillroll.session import concurrently
 from tillroll.sources.store import Draft
-from tillroll.streaming.sink import first_deliveries, keep_tables, rereading, upserting, with_stored
+from tillroll.streaming.sink import first_deliveries, keep_tables, rereading, upserting, weeks_between, with_stored
 
 QUALITY_TABLE = "hourly_quality"
 REVENUE_TABLE = "hourly_country_revenue"
@@ -31,8 +32,8 @@ ALERT_TABLE = "quick_cancellations"
 ON_TIME = timedelta(hours=24)
 QUICK_CANCELLATION_DAYS = 1
 
-# The sales of one customer, product and day are spread over this many join keys.
-_SALTS = 8
+_TRADES = "sales_and_cancellations"
+_PURCHASE = ("customer_id", "stock_code")
 
 
 def monitor_quality(feed: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
@@ -86,32 +87,39 @@ def track_hourly_revenue(feed: DataFrame, location: str, every: str | None = Non
 def flag_quick_cancellations(feed: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Append an alert for each sale that its customer cancels within a day, whichever arrives first.
 
-    The two streams are joined by day as well, so a cancellation meets only that day's sales and
-    the previous day's, not the customer's whole history of the product.
+    The stream keeps no state. Sales and cancellations are stored by week, and a batch reads only the
+    weeks around its own records, both to recognise repeats and to find partners.
     """
-    purchase = ["customer_id", "stock_code"]
-    records = typed(feed, "quantity", "invoice_date").where(has(*purchase, "invoice_date"))
-    sales = first_deliveries(records.where(is_live() & (F.col("quantity") > 0))).select(
-        *purchase,
-        day_index().alias("day"),
-        F.pmod(F.hash("record_id"), F.lit(_SALTS)).alias("salt"),
-        F.col("record_id").alias("sale_record_id"),
-        F.col("invoice_date").alias("sold_at"),
+    relevant = is_cancelled() | (is_live() & (F.col("quantity") > 0))
+    records = typed(feed, "quantity", "invoice_date").where(has(*_PURCHASE, "invoice_date") & relevant)
+    trades = records.select(
+        "record_id",
+        *_PURCHASE,
+        "invoice_date",
+        is_cancelled().alias("cancels"),
+        week_index(F.col("invoice_date")).alias("week"),
     )
-    cancellations = (
-        first_deliveries(records.where(is_cancelled()))
-        .select(
-            *purchase,
-            F.explode(F.sequence(day_index() - QUICK_CANCELLATION_DAYS, day_index())).alias("day"),
-            F.col("record_id").alias("cancellation_record_id"),
-            F.col("invoice_date").alias("cancelled_at"),
-        )
-        .withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-    )
-    sold_at = F.col("sold_at")
-    alerts = (
-        sales.join(cancellations, [*purchase, "day", "salt"])
-        .where(F.col("cancelled_at").between(sold_at, sold_at + timedelta(days=QUICK_CANCELLATION_DAYS)))
-        .select("sale_record_id", "cancellation_record_id", *purchase, "sold_at", "cancelled_at")
+    return keep_tables(trades, location, _add_trades, every)
+
+
+def _add_trades(draft: Draft, batch: DataFrame) -> None:
+    moment, reach = F.col("invoice_date"), timedelta(days=QUICK_CANCELLATION_DAYS)
+    stored = batch.limit(0)
+    if _TRADES in draft:
+        weeks = weeks_between(batch, moment - reach, moment + reach)
+        stored = draft.read(_TRADES).where(F.array_contains(weeks, F.col("week")))
+    new = draft.append(_TRADES, batch.distinct().join(stored, "record_id", "left_anti"), ["week"])
+    near = stored.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)))
+
+    sales = near.where(~F.col("cancels")).select(*_PURCHASE, day_index(), "record_id", moment, "new")
+    days_reached = F.explode(F.sequence(day_index() - QUICK_CANCELLATION_DAYS, day_index()))
+    cancellations = near.where("cancels").select(*_PURCHASE, days_reached, "record_id", moment, "new")
+    pairs = grid_join(
+        sales.toDF(*_PURCHASE, "day", "sale_record_id", "sold_at", "new_sale"),
+        cancellations.toDF(*_PURCHASE, "day", "cancellation_record_id", "cancelled_at", "new_cancellation"),
+        [*_PURCHASE, "day"],
     )
-    return keep_tables(alerts, location, lambda draft, new: draft.append(ALERT_TABLE, new), every)
+    quick = F.col("cancelled_at").between(F.col("sold_at"), F.col("sold_at") + reach)
+    alerts = pairs.where(quick & (F.col("new_sale") | F.col("new_cancellation")))
+    columns = ["sale_record_id", "cancellation_record_id", *_PURCHASE, "sold_at", "cancelled_at"]
+    draft.append(ALERT_TABLE, alerts.select(columns))

@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.plans.load import LOG_TABLE
@@ -28,7 +27,7 @@ def stream_export_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     location = scratch_location(spark, "staging")
     replay_exports(read_export_archive(spark, data_dir), location)
-    return Release(spark, location).read(LOG_TABLE).withColumn("file_name", F.url_decode("file_name"))
+    return Release(spark, location).read(LOG_TABLE).drop("skipped_sheets")
 
 
 def stream_staging_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +87,8 @@ def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     A pause of more than 30 minutes starts a new session, and a late record can join two. Counting
     sessions keeps split orders from inflating frequency.
     """
-    return _replayed(read_feed(spark, data_dir), sessions.track_sessions, sessions.SESSION_TABLE)
+    visits = _replayed(read_feed(spark, data_dir), sessions.track_sessions, sessions.SESSION_TABLE)
+    return visits.drop(*sessions.WEEK_COLUMNS)
 
 
 def stream_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

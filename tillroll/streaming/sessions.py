@@ -4,6 +4,7 @@ Spark's session window needs a watermark to emit, or else rewrites every session
 Here records are counted per slot, a stretch of the clock as long as the gap. All records of a
 customer in one slot belong to one session, so sessions are merged from slots, of which the
 calendar allows a customer only so many, and a batch reworks only the sessions next to its own.
+Slots and sessions are stored by week, so a record that is months late costs the reading of its week.
 """
 
 from datetime import timedelta
@@ -13,13 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.parsing import typed
-from tillroll.functions.periods import day_index
+from tillroll.functions.periods import day_index, week_index
 from tillroll.functions.rules import has, is_live
 from tillroll.operators.lookup import lookup
+from tillroll.sources.scratch import materialize
 from tillroll.sources.store import Draft
-from tillroll.streaming.sink import cached, first_deliveries, keep_tables
+from tillroll.streaming.sink import cached, first_deliveries, keep_tables, weeks_between
 
 SESSION_TABLE = "order_sessions"
+# The weeks in which a session starts and ends. The table is divided by them.
+WEEK_COLUMNS = ("first_week", "last_week")
 
 # A record more than this many minutes after the customer's previous one starts a new session.
 GAP_MINUTES = 30
@@ -41,10 +45,6 @@ def _per_slot(spans: DataFrame, margin: int = 0) -> DataFrame:
     return spans.withColumn("slot", F.explode(slots))
 
 
-def _week(moment: Column) -> Column:
-    return F.floor(F.unix_date(moment.cast("date")) / 7)
-
-
 def _joined_per_week(spans: DataFrame) -> DataFrame:
     """Join the spans of one customer and `week` that are at most the gap apart."""
     start, opening = F.col("session_start"), F.col("opening")
@@ -71,26 +71,27 @@ def _merged(spans: DataFrame) -> DataFrame:
     weekly = spans.select(
         *_SESSION,
         F.when(F.col("stored"), F.array(start)).alias("stored_starts"),
-        F.explode(F.sequence(_week(start), _week(end))).alias("week"),
+        F.explode(F.sequence(week_index(start), week_index(end))).alias("week"),
     )
-    settled = _week(start - _GAP) == _week(end + _GAP)
+    settled = week_index(start - _GAP) == week_index(end + _GAP)
     sessions = _joined_per_week(_joined_per_week(weekly).withColumn("week", F.when(settled, F.col("week"))))
     return sessions.select(*_SESSION, F.array_except("stored_starts", F.array(start)).alias("absorbed"))
 
 
 def _stored_neighbours(draft: Draft, slots: DataFrame) -> DataFrame:
-    """The stored sessions that lie in or next to `slots`. Files of older sessions are skipped."""
-    reach = slots.agg(F.min("session_start") - _GAP).scalar()
-    recent = draft.read(SESSION_TABLE).where(F.col("session_end") >= reach)
-    return _per_slot(recent, margin=1).join(slots, _SLOT_KEY, "left_semi").select(*_SESSION).distinct()
+    """The stored sessions that lie in or next to `slots`. Only their weeks are read."""
+    weeks = weeks_between(slots, F.col("session_start") - _GAP, F.col("session_end") + _GAP)
+    near = draft.read(SESSION_TABLE).where(F.arrays_overlap(F.sequence(*WEEK_COLUMNS), weeks))
+    return _per_slot(near, margin=1).join(slots, _SLOT_KEY, "left_semi").select(*_SESSION).distinct()
 
 
 def _counted(draft: Draft, sessions: DataFrame) -> DataFrame:
-    """Sessions with their records and distinct invoices. Files of older activity are skipped."""
-    first_slot = sessions.agg(F.min(_slot("session_start"))).scalar()
-    activity = draft.read(_ACTIVITY).where(F.col("slot") >= first_slot)
+    """Sessions with their records and distinct invoices. Only the activity of their weeks is read."""
+    slots = materialize(_per_slot(sessions.select(*_SESSION)))
+    weeks = weeks_between(sessions, F.col("session_start"), F.col("session_end"))
+    activity = draft.read(_ACTIVITY).where(F.array_contains(weeks, F.col("week")))
     return (
-        lookup(activity, _per_slot(sessions.select(*_SESSION)), _SLOT_KEY)
+        lookup(activity, slots, _SLOT_KEY)
         .groupBy(*_SESSION)
         .agg(F.sum("records").alias("record_count"), F.count_distinct("invoice_no").alias("invoice_count"))
     )
@@ -98,13 +99,13 @@ def _counted(draft: Draft, sessions: DataFrame) -> DataFrame:
 
 def _add_records(draft: Draft, records: DataFrame) -> None:
     """Write the batch down per slot and invoice, then rework the sessions that its slots touch."""
-    activity = records.groupBy(*_SLOT_KEY, "invoice_no").agg(
+    activity = records.groupBy(*_SLOT_KEY, "invoice_no", "week").agg(
         F.count("*").alias("records"),
         F.min("invoice_date").alias("first_date"),
         F.max("invoice_date").alias("last_date"),
     )
-    slots = (
-        draft.append(_ACTIVITY, activity)
+    slots = materialize(
+        draft.append(_ACTIVITY, activity, ["week"])
         .groupBy(*_SLOT_KEY)
         .agg(F.min("first_date").alias("session_start"), F.max("last_date").alias("session_end"))
     )
@@ -115,14 +116,19 @@ def _add_records(draft: Draft, records: DataFrame) -> None:
     with cached(merged):
         absorbed = merged.select("customer_id", F.explode("absorbed").alias("session_start"))
         changes = _counted(draft, merged).unionByName(absorbed, allowMissingColumns=True)
-        marked = changes.withColumn("gone", ~has("session_end"))
-        draft.upsert(SESSION_TABLE, marked, ["customer_id", "session_start"], removed="gone")
+        weeks = dict(zip(WEEK_COLUMNS, (week_index(F.col("session_start")), week_index(F.col("session_end")))))
+        marked = changes.withColumns({**weeks, "gone": ~has("session_end")})
+        draft.upsert(SESSION_TABLE, marked, ["customer_id", "session_start"], "gone", WEEK_COLUMNS)
 
 
 def track_sessions(feed: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep each customer's sessions, so that an order split over invoices counts as one visit."""
     records = typed(feed, "invoice_date").where(is_live() & has("customer_id", "invoice_date"))
     slotted = first_deliveries(records).select(
-        "customer_id", "invoice_no", "invoice_date", _slot("invoice_date").alias("slot")
+        "customer_id",
+        "invoice_no",
+        "invoice_date",
+        _slot("invoice_date").alias("slot"),
+        week_index(F.col("invoice_date")).alias("week"),
     )
     return keep_tables(slotted, location, _add_records, every)

@@ -3,9 +3,11 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions.periods import week_index
 from tillroll.operators.frames import filter_by_keys
 from tillroll.session import configured
 from tillroll.sources.files import SharedPath
@@ -122,3 +124,12 @@ def with_stored(draft: Draft, name: str, partial: DataFrame, key: Sequence[str])
         return partial
     stored = filter_by_keys(draft.read(name), partial.select(*key).distinct(), key, "left_semi")
     return partial.unionByName(stored.select(*partial.columns))
+
+
+def weeks_between(rows: DataFrame, start: Column, end: Column) -> Column:
+    """The weeks that any row's span touches, as a literal array by which Spark can prune folders.
+
+    The calendar bounds its length.
+    """
+    weeks = rows.select(F.explode(F.sequence(week_index(start), week_index(end)))).distinct().collect()
+    return F.expr(f"array({', '.join(str(week) for (week,) in weeks)})").cast("array<int>")
