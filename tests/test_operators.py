@@ -14,6 +14,7 @@ from tillroll.operators import constraints
 from tillroll.operators.asof import asof_join
 from tillroll.operators.components import linked_groups
 from tillroll.operators.cooccurrence import frequent_pairs
+from tillroll.operators.grid_join import grid_join
 from tillroll.operators.itemsets import frequent_itemsets
 from tillroll.operators.lookup import fits_broadcast, lookup
 from tillroll.operators.mode import mode_per_key
@@ -212,3 +213,15 @@ def test_itemsets_equal_brute_force(spark, candidates_per_pass):
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         result = frequent_itemsets(members_of(spark, baskets), 12, candidates_per_pass)
     assert bag(result) == bag(entry for entry in counts.items() if entry[1] >= 12)
+
+
+def test_a_standing_order_of_fifteen_products_gives_all_its_subsets(spark):
+    found = frequent_itemsets(members_of(spark, [range(15)] * 3 + [[0, 99]]), 3).collect()
+    assert len({tuple(row["items"]) for row in found}) == len(found) == 2**15 - 1
+    assert {row.baskets for row in found if row["items"] != ["0"]} == {3}
+
+
+def test_a_grid_join_equals_a_plain_one(spark):
+    left = spark.range(300).selectExpr("if(id % 2 = 0, 0, nullif(id % 9, 8)) as key", "id as a")
+    right = spark.range(90).selectExpr("if(id % 3 = 0, 0, nullif(id % 13, 8)) as key", "id as b")
+    assert bag(grid_join(left, right, ["key"], rows_per_cell=7)) == bag(left.join(right, "key"))

@@ -1,15 +1,16 @@
 """Frequent itemsets of any size by count distribution (Agrawal and Shafer, TKDE 1996).
 
 FP-growth builds the tree of all baskets that hold an item in one task, which a best seller
-overflows. Here baskets stay where they are: each pass sends a bounded list of candidates to the
-tasks, which count them in bitmaps of one Arrow batch at a time, and only counts are shuffled.
+overflows. Here pairs are counted only where they occur. Larger candidates come from joins of the
+frequent sets one size below, and are counted where the baskets lie: each pass broadcasts a bounded
+block of them, tasks test it against bitmaps of one Arrow batch at a time, and only counts are shuffled.
 
 When `min_count` is a share of the baskets, the number of frequent sets doesn't grow with the data.
 At 0.5%, there are at most 200 frequent items for each item in the mean basket.
 """
 
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,19 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.cooccurrence import frequent_pairs
 from tillroll.operators.frames import spread, union_all
 from tillroll.operators.lookup import lookup
+from tillroll.session import concurrently
 from tillroll.sources.scratch import materialize
 
-# The most candidates that are broadcast at once. Further ones get further passes.
-CANDIDATES_PER_PASS = 2_000_000
-
-
-class _Candidates(NamedTuple):
-    """The sets that consist of a frequent `stem` and one of the `endings`."""
-
-    stem: list[str]
-    endings: list[str]
+# About the most candidates that are broadcast at once. Further ones get further passes.
+CANDIDATES_PER_PASS = 500_000
+# The 64-bit words of bitmap that a task intersects at once.
+_WORDS_AT_ONCE = 1 << 20
 
 
 def frequent_itemsets(
@@ -41,59 +39,42 @@ def frequent_itemsets(
     """
     supports = members.groupBy("item").agg(F.count("*").alias("baskets"))
     singles = materialize(supports.where(F.col("baskets") >= min_count))
-    lists = (
-        lookup(members, singles, ["item"], "left_semi")
-        .groupBy("basket")
-        .agg(F.collect_list("item").alias("items"))
-        .where(F.size("items") > 1)
+    members = lookup(members, singles, ["item"], "left_semi")
+    lists = members.groupBy("basket").agg(F.collect_list("item").alias("items"))
+    pair = F.array("low", "high").alias("items")
+    baskets, pairs = concurrently(
+        members.sparkSession,
+        lambda: spread(materialize(lists.select("items").where(F.size("items") > 2))),
+        lambda: materialize(frequent_pairs(members, min_count).select(pair, "baskets")),
     )
-    baskets = spread(materialize(lists.select("items")))
 
-    levels = [singles.select(F.array("item").alias("items"), "baskets")]
+    levels = [singles.select(F.array("item").alias("items"), "baskets"), pairs]
     while True:
-        passes = _in_passes(_next_candidates(levels[-1]), candidates_per_pass)
-        found = [_frequent_among(candidates, baskets, min_count) for candidates in passes]
-        if not found:
+        candidates = materialize(_next_candidates(levels[-1], size=len(levels)))
+        passes = math.ceil(candidates.count() / candidates_per_pass)
+        if not passes:
             return union_all(levels)
-        levels.append(union_all(found))
-
-
-def _next_candidates(level: DataFrame) -> Iterator[_Candidates]:
-    """A larger set can be frequent only if it unites two frequent ones that differ in the last item."""
-    prefix = F.slice("items", 1, F.size("items") - 1).alias("prefix")
-    last_items = F.sort_array(F.collect_list(F.element_at("items", -1))).alias("last_items")
-    families = level.groupBy(prefix).agg(last_items).where(F.size("last_items") > 1)
-    for family in families.toLocalIterator():
-        for place, item in enumerate(family.last_items[:-1]):
-            yield _Candidates([*family.prefix, item], family.last_items[place + 1 :])
-
-
-def _in_passes(candidates: Iterable[_Candidates], limit: int) -> Iterator[list[_Candidates]]:
-    """The candidates in lists that stand for at most `limit` sets each."""
-    current, size = [], 0
-    for stem, endings in candidates:
-        for start in range(0, len(endings), limit):
-            part = endings[start : start + limit]
-            if size + len(part) > limit:
-                yield current
-                current, size = [], 0
-            current.append(_Candidates(stem, part))
-            size += len(part)
-    if current:
-        yield current
-
-
-def _frequent_among(candidates: list[_Candidates], baskets: DataFrame, min_count: int) -> DataFrame:
-    """Count the candidates in one pass over the baskets."""
-    names = sorted({item for stem, endings in candidates for item in (*stem, *endings)})
-    number = {name: index for index, name in enumerate(names)}
-    shared = baskets.sparkSession.sparkContext.broadcast(
-        (
-            pa.array(names, pa.string()),
-            np.array([[number[item] for item in stem] for stem, _ in candidates], np.int32),
-            [np.array([number[item] for item in endings], np.int32) for _, endings in candidates],
-        )
-    )
+        blocks = (candidates.where(F.pmod(F.xxhash64("items"), F.lit(passes)) == block) for block in range(passes))
+        levels.append(union_all(_frequent_among(block, baskets, min_count) for block in blocks))
+
+
+def _next_candidates(level: DataFrame, size: int) -> DataFrame:
+    """The sets of one more item whose subsets of `size` items are all in `level`.
+
+    Each unites two sets that differ only in their last item. Its other subsets lack an earlier item.
+    """
+    split = level.select(F.slice("items", 1, size - 1), F.element_at("items", size))
+    united = split.toDF("prefix", "low").join(split.toDF("prefix", "high"), "prefix").where("low < high")
+    subsets = united.select(
+        F.concat("prefix", F.array("low", "high")).alias("candidate"), F.explode("prefix").alias("lacking")
+    ).select("candidate", F.array_remove("candidate", F.col("lacking")).alias("items"))
+    supported = subsets.join(level, "items", "left_semi").groupBy("candidate").count()
+    return supported.where(F.col("count") == size - 1).select(F.col("candidate").alias("items"))
+
+
+def _frequent_among(candidates: DataFrame, baskets: DataFrame, min_count: int) -> DataFrame:
+    """Count a bounded block of equally large candidates in one pass over the baskets."""
+    shared = baskets.sparkSession.sparkContext.broadcast(candidates.toArrow()["items"].combine_chunks())
 
     def holders(batch: pa.RecordBatch, items: pa.Array) -> np.ndarray:
         """Per item, one bit for each basket of the batch. A spare last row takes all other items."""
@@ -104,17 +85,17 @@ def _frequent_among(candidates: list[_Candidates], baskets: DataFrame, min_count
         return bitmaps
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, stems, endings = shared.value
-        totals = [np.zeros(len(ending), np.int64) for ending in endings]
+        sets = shared.value
+        items = sets.flatten().dictionary_encode()
+        numbers = items.indices.to_numpy().reshape(len(sets), -1 if len(sets) else 0)
+        totals = np.zeros(len(sets), np.int64)
         for batch in batches:
-            bitmaps = holders(batch, items)
-            for total, stem, ending in zip(totals, stems, endings):
-                with_all = bitmaps[ending] & np.bitwise_and.reduce(bitmaps[stem])
-                total += np.bitwise_count(with_all).sum(axis=1, dtype=np.int64)
-        counts = np.concatenate(totals)
-        sets = np.column_stack([stems.repeat(list(map(len, endings)), axis=0), np.concatenate(endings)])
-        seen = pa.FixedSizeListArray.from_arrays(items.take(sets[counts > 0].ravel()), sets.shape[1])
-        yield pa.record_batch({"items": seen.cast(pa.list_(pa.string())), "baskets": counts[counts > 0]})
+            bitmaps = holders(batch, items.dictionary)
+            step = max(1, _WORDS_AT_ONCE // bitmaps.shape[1] // max(1, numbers.shape[1]))
+            for first in range(0, len(sets), step):
+                with_all = np.bitwise_and.reduce(bitmaps[numbers[first : first + step]], axis=1)
+                totals[first : first + step] += np.bitwise_count(with_all).sum(axis=1, dtype=np.int64)
+        yield pa.record_batch({"items": sets, "baskets": totals}).filter(totals > 0)
 
     partial = baskets.mapInArrow(count, "items array<string>, baskets long")
     counted = partial.groupBy("items").agg(F.sum("baskets").alias("baskets"))
