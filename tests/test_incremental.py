@@ -6,7 +6,9 @@ from decimal import Decimal
 import pytest
 
 from tests.support import assert_as_stated, bag, frame, staged, star_from
+from tillroll.functions.rules import is_too_long
 from tillroll.incremental import merges, restatement
+from tillroll.quality.star_checks import audit, require_sound_keys
 from tillroll.schemas import FEED, STAR_TABLES
 from tillroll.sources.store import Draft, Release, publishing
 from tillroll.sources.tables import open_star, publish_stored_copy, read_feed, read_star
@@ -56,6 +58,35 @@ def test_an_undated_record_still_counts_when_its_invoice_gets_a_date(spark, loca
     assert draft.read("undated_invoices").isEmpty()
 
 
+def test_a_sound_star_stays_sound(spark, sample_dir):
+    location = publish_stored_copy(spark, sample_dir, *STAR_TABLES)
+    overlong = staged(invoice_no="N1", stock_code="S" * 21)
+    awkward = feed_of(spark, overlong, staged(invoice_no="N2", invoice_date="soon"), staged(customer_id="1" * 11))
+    feed = read_feed(spark, sample_dir).union(awkward.withColumn("record_id", awkward.record_id - 9))
+    merges.merge_deliveries(feed, location)
+
+    star = open_star(spark, location)
+    require_sound_keys(audit(star))
+    for name in ("products", "customers", "invoices"):
+        assert star.table(name).where(is_too_long(STAR_TABLES[name].key)).isEmpty()
+    quarantined = Release(spark, location).read(merges.QUARANTINED_RECORDS).where("record_id < 0")
+    assert bag(quarantined.select("reason")) == bag([("stock_code: too_long",), ("customer_id: too_long",)])
+
+
+def test_a_sale_waits_for_its_invoice_s_date_and_is_then_appended_once(spark, location):
+    feed = feed_of(spark, staged(invoice_no="N", invoice_date=None, quantity="5"), staged(invoice_no="N"))
+    last_id = max(row.line_id for row in open_star(spark, location).invoice_lines.collect())
+
+    def lines_after(delivery) -> list[tuple]:
+        merges.merge_deliveries(delivery, location)
+        lines = open_star(spark, location).invoice_lines.where("invoice_no = 'N'")
+        return sorted((row.line_id - last_id, row.quantity) for row in lines.collect())
+
+    assert lines_after(feed.where("record_id = 0")) == []
+    assert lines_after(feed.where("record_id = 1")) == lines_after(feed) == [(1, 5), (2, 1)]
+    assert Release(spark, location).read(merges.WAITING_LINES).isEmpty()
+
+
 def test_new_customers_without_a_country_are_reported(spark, location):
     feed = feed_of(spark, staged(customer_id="new", country=None), staged(customer_id="9", country=None))
     with publishing(spark, location) as draft:

@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import typed
-from tillroll.functions.rules import has, is_fact_line, is_live
+from tillroll.functions.rules import has, is_fact_line, is_live, is_usable
 from tillroll.operators.frames import union_all
+from tillroll.operators.lookup import lookup
 from tillroll.operators.mode import mode_per_key
 from tillroll.operators.ranking import with_row_number
 from tillroll.schemas import STAR_TABLES
 from tillroll.session import concurrently
 from tillroll.sources.scratch import materialize
 from tillroll.sources.store import Draft, Release, publishing
-from tillroll.star.normalise import header_values, line_values
+from tillroll.star.normalise import header_values, line_values, quarantined_rows
 from tillroll.star.writers import CUSTOMERS_WITHOUT_COUNTRY, UNDATED_INVOICES
 
 # Which feed record became which fact line. It is what keeps a record from being appended twice.
@@ -23,7 +24,14 @@ APPENDED_RECORDS = "appended_records"
 # The rows that the latest merge inserted or updated in each table that has a natural key.
 CHANGES = {name: f"{name}_changes" for name in ("products", "customers", "invoices")}
 
-MERGE_RECORDS = (APPENDED_RECORDS, *CHANGES.values())
+# Sales whose invoice has no date yet, and records with a key that is too long for the star.
+WAITING_LINES = "waiting_lines"
+QUARANTINED_RECORDS = "quarantined_records"
+
+MERGE_RECORDS = (APPENDED_RECORDS, WAITING_LINES, QUARANTINED_RECORDS, *CHANGES.values())
+
+# A note in each release: the fact table's newest folder, and the greatest line_id up to it.
+_LAST_LINE = "last_line"
 
 
 def _beside_stored(draft: Draft, name: str, incoming: DataFrame) -> DataFrame:
@@ -105,37 +113,80 @@ def merge_invoices(draft: Draft, feed: DataFrame) -> None:
     _apply_changes(draft, "invoices")
 
 
-def append_lines(draft: Draft, feed: DataFrame) -> DataFrame:
-    """Append the feed's sales that aren't in the fact table yet, and return them with their record_id.
-
-    line_id continues from the greatest stored one, without gaps, in order of record_id.
-    """
+def _new_sales(draft: Draft, feed: DataFrame) -> DataFrame:
+    """The feed's sales, with their record_id, that aren't in the fact table yet."""
     sold = typed(feed, "quantity", "unit_price").where(is_fact_line())
     sales = sold.select("record_id", *line_values()).distinct()
-    if APPENDED_RECORDS in draft:
-        # Ids rise over time, so this bound skips the files of all older deliveries.
-        recent = F.col("record_id") >= feed.agg(F.min("record_id")).scalar()
-        sales = sales.join(draft.read(APPENDED_RECORDS).where(recent), "record_id", "left_anti")
-    last_id = draft.read("invoice_lines").agg(F.coalesce(F.max("line_id"), F.lit(0))).first()[0]
+    if APPENDED_RECORDS not in draft:
+        return sales
+    # Ids rise over time, so this bound skips the files of all older deliveries.
+    recent = F.col("record_id") >= feed.agg(F.min("record_id")).scalar()
+    return sales.join(draft.read(APPENDED_RECORDS).where(recent), "record_id", "left_anti")
+
+
+def _last_line_id(draft: Draft) -> int:
+    """As the last append noted it, unless something else has written the fact table since."""
+    folder, line_id = draft.notes.get(_LAST_LINE, (None, None))
+    if folder == draft.folders("invoice_lines")[-1]:
+        return line_id
+    return draft.read("invoice_lines").agg(F.coalesce(F.max("line_id"), F.lit(0))).first()[0]
+
+
+def _append_numbered(draft: Draft, sales: DataFrame) -> DataFrame:
+    last_id = _last_line_id(draft)
     appended = with_row_number(sales, "number", ["record_id"]).select(
-        (F.col("number") + last_id).alias("line_id"), *sales.columns
+        (F.col("number") + last_id).alias("line_id"), "record_id", *STAR_TABLES["invoice_lines"].schema.names[1:]
     )
-    concurrently(
+    lines, _ = concurrently(
         draft.spark,
         lambda: draft.append("invoice_lines", appended.drop("record_id")),
         lambda: draft.append(APPENDED_RECORDS, appended.select("record_id", "line_id")),
     )
+    draft.notes[_LAST_LINE] = (draft.folders("invoice_lines")[-1], last_id + lines.count())
+    return appended
+
+
+def append_lines(draft: Draft, feed: DataFrame) -> DataFrame:
+    """Append the feed's sales that aren't in the fact table yet, and return them with their record_id.
+
+    line_id continues from the greatest stored one, without gaps, in order of record_id.
+    """
+    return _append_numbered(draft, _new_sales(draft, feed))
+
+
+def _merge_invoices_and_lines(draft: Draft, feed: DataFrame) -> DataFrame:
+    """Append only sales whose invoice has a date. The others wait for the merge that dates it."""
+    merge_invoices(draft, feed)
+    sales = _new_sales(draft, feed)
+    if WAITING_LINES in draft:
+        sales = sales.unionByName(draft.read(WAITING_LINES)).distinct()
+    sales, undated = materialize(sales), draft.read(UNDATED_INVOICES).select("invoice_no")
+    appended, _ = concurrently(
+        draft.spark,
+        lambda: _append_numbered(draft, lookup(sales, undated, ["invoice_no"], "left_anti")),
+        lambda: draft.replace(WAITING_LINES, lookup(sales, undated, ["invoice_no"], "left_semi")),
+    )
     return appended
 
 
+def _quarantine(draft: Draft, feed: DataFrame) -> None:
+    overlong = quarantined_rows(feed.where(is_live() & ~is_usable()).distinct())
+    draft.upsert(QUARANTINED_RECORDS, overlong, ["record_id"])
+
+
 def merge_deliveries(feed: DataFrame, star_location: str) -> DataFrame:
     """Merge a feed into all four tables of a published star, and publish them together.
 
+    A sound star stays sound. Records with an overlong key are quarantined, as by the migration, and a
+    sale waits until its invoice has a date. Every other sale brings its own product, invoice and customer.
+
     Returns how many rows each table has gained and how many were corrected.
     """
+    usable = feed.where(is_usable())
     with publishing(feed.sparkSession, star_location) as draft:
-        merges = (merge_products, merge_customers, merge_invoices, append_lines)
-        *_, appended = concurrently(draft.spark, *(partial(merge, draft, feed) for merge in merges))
+        merges = (merge_products, merge_customers, _merge_invoices_and_lines)
+        steps = [partial(_quarantine, draft, feed), *(partial(merge, draft, usable) for merge in merges)]
+        *_, appended = concurrently(draft.spark, *steps)
     changes = {name: draft.read(table) for name, table in CHANGES.items()}
     changes["invoice_lines"] = appended.withColumn("action", F.lit("inserted"))
     return union_all(

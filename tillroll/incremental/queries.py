@@ -54,7 +54,10 @@ def append_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into all four star tables in one release, and count what changed in each."""
+    """Merge the feed into all four star tables in one release, and count what changed in each.
+
+    Records with an overlong key are quarantined and sales of undated invoices wait, so no key breaks.
+    """
     location = publish_stored_copy(spark, data_dir, *STAR_TABLES)
     return merges.merge_deliveries(read_feed(spark, data_dir), location)
 

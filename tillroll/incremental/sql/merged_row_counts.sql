@@ -1,7 +1,8 @@
-WITH actions AS (
+WITH fitting AS MATERIALIZED ${fitting_feed}, actions AS (
+    WITH transaction_feed AS (SELECT * FROM fitting)
     SELECT table_name, action FROM ${merged_dimensions}
     UNION ALL SELECT 'invoices', action FROM ${merged_invoices}
-    UNION ALL SELECT 'invoice_lines', 'inserted' FROM ${appended_lines}
+    UNION ALL SELECT 'invoice_lines', 'inserted' FROM ${dated_new_lines}
 )
 SELECT table_name,
     count(*) FILTER (action = 'inserted') AS inserted_rows,
