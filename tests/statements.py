@@ -77,6 +77,7 @@ STATEMENTS = {
     plans.migrate_star_schema: "migrated_row_counts",
     plans.publish_analysis_marts: "mart_control_totals",
     plans.resume_stopped_migration: "row_counts_around_restart",
+    plans.publish_sql_catalog: "warehouse_row_counts",
     incremental.upsert_dimensions: "merged_dimensions",
     incremental.merge_invoices: "merged_invoices",
     incremental.append_invoice_lines: "appended_lines",

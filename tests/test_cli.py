@@ -46,6 +46,10 @@ def test_jobs_follow_one_another(spark, tmp_path, run):
     run("compact", "@star")
     assert run("tables", "@star").count("write_id") == scattered - 4
     assert "|revenue_trends|1|15.00|" in run("marts", "@star", "@marts")
+    assert "|revenue_trends|false|" in run("status", "@star", "@marts")
+    run("migrate", "@staging", "@star")
+    assert "|revenue_trends|true|" in run("status", "@star", "@marts")
+    assert "|revenue_trends|1|0|0|1|5.00|15.00|" in run("merge", "@feed", "@star", "--marts", "@marts")
     assert "|MUG|REDMUG|5|12.50|" in run("query", "top_products_by_revenue", "@star")
 
 

@@ -21,12 +21,15 @@ def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def revenue_trends(star: Star) -> DataFrame:
-    """Monthly revenue, its running total, and its growth on the previous month that had sales."""
+def revenue_trends(star: Star, totals: DataFrame | None = None) -> DataFrame:
+    """Monthly revenue, its running total, and its growth on the previous month that had sales.
+
+    `totals` are the star's `invoice_totals`, if they are at hand.
+    """
     months = Window.orderBy("period")
     revenue = F.col("revenue")
     return (
-        invoice_totals(star)
+        (invoice_totals(star) if totals is None else totals)
         .groupBy(month_index().alias("period"))
         .agg(*_sums("revenue"))
         .withColumns({"running": F.sum(revenue).over(months), "before": F.lag(revenue).over(months)})

@@ -27,10 +27,10 @@ LOWEST_SEGMENT = "Lost Customers"
 UNSCORED = "New"
 
 
-def _purchases(star: Star, *periods: Column) -> DataFrame:
+def _purchases(star: Star, *periods: Column, totals: DataFrame | None = None) -> DataFrame:
     """Per stored customer, and period if given: country and the measures of invoices with lines."""
     return (
-        invoice_totals(star)
+        (invoice_totals(star) if totals is None else totals)
         .select("*", *(period.alias("period") for period in periods))
         .groupBy("customer_id", *("period" for _ in periods))
         .agg(
@@ -77,9 +77,9 @@ def category(r_score: str = "r_score") -> Column:
     return first_label(floors, LOWEST_SEGMENT).alias("category")
 
 
-def segmented(star: Star, recent_scores_high: bool = False) -> DataFrame:
-    """Every buying customer with their spend and segment."""
-    scored = with_scores(_purchases(star).drop("country"), recent_scores_high=recent_scores_high)
+def segmented(star: Star, recent_scores_high: bool = False, totals: DataFrame | None = None) -> DataFrame:
+    """Every buying customer with their spend and segment. `totals` are `invoice_totals`, if at hand."""
+    scored = with_scores(_purchases(star, totals=totals).drop("country"), recent_scores_high=recent_scores_high)
     return scored.select("customer_id", "amount_spent", category())
 
 

@@ -16,6 +16,7 @@ _ARGUMENT_HELP = {
     "exports": "folder of CSV and .xlsx exports",
     "staging": "location of the staging table",
     "star": "location of the star schema",
+    "marts": "location of the marts",
     "feed": "Parquet files of delivered records",
     "source": "location of staging; for monthly-segments, of the star schema",
     "inbox": "folder in which new files land",
@@ -44,6 +45,8 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(argument, help=_ARGUMENT_HELP[argument])
         return options
 
+    create = command("create", commands.run_create, "output")
+    create.add_argument("--history", help="the star schema to start from")
     command("load", commands.run_load, "exports", "staging")
     command("profile", commands.run_profile, "staging", "output")
     command("migrate", commands.run_migrate, "staging", "star")
@@ -56,7 +59,9 @@ def _parser() -> argparse.ArgumentParser:
     command("extract", commands.run_extract, "source", "output", names=list(commands.EXTRACTS))
     command("predict", commands.run_predict, "star", "output")
 
-    command("merge", commands.run_merge, "feed", "star")
+    merge = command("merge", commands.run_merge, "feed", "star")
+    merge.add_argument("--marts", help="location of marts to bring up to date")
+    command("status", commands.run_status, "star", "marts")
     command("restate", commands.run_restate, "feed", "star", "output")
     stream = command("stream", commands.run_stream, "inbox", "output", names=["exports", *commands.STREAMS])
     stream.add_argument("--every", help='keep running, with a batch this often, such as "1 minute"')

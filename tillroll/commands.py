@@ -9,15 +9,16 @@ from tillroll.catalogue import named_queries
 from tillroll.incremental import merges, restatement
 from tillroll.plans import extracts
 from tillroll.plans.load import LOG_TABLE, load
-from tillroll.plans.marts import publish_marts, register_marts
+from tillroll.plans.marts import CONTROL_COLUMNS, holds_marts, publish_marts, register_marts, stale_marts
 from tillroll.plans.migrate import migrate
 from tillroll.plans.predictions import publish_predictions
 from tillroll.plans.profile import profile
 from tillroll.plans.refresh import refresh
-from tillroll.profiling.reports import offer_live_view
+from tillroll.plans.update import update
+from tillroll.plans.warehouse import create_warehouse, open_warehouse
 from tillroll.quality.reconciliation import revenue_reconciliation
 from tillroll.quality.star_checks import audit, require_sound_keys
-from tillroll.schemas import FEED, STAGING_TABLE, STAR_TABLES
+from tillroll.schemas import FEED, STAR_TABLES
 from tillroll.sources.store import Release, publishing
 from tillroll.sources.tables import open_feed, open_staging, open_star
 from tillroll.streaming import customers, entities, ingest, monitors, sessions
@@ -45,6 +46,11 @@ STREAMS = {
 }
 
 
+def run_create(spark: SparkSession, output: str, history: str | None) -> None:
+    """Start a warehouse: one location for staging, the star schema and the marts that follow it."""
+    create_warehouse(spark, output, open_star(spark, history) if history else None)
+
+
 def run_load(spark: SparkSession, exports: str, staging: str) -> DataFrame:
     """Replace staging with the CSV and .xlsx files of a folder.
 
@@ -101,9 +107,20 @@ def run_predict(spark: SparkSession, star: str, output: str) -> DataFrame:
     return publish_predictions(spark, star, output)
 
 
-def run_merge(spark: SparkSession, feed: str, star: str) -> DataFrame:
-    """Merge deliveries into a published star schema. Repeating it changes nothing."""
-    return merges.merge_deliveries(open_feed(spark, feed), star)
+def run_merge(spark: SparkSession, feed: str, star: str, marts: str | None) -> DataFrame:
+    """Merge deliveries into a published star schema. Repeating it changes nothing.
+
+    Marts at the star's own location, or at the one given, follow, and their changes are shown.
+    """
+    marts = marts or (star if holds_marts(Release(spark, star)) else None)
+    records = open_feed(spark, feed)
+    return update(records, star, marts) if marts else merges.merge_deliveries(records, star)
+
+
+def run_status(spark: SparkSession, star: str, marts: str) -> DataFrame:
+    """Show which marts are stale, because the star has changed since they were made."""
+    stale = stale_marts(Release(spark, star), Release(spark, marts))
+    return spark.createDataFrame([(name, name in stale) for name in CONTROL_COLUMNS], "mart string, stale boolean")
 
 
 def run_restate(spark: SparkSession, feed: str, star: str, output: str) -> DataFrame:
@@ -142,12 +159,9 @@ def run_query(spark: SparkSession, name: str, data: str, save: str | None) -> Da
 def run_sql(spark: SparkSession, location: str, statement: str) -> DataFrame:
     """Run Spark SQL on the tables published at a location.
 
-    Where staging is among them, the view non_cancelled_orders is there too.
+    Staging brings the view non_cancelled_orders, and the star rfm_segmented and cohort_retention.
     """
-    release = Release(spark, location)
-    release.create_views()
-    if STAGING_TABLE in release:
-        offer_live_view(release.read(STAGING_TABLE))
+    open_warehouse(spark, location)
     return spark.sql(statement)
 
 

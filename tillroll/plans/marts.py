@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analysis import cohorts, products, revenue, rfm
+from tillroll.analysis.sales import invoice_totals
 from tillroll.functions.money import money, total
 from tillroll.operators.frames import union_all
 from tillroll.schemas import Star
 from tillroll.session import concurrently
+from tillroll.sources.scratch import materialize
 from tillroll.sources.store import Draft, Release, publishing
-from tillroll.sources.tables import open_star
+from tillroll.sources.tables import open_star, star_state
 
 # Each mart with the column whose sum lets a reader check that they have all of it.
 CONTROL_COLUMNS = {
@@ -20,25 +22,58 @@ CONTROL_COLUMNS = {
     "revenue_trends": "monthly_revenue",
 }
 
+MART_KEYS = {
+    "top_products_by_revenue": ["stock_code"],
+    "rfm_segmented": ["customer_id"],
+    "rfm_segment_summary": ["category"],
+    "cohort_retention": ["cohort", "month_number"],
+    "revenue_trends": ["month"],
+}
+
 MART_VIEWS = ("rfm_segmented", "cohort_retention")
 
+# A note in each release: by mart, the `star_state` that it was made from.
+_MADE_FROM = "marts_made_from"
+
 
 def write_marts(draft: Draft, star: Star) -> None:
-    """Write the five marts side by side. The summary is taken from the written segments."""
+    """Write the five marts side by side. Lines are summed by invoice once, for the segments and the trend."""
 
-    def write_segments() -> None:
-        segments = draft.replace("rfm_segmented", rfm.segmented(star))
+    def write_segments(totals: DataFrame) -> None:
+        segments = draft.replace("rfm_segmented", rfm.segmented(star, totals=totals))
         draft.replace("rfm_segment_summary", rfm.segment_summary(segments))
 
+    def write_from_totals() -> None:
+        totals = materialize(invoice_totals(star).select("customer_id", "invoice_date", "revenue"))
+        concurrently(
+            draft.spark,
+            lambda: write_segments(totals),
+            lambda: draft.replace("revenue_trends", revenue.revenue_trends(star, totals)),
+        )
+
     concurrently(
         draft.spark,
-        write_segments,
+        write_from_totals,
         lambda: draft.replace("top_products_by_revenue", products.top_products_by_revenue(star)),
         lambda: draft.replace("cohort_retention", cohorts.cohort_retention(star.invoices)),
-        lambda: draft.replace("revenue_trends", revenue.revenue_trends(star)),
     )
 
 
+def note_source(draft: Draft, state: str) -> None:
+    """Record which state of the star the draft's marts reflect."""
+    draft.notes[_MADE_FROM] = dict.fromkeys(CONTROL_COLUMNS, state)
+
+
+def holds_marts(release: Release) -> bool:
+    return all(name in release for name in CONTROL_COLUMNS)
+
+
+def stale_marts(star: Release, marts: Release) -> list[str]:
+    """The marts that are missing, or were made from another state of the star than the present one."""
+    state, made_from = star_state(star), marts.notes.get(_MADE_FROM, {})
+    return [name for name in CONTROL_COLUMNS if name not in marts or made_from.get(name) != state]
+
+
 def control_totals(marts: Release) -> DataFrame:
     """Row count and control total of each mart as written."""
     return union_all(
@@ -54,6 +89,7 @@ def control_totals(marts: Release) -> DataFrame:
 def publish_marts(spark: SparkSession, star_location: str, mart_location: str) -> DataFrame:
     """Replace the marts together, offer the customer marts as SQL views, and return control totals."""
     with publishing(spark, mart_location) as draft:
+        note_source(draft, star_state(Release(spark, star_location)))
         write_marts(draft, open_star(spark, star_location))
     draft.create_views(*MART_VIEWS)
     return control_totals(draft)

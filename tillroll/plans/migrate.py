@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.incremental.merges import MERGE_RECORDS
 from tillroll.operators.frames import row_counts
+from tillroll.plans.marts import holds_marts, note_source, write_marts
 from tillroll.quality.star_checks import audit, require_sound_keys
 from tillroll.session import concurrently
 from tillroll.sources.store import Draft, publishing
-from tillroll.sources.tables import fingerprint, staging_folders, staging_in, star_of
+from tillroll.sources.tables import fingerprint, staging_folders, staging_in, star_of, star_state
 from tillroll.star.writers import WRITERS
 
 AUDIT_TABLE = "constraint_audit"
@@ -50,8 +51,12 @@ def migrate(
 
     `stop_before` is asked before each table, for instance whether a maintenance window has closed.
     After a stop or a crash the next run keeps the finished tables, unless staging has changed.
+    Marts that are published at the star's own location are replaced along with it.
     """
     folders = staging_folders(spark, staging_location)
     with publishing(spark, star_location) as draft:
         write_star(draft, staging_in(spark, folders), fingerprint(spark, *folders), stop_before)
+        if holds_marts(draft):
+            write_marts(draft, star_of(draft))
+            note_source(draft, star_state(draft))
     return row_counts(star_of(draft).tables())

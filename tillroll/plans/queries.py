@@ -11,10 +11,20 @@ from tillroll.plans.marts import publish_marts
 from tillroll.plans.migrate import MigrationStopped, migrate
 from tillroll.plans.profile import profile
 from tillroll.plans.refresh import refresh
+from tillroll.plans.update import update
+from tillroll.plans.warehouse import SQL_NAMES, create_warehouse, open_warehouse, replace_staging
 from tillroll.schemas import STAR_TABLES
 from tillroll.sources.exports import unpack_archive
 from tillroll.sources.scratch import materialize, scratch_location
-from tillroll.sources.tables import open_star, publish_stored_copy, read_export_archive, staging_path
+from tillroll.sources.tables import (
+    open_star,
+    publish_stored_copy,
+    read_export_archive,
+    read_feed,
+    read_staging,
+    read_star,
+    staging_path,
+)
 
 
 def _unpacked_exports(spark: SparkSession, data_dir: str) -> str:
@@ -85,3 +95,34 @@ def resume_stopped_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     stopped = materialize(published_counts("stopped"))
     migrate(spark, staging, location)
     return stopped.unionByName(published_counts("finished"))
+
+
+def refresh_marts_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the marts of a copy of the stored star, merge the feed, and report how each mart changed.
+
+    Rows are compared by the mart's key. Closed months, old cohorts and the segments of customers
+    who bought nothing new can all change.
+    """
+    star, marts = publish_stored_copy(spark, data_dir, *STAR_TABLES), scratch_location(spark, "marts")
+    publish_marts(spark, star, marts)
+    return update(read_feed(spark, data_dir), star, marts)
+
+
+def publish_sql_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a new session counts under each SQL name of a warehouse, as it is created, loaded and migrated.
+
+    The warehouse starts with the stored star and no staging rows. Each reader knows only its location.
+    """
+    location = scratch_location(spark, "warehouse")
+
+    def counts(moment: str) -> list[tuple]:
+        reader = spark.newSession()
+        open_warehouse(reader, location)
+        return [(moment, *row) for row in row_counts({name: reader.table(name) for name in SQL_NAMES}).collect()]
+
+    create_warehouse(spark, location, read_star(spark, data_dir))
+    seen = counts("created")
+    replace_staging(read_staging(spark, data_dir), location)
+    seen += counts("loaded")
+    migrate(spark, location, location)
+    return spark.createDataFrame(seen + counts("migrated"), "moment string, relation_name string, row_count long")

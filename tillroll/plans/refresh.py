@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.load import write_staging
-from tillroll.plans.marts import MART_VIEWS, write_marts
+from tillroll.plans.marts import MART_VIEWS, note_source, write_marts
 from tillroll.plans.migrate import write_star
 from tillroll.plans.profile import write_profile
 from tillroll.profiling.reports import offer_live_view
 from tillroll.schemas import STAGING_TABLE
 from tillroll.sources.store import publishing
-from tillroll.sources.tables import fingerprint, star_of
+from tillroll.sources.tables import fingerprint, star_of, star_state
 
 
 def refresh(spark: SparkSession, export_folder: str, output_folder: str) -> DataFrame:
@@ -25,6 +25,7 @@ def refresh(spark: SparkSession, export_folder: str, output_folder: str) -> Data
         draft.once(run, "profile", lambda stage: write_profile(stage, staging))
         draft.once(run, "migrate", lambda stage: write_star(stage, staging, run))
         draft.once(run, "marts", lambda stage: write_marts(stage, star_of(stage)))
+        note_source(draft, star_state(draft))
     offer_live_view(staging)
     draft.create_views(*MART_VIEWS)
     return draft.read("rfm_segment_summary")

@@ -6,6 +6,7 @@ stored_invoices and stored_invoice_lines. A location at which the jobs have publ
 star can stand in for a data folder.
 """
 
+import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -106,6 +107,14 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     return files.agg(F.hex(digest)).first()[0] or "empty"
 
 
+def star_state(folder: Release) -> str:
+    """A short text that changes whenever the star does, be it published or stored as plain files."""
+    if not folder.number:
+        return fingerprint(folder.spark, *(table_path(str(folder.root), f"stored_{name}") for name in STAR_TABLES))
+    writes = (path.removeprefix(str(folder.root)) for name in STAR_TABLES for path in folder.folders(name))
+    return hashlib.sha256(" ".join(writes).encode()).hexdigest()[:16]
+
+
 def _checked_star(read: Callable[[str], DataFrame]) -> Star:
     tables = {name: require_schema(name, read(name), spec.schema) for name, spec in STAR_TABLES.items()}
     return Star.of(**tables)
