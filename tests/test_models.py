@@ -207,6 +207,7 @@ def test_the_scorecard_shows_the_baselines_as_worked_out_by_hand(spark, sample_d
     )
 
     assert len(card) == 5 and card.beats_baseline.all()
+    assert card.bias.customer_spend < -abs(card.expected_bias.customer_spend)
     assert (card.baseline_error * card.cases).customer_spend == pytest.approx(change.abs().sum())
     assert ((1 - card.baseline_error) * card.cases).offers == pytest.approx(len(hits))
 
@@ -215,7 +216,7 @@ def test_published_predictions_look_past_the_latest_invoice(spark, young_dir, tm
     counts = dict(publish_predictions(spark, young_dir, str(tmp_path)).collect())
     revenue = Release(spark, tmp_path).read("daily_revenue")
     assert set(counts) == set(MODELS) and all(counts.values())
-    assert revenue.columns == ["country", "sale_date", "forecast_revenue"]
+    assert revenue.columns == ["country", "sale_date", "forecast_revenue", "expected_revenue"]
     assert min(row.sale_date for row in revenue.collect()) == date(2024, 4, 1)
 
 
@@ -246,9 +247,24 @@ def test_planted_invoices_rank_high_for_the_right_reason(spark):
 
 def test_best_scale_is_the_weighted_median_ratio(spark):
     rows = [("a", 1.0, 0.0), ("a", 1.0, 90.0), ("a", 10.0, 7.0), ("a", 0.0, 5.0), ("b", 2.0, 0.0)]
+    rows += [("large", 3.0, 15.0), ("small", 1000.0, 1.0), ("negative", 1.0, -4.0)]
     examples = frame(spark, rows, "group string, estimate double, actual double")
     scales = best_scale(examples, F.col("estimate"), F.col("actual"), ["group"])
-    assert bag(scales) == bag([("a", 0.7), ("b", 0.01)])
+    expected = {"a": (0.7, 97 / 12), "b": (0, 0), "large": (5, 5), "small": (0.001, 0.001), "negative": (0, 0)}
+    assert {group: pytest.approx((*found,), rel=0.003) for group, *found in scales.collect()} == expected
+
+
+def test_the_oldest_weeks_teach_the_revenue_forecast_too(spark):
+    # Revenue grew by a tenth each week for a year, and has been flat for the last 36 weeks.
+    weeks = range(88)
+    star = star_from(
+        spark,
+        customers=[("7", "Norland")],
+        invoices=[(str(week), datetime(2022, 1, 3) + timedelta(weeks=week), "7") for week in weeks],
+        invoice_lines=[(week, str(week), "MUG", round(100 * 1.1 ** min(week, 52)), Decimal(1)) for week in weeks],
+    )
+    days = forecasts.daily_revenue(star, held_out_days=0).toPandas()
+    assert days.expected_revenue.sum() > 1.05 * days.forecast_revenue.sum() > 0
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "young_dir", "empty_dir"])

@@ -1,5 +1,6 @@
 """What the forecasts share: the held-out days, the season, and calibration on earlier periods."""
 
+import json
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -16,8 +17,8 @@ _SEASON_BASE_WEEKS = 8
 # Added to both weekly invoice counts, so that a thin history shows no season.
 _SEASON_PRIOR = 10
 
-# Scales are sought in hundredths, up to this factor.
-_MAX_SCALE = 3
+# Scales are sought in steps of one part in this many, however large or small they are.
+_SCALE_STEPS = 200
 
 
 class History(NamedTuple):
@@ -30,6 +31,10 @@ class History(NamedTuple):
         """An invoice's age in whole weeks at the cutoff. The first week after it is -1."""
         return F.floor((self.cutoff - day_index()) / 7)
 
+    def origins(self, step: int) -> range:
+        """Every `step` weeks from the cutoff back to the first day, in weeks before the cutoff."""
+        return range(0, max(0, self.cutoff - self.first_day) // 7 + 1, step)
+
     def weekday(self, moment: str = "invoice_date") -> Column:
         """A day's place in its week, from 0 to 6. Weeks start on the day after the cutoff."""
         return F.pmod(day_index(moment) - self.cutoff - 1, F.lit(7))
@@ -58,26 +63,28 @@ def season(invoices: DataFrame, history: History, origins: Sequence[int], weeks:
         base = sum(counts.get(then + n, 0) for n in range(_SEASON_BASE_WEEKS)) / _SEASON_BASE_WEEKS
         return math.sqrt((counts.get(then - week, 0) + _SEASON_PRIOR) / (base + _SEASON_PRIOR))
 
-    factors = [[factor(origin, week + 1) for week in range(weeks)] for origin in origins]
-    by_origin = F.map_from_arrays(F.lit(list(origins)), F.lit(factors))
-    return by_origin[F.col("origin")][F.col("week_number") - 1]
+    factors = {origin: [factor(origin, week + 1) for week in range(weeks)] for origin in origins}
+    by_origin = F.from_json(F.lit(json.dumps(factors)), "map<string, array<double>>")
+    return by_origin[F.col("origin").cast("string")][F.col("week_number") - 1]
 
 
 def best_scale(examples: DataFrame, estimate: Column, actual: Column, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, the `scale` of positive estimates that gives the least total absolute error.
+    """Per group, the `scale` of positive estimates with the least absolute error, and the `mean_scale` without bias.
 
-    That is the median of actual over estimate, weighted by the estimate. It is read from a
-    histogram of fixed size, so the examples are never sorted.
+    The first is the median of actual over estimate, weighted by the estimate. It is read from a
+    histogram with logarithmic steps and one for 0 or less, so the examples are never sorted.
     """
-    hundredths = F.greatest(F.lit(1), F.least(F.round(100 * actual / estimate), F.lit(100 * _MAX_SCALE)))
+    ratio = F.zeroifnull(F.exp(F.round(F.ln(actual / estimate) * _SCALE_STEPS) / _SCALE_STEPS))
     group = Window.partitionBy(*by)
     past_middle = 2 * F.sum("weight").over(group.orderBy("scale")) >= F.sum("weight").over(group)
     return (
         examples.where(estimate > 0)
-        .groupBy(*by, (hundredths / 100).alias("scale"))
-        .agg(F.sum(estimate).alias("weight"))
+        .groupBy(*by, ratio.alias("scale"))
+        .agg(F.sum(estimate).alias("weight"), F.sum(F.greatest(actual, F.lit(0))).alias("actual"))
         .withColumn("past_middle", past_middle)
-        .where("past_middle")
         .groupBy(*by)
-        .agg(F.min("scale").alias("scale"))
+        .agg(
+            F.min(F.when(F.col("past_middle"), F.col("scale"))).alias("scale"),
+            (F.sum("actual") / F.sum("weight")).alias("mean_scale"),
+        )
     )

@@ -24,11 +24,13 @@ TRAINING_PERIODS = 4
 _SHORT_MEMORY, _LONG_MEMORY = 90, 365
 # Days added to a customer's age, so that one fresh invoice isn't taken for a daily habit.
 _AGE_PRIOR = 60
+# Stands for a learned scale of 0, so that predictions of nothing still rank the customers.
+_NEXT_TO_NOTHING = 1e-12
 
 _FEATURES = ("idle_days", "age_days", "invoices", "recent_invoices", "faded_invoices", "spend")
 
 
-def _snapshots(star: Star, held_out_days: int) -> DataFrame:
+def _snapshots(star: Star, held_out_days: int, training_periods: int) -> DataFrame:
     """One row per customer and period; period 0 starts after the cutoff, the others before it."""
     history = hold_out(star.invoices, held_out_days)
     # A young history is trained on shorter periods rather than on none.
@@ -44,7 +46,7 @@ def _snapshots(star: Star, held_out_days: int) -> DataFrame:
     exposure = _LONG_MEMORY * -F.expm1(-(F.max(age) + _AGE_PRIOR) / _LONG_MEMORY)
     return materialize(
         invoice_totals(star, how="left")
-        .withColumn("period", F.explode(F.lit(list(range(TRAINING_PERIODS + 1)))))
+        .withColumn("period", F.explode(F.lit(list(range(training_periods + 1)))))
         .withColumn("age", history.cutoff - F.col("period") * length - day_index())
         .where(age >= -horizon)
         .groupBy("customer_id", "period")
@@ -79,23 +81,34 @@ def _learn_probability(examples: DataFrame) -> Column:
     return 1 / (1 + F.exp(-log_odds - model.intercept))
 
 
-def repeat_purchase(star: Star, held_out_days: int = HORIZON_DAYS) -> DataFrame:
-    """Each customer's chance of another invoice within the horizon, and whether there was one."""
-    snapshots = _snapshots(star, held_out_days)
+def repeat_purchase(
+    star: Star, held_out_days: int = HORIZON_DAYS, training_periods: int = TRAINING_PERIODS
+) -> DataFrame:
+    """Each customer's chance of another invoice within the horizon, and whether there was one.
+
+    Each customer gives at most one labelled example for each of the latest `training_periods` horizons.
+    """
+    snapshots = _snapshots(star, held_out_days, training_periods)
     probability = _learn_probability(snapshots.where("period > 0")).alias("probability")
     return snapshots.where("period = 0").select("customer_id", probability, "bought_again")
 
 
-def spend_forecast(star: Star, held_out_days: int = HORIZON_DAYS) -> DataFrame:
+def spend_forecast(
+    star: Star, held_out_days: int = HORIZON_DAYS, training_periods: int = TRAINING_PERIODS
+) -> DataFrame:
     """Each customer's spend within the horizon: before the cutoff, after it, and as predicted.
 
-    The prediction is their usual rate of spending times their chance of returning, scaled to the
-    least absolute error. It is thus a typical spend; the predictions add up to less than the mean.
+    Their usual rate of spending times their chance of returning is scaled in two ways. predicted_spend
+    has the least absolute error and is thus a typical spend; expected_spend aims at the right total.
     """
-    snapshots = _snapshots(star, held_out_days)
+    snapshots = _snapshots(star, held_out_days, training_periods)
     examples = snapshots.where("period > 0")
-    expected = _learn_probability(examples) * F.greatest("usual_spend", F.lit(0.0))
-    scale = best_scale(examples, expected, F.col("actual_spend")).first().scale or 1.0
+    estimate = _learn_probability(examples) * F.greatest("usual_spend", F.lit(0.0))
+    scale, mean_scale = best_scale(examples, estimate, F.col("actual_spend")).fillna(1.0).first()
     return snapshots.where("period = 0").select(
-        "customer_id", "previous_spend", "actual_spend", (expected * scale).alias("predicted_spend")
+        "customer_id",
+        "previous_spend",
+        "actual_spend",
+        (estimate * (scale or _NEXT_TO_NOTHING)).alias("predicted_spend"),
+        (estimate * mean_scale).alias("expected_spend"),
     )

@@ -1,11 +1,9 @@
 """Four-week forecasts of each product's units and each country's daily revenue.
 
-Both are made from several origins, counted in weeks before the cutoff. The earlier origins, whose
-outcomes are known by the cutoff, fit the model; origin 0 is the forecast.
+Both are made from origins four weeks apart, counted back from the cutoff through the whole history. The
+earlier origins, whose outcomes are known by the cutoff, fit the model; origin 0 is the forecast.
 """
 
-from collections.abc import Sequence
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -20,9 +18,6 @@ from tillroll.sources.scratch import materialize
 
 HORIZON_WEEKS = 4
 
-_DEMAND_ORIGINS = (0, 4, 8, 12)
-_REVENUE_ORIGINS = (0, 4, 8, 12, 16, 20, 24)
-
 # What is left of a week's weight one week later, in the fast, middling and slow average of demand.
 _DECAYS = (0.5, 0.8, 0.95)
 
@@ -32,9 +27,10 @@ _LEVEL_WEEKS = 7
 _WEEKDAY_PRIOR = 200
 
 
-def _seen_from(series: DataFrame, origins: Sequence[int]) -> DataFrame:
-    """Rows with `weeks_ago` once per origin, with their `age` in weeks at that origin."""
-    repeated = series.withColumn("origin", F.explode(F.lit(list(origins))))
+def _seen_from_origins(series: DataFrame) -> DataFrame:
+    """Rows with `weeks_ago` once for each origin that knows or forecasts them, with their `age` in weeks then."""
+    earliest = F.greatest(F.col("weeks_ago") + HORIZON_WEEKS, F.lit(0))
+    repeated = series.withColumn("origin", F.explode(F.sequence(F.lit(0), earliest, F.lit(HORIZON_WEEKS))))
     return repeated.withColumn("age", F.col("weeks_ago") - F.col("origin"))
 
 
@@ -60,7 +56,7 @@ def product_demand(star: Star, held_out_days: int = 7 * HORIZON_WEEKS) -> DataFr
     age = F.col("age")
     averages = [total(F.log1p("units") * (1 - decay) * F.pow(decay, age), age >= 0) for decay in _DECAYS]
     products = materialize(
-        _seen_from(weekly, _DEMAND_ORIGINS)
+        _seen_from_origins(weekly.repartition("stock_code"))
         .groupBy("stock_code", "origin")
         .agg(
             F.array(*averages).alias("averages"),
@@ -70,7 +66,7 @@ def product_demand(star: Star, held_out_days: int = 7 * HORIZON_WEEKS) -> DataFr
         .where(age >= 0)
     )
     weeks = products.select("*", F.inline("outcomes")).withColumn(
-        "season", season(star.invoices, history, _DEMAND_ORIGINS, HORIZON_WEEKS)
+        "season", season(star.invoices, history, history.origins(HORIZON_WEEKS), HORIZON_WEEKS)
     )
     features = [F.col("averages")[n] * F.col("season") for n in range(len(_DECAYS))]
     log_units = _regression(weeks.where("origin > 0"), features, F.log1p("actual"))
@@ -95,13 +91,13 @@ def _regression(examples: DataFrame, features: list[Column], target: Column) ->
 def daily_revenue(star: Star, held_out_days: int = 7 * HORIZON_WEEKS) -> DataFrame:
     """Daily revenue per known country: its weekly level, times weekday share, times season.
 
-    A scale learned per country then aims at the least absolute error. For a country that buys on
-    few days, that is close to nothing on any one day.
+    Two scales are learned per country. forecast_revenue aims at the least absolute error, which for a
+    country that buys on few days means nothing on any one day. expected_revenue aims at the right total.
     """
     history = hold_out(star.invoices, held_out_days)
     days = materialize(country_days(star, history))
     weeks = _weekly_levels(days).withColumn(
-        "season", season(star.invoices, history, _REVENUE_ORIGINS, HORIZON_WEEKS)
+        "season", season(star.invoices, history, history.origins(HORIZON_WEEKS), HORIZON_WEEKS)
     )
     drafts = materialize(
         weeks.join(_weekday_shares(days), "country")
@@ -124,6 +120,7 @@ def daily_revenue(star: Star, held_out_days: int = 7 * HORIZON_WEEKS) -> DataFra
             F.date_from_unix_date("day").alias("sale_date"),
             "actual_revenue",
             (F.col("estimate") * F.coalesce("scale", F.lit(1.0))).alias("forecast_revenue"),
+            (F.col("estimate") * F.coalesce("mean_scale", F.lit(1.0))).alias("expected_revenue"),
         )
     )
 
@@ -147,7 +144,7 @@ def _weekly_levels(days: DataFrame) -> DataFrame:
     known = F.least(F.max(age) + 1, F.lit(_LEVEL_WEEKS)).cast("int")
     median = F.get(F.sort_array(F.slice(latest, F.lit(1), known)), (known / 2).cast("int"))
     return (
-        _seen_from(days, _REVENUE_ORIGINS)
+        _seen_from_origins(days)
         .where(age >= 0)
         .groupBy("country", "origin")
         .agg(F.greatest(median, F.lit(0.0)).alias("level"))

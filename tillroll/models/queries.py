@@ -29,7 +29,7 @@ def customer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     The prediction uses only the time before. previous_spend, that of the 90 days before, is the
     rule it should beat.
     """
-    return customer_value.spend_forecast(read_star(spark, data_dir))
+    return customer_value.spend_forecast(read_star(spark, data_dir)).drop("expected_spend")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     The forecast combines the country's recent weekly level, its weekday pattern and last year's
     season.
     """
-    return forecasts.daily_revenue(read_star(spark, data_dir))
+    return forecasts.daily_revenue(read_star(spark, data_dir)).drop("expected_revenue")
 
 
 def unusual_invoices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,9 @@ from tillroll.sources.scratch import materialize
 def scorecard(star: Star) -> DataFrame:
     """One row per model with the number of `cases`, its mean error and that of its `baseline`.
 
-    Every measure is an error, so lower is better. Errors are null where there are no cases.
+    Every measure is an error, so lower is better. Errors are null where there are no cases. For a
+    forecast, `bias` is the share by which it overshoots the actual total, and `expected_bias` that of its
+    expected values.
     """
     backtests = (_repeat_purchase, _customer_spend, _offers, _product_demand, _daily_revenue)
     rows = concurrently(star.invoices.sparkSession, *(partial(backtest, star) for backtest in backtests))
@@ -26,7 +28,14 @@ def scorecard(star: Star) -> DataFrame:
 
 
 def _summary(
-    cases: DataFrame, model: str, measure: str, baseline: str, model_error: Column, baseline_error: Column
+    cases: DataFrame,
+    model: str,
+    measure: str,
+    baseline: str,
+    model_error: Column,
+    baseline_error: Column,
+    bias: Column | None = None,
+    expected_bias: Column | None = None,
 ) -> DataFrame:
     return cases.select(
         F.lit(model).alias("model"),
@@ -35,9 +44,15 @@ def _summary(
         F.count(model_error).alias("cases"),
         F.avg(model_error.cast("double")).alias("model_error"),
         F.avg(baseline_error.cast("double")).alias("baseline_error"),
+        F.lit(bias).cast("double").alias("bias"),
+        F.lit(expected_bias).cast("double").alias("expected_bias"),
     )
 
 
+def _bias(forecast: str, actual: str) -> Column:
+    return F.try_divide(F.sum(forecast), F.sum(F.col(actual).cast("double"))) - 1
+
+
 def _repeat_purchase(star: Star) -> DataFrame:
     customers = customer_value.repeat_purchase(star)
     outcome = F.col("bought_again").cast("double")
@@ -48,6 +63,7 @@ def _repeat_purchase(star: Star) -> DataFrame:
         baseline="the true share of returning customers for everyone",
         model_error=(F.col("probability") - outcome) ** 2,
         baseline_error=(F.col("share") - outcome) ** 2,
+        bias=_bias("probability", "bought_again"),
     )
 
 
@@ -59,6 +75,8 @@ def _customer_spend(star: Star) -> DataFrame:
         baseline="the spend of the 90 days before",
         model_error=F.abs(F.col("predicted_spend") - F.col("actual_spend")),
         baseline_error=F.abs(F.col("previous_spend") - F.col("actual_spend")),
+        bias=_bias("predicted_spend", "actual_spend"),
+        expected_bias=_bias("expected_spend", "actual_spend"),
     )
 
 
@@ -95,6 +113,7 @@ def _product_demand(star: Star) -> DataFrame:
         baseline="the units of the last known week",
         model_error=(F.log1p("forecast_units") - actual) ** 2,
         baseline_error=(F.log1p(F.zeroifnull("last_units")) - actual) ** 2,
+        bias=_bias("forecast_units", "actual_units"),
     )
 
 
@@ -109,4 +128,6 @@ def _daily_revenue(star: Star) -> DataFrame:
         baseline="the same weekday of the last known week",
         model_error=F.abs(F.col("forecast_revenue") - F.col("actual_revenue")),
         baseline_error=F.abs(F.zeroifnull("revenue") - F.col("actual_revenue")),
+        bias=_bias("forecast_revenue", "actual_revenue"),
+        expected_bias=_bias("expected_revenue", "actual_revenue"),
     )
