@@ -1,11 +1,29 @@
-"""Every query whose result SQL can state, on realistic, awkward and empty tables."""
+"""Every query whose result SQL can state, on realistic, awkward and empty tables; and all results' types."""
+
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.statements import STATEMENTS
 from tests.support import assert_as_stated
+from tillroll.catalogue import named_queries
+
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()[1:])
+
+
+def columns_of(result: DataFrame) -> str:
+    return ", ".join(map(" ".join, result.dtypes))
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_returns_what_its_sql_states(spark, data_dir, query):
-    assert_as_stated(query(spark, data_dir), data_dir, STATEMENTS[query])
+    result = query(spark, data_dir)
+    assert_as_stated(result, data_dir, STATEMENTS[query])
+    if query.__name__ in COLUMNS:
+        assert columns_of(result) == COLUMNS[query.__name__]
+
+
+@pytest.mark.parametrize("name", [name for name in COLUMNS if named_queries()[name] not in STATEMENTS])
+def test_the_other_queries_have_their_columns_and_types(spark, empty_dir, name):
+    assert columns_of(named_queries()[name](spark, empty_dir)) == COLUMNS[name]
