@@ -7,8 +7,9 @@ The sample decides only how even the shards are: no link is ever missed.
 """
 
 import math
-from collections.abc import Iterator
-from itertools import repeat
+from collections.abc import Iterable, Iterator
+from itertools import groupby, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ MAX_DISTANCE = 2
 SHINGLE_SEED = 42
 SHARD_SIZE = 250_000
 
+_SMALLEST_SHARD = 1000
 _SAMPLE_PER_SHARD = 32
 _MAX_SAMPLE = 1 << 21
 _LEAF_SIZE = 128
@@ -71,41 +73,43 @@ def close_pairs(points: DataFrame, max_distance: int = MAX_DISTANCE, shard_size:
 
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = VantageTree(shards.value)
-        for values in _gathered(batches, shard_size):
-            for distance, resident in ((0, True), (max_distance, False)):
+        for values in _gathered(map(_unsigned, batches), shard_size):
+            for is_query, distance in enumerate((0, max_distance)):
                 numbers, arrivals = zip(*tree.reach(values, distance))
-                shard = np.repeat(numbers, [len(arrived) for arrived in arrivals])
-                columns = [shard, np.full(len(shard), resident), np.concatenate(arrivals).view(np.int64)]
-                yield pa.record_batch(columns, ["shard", "resident", "fingerprint"])
+                places = 2 * np.repeat(numbers, [len(arrived) for arrived in arrivals]) + is_query
+                yield pa.record_batch({"place": places, "fingerprint": np.concatenate(arrivals).view(np.int64)})
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = pa.Table.from_batches(batches)
-        values, resident = shard["fingerprint"].to_numpy().view(np.uint64), shard["resident"].to_numpy()
-        tree = VantageTree.grow(values[resident], _LEAF_SIZE)
-        for query, point in tree.neighbours(values[~resident], max_distance):
-            once = query < point
-            if once.any():
-                yield pa.record_batch({"a": query[once].view(np.int64), "b": point[once].view(np.int64)})
+        for tree, queries in _trees_with_queries(batches, shard_size):
+            for query, point in tree.neighbours(queries, max_distance):
+                once = query < point
+                if once.any():
+                    yield pa.record_batch({"a": query[once].view(np.int64), "b": point[once].view(np.int64)})
 
-    dealt = points.mapInArrow(routed, "shard long, resident boolean, fingerprint long")
-    return dealt.groupBy("shard").applyInArrow(searched, "a long, b long")
+    # A shard's own points have an even place and its queries the next, so the points are read first.
+    dealt = points.mapInArrow(routed, "place long, fingerprint long").repartition(F.shiftright("place", 1))
+    return dealt.sortWithinPartitions("place").mapInArrow(searched, "a long, b long")
 
 
 def _shard_tree(points: DataFrame, shard_size: int) -> VantageTree:
-    total = points.count()
-    shards = math.ceil(total / shard_size)
+    total, cores = points.count(), points.sparkSession.sparkContext.defaultParallelism
+    shards = max(math.ceil(total / shard_size), min(2 * cores, total // _SMALLEST_SHARD))
     if shards <= 1:
         return VantageTree.grow(np.empty(0, np.uint64), 1)
     wanted = min(shards * _SAMPLE_PER_SHARD, _MAX_SAMPLE, total)
-    sample = points.sample(wanted / total, seed=1).limit(_MAX_SAMPLE).toArrow()["fingerprint"].to_numpy()
-    return VantageTree.grow(sample.view(np.uint64), max(1, len(sample) // shards))
+    sample = points.sample(wanted / total, seed=1).limit(_MAX_SAMPLE).toArrow()
+    return VantageTree.grow(_unsigned(sample), max(1, len(sample) // shards))
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
-    """Unsigned fingerprints, about `size` at a time, so that a walk of the tree serves many."""
+def _unsigned(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return rows["fingerprint"].to_numpy().view(np.uint64)
+
+
+def _gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """Fingerprints about `size` at a time, so that one walk of a tree serves many."""
     held = np.empty(0, np.uint64)
-    for batch in batches:
-        held = np.concatenate((held, batch["fingerprint"].to_numpy().view(np.uint64)))
+    for part in parts:
+        held = np.concatenate((held, part))
         if len(held) >= size:
             yield held
             held = held[:0]
@@ -113,6 +117,23 @@ def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarr
         yield held
 
 
+def _trees_with_queries(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[VantageTree, np.ndarray]]:
+    """From rows in order of place, each shard's tree with its queries, a bounded number at a time."""
+
+    def runs() -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            places, firsts = np.unique(batch["place"].to_numpy(), return_index=True)
+            yield from zip(places, np.split(_unsigned(batch), firsts[1:]))
+
+    tree = query_place = None
+    for place, own in groupby(runs(), itemgetter(0)):
+        parts = map(itemgetter(1), own)
+        if place % 2 == 0:
+            tree, query_place = VantageTree.grow(np.concatenate(list(parts)), _LEAF_SIZE), place + 1
+        elif place == query_place:
+            yield from zip(repeat(tree), _gathered(parts, size))
+
+
 def near_duplicates(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
