@@ -79,9 +79,9 @@ def search(
     An item's phrases are its runs of `window` words. It is one phrase if it has fewer or there is no
     window, and none if it has no word. A phrase occurs where its words follow in order, with at most
     `slop` other words between them in all. Each start is given with its earliest end, which is excluded;
-    both count the document's words from 0. A match is repeated as often as its document or item is.
+    both count the document's words from 0. A match is repeated as often as its document is.
     """
-    items = materialize(items.select(F.col("item_id").cast("string"), utf8()))
+    items = materialize(items.select(F.col("item_id").cast("string"), utf8()).distinct())
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / block_bytes)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     return union_all(
