@@ -19,7 +19,9 @@ from tillroll.functions.rules import (
     is_write_off,
 )
 from tillroll.operators.grid_join import grid_join
+from tillroll.operators.lookup import lookup
 from tillroll.session import concurrently
+from tillroll.sources.scratch import materialize
 from tillroll.sources.store import Draft
 from tillroll.streaming.sink import first_deliveries, keep_tables, rereading, upserting, weeks_between, with_stored
 
@@ -109,7 +111,8 @@ def _add_trades(draft: Draft, batch: DataFrame) -> None:
         weeks = weeks_between(batch, moment - reach, moment + reach)
         stored = draft.read(_TRADES).where(F.array_contains(weeks, F.col("week")))
     new = draft.append(_TRADES, batch.distinct().join(stored, "record_id", "left_anti"), ["week"])
-    near = stored.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)))
+    stored = lookup(stored, materialize(new.select(*_PURCHASE).distinct()), _PURCHASE, "left_semi")
+    near = materialize(stored.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True))))
 
     sales = near.where(~F.col("cancels")).select(*_PURCHASE, day_index(), "record_id", moment, "new")
     days_reached = F.explode(F.sequence(day_index() - QUICK_CANCELLATION_DAYS, day_index()))
