@@ -13,6 +13,7 @@ from tillroll.analysis.sales import invoice_totals, with_invoices
 from tillroll.functions.money import money, total
 from tillroll.functions.rules import has_known_country
 from tillroll.models.backtest import History, best_scale, hold_out, season
+from tillroll.operators.frames import shuffle_width
 from tillroll.schemas import Star
 from tillroll.sources.scratch import materialize
 
@@ -55,8 +56,9 @@ def product_demand(star: Star, held_out_days: int = 7 * HORIZON_WEEKS) -> DataFr
     )
     age = F.col("age")
     averages = [total(F.log1p("units") * (1 - decay) * F.pow(decay, age), age >= 0) for decay in _DECAYS]
+    # A product's weeks are gathered before they multiply, so the larger table is never shuffled.
     products = materialize(
-        _seen_from_origins(weekly.repartition("stock_code"))
+        _seen_from_origins(weekly.repartition(shuffle_width(weekly.sparkSession), "stock_code"))
         .groupBy("stock_code", "origin")
         .agg(
             F.array(*averages).alias("averages"),
