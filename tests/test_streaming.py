@@ -17,7 +17,7 @@ from tillroll.plans.load import LOG_TABLE, load
 from tillroll.schemas import FEED, STAGING_COLUMNS, STAGING_TABLE, STAR_TABLES
 from tillroll.session import configured
 from tillroll.sources.store import Draft, Release
-from tillroll.sources.tables import read_feed
+from tillroll.sources.tables import read_feed, read_star
 from tillroll.streaming import customers, entities, ingest, monitors, sessions
 from tillroll.streaming.sources import read_deliveries
 

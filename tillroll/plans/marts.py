@@ -88,9 +88,13 @@ def control_totals(marts: Release) -> DataFrame:
 
 def publish_marts(spark: SparkSession, star_location: str, mart_location: str) -> DataFrame:
     """Replace the marts together, offer the customer marts as SQL views, and return control totals."""
+    source = Release(spark, star_location)
     with publishing(spark, mart_location) as draft:
-        note_source(draft, star_state(Release(spark, star_location)))
-        write_marts(draft, open_star(spark, star_location))
+        concurrently(
+            spark,
+            lambda: write_marts(draft, open_star(spark, star_location)),
+            lambda: note_source(draft, star_state(source)),
+        )
     draft.create_views(*MART_VIEWS)
     return control_totals(draft)
 
