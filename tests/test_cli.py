@@ -49,7 +49,8 @@ def test_jobs_follow_one_another(spark, tmp_path, run):
     assert "|revenue_trends|false|" in run("status", "@star", "@marts")
     run("migrate", "@staging", "@star")
     assert "|revenue_trends|true|" in run("status", "@star", "@marts")
-    assert "|revenue_trends|1|0|0|1|5.00|15.00|" in run("merge", "@feed", "@star", "--marts", "@marts")
+    assert "|revenue_trends|1|0|0|0|15.00|15.00|" in run("merge", "@feed", "@star", "--marts", "@marts")
+    assert "|revenue_trends|false|" in run("status", "@star", "@marts")
     assert "|MUG|REDMUG|5|12.50|" in run("query", "top_products_by_revenue", "@star")
 
 
