@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import binary_array, gather, text_batches
 from tillroll.llm.documents import doc_rank, settle, utf8
-from tillroll.llm.suffix_sort import BUCKET, DOC_RANK, OFFSET, SUFFIXES, VARIANT, Stretches, equal_groups
+from tillroll.llm.suffix_sort import DOC_RANK, OFFSET, SUFFIXES, VARIANT, Stretches, equal_groups
 from tillroll.operators.frames import union_all
 from tillroll.operators.lookup import lookup
 from tillroll.sources.scratch import materialize
@@ -149,7 +149,7 @@ def _crowded_buckets(pieces: DataFrame, deal: _Deal, layout: Layout) -> DataFram
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stretches in deal.stretches(batches):
-            rows = pa.table({"bucket": stretches.facts[BUCKET], "size": stretches.facts[SUFFIXES]})
+            rows = pa.table({"bucket": stretches.buckets(), "size": stretches.facts[SUFFIXES]})
             yield from rows.group_by("bucket", use_threads=False).aggregate([("size", "sum")]).to_batches()
 
     parts = F.ceil(F.sum("size_sum") / layout.bucket_suffixes).alias("parts")
@@ -171,17 +171,18 @@ def _blocks(pieces: DataFrame, deal: _Deal, layout: Layout, span: int = 1) -> Da
 
 
 def _sort_part(blocks: pa.Table, depth: int) -> pa.Table:
-    stretches = Stretches.unpack(blocks, depth)
-    suffixes = stretches.suffixes()
-    tied, groups = equal_groups(stretches.data, suffixes, depth)
-    ranks = stretches.facts[DOC_RANK][stretches.owners(tied)]
-    earliest = np.minimum.reduceat(ranks, np.flatnonzero(np.diff(groups, prepend=-1)))
-    repeated = np.sort(tied[ranks > earliest[groups]])
-    runs = [_runs(stretches, repeated, with_text=False)]
-    if blocks["parts"][0].as_py() > 1:
-        unsettled = np.delete(suffixes, np.searchsorted(suffixes, repeated))
-        runs.append(_runs(stretches, unsettled, with_text=True))
-    return pa.concat_tables(runs)
+    runs = []
+    for cell in Stretches.unpack(blocks, depth).cells():
+        suffixes = cell.suffixes()
+        tied, groups = equal_groups(cell.data, suffixes, depth)
+        ranks = cell.facts[DOC_RANK][cell.owners(tied)]
+        earliest = np.minimum.reduceat(ranks, np.flatnonzero(np.diff(groups, prepend=-1)))
+        repeated = np.sort(tied[ranks > earliest[groups]])
+        runs.append(_runs(cell, repeated, with_text=False))
+        if blocks["parts"][0].as_py() > 1:
+            unsettled = np.delete(suffixes, np.searchsorted(suffixes, repeated))
+            runs.append(_runs(cell, unsettled, with_text=True))
+    return pa.concat_tables(runs).combine_chunks()
 
 
 def _in_parts(blocks: DataFrame, parts: Column) -> GroupedData:

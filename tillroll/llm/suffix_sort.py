@@ -6,7 +6,8 @@ windows have equal anchors, so they meet. Neighbouring windows mostly share thei
 travel as one stretch of text instead of `depth` bytes each (Roberts et al., Bioinformatics 2004).
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import Self
 
@@ -17,8 +18,10 @@ import zstandard
 from tillroll.llm.batches import SCATTER, flat_bytes, gather, offsets_of, ranges
 
 # The rows of Stretches.facts.
-DOC_RANK, VARIANT, OFFSET, SUFFIXES, BUCKET = range(5)
+DOC_RANK, VARIANT, OFFSET, SUFFIXES, CELL = range(5)
 _FACT_BYTES = 5 * 8
+# A bucket travels as a whole, but is sorted in cells that are small enough for a processor's cache.
+_CELLS_PER_BUCKET = 32
 
 
 def _eight_bytes_from_each(data: np.ndarray, byte_order: str) -> np.ndarray:
@@ -96,7 +99,7 @@ class Stretches:
             pieces["variant"].to_numpy()[piece],
             pieces["offset"].to_numpy()[piece] + starts - bounds[piece],
             np.diff(cuts)[within],
-            ((anchors[starts] * SCATTER) >> 24).view(np.int64) % buckets,
+            ((anchors[starts] * SCATTER) >> 24).view(np.int64) % (buckets * _CELLS_PER_BUCKET),
         )
         return cls(data, starts, np.stack(facts), depth)
 
@@ -111,11 +114,11 @@ class Stretches:
 
     def pack(self, span: int) -> pa.RecordBatch:
         """One compressed (bucket, facts, text) row for every `span` consecutive buckets."""
-        order = np.argsort(self.facts[BUCKET] // span, kind="stable")
+        order = np.argsort(self.buckets() // span, kind="stable")
         facts = np.ascontiguousarray(self.facts.T[order], "<i8")
         lengths = facts[:, SUFFIXES] + self.depth - 1
         text, places = gather(self.data, self.starts[order], lengths), offsets_of(lengths)
-        buckets, counts = np.unique(facts[:, BUCKET] // span, return_counts=True)
+        buckets, counts = np.unique(self.buckets() // span, return_counts=True)
         blocks = list(pairwise(offsets_of(counts)))
         # Most bytes of a fact are the same for a whole block, and vanish once they lie side by side.
         planes = facts.view(np.uint8).T
@@ -128,6 +131,18 @@ class Stretches:
             }
         )
 
+    def buckets(self) -> np.ndarray:
+        return self.facts[CELL] // _CELLS_PER_BUCKET
+
+    def cells(self) -> Iterator[Self]:
+        """The stretches of each cell in turn, with just their own text."""
+        order = np.argsort(self.facts[CELL])
+        for own in np.split(order, np.flatnonzero(np.diff(self.facts[CELL][order])) + 1):
+            facts = np.ascontiguousarray(self.facts[:, own])
+            lengths = facts[SUFFIXES] + self.depth - 1
+            data = gather(self.data, self.starts[own], lengths)
+            yield replace(self, data=data, starts=offsets_of(lengths)[:-1], facts=facts)
+
     def suffixes(self) -> np.ndarray:
         """The places in `data` of all suffixes, ascending."""
         return ranges(self.starts, self.facts[SUFFIXES])
