@@ -15,6 +15,13 @@ from tillroll.sources.scratch import materialize
 LAST_RANK = 2**63 - 1
 IDENTITY = ["doc_rank", "text_key"]
 
+_BULK_SETTINGS = {
+    # A batch is held several times over, in the JVM's buffers and in Python's.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "11m",
+    # Shuffle files would otherwise stay until the garbage collector happens upon them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
@@ -42,11 +49,11 @@ def boxed(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, results: DataFrame) -> DataFrame:
     """The documents, unchanged, that no row of an operator's `results` stands for."""
-    unwanted = materialize(results.select(doc_rank(), "text_key").distinct())
+    unwanted = settle(results.select(doc_rank(), "text_key").distinct())
     return lookup(boxed(docs), unwanted, IDENTITY, "left_anti").select("row.*")
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """`materialize`, and then free the disk of the shuffles behind the rows at once."""
-    with configured(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    """`materialize` for a step over all texts, which must be sparing with memory and disk."""
+    with configured(rows.sparkSession, _BULK_SETTINGS):
         return materialize(rows)

@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import sums_by_part, text_batches
-from tillroll.llm.documents import doc_id, text_key, utf8
+from tillroll.llm.documents import doc_id, settle, text_key, utf8
 from tillroll.llm.kneser_ney import CharacterModel, Grams
-from tillroll.sources.scratch import materialize
 
 UNDETERMINED = "und"
 ORDER = 4
@@ -62,7 +61,7 @@ def fit(
     labelled = docs.select(F.col("lang").cast("string"), "text", draw).where(F.isnotnull("lang") & _has_letter())
     sampled = F.col("draw") <= _by_language(_sampled_shares(labelled, sample_chars), F.col("lang"))
     models = LanguageModels(order, _estimate(labelled.where(sampled), order, sample_chars), {})
-    unseen = materialize(_cross_entropies(labelled.where(~sampled).select("lang", utf8()), models))
+    unseen = settle(_cross_entropies(labelled.where(~sampled).select("lang", utf8()), models))
     return _calibrate(models, unseen, false_rejection)
 
 

@@ -154,7 +154,7 @@ def _crowded_buckets(pieces: DataFrame, deal: _Deal, layout: Layout) -> DataFram
 
     parts = F.ceil(F.sum("size_sum") / layout.bucket_suffixes).alias("parts")
     buckets = pieces.mapInArrow(sizes, "bucket long, size_sum long").groupBy("bucket").agg(parts)
-    return materialize(buckets.where(F.col("parts") > 2))
+    return settle(buckets.where(F.col("parts") > 2))
 
 
 def _blocks(pieces: DataFrame, deal: _Deal, layout: Layout, span: int = 1) -> DataFrame:

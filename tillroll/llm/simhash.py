@@ -148,7 +148,7 @@ def near_duplicates(
     Texts that are null or have no word form one group, and texts of any length are hashed whole.
     Repeated rows are each returned, in the same group. Other columns are ignored.
     """
-    hashed = materialize(fingerprints(docs, shingle_words))
+    hashed = settle(fingerprints(docs, shingle_words))
     points = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     links = close_pairs(points, max_distance, shard_size)
     roots = connected_components(links.select(F.col("a").cast("string"), F.col("b").cast("string")))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import offsets_of, sums_by_part, text_batches
 from tillroll.llm.documents import doc_id, settle, utf8
 from tillroll.operators.lookup import lookup
-from tillroll.sources.scratch import materialize
 
 COMMON_UNITS = 400_000
 
@@ -85,7 +84,7 @@ def score(docs: DataFrame, models: Mapping[str, UnitModel], common_units: int =
     ]
     partial = docs.select(doc_id(), utf8()).mapInArrow(partly_scored, ", ".join(["doc_id long", *fields]))
     # The numbers are only used once they are written, so a retried task cannot change them.
-    scored = partial = materialize(partial.withColumn("row_number", F.monotonically_increasing_id()))
+    scored = partial = settle(partial.withColumn("row_number", F.monotonically_increasing_id()))
     for name, model in models.items():
         rest = _rare_sums(partial.select("row_number", F.explode(F.col(name)["rare"]).alias("unit")), model)
         sums = [(F.col(name)[sum_] + F.coalesce(sum_, F.lit(0))).alias(sum_) for sum_ in rest.columns[1:]]
