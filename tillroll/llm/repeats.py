@@ -158,16 +158,23 @@ def _crowded_buckets(pieces: DataFrame, deal: _Deal, layout: Layout) -> DataFram
 
 
 def _blocks(pieces: DataFrame, deal: _Deal, layout: Layout, span: int = 1) -> DataFrame:
-    """Blocks whose stretches each belong to one range of `span` buckets."""
+    """Blocks whose stretches each belong to one range of `span` buckets.
+
+    A block's `origin` decides which part of a bucket it joins. A task that is run again, after its executor
+    was lost, puts the same stretches under the same origin in whatever order its input arrives.
+    """
     wider = span * layout.fan_out
     if deal.buckets <= wider:
-        return pieces.mapInArrow(lambda batches: (cut.pack(span) for cut in deal.stretches(batches)), _BLOCKS)
+        in_order = pieces.sortWithinPartitions(*_KEY, "offset")
+        blocks = in_order.mapInArrow(lambda batches: (cut.pack(span) for cut in deal.stretches(batches)), _BLOCKS)
+        return blocks.withColumn("origin", F.monotonically_increasing_id())
 
     def split(part: pa.Table) -> pa.Table:
-        return pa.table(Stretches.unpack(part, deal.depth).pack(span))
+        blocks = pa.table(Stretches.unpack(part, deal.depth).pack(span))
+        return blocks.append_column("origin", pa.repeat(part["part"][0], len(blocks)))
 
     parts = math.ceil(wider * layout.bucket_suffixes / _DEALT_AT_ONCE)
-    return _in_parts(_blocks(pieces, deal, layout, wider), F.lit(parts)).applyInArrow(split, _BLOCKS)
+    return _in_parts(_blocks(pieces, deal, layout, wider), F.lit(parts)).applyInArrow(split, f"{_BLOCKS}, origin long")
 
 
 def _sort_part(blocks: pa.Table, depth: int) -> pa.Table:
@@ -186,7 +193,7 @@ def _sort_part(blocks: pa.Table, depth: int) -> pa.Table:
 
 
 def _in_parts(blocks: DataFrame, parts: Column) -> GroupedData:
-    return blocks.withColumn("part", F.pmod(F.xxhash64("facts"), parts)).groupBy("bucket", "part")
+    return blocks.withColumn("part", F.pmod(F.xxhash64("origin"), parts)).groupBy("bucket", "part")
 
 
 def _runs(stretches: Stretches, suffixes: np.ndarray, with_text: bool) -> pa.Table:
