@@ -1,6 +1,7 @@
 import json
 import os
 import random
+from itertools import chain, pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -32,21 +33,26 @@ def by_the_library(path: Path, rows: list[tuple]) -> list[tuple]:
     ]
 
 
-@settings(deadline=None, database=None)
-@given(st.text("abc", min_size=1, max_size=40), st.randoms())
-def test_the_heap_merges_like_the_rank_array(word, rng):
-    parts = ["a", "b", "c", "aa", "ab", "bc", "a$", "b$", "aa$", "abc"]
-    pairs = [(left, right) for left in parts for right in parts]
-    ranks = {pair: rank for rank, pair in enumerate(rng.sample(pairs, 60))}
-    by_array = bpe_merges.merge_word(word, ranks, "$")
-    with pytest.MonkeyPatch.context() as patched:
-        patched.setattr(bpe_merges, "SHORT_WORD", 0)
-        assert bpe_merges.merge_word(word, ranks, "$") == by_array
-    assert "".join(by_array) == word + "$"
+def merged_by_definition(word: list[int], merges: list[tuple[int, int, int]]) -> list[int]:
+    for left, right, joined in merges:
+        for at, pair in enumerate(pairwise(word)):
+            if pair == (left, right):
+                return merged_by_definition([*word[:at], joined, *word[at + 2 :]], merges)
+    return word
 
 
-def test_the_leftmost_of_equal_pairs_merges_first():
-    assert bpe_merges.merge_word("aaa", {("a", "a"): 0}) == ["aa", "a"]
+@pytest.mark.parametrize("short_word", [0, 10, 100], ids=["heap", "both", "rank arrays"])
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(0, 2), max_size=40), max_size=8), st.integers())
+def test_the_lowest_rank_and_then_the_leftmost_pair_merges_first(short_word, words, seed):
+    rng = random.Random(seed)
+    merges = [(*pair, rng.randrange(6)) for pair in rng.sample(list(product(range(6), repeat=2)), 20)]
+    symbols, lengths = np.fromiter(chain(*words), np.int64), np.fromiter(map(len, words), np.int64)
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(bpe_merges, "SHORT_WORD", short_word)
+        tokens, counts = bpe_merges.Merges(merges).apply(symbols, lengths)
+    expected = [merged_by_definition(word, merges) for word in words]
+    assert (tokens.tolist(), counts.tolist()) == (list(chain(*expected)), list(map(len, expected)))
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])

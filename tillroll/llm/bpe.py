@@ -11,7 +11,7 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 from struct import pack
 from typing import Self
@@ -23,12 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.batches import flat_bytes, offsets_of, text_batches
-from tillroll.llm.bpe_merges import merge_word
+from tillroll.llm.batches import binary_array, flat_bytes, offsets_of, sums_by_part, text_batches
+from tillroll.llm.bpe_merges import Merges
 from tillroll.llm.documents import doc_id, utf8
 
-_CACHED_RUNS = 1 << 18
-_LONGEST_CACHED_RUN = 64
+_CACHED_CHARS = 3 << 20
 _RUN_START = re.compile(r"(?=[ \n]\S)")
 _NOWHERE = re.compile("(?!)")
 # Made up to hold each kind of place at which a text is cut into runs.
@@ -72,8 +71,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, and_decode: bool = False) ->
         settings = json.loads(vocabulary.definition)
         ids_of, texts_of = _encoder(settings), _decoder(settings)
         for batch in text_batches(batches):
-            texts = (text.decode(errors="replace") for text in batch["text"].to_pylist())
-            ids = pa.array(map(ids_of, texts), pa.binary())
+            texts = [text.decode(errors="replace") for text in batch["text"].to_pylist()]
+            ids = pa.array(ids_of(texts), pa.binary())
             n_tokens = pc.binary_length(ids).to_numpy().astype(np.int64) // 4
             rows = pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": n_tokens, "ids": ids})
             yield rows.append_column("decoded", texts_of(ids)) if and_decode else rows
@@ -100,12 +99,30 @@ def _text_steps(settings: dict) -> Tokenizer:
     return Tokenizer.from_str(json.dumps({**settings, "model": empty_model, "added_tokens": []}))
 
 
-def _encoder(settings: dict) -> Callable[[str], bytes]:
-    model, steps = settings["model"], _text_steps(settings)
+def _word_encoder(model: dict) -> Callable[[list[str]], list[bytes]]:
+    """Gives the packed ids of each of many words. A character that the vocabulary lacks is skipped."""
+    numbers, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-    ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
-    word_end = model.get("end_of_word_suffix") or ""
-    token_ids = {token: pack("<I", number) for token, number in model["vocab"].items()}
+    merges = Merges([(numbers[left], numbers[right], numbers[left + right]) for left, right in pairs])
+
+    def ids_of(words: list[str]) -> list[bytes]:
+        lengths = np.fromiter(map(len, words), np.int64)
+        characters, uses = np.unique(np.frombuffer("".join(words).encode("utf-32-le"), "<u4"), return_inverse=True)
+        inner, final = (
+            np.array([numbers.get(chr(point) + end, -1) for point in characters], np.int64) for end in ("", word_end)
+        )
+        symbols, lasts = inner[uses], offsets_of(lengths)[1:] - 1
+        symbols[lasts] = final[uses[lasts]]
+        known = symbols >= 0
+        tokens, counts = merges.apply(symbols[known], sums_by_part(known, lengths).astype(np.int64))
+        return binary_array(tokens.astype("<u4").tobytes(), 4 * counts).to_numpy(zero_copy_only=False).tolist()
+
+    return ids_of
+
+
+def _encoder(settings: dict) -> Callable[[list[str]], list[bytes]]:
+    """Gives the packed ids of each of many texts."""
+    steps, encode_words = _text_steps(settings), _word_encoder(settings["model"])
     added_ids = {token["content"]: pack("<I", token["id"]) for token in settings["added_tokens"]}
     longest_first = "|".join(map(re.escape, sorted(added_ids, key=len, reverse=True)))
     added_token = re.compile(f"({longest_first})") if added_ids else _NOWHERE
@@ -115,24 +132,27 @@ def _encoder(settings: dict) -> Callable[[str], bytes]:
     def words_of(run: str) -> list[str]:
         return [word for word, _ in split(normalise(run))]
 
-    def run_ids(run: str) -> bytes:
-        tokens = [token for word in words_of(run) for token in merge_word(word, ranks, word_end)]
-        return b"".join([token_ids[token] for token in tokens])
-
-    cached_ids = lru_cache(_CACHED_RUNS)(run_ids)
     # A tokenizer whose words reach across white space gets its texts uncut.
     in_runs = [word for run in _RUN_START.split(_PROBE) for word in words_of(run)]
     run_start = _RUN_START if in_runs == words_of(_PROBE) else _NOWHERE
 
-    def ids_of(text: str) -> bytes:
-        ids = []
-        for number, piece in enumerate(added_token.split(text)):
-            if number % 2:
-                ids.append(added_ids[piece])
-            else:
-                runs = run_start.split(piece)
-                ids += [cached_ids(run) if len(run) <= _LONGEST_CACHED_RUN else run_ids(run) for run in runs]
-        return b"".join(ids)
+    def runs_of(text: str) -> list[str]:
+        pieces = ([piece] if piece in added_ids else run_start.split(piece) for piece in added_token.split(text))
+        return list(chain.from_iterable(pieces))
+
+    cache, cached_chars = dict(added_ids), 0
+
+    def ids_of(texts: list[str]) -> list[bytes]:
+        nonlocal cache, cached_chars
+        if cached_chars > _CACHED_CHARS:
+            cache, cached_chars = dict(added_ids), 0
+        runs = list(map(runs_of, texts))
+        new = {run: words_of(run) for run in set(chain.from_iterable(runs)).difference(cache)}
+        words = list(set(chain.from_iterable(new.values())))
+        word_ids = dict(zip(words, encode_words(words)))
+        cache.update({run: b"".join(map(word_ids.get, own)) for run, own in new.items()})
+        cached_chars += sum(map(len, new))
+        return [b"".join(map(cache.get, own)) for own in runs]
 
     return ids_of
 

@@ -1,62 +1,87 @@
-"""Applying byte-pair merges to one word: always the pair of the lowest rank, and the leftmost of equals."""
+"""Applying byte-pair merges to words: always the pair of the lowest rank, and the leftmost of equals."""
 
 import heapq
-import sys
-from collections.abc import Mapping
-from itertools import pairwise
+from collections.abc import Sequence
+
+import numpy as np
+
+from tillroll.llm.batches import find_sorted, offsets_of, ranges
 
 # Scanning for the minimum costs the square of a word's length, so longer words use a heap.
-SHORT_WORD = 200
-
-Ranks = Mapping[tuple[str, str], int]
-_NO_MERGE = sys.maxsize
-
-
-def merge_word(word: str, ranks: Ranks, word_end: str = "") -> list[str]:
-    """The tokens of a non-empty word, starting from its characters with `word_end` on the last."""
-    text = word + word_end
-    bounds = [*range(len(word)), len(text)]
-    merge = _merge_in_rank_array if len(word) <= SHORT_WORD else _merge_through_heap
-    return [text[start:end] for start, end in pairwise(merge(text, bounds, ranks))]
-
-
-def _merge_in_rank_array(text: str, bounds: list[int], ranks: Ranks) -> list[int]:
-    """Entry i of the array ranks the two parts around boundary i + 1."""
-    rank = ranks.get
-    parts = [text[start:end] for start, end in pairwise(bounds)]
-    adjacent = [rank(pair, _NO_MERGE) for pair in pairwise(parts)]
-    while adjacent and (lowest := min(adjacent)) != _NO_MERGE:
-        at = adjacent.index(lowest)
-        del adjacent[at], bounds[at + 1]
-        start, end = bounds[at], bounds[at + 1]
-        joined = text[start:end]
-        if at > 0:
-            adjacent[at - 1] = rank((text[bounds[at - 1] : start], joined), _NO_MERGE)
-        if at < len(adjacent):
-            adjacent[at] = rank((joined, text[end : bounds[at + 2]]), _NO_MERGE)
-    return bounds
-
-
-def _merge_through_heap(text: str, bounds: list[int], ranks: Ranks) -> list[int]:
-    """The same merges in the same order, with boundaries in a linked list."""
-    following = dict(pairwise(bounds))
-    preceding = {end: start for start, end in following.items()}
-    heap = []
-
-    def offer(boundary: int) -> None:
-        if boundary in preceding and boundary in following:
-            start, end = preceding[boundary], following[boundary]
-            rank = ranks.get((text[start:boundary], text[boundary:end]))
-            if rank is not None:
-                heapq.heappush(heap, (rank, start, boundary, end))
-
-    for boundary in bounds:
-        offer(boundary)
-    while heap:
-        _, start, boundary, end = heapq.heappop(heap)
-        if preceding.get(boundary) == start and following.get(boundary) == end:
-            del preceding[boundary], following[boundary]
-            following[start], preceding[end] = end, start
-            offer(start)
-            offer(end)
-    return [0, *sorted(preceding)]
+SHORT_WORD = 64
+
+
+class Merges:
+    """From the ids (left, right, joined) of each merge, in order of rank."""
+
+    def __init__(self, merges: Sequence[tuple[int, int, int]]):
+        self._rank_of = {left << 32 | right: rank for rank, (left, right, _) in enumerate(merges)}
+        self._no_merge = len(merges)
+        self._pairs = np.array(sorted(self._rank_of), np.int64)
+        self._ranks = np.array([*map(self._rank_of.get, self._pairs.tolist()), self._no_merge])
+        self._joined = np.array([joined for *_, joined in merges], np.int64)
+
+    def apply(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge words whose symbols' ids lie end to end. Returns their tokens' ids and numbers likewise."""
+        tokens, counts, starts = symbols.astype(np.int64), lengths.copy(), offsets_of(lengths)[:-1]
+        self._merge_in_rank_arrays(tokens, counts, starts)
+        for word in np.flatnonzero(lengths > SHORT_WORD):
+            merged = self._merge_through_heap(tokens[starts[word] :][: lengths[word]].tolist())
+            tokens[starts[word] :][: len(merged)], counts[word] = merged, len(merged)
+        return tokens[ranges(starts, counts)], counts
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self._ranks[find_sorted(self._pairs, left << 32 | right)]
+
+    def _merge_in_rank_arrays(self, tokens: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> None:
+        """Merge the short words in place, all those with the same number of boundaries in one step.
+
+        A word is one row of `parts`, the token that starts at each boundary, and one of `ranks`, the rank
+        of joining that token with the next. A step scans each row for its minimum, deletes the boundary
+        after it and refreshes the two ranks beside the joined part.
+        """
+        widest = int(counts[counts <= SHORT_WORD].max(initial=0))
+        words = np.empty(0, np.int64)
+        parts = ranks = np.empty((0, widest), np.int64)
+        for width in range(widest, 0, -1):
+            entering, columns = np.flatnonzero(counts == width), np.arange(width)
+            symbols = tokens[starts[entering, None] + columns]
+            adjacent = np.full_like(symbols, self._no_merge)
+            adjacent[:, :-1] = self._rank(symbols[:, :-1], symbols[:, 1:])
+            words = np.concatenate((words, entering))
+            parts, ranks = np.vstack((parts, symbols)), np.vstack((ranks, adjacent))
+
+            at = ranks.argmin(axis=1)
+            lowest = ranks[np.arange(len(words)), at]
+            done = lowest == self._no_merge
+            tokens[starts[words[done], None] + columns], counts[words[done]] = parts[done], width
+
+            staying = ~done[:, None] & (columns != at[:, None] + 1)
+            words, at, rows = words[~done], at[~done], np.arange(np.sum(~done))
+            parts, ranks = (values[staying].reshape(len(words), width - 1) for values in (parts, ranks))
+            parts[rows, at], ranks[rows, at] = self._joined[lowest[~done]], self._no_merge
+            for left in (at - 1, at):
+                inside = (left >= 0) & (left < width - 2)
+                row, column = rows[inside], left[inside]
+                ranks[row, column] = self._rank(parts[row, column], parts[row, column + 1])
+
+    def _merge_through_heap(self, parts: list[int | None]) -> list[int]:
+        """The same merges in the same order, with the boundaries in a linked list."""
+        following, preceding = list(range(1, len(parts) + 1)), list(range(-1, len(parts)))
+
+        def rank_at(start: int) -> int | None:
+            if start < 0 or parts[start] is None or following[start] == len(parts):
+                return None
+            return self._rank_of.get(parts[start] << 32 | parts[following[start]])
+
+        heap = sorted((rank, start) for start in range(len(parts)) if (rank := rank_at(start)) is not None)
+        while heap:
+            lowest, start = heapq.heappop(heap)
+            if rank_at(start) == lowest:
+                deleted = following[start]
+                parts[start], parts[deleted] = int(self._joined[lowest]), None
+                following[start], preceding[following[deleted]] = following[deleted], start
+                for left in (preceding[start], start):
+                    if (rank := rank_at(left)) is not None:
+                        heapq.heappush(heap, (rank, left))
+        return [part for part in parts if part is not None]
