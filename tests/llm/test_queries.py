@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm import brute_force
+from tests.llm.corpus import write_corpus
 from tests.support import bag
 from tillroll.llm import queries
 from tillroll.llm.inputs import WORD_VOCABULARY, read_table
@@ -58,15 +59,18 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, empty_corpus_dir
     assert result.collect() == []
 
 
-def test_archived_pages(spark, corpus_dir):
-    payloads = {row.page_id: (row.html or "").encode() for row in read_table(spark, corpus_dir, "pages").collect()}
+def test_archived_pages(spark, corpus_dir, tmp_path):
+    pages = read_table(spark, corpus_dir, "pages").collect()
+    pages += [(-1, None, pages[0].html), (900, "u", pages[0].html), (901, "u", None), (902, "u", "")]
+    payloads = {page_id: (html or "").encode() for page_id, _, html in pages}
     last = {payload: page_id for page_id, payload in sorted(payloads.items())}
     expected = [
         (page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
         + (("response", None) if last[payload] == page_id else ("revisit", last[payload]))
         for page_id, payload in payloads.items()
     ]
-    assert bag(row[:5] for row in queries.archived_pages(spark, corpus_dir).collect()) == bag(expected)
+    found = queries.archived_pages(spark, write_corpus(spark, tmp_path, pages=pages))
+    assert bag(row[:5] for row in found.collect()) == bag(expected)
 
 
 def test_near_duplicate_groups(spark, corpus_dir, texts):
