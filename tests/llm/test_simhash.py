@@ -40,6 +40,15 @@ def test_triangle_bounds_spare_most_leaves():
     assert compared < 0.05 * len(values) ** 2
 
 
+def test_each_shard_is_spared_about_half_of_its_visitors():
+    values = np.random.default_rng(1).integers(0, 2**64, 30_000, np.uint64)
+    tree = VantageTree.grow(values, 500)
+    (_, residents), (leaves, _) = tree.route(values, 2)
+    assert sorted(residents) == sorted(values)
+    for leaf, arrived in tree.reach(values, 2):
+        assert 0.1 < np.sum(leaves == leaf) / (len(arrived) - len(tree.nodes[leaf])) < 0.9
+
+
 def test_pairs_across_shard_boundaries_are_found_once(spark):
     points = clustered_points(1500)
     signed = np.array(points, np.uint64).view(np.int64).tolist()

@@ -2,7 +2,7 @@
 
 Copies are first reduced to their distinct fingerprints. The top of a vantage-point tree, grown on a
 bounded sample, splits these into shards. Each fingerprint lives in one shard and is sent as a query
-to every shard whose boundary its neighbourhood overlaps, where a second tree finds its exact matches.
+to the shards whose boundary its neighbourhood overlaps, where a second tree finds its exact matches.
 The sample decides only how even the shards are: no link is ever missed.
 """
 
@@ -74,17 +74,14 @@ def close_pairs(points: DataFrame, max_distance: int = MAX_DISTANCE, shard_size:
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = VantageTree(shards.value)
         for values in _gathered(map(_unsigned, batches), shard_size):
-            for is_query, distance in enumerate((0, max_distance)):
-                numbers, arrivals = zip(*tree.reach(values, distance))
-                places = 2 * np.repeat(numbers, [len(arrived) for arrived in arrivals]) + is_query
-                yield pa.record_batch({"place": places, "fingerprint": np.concatenate(arrivals).view(np.int64)})
+            for is_query, (numbers, sent) in enumerate(tree.route(values, max_distance)):
+                yield pa.record_batch({"place": 2 * numbers + is_query, "fingerprint": sent.view(np.int64)})
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tree, queries in _trees_with_queries(batches, shard_size):
-            for query, point in tree.neighbours(queries, max_distance):
-                once = query < point
-                if once.any():
-                    yield pa.record_batch({"a": query[once].view(np.int64), "b": point[once].view(np.int64)})
+        for one, other in _shard_pairs(batches, max_distance, shard_size):
+            if len(one):
+                a, b = np.minimum(one, other), np.maximum(one, other)
+                yield pa.record_batch({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     # A shard's own points have an even place and its queries the next, so the points are read first.
     dealt = points.mapInArrow(routed, "place long, fingerprint long").repartition(F.shiftright("place", 1))
@@ -117,8 +114,8 @@ def _gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
         yield held
 
 
-def _trees_with_queries(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[VantageTree, np.ndarray]]:
-    """From rows in order of place, each shard's tree with its queries, a bounded number at a time."""
+def _shard_pairs(batches: Iterator[pa.RecordBatch], distance: int, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """From rows in order of place, the close pairs within each shard and then those with its queries."""
 
     def runs() -> Iterator[tuple[int, np.ndarray]]:
         for batch in batches:
@@ -129,9 +126,13 @@ def _trees_with_queries(batches: Iterator[pa.RecordBatch], size: int) -> Iterato
     for place, own in groupby(runs(), itemgetter(0)):
         parts = map(itemgetter(1), own)
         if place % 2 == 0:
-            tree, query_place = VantageTree.grow(np.concatenate(list(parts)), _LEAF_SIZE), place + 1
+            points = np.concatenate(list(parts))
+            tree, query_place = VantageTree.grow(points, _LEAF_SIZE), place + 1
+            for one, other in tree.neighbours(points, distance):
+                yield one[one < other], other[one < other]
         elif place == query_place:
-            yield from zip(repeat(tree), _gathered(parts, size))
+            for queries in _gathered(parts, size):
+                yield from tree.neighbours(queries, distance)
 
 
 def near_duplicates(

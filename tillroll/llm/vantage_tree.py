@@ -9,6 +9,9 @@ import numpy as np
 # How many of a node's points are tried as its vantage point.
 _CANDIDATES = 3
 
+# Numbers of leaves, and the point that goes to each.
+Placements = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class VantageTree:
@@ -51,6 +54,23 @@ class VantageTree:
             pending.append((child, arrived[away <= radius + distance]))
             pending.append((child + 1, arrived[away > radius - distance]))
 
+    def route(self, points: np.ndarray, distance: int) -> tuple[Placements, Placements]:
+        """Each point's own leaf, and the other leaves that it must visit for all close pairs to meet once.
+
+        Two close points reach each other's leaves, so only one need travel. The parity of the two leaves'
+        numbers decides which, so that every leaf is spared about half of its visitors.
+        """
+        homes, residents = self._placements(points, 0)
+        leaves, visitors = self._placements(points, distance)
+        order = np.argsort(residents)
+        origins = homes[order[np.searchsorted(residents[order], visitors)]]
+        travels = np.where((origins + leaves) % 2, origins < leaves, origins > leaves)
+        return (homes, residents), (leaves[travels], visitors[travels])
+
+    def _placements(self, points: np.ndarray, distance: int) -> Placements:
+        numbers, arrivals = zip(*self.reach(points, distance))
+        return np.repeat(numbers, [len(arrived) for arrived in arrivals]), np.concatenate(arrivals)
+
     def neighbours(self, queries: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Every (query, point of the tree) within `distance`, as pairs of arrays, a leaf at a time."""
         for number, arrived in self.reach(queries, distance):
