@@ -76,7 +76,7 @@ def test_equal_models_tie_by_name(spark):
     assert [(row.lang_pred, row.score, row.rejected) for row in found] == [("a", 0.5, False)] * 2
 
 
-def test_without_labels_no_language_is_known(spark):
-    docs = documents(spark, [(1, "some text", None)], "lang string")
-    (found,) = language.identify(docs, language.fit(docs)).collect()
-    assert (found.lang_pred, found.score, found.rejected) == ("und", 0, True)
+def test_without_labels_no_language_is_known_and_only_letterless_texts_are_rejected(spark):
+    docs = documents(spark, [(1, "some text", None), (2, "123", None)], "lang string")
+    found = sorted(language.identify(docs, language.fit(docs)).collect())
+    assert [(row.lang_pred, row.score, row.rejected) for row in found] == [("und", 0, False), ("und", 0, True)]

@@ -69,18 +69,19 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Each row's doc_id, text_key, lang_pred, score (its probability), bits_per_char and rejected.
 
     Only the text decides, and all of it counts. Tied languages go by name. A text that is null or has no
-    letter is `und` with score 0 and is rejected, as are all texts if no language was learned. Repeated
-    rows are each returned, and other columns are ignored.
+    letter is `und` with score 0 and is rejected. If no language was learned, the other texts are `und` too,
+    but nothing speaks for rejecting them. Repeated rows are each returned, and other columns are ignored.
     """
     texts = docs.select(doc_id(), text_key(), _has_letter().alias("has_letter"), utf8())
     decided = F.col("has_letter") & F.lit(bool(models.models))
+    foreign = F.coalesce(_misfit(models) > models.max_misfit, F.lit(False))
     return _cross_entropies(texts, models).select(
         "doc_id",
         "text_key",
         F.when(decided, F.col("best")).otherwise(UNDETERMINED).alias("lang_pred"),
         F.when(decided, _confidence(models.temperature)).otherwise(0.0).alias("score"),
         F.when(decided, F.col("best_bits")).alias("bits_per_char"),
-        (~decided | F.coalesce(_misfit(models) > models.max_misfit, F.lit(False))).alias("rejected"),
+        (~F.col("has_letter") | foreign).alias("rejected"),
     )
 
 

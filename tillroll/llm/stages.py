@@ -21,7 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Drop the documents that language models, learned from the documents' own labels, reject.
 
     Texts that are null or have no letter go. Rows without a lang are judged like the others, and repeated
-    rows stay or go together. If no row has a lang, no language is known and all rows go.
+    rows stay or go together. If no row has a lang, nothing can be learned and all texts with a letter stay.
     """
     texts = spread(docs)
     return without(docs, language.identify(texts, language.fit(texts)).where("rejected"))
