@@ -3,11 +3,16 @@
 import hashlib
 import textwrap
 from importlib.resources import files
+from pathlib import Path
+
+import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import bag, frame
 from tillroll.llm import licence_catalogue, licences
 
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
+
 
 def licence_text(name: str) -> str:
     return files("tillroll.llm").joinpath("licence_texts", f"{name}.txt").read_text()
@@ -22,6 +27,9 @@ def test_entire_texts_match_whatever_their_layout_but_not_with_other_words(spark
         bsd.replace("1.", "*").replace("2.", "(b)").replace("HOLDER OR", "OWNER OR"): "BSD-3-Clause",
         f"Copyright <year> <owner>\n{licence_text('BSD-2-Clause')}": "BSD-2-Clause",
         licence_text("Apache-2.0.header").replace("http:", "https:"): "Apache-2.0",
+        f"Copyright {{yyyy}} {{owner}}\n{licence_text('Apache-2.0.header')}": "Apache-2.0",
+        textwrap.indent(licence_text("GPL-2.0-or-later.header"), "# "): "GPL-2.0-or-later",
+        textwrap.indent(licence_text("GPL-3.0-or-later.header"), "// "): "GPL-3.0-or-later",
         mit.replace("without restriction", "with restriction"): None,
         f"{mit}\nCopyright holders may revoke this.": None,
         "Copyright 2020 Ada Example": None,
@@ -31,6 +39,27 @@ def test_entire_texts_match_whatever_their_layout_but_not_with_other_words(spark
     assert found[1].digest == found[2].digest
 
 
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="the system has no folder of licence texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    apache, gpl, mpl = ((SYSTEM_LICENCES / name).read_text() for name in ("Apache-2.0", "GPL-3", "MPL-2.0"))
+    texts = {
+        apache.replace("[yyyy] [name of copyright owner]", "2021 Ada Example"): "Apache-2.0",
+        apache.partition("APPENDIX")[0]: "Apache-2.0",
+        apache.replace("royalty-free", "royalty-bearing"): None,
+        gpl.replace("https:", "http:").replace("\n", "\r\n"): "GPL-3.0-only",
+        mpl.upper(): "MPL-2.0",
+    }
+    found = sorted(licences.scan(documents(spark, enumerate(texts)), licence_catalogue.built_in(spark)).collect())
+    assert [row.licence for row in found] == list(texts.values())
+
+
+def test_a_reported_digest_can_stand_for_its_text_in_a_catalogue(spark):
+    docs = documents(spark, enumerate(["Use it kindly.", "USE IT\nKINDLY", "Use it."]))
+    digest = min(licences.scan(docs, licence_catalogue.built_in(spark)).collect()).digest
+    catalogue = frame(spark, [("House-1.0", None, digest)], "licence string, text string, digest string")
+    assert [row.licence for row in sorted(licences.scan(docs, catalogue).collect())] == ["House-1.0"] * 2 + [None]
+
+
 def test_notices_and_odd_rows(spark):
     notices = "Released under the MIT License.\nLicenced under CC BY-NC 4.0\nALL RIGHTS RESERVED\n"
     rows = [

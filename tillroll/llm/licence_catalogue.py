@@ -1,4 +1,4 @@
-"""The licence texts that a scan knows, as rows of (licence, text) with SPDX identifiers."""
+"""The licences that a scan knows, as rows of an SPDX identifier and a text or its digest."""
 
 from collections.abc import Iterable
 from importlib.resources import files
@@ -17,6 +17,9 @@ NAMES = {
     "MPL-2.0": ("Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"),
     "GPL-2.0-only": ("GNU General Public License, version 2", "GNU General Public License v2.0", "GPLv2"),
     "GPL-3.0-only": ("GNU General Public License, version 3", "GNU General Public License v3.0", "GPLv3"),
+    "GPL-2.0-or-later": ("GNU General Public License v2.0 or later", "GPLv2 or later"),
+    "GPL-3.0-or-later": ("GNU General Public License v3.0 or later", "GPLv3 or later"),
+    "LGPL-2.1-only": ("GNU Lesser General Public License, version 2.1", "LGPLv2.1"),
     "LGPL-3.0-only": ("GNU Lesser General Public License, version 3", "LGPLv3"),
     "AGPL-3.0-only": ("GNU Affero General Public License, version 3", "AGPLv3"),
     "CC0-1.0": ("CC0", "CC0 1.0 Universal"),
@@ -27,6 +30,33 @@ NAMES = {
 }
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# What `licences.scan` reports as the digest of each long licence's published text. A second digest is that of
+# the text without its appendix on how to apply it. Scan the texts again whenever the canonical form changes.
+LONG_TEXT_DIGESTS = {
+    "Apache-2.0": (
+        "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+        "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa",
+    ),
+    "CC0-1.0": ("b9541b750682cac99cef2f104da3ecf707e05bdb4feeb8ad928221bbbfa69697",),
+    "GFDL-1.2-only": ("7f680bb30ce988da72d9c640b90bd38caa0beddc54d0cf6a194b13ba1514ff1b",),
+    "GFDL-1.3-only": ("400b9f45d5fcf25d60d6e3941e0d1075bdee475eca6d07237e613e4b00438c87",),
+    "GPL-2.0-only": (
+        "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
+        "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017",
+    ),
+    "GPL-3.0-only": (
+        "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6",
+        "577fbeaa5dac15b3d2f639357a087558475ef8b565b6461cbecbcf96d1d8c8e0",
+    ),
+    "LGPL-2.1-only": (
+        "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+        "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+    ),
+    "LGPL-3.0-only": ("a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",),
+    "MPL-1.1": ("b73c5d5a9d3901e2b35f1f580d690f4c65a814695df9d38d30010d1d5c7273a7",),
+    "MPL-2.0": ("8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d",),
+}
+
 # How one-line notices begin.
 _OPENINGS = ("Licensed under", "Released under", "This work is licensed under", "This project is licensed under")
 _ARTICLES = ("", "the", "a")
@@ -34,7 +64,11 @@ _TEXT_FILE = r"([^/]+?)(?:\.header)?\.txt$"
 
 
 def built_in(spark: SparkSession) -> DataFrame:
-    """Short licences and file headers, each with and without a title, and the usual one-line notices."""
+    """Rows of (licence, text, digest), each with a text or a digest.
+
+    Short licences and file headers are there with and without a title, and so are the usual one-line
+    notices. Long licences are there by their digests.
+    """
     entries = [(RIGHTS_RESERVED, "All rights reserved.")]
     for file in files(__package__).joinpath("licence_texts").iterdir():
         licence = file.name.removesuffix(".txt").removesuffix(".header")
@@ -48,7 +82,9 @@ def built_in(spark: SparkSession) -> DataFrame:
             for article in _ARTICLES
             for name in (licence, *names)
         ]
-    return _literal_rows(spark, entries)
+    digests = [(licence, digest) for licence, own in LONG_TEXT_DIGESTS.items() for digest in own]
+    texts = _literal_rows(spark, entries, "text")
+    return texts.unionByName(_literal_rows(spark, digests, "digest"), allowMissingColumns=True)
 
 
 def from_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,9 +94,9 @@ def from_folder(spark: SparkSession, folder: str) -> DataFrame:
     return texts.select(licence.alias("licence"), F.col("value").alias("text"))
 
 
-def _literal_rows(spark: SparkSession, entries: Iterable[tuple[str, str]]) -> DataFrame:
+def _literal_rows(spark: SparkSession, entries: Iterable[tuple[str, str]], column: str) -> DataFrame:
     """The entries as one literal of the plan, parted by ASCII's record and unit separators."""
     records = F.split(F.lit("\x1e".join(map("\x1f".join, entries))), "\x1e")
     fields = F.split("entry", "\x1f")
     rows = spark.range(1, numPartitions=1).select(F.explode(records).alias("entry"))
-    return rows.select(fields[0].alias("licence"), fields[1].alias("text"))
+    return rows.select(fields[0].alias("licence"), fields[1].alias(column))

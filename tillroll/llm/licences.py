@@ -41,7 +41,7 @@ EQUIVALENT_SPELLINGS = {
 
 _LINE_START = r"\n[^\p{L}\p{N}\n©(]*+"
 # "Copyright" must be followed by a sign, a year or a placeholder, since wrapped clauses start with it too.
-_COPYRIGHT_LINE = r"(?:copyright[ \t:]*+(?:\(c\)|[©\d<\[])|©|\(c\)[ \t]*+\d{4})[^\n]*+"
+_COPYRIGHT_LINE = r"(?:copyright[ \t:]*+(?:\(c\)|[©\d<\[{])|©|\(c\)[ \t]*+\d{4})[^\n]*+"
 _LIST_MARKER = r"\(?(?:\d{1,2}|[a-h]|[ivx]{2,4}|i)[.)](?=[ \t])"
 # ASCII comes first only because that is quicker to test.
 _NEITHER_LETTER_NOR_DIGIT = r"[^a-z\n\p{L}\p{N}]++"
@@ -62,10 +62,15 @@ def _joined(lines: Column) -> Column:
 
 
 def known_digests(catalogue: DataFrame) -> DataFrame:
-    """The written table of (digest, licence) for (licence, text) rows. A tie goes to the first name."""
-    forms = catalogue.select("licence", _joined(canonical_lines(F.col("text"))).alias("form"))
-    usable = forms.where(F.isnotnull("licence") & (F.col("form") != ""))
-    return materialize(usable.groupBy(F.sha2("form", 256).alias("digest")).agg(F.min("licence").alias("licence")))
+    """The written table of (digest, licence) for (licence, text) rows. A tie goes to the first name.
+
+    A row without a text may instead give, in a column `digest`, what `scan` reports for that text.
+    """
+    given = F.col("digest") if "digest" in catalogue.columns else F.lit(None)
+    forms = catalogue.select("licence", given.alias("given"), _joined(canonical_lines(F.col("text"))).alias("form"))
+    digest = F.when(F.col("form") != "", F.sha2("form", 256)).otherwise(F.col("given"))
+    usable = forms.select(digest.alias("digest"), "licence").dropna()
+    return materialize(usable.groupBy("digest").agg(F.min("licence").alias("licence")))
 
 
 def scan(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
