@@ -52,6 +52,12 @@ def test_crowded_buckets_and_further_shuffles_change_nothing(spark):
     assert bag(found) == bag(brute_force.removed_repeats(rows, 16))
 
 
+def test_there_is_a_wave_for_each_shuffle_and_every_bucket_is_in_one():
+    layout = Layout(fan_out=8)
+    assert [len(layout.waves(buckets)) for buckets in (1, 8, 9, 64, 65)] == [1, 1, 2, 2, 3]
+    assert [bucket for wave in layout.waves(65) for bucket in wave] == list(range(65))
+
+
 def test_shortened_documents_keep_their_columns_and_whole_characters(spark):
     # The shared bytes begin with the second of "é" and "©", and end with the first of "é" and "è".
     docs = documents(spark, [(1, "é12345678é"), (2, "a©12345678èz"), (3, "12345678"), (4, None), (5, "")])

@@ -11,6 +11,7 @@ the whole window, which by then is left in one document for each part.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,21 @@ class Layout:
     bucket_suffixes: int = 1 << 20
     fan_out: int = 2048
 
+    def __post_init__(self) -> None:
+        if self.bucket_suffixes < 1 or self.fan_out < 2:
+            raise ValueError("bucket_suffixes must be at least 1, and fan_out at least 2")
+
+    def waves(self, buckets: int) -> list[range]:
+        """Ranges of buckets that are sorted one after the other, as many as a suffix takes shuffles.
+
+        A wave's shuffle files all stay until it ends. With this many waves, they never take more disk
+        than one shuffle of the whole corpus.
+        """
+        shuffles = 1
+        while self.fan_out**shuffles < buckets:
+            shuffles += 1
+        return [range(*ends) for ends in pairwise(buckets * wave // shuffles for wave in range(shuffles + 1))]
+
 
 def remove_repeats(docs: DataFrame, depth: int = DEPTH, layout: Layout = Layout()) -> DataFrame:
     """Cut out each byte covered by a string of `depth` bytes that a document with a smaller id has.
@@ -116,7 +132,7 @@ def _repeated_runs(pieces: DataFrame, depth: int, layout: Layout) -> DataFrame:
             break
         cores = pieces.sparkSession.sparkContext.defaultParallelism
         deal = _Deal(depth, anchor, max(cores, math.ceil(suffixes / layout.bucket_suffixes)))
-        runs = settle(_sorted_runs(pieces, deal, layout))
+        runs = union_all(map(settle, _sorted_waves(pieces, deal, layout)))
         found.append(runs.where(F.isnull("text")).drop("text"))
         pieces = runs.where(F.isnotnull("text")).drop("length")
     return union_all(found)
@@ -135,13 +151,16 @@ class _Deal:
             yield Stretches.cut(batch, self.depth, self.anchor, self.buckets)
 
 
-def _sorted_runs(pieces: DataFrame, deal: _Deal, layout: Layout) -> DataFrame:
-    blocks = _blocks(pieces, deal, layout)
-    if deal.anchor < deal.depth:
-        blocks = blocks.join(_crowded_buckets(pieces, deal, layout), "bucket", "left").fillna({"parts": 1})
-    else:
-        blocks = blocks.withColumn("parts", F.lit(1))
-    return _in_parts(blocks, F.col("parts")).applyInArrow(lambda part: _sort_part(part, deal.depth), _RUNS)
+def _sorted_waves(pieces: DataFrame, deal: _Deal, layout: Layout) -> Iterator[DataFrame]:
+    """The runs that each wave of buckets finds."""
+    crowded = _crowded_buckets(pieces, deal, layout) if deal.anchor < deal.depth else None
+    for wave in layout.waves(deal.buckets):
+        blocks = _blocks(pieces, deal, layout, wave)
+        if crowded is None:
+            blocks = blocks.withColumn("parts", F.lit(1))
+        else:
+            blocks = blocks.join(crowded, "bucket", "left").fillna({"parts": 1})
+        yield _in_parts(blocks, F.col("parts")).applyInArrow(lambda part: _sort_part(part, deal.depth), _RUNS)
 
 
 def _crowded_buckets(pieces: DataFrame, deal: _Deal, layout: Layout) -> DataFrame:
@@ -157,16 +176,19 @@ def _crowded_buckets(pieces: DataFrame, deal: _Deal, layout: Layout) -> DataFram
     return settle(buckets.where(F.col("parts") > 2))
 
 
-def _blocks(pieces: DataFrame, deal: _Deal, layout: Layout, span: int = 1) -> DataFrame:
-    """Blocks whose stretches each belong to one range of `span` buckets.
+def _blocks(pieces: DataFrame, deal: _Deal, layout: Layout, wave: range, span: int = 1) -> DataFrame:
+    """The blocks of a wave, whose stretches each belong to one range of `span` buckets.
 
     A block's `origin` decides which part of a bucket it joins. A task that is run again, after its executor
     was lost, puts the same stretches under the same origin in whatever order its input arrives.
     """
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (stretches.within(wave).pack(span) for stretches in deal.stretches(batches))
+
     wider = span * layout.fan_out
     if deal.buckets <= wider:
-        in_order = pieces.sortWithinPartitions(*_KEY, "offset")
-        blocks = in_order.mapInArrow(lambda batches: (cut.pack(span) for cut in deal.stretches(batches)), _BLOCKS)
+        blocks = pieces.sortWithinPartitions(*_KEY, "offset").mapInArrow(packed, _BLOCKS)
         return blocks.withColumn("origin", F.monotonically_increasing_id())
 
     def split(part: pa.Table) -> pa.Table:
@@ -174,7 +196,8 @@ def _blocks(pieces: DataFrame, deal: _Deal, layout: Layout, span: int = 1) -> Da
         return blocks.append_column("origin", pa.repeat(part["part"][0], len(blocks)))
 
     parts = math.ceil(wider * layout.bucket_suffixes / _DEALT_AT_ONCE)
-    return _in_parts(_blocks(pieces, deal, layout, wider), F.lit(parts)).applyInArrow(split, f"{_BLOCKS}, origin long")
+    coarser = _blocks(pieces, deal, layout, wave, wider)
+    return _in_parts(coarser, F.lit(parts)).applyInArrow(split, f"{_BLOCKS}, origin long")
 
 
 def _sort_part(blocks: pa.Table, depth: int) -> pa.Table:

@@ -128,12 +128,19 @@ class Stretches:
                 "bucket": buckets,
                 "facts": [shrink(planes[:, first:end].tobytes()) for first, end in blocks],
                 "text": [shrink(text[places[first] : places[end]]) for first, end in blocks],
-            }
+            },
+            pa.schema({"bucket": pa.int64(), "facts": pa.binary(), "text": pa.binary()}),
         )
 
     def buckets(self) -> np.ndarray:
         return self.facts[CELL] // _CELLS_PER_BUCKET
 
+    def within(self, buckets: range) -> Self:
+        """The stretches that belong to a range of buckets."""
+        own = self.buckets()
+        wanted = (buckets.start <= own) & (own < buckets.stop)
+        return replace(self, starts=self.starts[wanted], facts=self.facts[:, wanted])
+
     def cells(self) -> Iterator[Self]:
         """The stretches of each cell in turn, with just their own text."""
         order = np.argsort(self.facts[CELL])
