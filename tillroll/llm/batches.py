@@ -28,6 +28,8 @@ def text_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) ->
     for batch in batches:
         for rows in chunks(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
+    # The worker lives on, and its next task may need the memory for something other than Arrow arrays.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ theirs. Results carry `doc_id` and `text_key`, which together tie them to their
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.frames import spread
 from tillroll.operators.lookup import lookup
 from tillroll.session import configured
 from tillroll.sources.scratch import materialize
@@ -15,12 +16,10 @@ from tillroll.sources.scratch import materialize
 LAST_RANK = 2**63 - 1
 IDENTITY = ["doc_rank", "text_key"]
 
-_BULK_SETTINGS = {
-    # A batch is held several times over, in the JVM's buffers and in Python's.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "11m",
-    # Shuffle files would otherwise stay until the garbage collector happens upon them.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+# A batch is held several times over, in the JVM's buffers and in Python's, and neither gives the memory back.
+BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "6000000"
+# Shuffle files would otherwise stay until the garbage collector happens upon them.
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def doc_id() -> Column:
@@ -55,5 +54,17 @@ def without(docs: DataFrame, results: DataFrame) -> DataFrame:
 
 def settle(rows: DataFrame) -> DataFrame:
     """`materialize` for a step over all texts, which must be sparing with memory and disk."""
-    with configured(rows.sparkSession, _BULK_SETTINGS):
+    spark = rows.sparkSession
+    with configured(spark, {BATCH_SETTING: spark.conf.get(BATCH_SETTING, _BATCH_BYTES), _CLEANUP_SETTING: "true"}):
         return materialize(rows)
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The documents spread over all cores, to be sent to Python a few megabytes at a time.
+
+    A result is computed only after its operator has returned, so the batch size stays set in the session.
+    A size that the session already names is kept.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, _BATCH_BYTES))
+    return spread(docs)

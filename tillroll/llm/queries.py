@@ -19,11 +19,11 @@ from tillroll.llm import (
     warc,
 )
 from tillroll.llm.contamination import contamination
+from tillroll.llm.documents import in_small_batches
 from tillroll.llm.inputs import read_table, word_vocabulary
 from tillroll.llm.positional_index import build_index
 from tillroll.llm.repeats import remove_repeats
 from tillroll.llm.url_filter import ALLOW, BLOCK, Rule
-from tillroll.operators.frames import spread
 from tillroll.sources.scratch import scratch_location
 
 URL_RULES = (
@@ -138,7 +138,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
+    return in_small_batches(read_table(spark, data_dir, "documents"))
 
 
 def _held_out(folds: int, fold: int) -> Column:

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import bpe, language, simhash
 from tillroll.llm.contamination import contamination
-from tillroll.llm.documents import without
+from tillroll.llm.documents import in_small_batches, without
 from tillroll.llm.inputs import read_table, word_vocabulary
 from tillroll.llm.positional_index import build_index
 from tillroll.llm.repeats import without_repeats
-from tillroll.operators.frames import spread
 from tillroll.sources.scratch import scratch_location
 
 
@@ -23,7 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Texts that are null or have no letter go. Rows without a lang are judged like the others, and repeated
     rows stay or go together. If no row has a lang, nothing can be learned and all texts with a letter stay.
     """
-    texts = spread(docs)
+    texts = in_small_batches(docs)
     return without(docs, language.identify(texts, language.fit(texts)).where("rejected"))
 
 
@@ -32,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Texts that are null or have no word are one group, and a null id follows all others.
     """
-    return simhash.one_per_group(docs, simhash.near_duplicates(spread(docs)))
+    return simhash.one_per_group(docs, simhash.near_duplicates(in_small_batches(docs)))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,7 +39,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     A document that loses its whole text goes. Null and empty texts stay, and so do repeated rows.
     """
-    shortened = without_repeats(spread(docs))
+    shortened = without_repeats(in_small_batches(docs))
     if "n_chars" not in docs.columns:
         return shortened
     return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -51,11 +50,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     Null and empty texts stay, and repeated rows stay or go together.
     """
-    index = build_index(spread(docs), scratch_location(spark, "index"))
+    index = build_index(in_small_batches(docs), scratch_location(spark, "index"))
     return without(docs, contamination(index, read_table(spark, data_dir, "benchmark")).where("contaminated"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each row's doc_id, n_tokens, ids and the SHA-256 of the text they decode to. Null text has no ids."""
-    encoded = bpe.encode(spread(docs), word_vocabulary(), and_decode=True)
+    encoded = bpe.encode(in_small_batches(docs), word_vocabulary(), and_decode=True)
     return encoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
