@@ -49,7 +49,10 @@ def best_sellers(bought: DataFrame, offers: int = 10) -> DataFrame:
 
 
 def _best_unbought(bought: DataFrame, customers: DataFrame, offers: int) -> DataFrame:
-    candidates = _places_to_try(customers, offers).join(_ranked_lists(bought, customers), ["list", "place"])
+    # Both sides grow with the purchases. Spark takes the places to be as few as the customers that they
+    # are counted out from, and without the hint would gather them on one machine to broadcast them.
+    lists = _ranked_lists(bought, customers).hint("merge")
+    candidates = _places_to_try(customers, offers).join(lists, ["list", "place"])
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
     return (
         candidates.select("customer_id", "stock_code", (F.col("buyers") / F.col("peers")).alias("score"))
