@@ -31,7 +31,11 @@ _BLOCK = 10_000
 def recommend(star: Star, held_out_days: int = 90, offers: int = 10, passes: int = 2) -> DataFrame:
     """Per customer, the best real products that they had not bought by the cutoff."""
     cutoff = hold_out(star.invoices, held_out_days).cutoff
-    bought = materialize(purchases(star, day_index() <= cutoff))
+    return by_taste(materialize(purchases(star, day_index() <= cutoff)), offers, passes)
+
+
+def by_taste(bought: DataFrame, offers: int = 10, passes: int = 2) -> DataFrame:
+    """What a customer lacks among the products that their community buys most."""
     return _best_unbought(bought, taste_communities(bought, passes), offers)
 
 

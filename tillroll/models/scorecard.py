@@ -1,7 +1,5 @@
 """Whether each model is worth using: its error on the held-out days beside that of a simple rule."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from tillroll.models import customer_value, forecasts, recommendations
 from tillroll.models.backtest import hold_out
 from tillroll.operators.frames import union_all
 from tillroll.schemas import Star
-from tillroll.session import concurrently
 from tillroll.sources.scratch import materialize
 
 
@@ -23,7 +20,8 @@ def scorecard(star: Star) -> DataFrame:
     expected values.
     """
     backtests = (_repeat_purchase, _customer_spend, _offers, _product_demand, _daily_revenue)
-    rows = concurrently(star.invoices.sparkSession, *(partial(backtest, star) for backtest in backtests))
+    # Each row is finished before the next is begun, so only one model's plans and broadcasts are held at a time.
+    rows = [materialize(backtest(star)) for backtest in backtests]
     return union_all(rows).withColumn("beats_baseline", F.col("model_error") < F.col("baseline_error"))
 
 
@@ -84,11 +82,11 @@ def _offers(star: Star) -> DataFrame:
     cutoff = hold_out(star.invoices, customer_value.HORIZON_DAYS).cutoff
     bought = materialize(recommendations.purchases(star, day_index() <= cutoff))
     later = recommendations.purchases(star, day_index() > cutoff).withColumn("taken", F.lit(True))
-    learned = recommendations.recommend(star, customer_value.HORIZON_DAYS).withColumn("learned", F.lit(True))
+    learned = recommendations.by_taste(bought).withColumn("learned", F.lit(True))
     popular = recommendations.best_sellers(bought).withColumn("learned", F.lit(False))
     offers = learned.drop("score").unionByName(popular)
     return _summary(
-        offers.join(later, ["customer_id", "stock_code"], "left"),
+        offers.join(later.hint("merge"), ["customer_id", "stock_code"], "left"),
         model="offers",
         measure="share of offers not taken",
         baseline="the best sellers that the customer lacks",
