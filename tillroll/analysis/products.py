@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.analysis.sales import product_totals, real_products, with_invoices
 from tillroll.functions.money import money
 from tillroll.functions.rules import first_label, has_known_country
+from tillroll.operators.frames import tasks_sized_for
 from tillroll.operators.lookup import lookup
 from tillroll.operators.ranking import POSITION, SLICE, sliced, with_row_number
 from tillroll.operators.sliced_window import key_total, over_slices, running_sum
@@ -59,7 +60,8 @@ def product_performance(star: Star) -> DataFrame:
         .agg(*sums, F.sum("invoice_count").alias("invoice_count"), F.count("*").alias("customer_count"))
     )
     sold = real_products(star.products).join(per_product, "stock_code")
-    return with_row_number(sold, "revenue_rank", _best_first())
+    with tasks_sized_for(star.invoice_lines):
+        return with_row_number(sold, "revenue_rank", _best_first())
 
 
 def abc_classes(star: Star) -> DataFrame:

@@ -1,11 +1,17 @@
 """Small conveniences for whole DataFrames."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import configured
+
+# Grouping this many rows with distinct keys takes a task a few hundred megabytes.
+ROWS_PER_TASK = 500_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
@@ -39,3 +45,23 @@ def spread(scan: DataFrame, *by: str) -> DataFrame:
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions of a shuffle before Spark merges small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """For the length of a block, cut scans and shuffles into at least one task per ROWS_PER_TASK of `rows`.
+
+    Spark sizes tasks by compressed bytes, which say little of the memory that grouping takes where
+    most rows have a key of their own. Only what is computed within the block is affected.
+    """
+    spark = rows.sparkSession
+    tasks = rows.count() // ROWS_PER_TASK + 1
+    width = shuffle_width(spark)
+    if tasks <= min(width, spark.sparkContext.defaultParallelism):
+        return configured(spark, {})
+    settings = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.shuffle.partitions": str(max(tasks, width)),
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+    }
+    return configured(spark, settings)
