@@ -1,13 +1,13 @@
 """Checks of the constraints that a database would enforce. Each returns what breaks its rule."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.rules import has
+from tillroll.operators.value_pairs import commonest_companions
 
 
 class Dependency(NamedTuple):
@@ -117,7 +117,7 @@ def dependency_strengths(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     excess = F.col("key_rows") - F.col("agreeing")
     names = F.lit(list(columns))
     return (
-        _commonest_companions(rows, columns)
+        commonest_companions(rows, columns)
         .unionByName(blank, allowMissingColumns=True)
         .select("*", F.posexplode("commonest").alias("dependent", "agreeing"))
         .where(F.col("determinant") != F.col("dependent"))
@@ -129,29 +129,3 @@ def dependency_strengths(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         .withColumns({side: names[F.col(side)] for side in ("determinant", "dependent")})
     )
-
-
-def _commonest_companions(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column number and non-null `key`: its rows, and those with each column's `commonest` value.
-
-    Each two columns are counted together once, and the counts serve both directions. Most
-    combinations are on a single row. They are dropped at once, because every key shares at least
-    one row with some value. Only those with the last column all stay, to add up to `key_rows`.
-    """
-    numbers, last = range(len(columns)), len(columns) - 1
-    pairs = list(combinations(numbers, 2))
-    cells = [cell for i, j in pairs for cell in (F.lit(i), F.lit(j), columns[i], columns[j])]
-    both_ways = F.stack(F.lit(2), "i", "j", "left", "j", "i", "right")
-    dependent, count = F.col("dependent"), F.col("count")
-    complete = F.when(F.col("determinant") == last, last - 1).otherwise(last)
-    most = [F.max(F.when(dependent == number, count).otherwise(1)) for number in numbers]
-    return (
-        rows.select(F.stack(F.lit(len(pairs)), *cells).alias("i", "j", "left", "right"))
-        .groupBy("i", "j", "left", "right")
-        .count()
-        .where((count > 1) | (F.col("j") == last))
-        .select(both_ways.alias("determinant", "dependent", "key"), count)
-        .where(has("key"))
-        .groupBy("determinant", "key")
-        .agg(F.sum(F.when(dependent == complete, count)).alias("key_rows"), F.array(*most).alias("commonest"))
-    )
