@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import shuffle_width
+from tillroll.sources.scratch import materialize
 
 # The most keys that count as hot. Any other key has less than one part in as many of the rows.
 MAX_HOT_KEYS = 2000
@@ -40,6 +41,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return in_place.unionByName(rows.where(~hot).join(table, keys, how))
 
 
+def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A written part of `table` that has every match for `rows`, whose distinct keys must be few.
+
+    The table is only scanned, past the broadcast hashes of those keys. A batch can thus be joined to a
+    table that grows with every batch, without all of that table being broadcast or shuffled each time.
+    """
+    key_hash = F.xxhash64(*keys)
+    wanted = rows.select(key_hash.alias("_key_hash")).distinct()
+    return materialize(table.join(F.broadcast(wanted), key_hash == F.col("_key_hash"), "left_semi"))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within spark.sql.autoBroadcastJoinThreshold."""
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

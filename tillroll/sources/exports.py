@@ -3,10 +3,11 @@
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.lookup import lookup
+from tillroll.operators.lookup import lookup, narrowed
 from tillroll.schemas import STAGING_COLUMNS
 from tillroll.sources.csv_records import file_name, large_file_records, small_file_records
 from tillroll.sources.files import SharedPath, escape_pattern
@@ -63,13 +64,21 @@ class ExportFolder:
         sizes = {name: (self._folder / name).file_size() for name in names}
         return [name for name, size in sizes.items() if size == 0 or size and name.startswith(_HIDING_PREFIXES)]
 
+    def unseen_names(self) -> DataFrame:
+        """The file_name of everything in the folder that Spark's readers skip, the table of true names aside."""
+        names = pa.array((name for name in self._folder.names() if name != _TRUE_NAMES), pa.string())
+        seen = self._spark.read.format("binaryFile").load(str(self._folder)).select(file_name().alias("file_name"))
+        listed = self._spark.createDataFrame(pa.table({"file_name": names}))
+        cores = self._spark.sparkContext.defaultParallelism
+        return listed.join(seen.coalesce(cores).hint("merge"), "file_name", "left_anti")
+
     def with_true_names(self, rows: DataFrame) -> DataFrame:
         """Rows whose file_name is the one that the file had before `unpack_archive` stored it."""
         table = self._folder / _TRUE_NAMES
         if not table.exists():
             return rows
         names = self._spark.read.schema(_NAME_PAIRS).parquet(f"{table}/pairs")
-        joined = lookup(rows, names, ["file_name"], "left")
+        joined = lookup(rows, narrowed(names, rows, ["file_name"]), ["file_name"], "left")
         return joined.withColumn("file_name", F.coalesce("true_name", "file_name")).select(*rows.columns)
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:

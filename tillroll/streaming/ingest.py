@@ -1,14 +1,14 @@
 """Filling staging continuously, from a folder of exports or from the feed."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.operators.lookup import narrowed
 from tillroll.plans.load import LOG_TABLE, append_exports
 from tillroll.schemas import STAGING_COLUMNS
 from tillroll.sources.exports import ExportFolder
-from tillroll.sources.files import SharedPath
+from tillroll.sources.scratch import materialize
 from tillroll.sources.store import Draft
 from tillroll.streaming.sink import keep_tables
 from tillroll.streaming.sources import read_file_names
@@ -36,14 +36,17 @@ def load_exports(
         def not_logged(names: DataFrame) -> set[str]:
             names = names.withColumn("stored_name", F.col("file_name"))
             if LOG_TABLE in draft:
-                names = folder.with_true_names(names).join(draft.read(LOG_TABLE), "file_name", "left_anti")
+                names = materialize(folder.with_true_names(names))
+                logged = narrowed(draft.read(LOG_TABLE).select("file_name"), names, ["file_name"])
+                names = names.join(logged, "file_name", "left_anti")
             return set(names.toArrow()["stored_name"].to_pylist())
 
         names = not_logged(files)
         # Empty and hidden files are never announced, so they are sought once the stream has caught up.
         if files.count() < files_per_batch:
-            listed = pa.table({"file_name": pa.array(SharedPath(draft.spark, inbox).names(), pa.string())})
-            names.update(folder.passed_over(not_logged(draft.spark.createDataFrame(listed)) - names))
+            unseen = materialize(folder.unseen_names())
+            if not unseen.isEmpty():
+                names.update(folder.passed_over(not_logged(unseen) - names))
         append_exports(draft, folder, sorted(names))
 
     # The stream only announces names, at most `files_per_batch` at a time; tasks read the contents.
