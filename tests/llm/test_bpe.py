@@ -3,8 +3,10 @@ import os
 import random
 from itertools import chain, pairwise, product
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -65,6 +67,19 @@ def test_ids_and_decoded_texts_are_those_of_the_library(spark, name):
     assert bag(found) == bag(by_the_library(vocabulary_file(name), rows))
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_are_split_many_at_a_time(name, monkeypatch):
+    definition = json.loads(vocabulary_file(name).read_text())
+    steps = bpe._text_steps(definition)
+    splitter = Mock(wraps=steps.pre_tokenizer)
+    monkeypatch.setattr(bpe, "_text_steps", lambda _: Mock(normalizer=steps.normalizer, pre_tokenizer=splitter))
+    rng = random.Random(1)
+    text = "".join(rng.choice(" \n") + "".join(rng.choices("theS's.!19", k=rng.randint(1, 9))) for _ in range(5000))
+    ids = bpe._encoder(definition)(pa.array([text.encode()]))
+    assert ids.to_pylist() == [by_the_library(vocabulary_file(name), [(1, text)])[0][2]]
+    assert splitter.pre_tokenize_str.call_count < 100
+
+
 def test_stored_byte_level_ids_decode_to_the_very_text(spark):
     rows, vocabulary = odd_rows(1000), bpe.Vocabulary.from_file(vocabulary_file("byte_bpe_50k.json"))
     odd_ids = frame(spark, [(1, None), (2, np.array([64, 2**32 - 1, 65], "<u4").tobytes())], "doc_id long, ids binary")

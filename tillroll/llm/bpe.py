@@ -11,7 +11,7 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, filterfalse, pairwise
 from pathlib import Path
 from struct import pack
 from typing import Self
@@ -27,15 +27,27 @@ from tillroll.llm.batches import binary_array, flat_bytes, offsets_of, sums_by_p
 from tillroll.llm.bpe_merges import Merges
 from tillroll.llm.documents import doc_id, utf8
 
-_CACHED_CHARS = 3 << 20
-_RUN_START = re.compile(r"(?=[ \n]\S)")
-_NOWHERE = re.compile("(?!)")
+_CACHED_BYTES = 3 << 20
+_PLAIN_RUN = re.compile(rb"[ \n][!-~]+")
+_RUNS_PER_CALL = 256
+_NOWHERE = re.compile(b"(?!)")
 # Made up to hold each kind of place at which a text is cut into runs.
-_PROBE = "It's 12 34,  a.\nB \n\nc ! ?\n. é ́x 's\t y"
+_PROBE = "It's 12 34,  a.\nB \n\nc ! ?\n. é ́x 's\t y".encode()
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
 
+def _space_openings() -> np.ndarray:
+    """Whether white space may start with a first and a second byte. U+3000 is the last such character."""
+    openings = np.zeros((256, 256), bool)
+    for space in filter(str.isspace, map(chr, range(0x3001))):
+        openings[tuple(space.encode()[:2])] = True
+    return openings
+
+
+_MAY_BE_SPACE = _space_openings()
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The JSON text of a BPE tokenizer. Its truncation and padding are ignored."""
@@ -71,8 +83,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, and_decode: bool = False) ->
         settings = json.loads(vocabulary.definition)
         ids_of, texts_of = _encoder(settings), _decoder(settings)
         for batch in text_batches(batches):
-            texts = [text.decode(errors="replace") for text in batch["text"].to_pylist()]
-            ids = pa.array(ids_of(texts), pa.binary())
+            ids = ids_of(batch["text"])
             n_tokens = pc.binary_length(ids).to_numpy().astype(np.int64) // 4
             rows = pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": n_tokens, "ids": ids})
             yield rows.append_column("decoded", texts_of(ids)) if and_decode else rows
@@ -99,13 +110,13 @@ def _text_steps(settings: dict) -> Tokenizer:
     return Tokenizer.from_str(json.dumps({**settings, "model": empty_model, "added_tokens": []}))
 
 
-def _word_encoder(model: dict) -> Callable[[list[str]], list[bytes]]:
+def _word_encoder(model: dict) -> Callable[[list[str]], pa.Array]:
     """Gives the packed ids of each of many words. A character that the vocabulary lacks is skipped."""
     numbers, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
     merges = Merges([(numbers[left], numbers[right], numbers[left + right]) for left, right in pairs])
 
-    def ids_of(words: list[str]) -> list[bytes]:
+    def ids_of(words: list[str]) -> pa.Array:
         lengths = np.fromiter(map(len, words), np.int64)
         characters, uses = np.unique(np.frombuffer("".join(words).encode("utf-32-le"), "<u4"), return_inverse=True)
         inner, final = (
@@ -115,48 +126,103 @@ def _word_encoder(model: dict) -> Callable[[list[str]], list[bytes]]:
         symbols[lasts] = final[uses[lasts]]
         known = symbols >= 0
         tokens, counts = merges.apply(symbols[known], sums_by_part(known, lengths).astype(np.int64))
-        return binary_array(tokens.astype("<u4").tobytes(), 4 * counts).to_numpy(zero_copy_only=False).tolist()
+        return binary_array(tokens.astype("<u4").tobytes(), 4 * counts)
 
     return ids_of
 
 
-def _encoder(settings: dict) -> Callable[[list[str]], list[bytes]]:
-    """Gives the packed ids of each of many texts."""
+def _runs(texts: pa.Array, added_token: re.Pattern[bytes], at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut into runs, and the number of runs before each text and after the last.
+
+    An added token is a run of its own. With `at_spaces`, one also starts at each space or line feed that
+    is followed by something other than white space or an added token.
+    """
+    data, offsets = flat_bytes(texts)
+    starts = np.zeros(len(data) + 1, bool)
+    if at_spaces:
+        gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+        starts[gaps] = ~_MAY_BE_SPACE[data.take(gaps + 1, mode="clip"), data.take(gaps + 2, mode="clip")]
+    raw, edges = data.tobytes(), offsets.tolist()
+    for text in pairwise(offsets.tolist()):
+        for token in added_token.finditer(raw, *text):
+            starts[token.start() : token.end()] = False
+            edges += token.span()
+    starts[np.array(edges) - 1] = False
+    starts[edges] = True
+    cuts = np.flatnonzero(starts)
+    return binary_array(raw, np.diff(cuts)), np.searchsorted(cuts, offsets)
+
+
+def _encoder(settings: dict) -> Callable[[pa.Array], pa.Array]:
+    """Gives the packed ids of each of many UTF-8 texts. Only a batch's distinct runs become Python objects."""
     steps, encode_words = _text_steps(settings), _word_encoder(settings["model"])
-    added_ids = {token["content"]: pack("<I", token["id"]) for token in settings["added_tokens"]}
-    longest_first = "|".join(map(re.escape, sorted(added_ids, key=len, reverse=True)))
-    added_token = re.compile(f"({longest_first})") if added_ids else _NOWHERE
+    added_ids = {token["content"].encode(): pack("<I", token["id"]) for token in settings["added_tokens"]}
+    longest_first = b"|".join(map(re.escape, sorted(added_ids, key=len, reverse=True)))
+    added_token = re.compile(longest_first) if added_ids else _NOWHERE
     normalise = steps.normalizer.normalize_str if steps.normalizer else str
     split = steps.pre_tokenizer.pre_tokenize_str
 
-    def words_of(run: str) -> list[str]:
-        return [word for word, _ in split(normalise(run))]
+    def words_of(run: bytes) -> list[str]:
+        return [word for word, _ in split(normalise(run.decode(errors="replace")))]
 
     # A tokenizer whose words reach across white space gets its texts uncut.
-    in_runs = [word for run in _RUN_START.split(_PROBE) for word in words_of(run)]
-    run_start = _RUN_START if in_runs == words_of(_PROBE) else _NOWHERE
-
-    def runs_of(text: str) -> list[str]:
-        pieces = ([piece] if piece in added_ids else run_start.split(piece) for piece in added_token.split(text))
-        return list(chain.from_iterable(pieces))
-
-    cache, cached_chars = dict(added_ids), 0
-
-    def ids_of(texts: list[str]) -> list[bytes]:
-        nonlocal cache, cached_chars
-        if cached_chars > _CACHED_CHARS:
-            cache, cached_chars = dict(added_ids), 0
-        runs = list(map(runs_of, texts))
-        new = {run: words_of(run) for run in set(chain.from_iterable(runs)).difference(cache)}
-        words = list(set(chain.from_iterable(new.values())))
-        word_ids = dict(zip(words, encode_words(words)))
-        cache.update({run: b"".join(map(word_ids.get, own)) for run, own in new.items()})
-        cached_chars += sum(map(len, new))
-        return [b"".join(map(cache.get, own)) for own in runs]
+    probe_runs, _ = _runs(pa.array([_PROBE]), _NOWHERE, at_spaces=True)
+    at_spaces = [word for run in probe_runs.to_pylist() for word in words_of(run)] == words_of(_PROBE)
+
+    def one_by_one(runs: list[bytes]) -> tuple[list[str], list[int]]:
+        """The words of all runs, and how many each has."""
+        words = list(map(words_of, runs))
+        return list(chain.from_iterable(words)), list(map(len, words))
+
+    def as_one_text(runs: list[bytes]) -> tuple[list[str], list[int]]:
+        """The same for plain runs, in one call, as long as normalising leaves every gap where it was."""
+        text, lengths = normalise(b"".join(runs).decode()), np.fromiter(map(len, runs), np.int64)
+        if list(map(len, text.replace("\n", " ").split(" "))) != [0, *(lengths - 1).tolist()]:
+            return one_by_one(runs)
+        found = split(text)
+        bounds = np.searchsorted([span[0] for _, span in found], offsets_of(lengths))
+        return [word for word, _ in found], np.diff(bounds).tolist()
+
+    def encode_runs(runs: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each run with its packed ids."""
+        is_plain = (_PLAIN_RUN if at_spaces else _NOWHERE).fullmatch
+        plain, others = list(filter(is_plain, runs)), list(filterfalse(is_plain, runs))
+        words, counts = one_by_one(others)
+        for first in range(0, len(plain), _RUNS_PER_CALL):
+            more_words, more_counts = as_one_text(plain[first : first + _RUNS_PER_CALL])
+            words += more_words
+            counts += more_counts
+        numbered = pa.array(words, pa.string()).dictionary_encode()
+        word_ids = encode_words(_listed(numbered.dictionary)).take(numbered.indices)
+        return zip(others + plain, _listed(_joined(word_ids, offsets_of(counts))))
+
+    cache, cached_bytes = dict(added_ids), 0
+
+    def ids_of(texts: pa.Array) -> pa.Array:
+        nonlocal cache, cached_bytes
+        if cached_bytes > _CACHED_BYTES:
+            cache, cached_bytes = dict(added_ids), 0
+        runs, bounds = _runs(texts, added_token, at_spaces)
+        numbered = runs.dictionary_encode()
+        distinct = _listed(numbered.dictionary)
+        new = list(filterfalse(cache.__contains__, distinct))
+        cache.update(encode_runs(new))
+        cached_bytes += sum(map(len, new))
+        return _joined(pa.array(list(map(cache.get, distinct)), pa.binary()).take(numbered.indices), bounds)
 
     return ids_of
 
 
+def _listed(values: pa.Array) -> list:
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _joined(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """One byte string of the parts from each bound up to the next."""
+    data, offsets = flat_bytes(parts)
+    return binary_array(data, np.diff(offsets[bounds]))
+
+
 def _decoder(settings: dict) -> Callable[[pa.Array], pa.Array]:
     tokens = {number: token for token, number in settings["model"]["vocab"].items()}
     tokens |= {token["id"]: token["content"] for token in settings["added_tokens"]}
